@@ -1,0 +1,27 @@
+"""Parquet scans with a declared schema."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reviewtide.sources.files import Folder
+
+_ROW_GROUP_BYTES = 128 << 20
+_BYTES_PER_TEXT_TASK = 128 << 10
+
+
+def scan(spark: SparkSession, schema: StructType, paths: Sequence[str], spread: bool = False) -> DataFrame:
+    """The rows under some paths, or none if there are no paths.
+
+    `spread` is for text processing, which costs far more per row than the scan. A row group is read by one task, so
+    data of only a row group or two is dealt out over the cores. Larger data splits by itself and is not shuffled.
+    """
+    rows = spark.read.schema(schema).parquet(*paths)
+    size = 0
+    for path in paths if spread else ():
+        size += Folder(spark, path).size()
+        if size > 2 * _ROW_GROUP_BYTES:
+            return rows
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TEXT_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
