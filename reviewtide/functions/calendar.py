@@ -37,5 +37,4 @@ def week_label(day: ColumnOrName) -> Column:
 
 def time_slot(moment: ColumnOrName, minutes: int) -> Column:
     """The number of the fixed-length slot that holds a timestamp. Slots sort like their timestamps."""
-    origin = F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
-    return F.floor(F.timestamp_diff("MINUTE", origin, as_column(moment)) / minutes)
+    return F.floor(((F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)) * 60 + F.minute(moment)) / minutes)

@@ -7,15 +7,18 @@ from reviewtide.functions.text import from_code_point
 
 _FIRST_SYLLABLE, _VOWELS, _FINALS = 0xAC00, 21, 28
 _FINAL_RIEUL = 8
+_ZERO_WIDTH = r"\x{200B}-\x{200D}\x{FEFF}"
 
 # Particles with one form after a final consonant and another after a vowel, and those with a single form.
 _AFTER_CONSONANT = "이|은|을|과[는도의]?|으로[는도만의서]?|이랑|이나|이라[고는도서]"
-_AFTER_VOWEL = "가|는|를|와[는도의]?|랑|라[고는서]"
+_AFTER_VOWEL = "가|는|를|와[는도의]?|랑|라[고는서]|네요"
 _AFTER_VOWEL_OR_RIEUL = "로[는도만의서]?"
 _AFTER_ANY = "(?:에서|에게|한테|께서|까지|부터|보다|처럼|만큼|마다|조차|밖에|에)[는은도만의]?|도|만|의"
+_LONGEST_PARTICLE = 3
 
-# Particles that are just as often the last syllable of a noun.
-_AMBIGUOUS_ENDING = "[만의로과와랑]"
+# Particles that are just as often the end of a noun, and those that are just as often the end of a verb.
+_ALSO_ENDS_NOUNS = "[만의로과와랑]|라[고는서]"
+_ALSO_ENDS_VERBS = "[는은을]|네요"
 
 # Conjugations that make a predicate of a noun: 하다 and 되다 (do, become), the copula 이다, and 스럽다 (-like).
 _PREDICATE = (
@@ -23,9 +26,10 @@ _PREDICATE = (
     "|(?:[했됐였]|이었).+|이에요|예요|이네요|이다|인데|스[럽러].+|스런"
 )
 
-# Endings of conjugated verbs and adjectives.
+# Endings of conjugated verbs and adjectives: polite ones, other sure ones, and connectives that some nouns share.
 _POLITE_ENDING = "니다|[아어여해돼네세예에워려와봐줘나까군데지]요"
 _VERB_ENDING = f"{_POLITE_ENDING}|[었았겠했됐있없좋않같많][가-힣]{{1,3}}|지만|는데|니까|어서|아서|으면|면서|죠"
+_CONNECTIVE_ENDING = "[아어여겨려혀쳐져워봐게며]"
 
 # Conjunctions, adverbs, pronouns and helper verbs, which look like bare nouns.
 FUNCTION_WORDS = (
@@ -58,41 +62,48 @@ def compose_hangul(text: Column) -> Column:
 
 def written_words(text: Column) -> Column:
     """The runs of Hangul, Latin letters and digits. A polite ending closes a word even if no space follows."""
-    visible = F.regexp_replace(compose_hangul(text), r"[\x{200B}-\x{200D}\x{FEFF}]", "")
-    return F.regexp_extract_all(F.regexp_replace(visible, _POLITE_ENDING, "$0 "), F.lit("[가-힣A-Za-z0-9]+"), 0)
+    repaired = F.regexp_replace(compose_hangul(text), f"[{_ZERO_WIDTH}]", "")
+    plain = F.when(text.rlike(rf"[\x{{1100}}-\x{{11FF}}{_ZERO_WIDTH}]"), repaired).otherwise(text)
+    spaced = F.regexp_replace(plain, f"[요다](?=[가-힣])(?<={_POLITE_ENDING})", "$0 ")
+    return F.regexp_extract_all(spaced, F.lit("[가-힣A-Za-z0-9]+"), 0)
 
 
 def noun_readings(word: Column) -> Column:
-    """Every way to read a word as a noun: structs of the `stem`, its `suffix_kind`, and a `preference` for ties.
+    """Every way to read a word as a noun, as structs of three fields.
 
-    The grammar alone cannot choose between them: 고양이 is "cat", but could be a noun 고양 with the subject particle.
+    `stem` is the noun. `preference` ranks readings that nothing else tells apart, and is negative for far-fetched ones.
+    `may_be_verb` marks those that a verb form would explain as well. The grammar alone cannot choose: 고양이 is "cat",
+    but could be a noun 고양 with the subject particle.
     """
 
-    def stem_before(suffix: str) -> Column:
-        return F.regexp_extract(word, rf"\A(.+?)(?:{suffix})\z", 1)
+    def matches(text: Column, pattern: str) -> Column:
+        return text.rlike(rf"\A(?:{pattern})\z")
 
-    def reading(stem: Column, fits: Column, suffix_kind: str, preference: Column) -> Column:
-        fields = (stem.alias("stem"), F.lit(suffix_kind).alias("suffix_kind"), preference.alias("preference"))
-        return F.when((stem != "") & fits, F.struct(*fields))
+    def reading(fits: Column, stem: Column, preference: Column, may_be_verb: Column) -> Column:
+        fields = stem.alias("stem"), preference.alias("preference"), may_be_verb.alias("may_be_verb")
+        return F.when(fits & (stem != ""), F.struct(*fields))
 
-    def with_particle(particles: str, *finals: int) -> Column:
-        stem = stem_before(particles)
+    def with_particle(length: Column) -> Column:
+        stem, particle = F.left(word, F.length(word) - length), F.right(word, length)
         last = F.ascii(F.right(stem, F.lit(1))) - _FIRST_SYLLABLE
-        agrees = (last < 0) | (last % _FINALS).isin(*finals) if finals else F.lit(True)
-        return reading(stem, agrees & ~is_verb, "particle", F.when(is_ambiguous, 0).otherwise(2))
+        final, is_foreign = last % _FINALS, last < 0
+        agrees = (
+            F.when(matches(particle, _AFTER_CONSONANT), is_foreign | (final > 0))
+            .when(matches(particle, _AFTER_VOWEL), is_foreign | (final == 0))
+            .when(matches(particle, _AFTER_VOWEL_OR_RIEUL), is_foreign | final.isin(0, _FINAL_RIEUL))
+            .otherwise(matches(particle, _AFTER_ANY))
+        )
+        preference = F.when(is_verb, -1).when(matches(particle, _ALSO_ENDS_NOUNS), 0).otherwise(1 + length)
+        return reading(agrees, stem, preference, matches(particle, _ALSO_ENDS_VERBS))
 
     is_verb = word.rlike(rf"(?:{_VERB_ENDING})\z")
-    is_ambiguous = word.rlike(rf"{_AMBIGUOUS_ENDING}\z")
-    readings = F.array(
-        reading(word, ~is_verb, "none", F.lit(1)),
-        reading(stem_before(_PREDICATE), F.lit(True), "predicate", F.lit(3)),
-        with_particle(_AFTER_CONSONANT, *range(1, _FINALS)),
-        with_particle(_AFTER_VOWEL, 0),
-        with_particle(_AFTER_VOWEL_OR_RIEUL, 0, _FINAL_RIEUL),
-        with_particle(_AFTER_ANY),
-    )
-    return F.array_compact(readings)
+    bare = reading(~is_verb, word, F.lit(1), word.rlike(rf"{_CONNECTIVE_ENDING}\z"))
+    root = F.regexp_extract(word, rf"\A(.+?)(?:{_PREDICATE})\z", 1)
+    predicate = reading(~matches(root, r"(.)\1"), root, F.lit(2 + _LONGEST_PARTICLE), F.lit(False))
+    particles = F.transform(F.sequence(F.lit(1), F.lit(_LONGEST_PARTICLE)), with_particle)
+    return F.array_compact(F.concat(F.array(bare, predicate), particles))
 
 
 def is_content_word(stem: Column) -> Column:
-    return ~stem.isin(*FUNCTION_WORDS, *BOUND_ROOTS)
+    """False for function words, bound roots and particles that were written apart from their noun."""
+    return ~stem.rlike(rf"\A(?:{'|'.join([*FUNCTION_WORDS, *BOUND_ROOTS, _AFTER_CONSONANT, _AFTER_ANY])})\z")

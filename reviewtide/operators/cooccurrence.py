@@ -16,6 +16,7 @@ from reviewtide.functions.columns import sums
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import KEYWORD_KEY
 from reviewtide.operators.ranking import top_per_group
+from reviewtide.session import shuffle_partitions
 from reviewtide.sources.scratch import materialize
 
 BLOCK_SIZE = 256
@@ -25,22 +26,21 @@ PAIR = ["keyword_a", "keyword_b", "cnt_a", "cnt_b"]
 def frequent_pairs(memberships: DataFrame, min_support: int = 3, block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pairs `keyword_a < keyword_b` with the reviews holding each (`cnt_a`, `cnt_b`) and both (`together`).
 
-    `memberships` has one row per review and keyword, and is read several times.
+    `memberships` has one row per review and keyword, and is read twice.
     """
     if min_support < 1:
         raise ValueError("min_support must be at least 1")
     counts = memberships.groupBy("keyword").agg(F.count("*").alias("cnt")).where(F.col("cnt") >= min_support)
-    entries = lookup(memberships, counts, "keyword")
-    lengths = memberships.groupBy("review_id").agg(F.count("*").alias("length"))
-    long_reviews = materialize(lengths.where(F.col("length") > block_size))
+    entries = materialize(lookup(memberships, counts, "keyword"))
+    long_reviews = entries.groupBy("review_id").agg(F.count("*").alias("length")).where(F.col("length") > block_size)
     if long_reviews.isEmpty():
         counted = _count(_pairs_within(_blocks(entries)))
     else:
-        counted = _count_with_long_reviews(entries, long_reviews, min_support, block_size)
+        counted = _count_with_long(entries, materialize(long_reviews), min_support, block_size)
     return counted.where(F.col("together") >= min_support)
 
 
-def _count_with_long_reviews(entries: DataFrame, long_reviews: DataFrame, min_support: int, block_size: int) -> DataFrame:
+def _count_with_long(entries: DataFrame, long_reviews: DataFrame, min_support: int, block_size: int) -> DataFrame:
     in_long = materialize(lookup(entries, long_reviews, "review_id"))
     skipped = top_per_group(in_long, ["keyword"], [F.desc("length"), "review_id"], min_support - 1)
     block = F.pmod(F.xxhash64("keyword"), F.ceil(F.col("length") / block_size))
@@ -75,9 +75,8 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
         "review_id", "explode(sequence(0, block - 1)) AS block", "members AS visitors"
     )
     # A fixed partition count keeps Spark from merging these few rows, which are about to multiply, into one task.
-    partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        visitors.repartition(partitions, "review_id", "block")
+        visitors.repartition(shuffle_partitions(blocks.sparkSession), "review_id", "block")
         .join(blocks, ["review_id", "block"])
         .selectExpr("explode(members) AS member", "visitors")
         .selectExpr("member", "explode(visitors) AS visitor")

@@ -5,13 +5,19 @@ review. Catalog, reviews and vocabulary all grow, so none of them can be assumed
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.session import byte_setting, shuffle_partitions
+
 _SAMPLE_BYTES = 32 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
-_SHARDS_PER_PARTITION = 4
+_SHARDS_PER_PARTITION = 8
 _STREAM_SHARDS = 16
 
 
@@ -24,51 +30,77 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
+        self._spark = rows.sparkSession
         self._rows = rows
         self._keys = list(keys)
-        self._hot: list[tuple[int, int]] | None = None
+        self._pinned: DataFrame | None = None
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join of the rows with the table."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
-        if not self._needs_shards(table):
+        if self._pinned is None and (self._is_small or self._is_broadcast(table)):
             return self._rows.join(table, self._keys, how)
-        # The input partition sets exact copies apart and, unlike rand(), is the same when a task is retried.
-        shard = F.pmod(F.xxhash64(F.spark_partition_id(), *self._rows.columns), "_shards").cast("int")
-        split = self._with_shard_count(self._rows).withColumn("_shard", shard)
-        copied = self._with_shard_count(table).withColumn("_shard", F.explode(F.expr("sequence(0, _shards - 1)")))
-        return split.drop("_shards").join(copied.drop("_shards"), [*self._keys, "_shard"], how).drop("_shard")
-
-    def _needs_shards(self, table: DataFrame) -> bool:
-        rows, spark = self._rows, self._rows.sparkSession
-        harmless = _byte_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-        if not rows.isStreaming and _input_bytes(rows) <= harmless:
-            return False
-        if _estimated_bytes(table) <= _byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold"):
-            return False
-        if self._hot is None and not rows.isStreaming:
-            self._hot = self._hot_keys()
-        return rows.isStreaming or bool(self._hot)
-
-    def _hot_keys(self) -> list[tuple[int, int]]:
-        """Hash and shard count of each hot key. There cannot be more of them than shuffle partitions."""
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = self._split() if self._pinned is None else self._pinned
+        if self._is_sharded:
+            table = self._with_shard_count(table).withColumn("_shard", F.expr("explode(sequence(0, _shard - 1))"))
+        return rows.join(table, self._join_keys, how).drop("_shard")
+
+    @contextmanager
+    def pinned(self) -> Iterator[DataFrame]:
+        """Keep the rows cached by key for a loop of joins, which then move and sort only the tables. Yields the rows."""
+        arranged = self._split().repartition(shuffle_partitions(self._spark), *self._join_keys)
+        self._pinned = arranged.sortWithinPartitions(*self._join_keys).persist()
+        try:
+            self._pinned.count()
+            yield self._pinned.drop("_shard")
+        finally:
+            self._pinned.unpersist()
+            self._pinned = None
+
+    @cached_property
+    def _is_small(self) -> bool:
+        """Whether all the rows together are less than what Spark would call a skewed partition."""
+        harmless = byte_setting(self._spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+        return not self._rows.isStreaming and _input_bytes(self._rows) <= harmless
+
+    def _is_broadcast(self, table: DataFrame) -> bool:
+        return _estimated_bytes(table) <= byte_setting(self._spark, "spark.sql.autoBroadcastJoinThreshold")
+
+    @property
+    def _is_sharded(self) -> bool:
+        return self._rows.isStreaming or (not self._is_small and bool(self._hot_keys))
+
+    @property
+    def _join_keys(self) -> list[str]:
+        return [*self._keys, "_shard"] if self._is_sharded else self._keys
+
+    @cached_property
+    def _hot_keys(self) -> dict[int, int]:
+        """The shard count for each hot key's hash. There cannot be more hot keys than shuffle partitions."""
+        partitions = shuffle_partitions(self._spark)
         fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / _input_bytes(self._rows)))
         sample = self._rows.select(*self._keys).sample(fraction, seed=0)
         counts = sample.select(F.xxhash64(*self._keys).alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
         total = largest.pop(None, 1)
         loads = {key: count * partitions / total for key, count in largest.items()}
-        return [(key, math.ceil(load * _SHARDS_PER_PARTITION)) for key, load in loads.items() if load >= 1]
+        return {key: math.ceil(load * _SHARDS_PER_PARTITION) for key, load in loads.items() if load >= 1}
+
+    def _split(self) -> DataFrame:
+        if not self._is_sharded:
+            return self._rows
+        # The input partition sets exact copies apart and, unlike rand(), is the same when a task is retried.
+        shard = F.pmod(F.xxhash64(F.spark_partition_id(), *self._rows.columns), "_shard")
+        return self._with_shard_count(self._rows).withColumn("_shard", shard)
 
     def _with_shard_count(self, side: DataFrame) -> DataFrame:
         if self._rows.isStreaming:
             # A stream cannot be sampled in advance, so all its keys are split.
-            return side.withColumn("_shards", F.lit(_STREAM_SHARDS))
-        hot = side.sparkSession.createDataFrame(self._hot, "_key bigint, _shards int")
+            return side.withColumn("_shard", F.lit(_STREAM_SHARDS).cast("bigint"))
+        hot = self._spark.createDataFrame(pa.table({"_key": [*self._hot_keys], "_shard": [*self._hot_keys.values()]}))
         keyed = side.withColumn("_key", F.xxhash64(*self._keys))
-        return keyed.join(F.broadcast(hot), "_key", "left").fillna({"_shards": 1}).drop("_key")
+        return keyed.join(F.broadcast(hot), "_key", "left").fillna({"_shard": 1}).drop("_key")
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
@@ -95,10 +127,3 @@ def _input_bytes(rows: DataFrame) -> int:
     """The size of the files behind a DataFrame, which Spark already knows from listing them."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
-def _byte_setting(spark: SparkSession, name: str) -> int:
-    """A size setting such as '10MB', '256m' or '-1', in bytes."""
-    text = spark.conf.get(name).strip().lower().removesuffix("b")
-    number = text.rstrip("kmgtp")
-    return int(number) * 1024 ** " kmgtp".index(text[len(number) :] or " ")

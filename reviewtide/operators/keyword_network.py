@@ -11,8 +11,6 @@ from reviewtide.operators.joins import Lookup, lookup
 from reviewtide.operators.keywords import KEYWORD_KEY, complaint_rows
 from reviewtide.sources.scratch import materialize
 
-_SPREAD_STEPS_PER_CHECKPOINT = 5
-
 
 def complaint_keywords(keywords: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each negative review's distinct keywords, written out for repeated use."""
@@ -73,18 +71,18 @@ def keyword_polarity_spread(keywords: DataFrame, lexicon_entries: DataFrame, ste
         )
     )
     links = materialize(lookup(keywords.select(*KEYWORD_KEY).dropna(), seeds, "keyword", how="left").distinct())
-    by_keyword = Lookup(links.select(*KEYWORD_KEY), "keyword")
-    by_review = Lookup(links, "review_id")
     sides = ("pos", "neg")
+    seeded = [F.expr(f"count_if({side}_seed) / count(*) AS {side}_score") for side in sides]
     means = [F.expr(f"avg({side}_score) AS {side}_score") for side in sides]
     clamped = [F.expr(f"coalesce(double(max({side}_seed)), avg({side}_score)) AS {side}_score") for side in sides]
     counts = [F.expr("max(pos_seed) IS NOT NULL AS is_seed"), F.expr("count(*) AS review_cnt")]
 
-    seeded = [F.expr(f"count_if({side}_seed) / count(*) AS {side}_score") for side in sides]
-    review_scores = links.groupBy("review_id").agg(*seeded)
-    for step in range(1, steps + 1):
-        scores = by_review.join(review_scores).groupBy("keyword").agg(*counts, *clamped)
-        if step % _SPREAD_STEPS_PER_CHECKPOINT == 0 and step < steps:
-            scores = materialize(scores)
-        review_scores = by_keyword.join(scores).groupBy("review_id").agg(*means)
+    # While the written scores fit a broadcast, a step shuffles nothing but partial sums per keyword.
+    by_review = Lookup(links, "review_id")
+    with by_review.pinned() as pinned_links:
+        by_keyword = Lookup(pinned_links.select(*KEYWORD_KEY), "keyword")
+        review_scores = pinned_links.groupBy("review_id").agg(*seeded)
+        for _ in range(steps):
+            scores = materialize(by_review.join(review_scores).groupBy("keyword").agg(*counts, *clamped))
+            review_scores = by_keyword.join(scores).groupBy("review_id").agg(*means)
     return scores

@@ -37,15 +37,14 @@ def analyse_words(vocabulary: DataFrame) -> DataFrame:
     forms = readings.groupBy("stem").agg(F.count_distinct("word").alias("forms"))
     best = last_per_key(lookup(readings, forms, "stem", how="left"), ["word"], ["forms", "preference"])
 
-    stem, kind = F.col("stem"), F.col("suffix_kind")
+    stem = F.col("stem")
     attested = F.coalesce(F.col("forms") > 1, F.lit(False))
     established = F.col("frequency") >= _ESTABLISHED_FREQUENCY
-    is_adjective = (kind == "predicate") & stem.rlike(r"\A(.)\1\z")
-    plausible = stem.rlike(r"\A[가-힣]+\z") & ~(established & (kind == "particle"))
+    plausible = stem.rlike(r"\A[가-힣]+\z") & (F.col("preference") >= 0) & ~(established & F.col("may_be_verb"))
     words = materialize(
         best.select(
             "word",
-            F.when((attested | plausible) & is_content_word(stem) & ~is_adjective, stem).alias("noun"),
+            F.when((attested | plausible) & is_content_word(stem), stem).alias("noun"),
             (attested | established).alias("is_settled"),
         )
     )

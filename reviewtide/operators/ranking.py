@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtide.functions.columns import ColumnOrName
+from reviewtide.session import shuffle_partitions
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -36,15 +37,14 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     however large the group is. A limit too large for that is applied to slices of each group first.
     """
     check_limit(limit)
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
 
     def leaders(candidates: DataFrame, *within: ColumnOrName) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
-    if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        slices = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = leaders(rows, *groups, F.pmod(F.xxhash64(*rows.columns), slices))
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = leaders(rows, *groups, F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(spark)))
     return leaders(rows, *groups)
 
 

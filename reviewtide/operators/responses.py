@@ -1,10 +1,10 @@
 """From raw search responses to items, posts and new reviews."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from reviewtide.defaults import BLOG_BRAND
 from reviewtide.functions.columns import ColumnOrName, bind, sums
@@ -19,6 +19,7 @@ RESPONSE_KEY = ("fetched_at", "search_query", "page_start")
 ARRIVAL_ORDER = ("fetched_at", "target_rank", "page_start", "pos")
 ACCEPTED_STATUSES = ("ok", "empty_page")
 
+_ITEMS = f"array<{SEARCH_ITEM.simpleString()}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -26,17 +27,29 @@ def parse_page(body: ColumnOrName = "body") -> Column:
     """A response body as a struct with the array `items`, in which elements that are not objects are null.
 
     The struct is null unless the body is exactly one complete JSON object, and `items` is null unless it is an array.
-    `from_json` ignores what follows the first value, so the body is parsed inside a list that must end with a marker.
+    Bodies that fit the declared schema are parsed straight into it. The few others are parsed again as a variant, which
+    is slower but tells bad JSON from a wrong shape and keeps the good items beside a bad one.
     """
+
+    def if_listed(page: Column) -> Column:
+        return F.when(page["items"].isNotNull(), F.struct(page["items"].alias("items")))
+
+    def salvaged(page: Column) -> Column:
+        return F.struct(page["items"].try_cast(_ITEMS).alias("items"))
+
+    return F.coalesce(_parse_object(body, _ITEMS, if_listed), _parse_object(body, "variant", salvaged))
+
+
+def _parse_object(body: ColumnOrName, items_type: str, use: Callable[[Column], Column]) -> Column:
+    """`from_json` ignores what follows the first value, so the body is parsed in a list that must end with a marker."""
     marked = F.concat(F.lit("["), body, F.lit(',{"is_marker":true}]'))
-    values = F.from_json(marked, "array<struct<items: variant, is_marker: boolean>>", _STRICT_JSON)
+    values = F.from_json(marked, f"array<struct<items: {items_type}, is_marker: boolean>>", _STRICT_JSON)
 
-    def page(parsed: Column) -> Column:
-        content, marker = F.get(parsed, 0), F.get(parsed, 1)
-        is_object = (F.size(parsed) == 2) & marker["is_marker"] & content.isNotNull()
-        return F.when(is_object, F.struct(content["items"].try_cast(ArrayType(SEARCH_ITEM)).alias("items")))
+    def if_complete(parsed: Column) -> Column:
+        page, marker = F.get(parsed, 0), F.get(parsed, 1)
+        return F.when((F.size(parsed) == 2) & marker["is_marker"] & page.isNotNull(), use(page))
 
-    return bind(values, page)
+    return bind(values, if_complete)
 
 
 def item_count(body: ColumnOrName = "body") -> Column:
@@ -105,7 +118,7 @@ def ingest_counts(posts: DataFrame, inserted: DataFrame, targets: DataFrame) ->
         .union(inserted.selectExpr("product_id", "0", "1"))
     )
     per_category = tallies.groupBy("category").agg(*sums("parsed", "inserted"))
-    total = per_category.agg(*sums("parsed", "inserted"))
+    total = per_category.agg(*sums("parsed", "inserted")).fillna(0)
     return per_category.unionByName(total, allowMissingColumns=True)
 
 

@@ -26,25 +26,23 @@ def issue_term_synonyms(
 ) -> DataFrame:
     """For each issue term that occurs, the nouns closest to it by cosine `similarity`.
 
-    `is_watched` marks the words that the watch list already catches because they contain a term.
+    A term gets two lists of up to `limit` words. Those that the watch list misses are the suggestions. Those that it
+    already catches (`is_watched`) show how close a related word gets, and would otherwise crowd the suggestions out.
     """
     vectors = materialize(word_vectors(reviews, min_count))
     lengths = vectors.groupBy("word").agg(F.expr("sqrt(sum(weight * weight)) AS length"))
-    anchors = materialize(
-        vectors.where(F.col("word").isin(*watch.terms))
-        .join(lengths, "word")
-        .selectExpr("word AS term", "side", "context", "weight / length AS term_weight")
-    )
+    of_terms = lookup(vectors.where(F.col("word").isin(*watch.terms)), lengths, "word")
+    anchors = of_terms.selectExpr("word AS term", "side", "context", "weight / length AS term_weight")
     similar = (
         lookup(vectors, anchors, "side", "context")
         .where("word != term")
         .groupBy("term", "word")
         .agg(F.expr("sum(weight * term_weight) AS overlap"))
         .join(lengths, "word")
-        .withColumn("similarity", F.expr("round(overlap / length, 6)"))
+        .withColumns({"similarity": F.expr("round(overlap / length, 6)"), "is_watched": watch.any_in("word")})
     )
-    closest = top_per_group(similar, ["term"], [F.desc("similarity"), "word"], limit)
-    return closest.select("term", "place", "word", "similarity", watch.any_in("word").alias("is_watched"))
+    closest = top_per_group(similar, ["term", "is_watched"], [F.desc("similarity"), "word"], limit)
+    return closest.select("term", "is_watched", "place", "word", "similarity")
 
 
 def word_vectors(reviews: DataFrame, min_count: int = 5) -> DataFrame:

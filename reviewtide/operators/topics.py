@@ -1,6 +1,7 @@
 """Topics of negative reviews, found without a term list."""
 
-from pyspark.ml.clustering import LDA
+import numpy as np
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -10,65 +11,87 @@ from reviewtide.defaults import MIN_KEYWORD_LENGTH, NEGATIVE
 from reviewtide.functions.calendar import month_label, month_of
 from reviewtide.functions.measures import is_labelled
 from reviewtide.operators.keywords import review_keywords
+from reviewtide.operators.ranking import top
+from reviewtide.session import shuffle_partitions
 from reviewtide.sources.scratch import materialize
 
 TOPIC_SCHEMA = "topic int, top_keywords string, ym string, review_cnt bigint, share double"
 
 _MIN_REVIEWS = 2
 _MAX_SHARE = 0.6
+_BATCH_SHARE = 0.1
+_MIN_BATCH_REVIEWS = 300
 
 
 def complaint_topics(
     keywords: DataFrame,
     reviews: DataFrame,
-    topics: int = 8,
+    topics: int = 12,
     words: int = 10,
     vocabulary_size: int = 4000,
-    passes: int = 12,
+    steps: int = 30,
     seed: int = 1,
 ) -> DataFrame:
-    """Latent Dirichlet topics of the complaints: one row per topic and month, null for undated reviews.
+    """Latent Dirichlet topics of the complaints: one row per topic and month, which is null for undated reviews.
 
     `top_keywords` describes the topic, `review_cnt` counts the month's complaints that are mainly about it, and
     `share` is its mean weight in them all, so a month's shares sum to 1.
 
     The model knows the `vocabulary_size` commonest keywords, which bounds its size. Keywords of a single complaint or
-    of most complaints say nothing about topics and are left out. Every pass reads all complaints that have a known word.
+    of most complaints say nothing about topics and are left out. It is trained in `steps` mini-batches, and then
+    applied to every complaint that has a known word.
     """
+    spark = reviews.sparkSession
     negative = reviews.where(is_labelled(NEGATIVE)).withColumn("month", month_of("review_date"))
     used = materialize(review_keywords(keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH), negative, "month"))
-    ceiling = used.agg(F.count_distinct("review_id") * _MAX_SHARE).scalar()
-    telling = used.groupBy("keyword").count().where(F.col("count").between(_MIN_REVIEWS, ceiling))
-    known = materialize(telling.orderBy(F.desc("count"), "keyword").limit(vocabulary_size))
-    vocabulary = sorted(row.keyword for row in known.collect())
-    spark = reviews.sparkSession
+    complaints = used.select("review_id").distinct().count()
+    telling = used.groupBy("keyword").count().where(F.col("count").between(_MIN_REVIEWS, _MAX_SHARE * complaints))
+    known = materialize(top(telling, [F.desc("count"), "keyword"], vocabulary_size))
+    vocabulary = dict(sorted(known.collect()))
     if not vocabulary:
         return spark.createDataFrame([], TOPIC_SCHEMA)
 
     # Inference costs far more per row than shuffling, so the partition count is fixed rather than fitted to the bytes.
     bags = (
         used.join(F.broadcast(known), "keyword", "semi")
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "review_id")
+        .repartition(shuffle_partitions(spark), "review_id")
         .groupBy("review_id", "month")
         .agg(F.collect_list("keyword").alias("words"))
         .sortWithinPartitions("review_id")
     )
-    documents = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(materialize(bags))
+    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "features")
+    documents = materialize(vectorizer.transform(bags).select("month", "features"))
     model = LDA(
-        k=topics, maxIter=passes, seed=seed, subsamplingRate=1.0, learningOffset=0.01, optimizeDocConcentration=False
+        k=topics,
+        maxIter=steps,
+        subsamplingRate=min(1.0, max(_BATCH_SHARE, _MIN_BATCH_REVIEWS / complaints)),
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        seed=seed,
     ).fit(documents)
-    names = [",".join(vocabulary[index] for index in row.termIndices) for row in model.describeTopics(words).collect()]
+    return _monthly_shares(model.transform(documents), _describe(model, vocabulary, words))
+
+
+def _describe(model: LDAModel, vocabulary: dict[str, int], words: int) -> list[str]:
+    """Each topic's words by how much they set it apart. By probability alone, all topics would list the same words."""
+    names, counts = np.array(list(vocabulary), dtype=object), np.array(list(vocabulary.values()))
+    weights = model.topicsMatrix().toArray().T
+    chances = weights / weights.sum(axis=1, keepdims=True)
+    relevance = chances * np.log(chances * counts.sum() / counts)
+    return [",".join(names[np.argsort(-topic, kind="stable")[:words]]) for topic in relevance]
+
 
-    weights = model.transform(documents).select("month", vector_to_array("topicDistribution").alias("weights"))
+def _monthly_shares(documents: DataFrame, descriptions: list[str]) -> DataFrame:
     monthly = (
-        weights.withColumn("main", F.expr("array_position(weights, array_max(weights)) - 1"))
+        documents.select("month", vector_to_array("topicDistribution").alias("weights"))
+        .withColumn("main", F.expr("array_position(weights, array_max(weights)) - 1"))
         .select("month", "main", F.posexplode_outer("weights").alias("index", "weight"))
         .groupBy("index", "month")
         .agg(F.expr("count_if(index = main) AS review_cnt"), F.sum("weight").alias("weight"))
     )
     return monthly.select(
         (F.col("index") + 1).alias("topic"),
-        F.get(F.lit(names), "index").alias("top_keywords"),
+        F.get(F.lit(descriptions), "index").alias("top_keywords"),
         month_label("month").alias("ym"),
         "review_cnt",
         (F.col("weight") / F.sum("weight").over(Window.partitionBy("month"))).alias("share"),

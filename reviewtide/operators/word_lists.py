@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.parsing import is_filled
 from reviewtide.functions.text import NounExtractor, extractor_tokenizer
 from reviewtide.operators.joins import lookup
 
@@ -27,10 +26,11 @@ class WordList:
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_TERMS, max_shipped: int = MAX_SHIPPED_TERMS):
-        self.table = entries.toDF("term").where(is_filled("term")).distinct()
-        shippable = self.table.select(F.when(F.length("term") <= MAX_SHIPPED_LENGTH, F.col("term")))
+        listed = entries.toDF("term").where("term != ''")
+        self.table = listed.distinct()
+        shippable = listed.selectExpr(f"if(length(term) <= {MAX_SHIPPED_LENGTH}, term, NULL)")
         terms = [row[0] for row in shippable.take(max_shipped + 1)]
-        self._terms = sorted(terms) if len(terms) <= max_shipped and None not in terms else None
+        self._terms = sorted(set(terms)) if len(terms) <= max_shipped and None not in terms else None
         self._max_inline = max_inline
 
     def find_all(self, rows: DataFrame, text: str, key: str, into: str) -> DataFrame:

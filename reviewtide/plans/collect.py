@@ -15,6 +15,7 @@ from reviewtide.operators.responses import (
     normalize_reviews,
     placeholder_products,
 )
+from reviewtide.sources.parquet import scan
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Output
@@ -54,4 +55,4 @@ def screen_responses(responses: DataFrame, targets: DataFrame, folder: str) -> D
     screened = classify_responses(responses, targets).withColumn("verdict", verdict)
     spark = responses.sparkSession
     path = Output(spark, folder).publish(screened.write.format("parquet").partitionBy("verdict"))
-    return spark.read.schema(screened.schema).parquet(path)
+    return scan(spark, screened.schema, [path])

@@ -40,10 +40,10 @@ def full_refresh(
 ) -> Refresh:
     """Collect, relabel and tokenise every review, then publish the spikes, the summary and both exports.
 
-    Outputs go to `reports` in the store folder unless another is given. A run time without a zone is UTC. Each step
-    starts from what is stored, so running the job again finishes a stopped run and leaves a finished one unchanged.
+    Outputs go to `reports` in the store folder unless another is given. Each step starts from what is stored, so
+    running the job again finishes a stopped run and leaves a finished one unchanged.
     """
-    rules, run_day = rules or Rules.default(spark), _utc_day(run_time)
+    rules, run_day = rules or Rules.default(spark), utc_day(run_time)
     output_folder = output_folder or f"{store_folder}/reports"
     store = Store.setup(spark, store_folder)
     collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, run_day)
@@ -74,9 +74,10 @@ def incremental_refresh(
     """
     rules = rules or Rules.default(spark)
     store = Store.setup(spark, store_folder)
-    collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, _utc_day(run_time))
+    collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, utc_day(run_time))
     return collection, enrich_pending(store, rules.lexicon, rules.tokenizer)
 
 
-def _utc_day(moment: datetime) -> date:
+def utc_day(moment: datetime) -> date:
+    """The UTC day of a run time. A time without a zone is UTC already."""
     return (moment.astimezone(UTC) if moment.tzinfo else moment).date()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.defaults import LABELS
-from reviewtide.operators import integrity
+from reviewtide.operators import catalog_quality, integrity
 from reviewtide.operators.keywords import with_keyword_rows
 from reviewtide.plans import enrich, feeds, refresh
 from reviewtide.plans.rules import Rules
@@ -107,3 +107,19 @@ def compact_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of orphans, missing values, bad ratings and repeated keyword rows."""
     return integrity.store_integrity_audit(*Snapshot(spark, data_dir).tables("keywords", "reviews", "products"))
+
+
+def missing_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unknown products whose reviews the reports lose, and whether the catalog feed would supply them."""
+    tables = Snapshot(spark, data_dir).tables("reviews", "products", "incoming_products")
+    return catalog_quality.missing_products(*tables)
+
+
+def stale_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored products whose latest delivered price differs from the one that the store keeps for good."""
+    return catalog_quality.stale_prices(*Snapshot(spark, data_dir).tables("products", "incoming_products"))
+
+
+def brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brands that the reports split because their spelling varies, each with its usual spelling."""
+    return catalog_quality.brand_spellings(*Snapshot(spark, data_dir).tables("reviews", "products"))

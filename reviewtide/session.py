@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on. The library itself works with any session."""
+"""Session settings. The library works with any session; `build_session` makes the one that the command line uses."""
 
 from pyspark.sql import SparkSession
 
@@ -13,3 +13,14 @@ SETTINGS = {
 def build_session(app_name: str = "reviewtide", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to `spark-submit` or `settings`."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as '10MB', '256m' or '-1', in bytes."""
+    text = spark.conf.get(name).strip().lower().removesuffix("b")
+    number = text.rstrip("kmgtp")
+    return int(number) * 1024 ** " kmgtp".index(text[len(number) :] or " ")

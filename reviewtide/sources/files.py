@@ -1,8 +1,15 @@
 """Folders on any file system that the Spark session can reach, with the session's own credentials."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Keep Spark's readers from taking signs in a path for wildcards."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A path on local disk, HDFS or an object store."""
 
@@ -34,8 +41,7 @@ class Folder:
         return self._files.getContentSummary(self._root).getLength()
 
     def write_text(self, name: str, text: str) -> None:
-        """Write a new small file; it is an error if the file exists."""
-        stream = self._files.create(self._to_path(self / name), False)
+        stream = self._files.create(self._to_path(self / name))
         try:
             stream.write(text.encode())
         finally:

@@ -21,7 +21,7 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SEARCH_RESPONSES).options(**_READ_OPTIONS).json(folder).where(_HAS_ENVELOPE)
 
 
-def stream_responses(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_responses(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The same responses as a stream. Options such as `maxBytesPerTrigger` go to the file source."""
     reader = spark.readStream.schema(SEARCH_RESPONSES).options(**_READ_OPTIONS, **options)
     return reader.json(folder).where(_HAS_ENVELOPE)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reviewtide.sources.files import Folder
+from reviewtide.sources.files import Folder, literal_path
 
 _ROW_GROUP_BYTES = 128 << 20
 _BYTES_PER_TEXT_TASK = 128 << 10
@@ -17,7 +17,7 @@ def scan(spark: SparkSession, schema: StructType, paths: Sequence[str], spread:
     `spread` is for text processing, which costs far more per row than the scan. A row group is read by one task, so
     data of only a row group or two is dealt out over the cores. Larger data splits by itself and is not shuffled.
     """
-    rows = spark.read.schema(schema).parquet(*paths)
+    rows = spark.read.schema(schema).parquet(*map(literal_path, paths))
     size = 0
     for path in paths if spread else ():
         size += Folder(spark, path).size()

@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.sources.files import Folder
+from reviewtide.sources.parquet import scan
 
 _made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch folders")
 
@@ -42,7 +43,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = ScratchFolder(spark).path
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return scan(spark, rows.schema, [path])
 
 
 def _shared_root(spark: SparkSession) -> str:

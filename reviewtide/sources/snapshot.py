@@ -1,29 +1,33 @@
 """A read-only folder of input tables."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.schemas import TABLES
+from reviewtide.sources.files import Folder
 from reviewtide.sources.parquet import scan
+from reviewtide.sources.tables import Output
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    """The tables of `schemas.TABLES`, each a file or folder called NAME.parquet."""
+    """The tables of `schemas.TABLES` in one folder: each as NAME.parquet, or as NAME if a store keeps it."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = Folder(spark, folder)
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def paths(self, name: str) -> list[str]:
+        if self._folder.has(f"{name}.parquet"):
+            return [self._folder / f"{name}.parquet"]
+        if self._folder.has(name):
+            return Output(self.spark, self._folder / name).paths()
+        raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
 
     def read(self, name: str) -> DataFrame:
-        return scan(self.spark, TABLES[name], [self.path(name)])
+        return scan(self.spark, TABLES[name], self.paths(name))
 
     def spread(self, name: str) -> DataFrame:
         """Read a table whose texts are about to be processed, on all cores even if it is a single small file."""
-        return scan(self.spark, TABLES[name], [self.path(name)], spread=True)
+        return scan(self.spark, TABLES[name], self.paths(name), spread=True)
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]

@@ -32,7 +32,7 @@ class Store:
         """A store in scratch space that starts with a snapshot's rows, to try a job without changing or copying them."""
         store = cls(snapshot.spark, ScratchFolder(snapshot.spark).path)
         for name, table in store.tables.items():
-            table.link(snapshot.path(name))
+            table.link(snapshot.paths(name))
         return store
 
     def load(self, snapshot: Snapshot) -> None:

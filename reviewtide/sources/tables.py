@@ -6,7 +6,7 @@ state readable, and a DataFrame keeps the state it was opened on. Each output mu
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -56,6 +56,10 @@ class Output:
                 current.append(revision)
         return current[::-1]
 
+    def paths(self) -> list[str]:
+        """Where the present state's files are, for other tools to read."""
+        return self._paths(self.current())
+
     def superseded(self) -> list[str]:
         """Folders whose data files a retention job may remove. The library never does: a reader may be using them."""
         current = self.current()
@@ -70,6 +74,14 @@ class Output:
         matches = filter(None, map(_NAME.fullmatch, self.folder.names()))
         return [Revision(*(int(part) for part in match.groups() if part)) for match in matches]
 
+    def _paths(self, revisions: Sequence[Revision]) -> list[str]:
+        paths = []
+        for revision in revisions:
+            link = f"{revision.name}/{_LINK}"
+            is_link = revision.first == 0 and self.folder.has(link)
+            paths += self.folder.read_text(link).splitlines() if is_link else [self.folder / revision.name]
+        return paths
+
     def _is_finished(self, revision: Revision) -> bool:
         return self.folder.has(f"{revision.name}/{_SUCCESS}")
 
@@ -87,14 +99,12 @@ class Table(Output):
 
     def read(self, after: int = 0, spread: bool = False) -> DataFrame:
         """The table's rows, or only those written after the `version` given. For `spread`, see `parquet.scan`."""
-        paths = [self._location(revision) for revision in self.current() if revision.number > after]
-        return scan(self.spark, self.schema, paths, spread)
+        return self._scan([revision for revision in self.current() if revision.number > after], spread)
 
     def read_marked(self, version: int, mark: str) -> DataFrame:
         """All rows, with a boolean column that is true for those written after the `version` given."""
-        paths = [self._location(revision) for revision in self.current() if revision.number <= version]
-        earlier = scan(self.spark, self.schema, paths).withColumn(mark, F.lit(False))
-        return earlier.union(self.read(after=version).withColumn(mark, F.lit(True)))
+        earlier = self._scan([revision for revision in self.current() if revision.number <= version])
+        return earlier.withColumn(mark, F.lit(False)).union(self.read(after=version).withColumn(mark, F.lit(True)))
 
     def version(self) -> int:
         return max((revision.number for revision in self.current()), default=0)
@@ -118,22 +128,20 @@ class Table(Output):
             return
         current = self.current()
         places = {revision.name: place for place, revision in enumerate(current)}
-        oldest = current[min(places.get(name, 0) for name in touched)]
-        rows = self.read(after=oldest.number - 1)
-        changed = conform(change(rows.where(condition)), self.schema)
-        self._write(rows.where(~condition.eqNullSafe(True)).unionByName(changed), oldest.first, None)
+        rewritten = current[min(places.get(name, 0) for name in touched) :]
+        kept = self._scan(rewritten).where(~condition.eqNullSafe(True))
+        changed = change(self._scan(rewritten, spread=True).where(condition))
+        self._write(kept.union(conform(changed, self.schema)), rewritten[0].first, None)
 
-    def link(self, source: str) -> None:
-        """Make existing Parquet data the table's content without copying it. Later writes never touch the source."""
+    def link(self, sources: Sequence[str]) -> None:
+        """Make existing Parquet data the table's content without copying it. Later writes never touch the sources."""
         name = self._next(0).name
-        self.folder.write_text(f"{name}/{_LINK}", Folder(self.spark, source).path)
+        self.folder.write_text(f"{name}/{_LINK}", "\n".join(Folder(self.spark, source).path for source in sources))
         self.folder.write_text(f"{name}/{_SUCCESS}", "")
 
     def _write(self, rows: DataFrame, replaces_from: int | None, batch: int | None) -> DataFrame:
         path = self.publish(conform(rows, self.schema).write.format("parquet"), replaces_from, batch)
         return scan(self.spark, self.schema, [path])
 
-    def _location(self, revision: Revision) -> str:
-        link = f"{revision.name}/{_LINK}"
-        is_link = revision.first == 0 and self.folder.has(link)
-        return self.folder.read_text(link) if is_link else self.folder / revision.name
+    def _scan(self, revisions: Sequence[Revision], spread: bool = False) -> DataFrame:
+        return scan(self.spark, self.schema, self._paths(revisions), spread)

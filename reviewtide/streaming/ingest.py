@@ -24,13 +24,13 @@ class Ingest(StreamJob):
         self._opened_at = store.reviews.version(), store.keywords.version()
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return responses
+        return normalize_reviews(responses, self.rules.targets).drop("blogger")
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         """Keywords go first: until its review is stored, a repeated batch still takes a post for new and completes it."""
         with scratch_scope():
-            posts = materialize(normalize_reviews(rows, self.rules.targets).drop("blogger"))
-            reviews = materialize(self.rules.lexicon.label(new_reviews(posts, self.store.reviews.read())))
+            unseen = new_reviews(materialize(rows), self.store.reviews.read())
+            reviews = materialize(self.rules.lexicon.label(unseen))
             store_keywords(self.store, keyword_frequencies(reviews, self.rules.tokenizer), reviews)
             self.store.reviews.append(reviews)
 

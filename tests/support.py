@@ -1,18 +1,27 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from reviewtide.schemas import TABLES
+from reviewtide.sources.store import Store
+
+# No table is small enough to broadcast or to ignore its hot keys: the plans of a large cluster, on small data.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "0",
+}
 
 
 def sample_folder(scale: str) -> str:
@@ -93,8 +102,25 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-# No table is small enough to broadcast or to ignore its hot keys: the plans of a large cluster, on small data.
-AT_SCALE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "0",
-}
+def evaluate(spark: SparkSession, expression: Callable[..., Column], schema: str, inputs: Sequence) -> list:
+    """The value of a column function for each input, which is a value or a tuple of arguments."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    arguments = table_of(spark, schema, rows)
+    return [row[0] for row in arguments.select(expression(*(arguments[name] for name in arguments.columns))).collect()]
+
+
+def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def store_state(store: Store) -> dict[str, list[tuple]]:
+    """The rows of each table, without the keyword ids, which depend on how the work was split."""
+    return {name: content(table.read().drop("id")) for name, table in store.tables.items()}
