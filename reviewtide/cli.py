@@ -13,8 +13,8 @@ from reviewtide.plans import collect, enrich, feeds, publish, refresh
 from reviewtide.plans.rules import Rules
 from reviewtide.queries.index import all_queries
 from reviewtide.session import build_session
+from reviewtide.sources.files import scan
 from reviewtide.sources.landing import read_responses, stream_responses
-from reviewtide.sources.parquet import scan
 from reviewtide.sources.scratch import scratch_scope
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
@@ -27,13 +27,13 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the folder of landed search responses"},
     "--load": {"help": "a snapshot folder whose rows fill the new tables"},
     "--rules": {"help": "a folder with the tables search_targets and lexicon (default: the built-in ones)"},
-    "--run-time": {"type": datetime.fromisoformat, "help": "an ISO date or time, UTC unless it has a zone (default: now)"},
+    "--run-time": {"type": datetime.fromisoformat, "help": "an ISO date or time, by default in UTC (default: now)"},
     "--output": {"help": "the folder to publish to"},
     "--products": {"help": "Parquet catalog records"},
     "--reviews": {"help": "Parquet review records"},
     "--upsert": {"action": "store_true", "help": "apply edits to stored reviews instead of keeping the first copy"},
     "--every": {"help": "keep running with a batch at this interval, such as '1 minute'"},
-    "--batch-gb": {"type": int, "default": 64, "help": "the most landed gigabytes to take into one batch (default: 64)"},
+    "--batch-gb": {"type": int, "default": 64, "help": "the most landed gigabytes in one batch (default: 64)"},
 }
 
 
@@ -65,7 +65,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort landed responses into accepted and quarantined ones, under the store's `responses`."""
     responses, targets = read_responses(spark, args.landing), _rules(spark, args).targets
-    report("responses", collect.screen_responses(responses, targets, f"{args.store}/responses").groupBy("status").count())
+    screened = collect.screen_responses(responses, targets, f"{args.store}/responses")
+    report("responses", screened.groupBy("status").count())
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -82,17 +83,18 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store labels and keywords for the pending reviews."""
     rules = _rules(spark, args)
-    enrich.enrich_pending(Store(spark, args.store), rules.lexicon, rules.tokenizer)
+    enrich.enrich_pending(Store.open(spark, args.store), rules.lexicon, rules.tokenizer)
 
 
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute every stored label."""
-    report_count("reviews relabelled", enrich.relabel_all(Store(spark, args.store), _rules(spark, args).lexicon))
+    relabelled = enrich.relabel_all(Store.open(spark, args.store), _rules(spark, args).lexicon)
+    report_count("reviews relabelled", relabelled)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Leave one keyword row per review and keyword."""
-    report_count("keyword rows kept", enrich.compact_keywords(Store(spark, args.store)))
+    report_count("keyword rows kept", enrich.compact_keywords(Store.open(spark, args.store)))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:

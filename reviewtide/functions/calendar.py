@@ -37,4 +37,5 @@ def week_label(day: ColumnOrName) -> Column:
 
 def time_slot(moment: ColumnOrName, minutes: int) -> Column:
     """The number of the fixed-length slot that holds a timestamp. Slots sort like their timestamps."""
-    return F.floor(((F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)) * 60 + F.minute(moment)) / minutes)
+    hours = F.unix_date(day_of(moment)).cast("bigint") * 24 + F.hour(moment)
+    return F.floor((hours * 60 + F.minute(moment)) / minutes)

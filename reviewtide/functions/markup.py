@@ -14,7 +14,7 @@ _HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
 _TAG = r"[/!]?[a-z][^>]*+>"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
-_REFERENCE_OR_TEXT = r"[^&]++|&(?:#?\w++;)?"
+_ENTITY_OR_TEXT = r"[^&]++|&(?:#?\w++;)?"
 
 # The named characters of HTML 4 and the apostrophe. Map lookups scan in order, so the common low code points lead.
 _NAMED = sorted((name2codepoint | {"apos": ord("'")}).items(), key=lambda entry: entry[1])
@@ -25,22 +25,22 @@ def clean_html(html: ColumnOrName) -> Column:
     """The text of an HTML fragment or page; the empty string for null.
 
     Comments, scripts, styles and tags vanish without a separator, since search engines put `<b>` inside words.
-    Character references are decoded afterwards and only once, so `&lt;b&gt;` survives as the text `<b>`.
+    Entities are decoded afterwards and only once, so `&lt;b&gt;` survives as the text `<b>`.
     """
     html = as_column(html)
     text = F.regexp_replace(html, _MARKUP, "")
-    return F.when(html.contains("&"), decode_references(text)).otherwise(F.coalesce(text, F.lit("")))
+    return F.when(html.contains("&"), decode_entities(text)).otherwise(F.coalesce(text, F.lit("")))
 
 
-def decode_references(text: Column) -> Column:
-    """Replace named, decimal and hex character references. Invalid and unterminated ones stay as they are."""
+def decode_entities(text: Column) -> Column:
+    """Replace named, decimal and hex entities. Invalid and unterminated ones stay as they are."""
     named = F.from_json(F.lit(_NAMED_JSON), "map<string, string>")
 
     def decode(piece: Column) -> Column:
         character = F.when(piece.startswith("&#"), bind(_code_point(piece), from_code_point))
         return F.coalesce(character.when(piece.startswith("&"), named[piece]), piece)
 
-    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE_OR_TEXT), 0), decode), "")
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(_ENTITY_OR_TEXT), 0), decode), "")
 
 
 def _code_point(piece: Column) -> Column:

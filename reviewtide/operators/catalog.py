@@ -84,7 +84,9 @@ def price_band_sentiment(reviews: DataFrame, products: DataFrame, bands: int = 4
         prices.join(steps, ["category", "step"])
         .withColumn("cheaper", F.col("in_lower_steps") + products_before("price", "category", "step"))
         .groupBy("category", F.expr(f"int(1 + {bands:d} * cheaper div in_category)").alias("band"))
-        .agg(*sums("product_cnt", *_REVIEW_TOTALS), F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+        .agg(
+            F.min("price").alias("min_price"), F.max("price").alias("max_price"), *sums("product_cnt", *_REVIEW_TOTALS)
+        )
         .select("category", "band", "product_cnt", "min_price", "max_price", *_review_figures())
     )
 
@@ -109,9 +111,10 @@ def negative_bursts(
 def brand_mentions(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Blog posts, which are stored without a real brand, credited to every catalog brand that their text names."""
     is_placeholder = F.col("brand") == BLOG_BRAND
-    brands = WordList(products.where(~is_placeholder).select("brand"))
+    brands = WordList(products.where(~is_placeholder).select("brand").distinct())
     placeholders = materialize(products.where(is_placeholder).select("product_id", "category"))
-    posts = with_product(reviews.select("review_id", "product_id", "review_text", "sentiment"), placeholders, "category")
+    texts = reviews.select("review_id", "product_id", "review_text", "sentiment")
+    posts = with_product(texts, placeholders, "category")
     mentions = materialize(
         brands.find_all(posts, "review_text", "review_id", "brands")
         .select("category", "sentiment", F.explode_outer("brands").alias("brand"))

@@ -14,7 +14,7 @@ from reviewtide.sources.scratch import materialize
 
 
 def missing_products(reviews: DataFrame, products: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The product ids that reviews name but the catalog lacks. Every report by brand or category drops those reviews."""
+    """The product ids that reviews name but the catalog lacks. Reports by brand or category drop those reviews."""
     delivered = deliveries.select("product_id").distinct().withColumn("is_delivered", F.lit(True))
     return (
         reviews.where(is_filled("product_id"))
@@ -29,7 +29,7 @@ def missing_products(reviews: DataFrame, products: DataFrame, deliveries: DataFr
 
 
 def stale_prices(products: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Stored products whose last delivery with a usable price disagrees. Inserting never updates, so prices go stale."""
+    """Stored products whose last delivery with a usable price disagrees. Inserts never update a price."""
     offers = deliveries.select("product_id", *DELIVERY_ORDER, parse_number("price").alias("latest_price"))
     latest = last_per_key(offers.where("latest_price > 0"), ["product_id"], DELIVERY_ORDER)
     return (

@@ -70,7 +70,7 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
-    """Each block visits the blocks before it. The join is on review and block, so one review spreads over many tasks."""
+    """Each block visits the blocks before it. The join is on review and block, so a review spreads over tasks."""
     visitors = blocks.where("block > 0").selectExpr(
         "review_id", "explode(sequence(0, block - 1)) AS block", "members AS visitors"
     )

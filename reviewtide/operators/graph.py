@@ -65,36 +65,37 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     # A node's value is its score per unit of strength. The start is right for a graph without teleports.
     start = F.lit(1 / (total_weight or 1))
     state = links.where("weight = 0").select("node", start.alias("value"), start.alias("earlier"))
-    by_node, weights = Lookup(links, "node"), _chebyshev_weights(damping)
+    by_node, momenta = Lookup(links, "node"), _chebyshev_momenta(damping)
     gain_per_step = (1 + math.sqrt(1 - damping**2)) / damping
     steps = STEPS_PER_CHECKPOINT
     while steps:
-        for weight in islice(weights, steps):
-            state = _rank_step(by_node.join(state.select("node", "value", "earlier")), teleport, damping, weight)
+        for momentum in islice(momenta, steps):
+            state = _rank_step(by_node.join(state), teleport, damping, momentum)
         state = materialize(state)
         excess = _error_bound(state, teleport, damping) / tolerance
         steps = 0 if excess <= 1 else math.ceil(min(STEPS_PER_CHECKPOINT, math.log(2 * excess, gain_per_step)))
     return state.select("node", "neighbours", "strength", "score")
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
+def _chebyshev_momenta(damping: float) -> Iterator[float]:
     yield 1.0
-    weight = 2.0
+    momentum = 2.0
     while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
+        momentum = 1 / (1 - damping**2 * momentum / 4)
+        yield momentum
 
 
-def _rank_step(messages: DataFrame, teleport: float, damping: float, weight: float) -> DataFrame:
-    gathered = messages.groupBy("target").agg(
+def _rank_step(messages: DataFrame, teleport: float, damping: float, momentum: float) -> DataFrame:
+    """One plain power step gives `score`; the next `value` overshoots it, away from the value of two steps ago."""
+    score = f"({teleport}D + {damping}D * sum(weight * value))"
+    own, own_earlier = (f"max(if(weight = 0, {name}, NULL))" for name in ("value", "earlier"))
+    return messages.groupBy(F.expr("target AS node")).agg(
         F.expr("count(*) - 1 AS neighbours"),
         F.expr("sum(weight) AS strength"),
-        (teleport + damping * F.expr("sum(weight * value)")).alias("score"),
-        F.expr("max(if(weight = 0, value, NULL)) AS own"),
-        F.expr("max(if(weight = 0, earlier, NULL)) AS own_earlier"),
+        F.expr(f"{score} AS score"),
+        F.expr(f"{own_earlier} + {momentum}D * ({score} / sum(weight) - {own_earlier}) AS value"),
+        F.expr(f"{own} AS earlier"),
     )
-    value = weight * F.expr("score / strength - own_earlier") + F.col("own_earlier")
-    return gathered.withColumn("value", value).withColumnsRenamed({"target": "node", "own": "earlier"})
 
 
 def _error_bound(state: DataFrame, teleport: float, damping: float) -> float:
@@ -107,4 +108,6 @@ def _error_bound(state: DataFrame, teleport: float, damping: float) -> float:
     allowance = teleport + (1 - damping) * least_value * F.col("strength")
     relative = state.select((F.abs(F.expr("score - earlier * strength")) / allowance).alias("residual"))
     worst = relative.agg(F.max("residual")).first()[0] or 0.0
+    if not math.isfinite(worst):
+        raise ValueError("PageRank diverged: the weights must be positive and finite")
     return 2 * worst / (1 - worst) if worst < 1 else math.inf

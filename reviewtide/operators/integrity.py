@@ -21,7 +21,7 @@ CHECKS = (
 def store_integrity_audit(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
     """For each of `CHECKS`, the rows `checked` in the table that starts its name and the rows that `failed`.
 
-    Each table is read once: counts roll up from keyword pairs to reviews to products, and each step is a one-to-one join.
+    Each table is read once: counts roll up from keyword pairs to reviews to products, through one-to-one joins.
     """
     per_review = (
         keywords.groupBy("review_id", "keyword")

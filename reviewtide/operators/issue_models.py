@@ -11,6 +11,7 @@ from reviewtide.functions.calendar import month_of
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
 from reviewtide.functions.measures import is_rated
 from reviewtide.operators.issues import issue_flags, monthly_product_issues
+from reviewtide.schemas import literal_table
 
 BASE_TERM = "(base)"
 
@@ -44,7 +45,7 @@ def issue_rating_impact(
         gram = np.maximum(gram, gram.T)
         effects = np.linalg.solve(gram + np.diag([0.0] + [penalty] * len(watch.terms)), star_sums)
         rows = list(zip(names, gram.diagonal().tolist(), effects.tolist()))
-    return reviews.sparkSession.createDataFrame(rows, "term string, review_cnt bigint, effect double")
+    return literal_table(reviews.sparkSession, "term string, review_cnt bigint, effect double", rows)
 
 
 def issue_volume_forecast(

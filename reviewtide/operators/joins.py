@@ -9,11 +9,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.schemas import literal_table
 from reviewtide.session import byte_setting, shuffle_partitions
+from reviewtide.sizing import fits_broadcast, fixed_partitions, input_bytes
 
 _SAMPLE_BYTES = 32 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
@@ -39,7 +40,7 @@ class Lookup:
         """An inner, left, semi or anti join of the rows with the table."""
         if how not in ("inner", "left", "semi", "anti"):
             raise ValueError(f"a lookup cannot be a {how} join")
-        if self._pinned is None and (self._is_small or self._is_broadcast(table)):
+        if self._pinned is None and (self._is_harmless or fits_broadcast(table)):
             return self._rows.join(table, self._keys, how)
         rows = self._split() if self._pinned is None else self._pinned
         if self._is_sharded:
@@ -48,8 +49,8 @@ class Lookup:
 
     @contextmanager
     def pinned(self) -> Iterator[DataFrame]:
-        """Keep the rows cached by key for a loop of joins, which then move and sort only the tables. Yields the rows."""
-        arranged = self._split().repartition(shuffle_partitions(self._spark), *self._join_keys)
+        """Cache the rows by key for a loop of joins, which then move and sort only the tables. Yields the rows."""
+        arranged = self._split().repartition(fixed_partitions(self._rows), *self._join_keys)
         self._pinned = arranged.sortWithinPartitions(*self._join_keys).persist()
         try:
             self._pinned.count()
@@ -59,17 +60,14 @@ class Lookup:
             self._pinned = None
 
     @cached_property
-    def _is_small(self) -> bool:
+    def _is_harmless(self) -> bool:
         """Whether all the rows together are less than what Spark would call a skewed partition."""
         harmless = byte_setting(self._spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-        return not self._rows.isStreaming and _input_bytes(self._rows) <= harmless
-
-    def _is_broadcast(self, table: DataFrame) -> bool:
-        return _estimated_bytes(table) <= byte_setting(self._spark, "spark.sql.autoBroadcastJoinThreshold")
+        return not self._rows.isStreaming and input_bytes(self._rows) <= harmless
 
     @property
     def _is_sharded(self) -> bool:
-        return self._rows.isStreaming or (not self._is_small and bool(self._hot_keys))
+        return self._rows.isStreaming or (not self._is_harmless and bool(self._hot_keys))
 
     @property
     def _join_keys(self) -> list[str]:
@@ -79,7 +77,7 @@ class Lookup:
     def _hot_keys(self) -> dict[int, int]:
         """The shard count for each hot key's hash. There cannot be more hot keys than shuffle partitions."""
         partitions = shuffle_partitions(self._spark)
-        fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / _input_bytes(self._rows)))
+        fraction = min(1.0, max(_MIN_SAMPLE_FRACTION, _SAMPLE_BYTES / input_bytes(self._rows)))
         sample = self._rows.select(*self._keys).sample(fraction, seed=0)
         counts = sample.select(F.xxhash64(*self._keys).alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count")).take(partitions + 1))
@@ -98,7 +96,7 @@ class Lookup:
         if self._rows.isStreaming:
             # A stream cannot be sampled in advance, so all its keys are split.
             return side.withColumn("_shard", F.lit(_STREAM_SHARDS).cast("bigint"))
-        hot = self._spark.createDataFrame(pa.table({"_key": [*self._hot_keys], "_shard": [*self._hot_keys.values()]}))
+        hot = literal_table(self._spark, "_key bigint, _shard bigint", self._hot_keys.items())
         keyed = side.withColumn("_key", F.xxhash64(*self._keys))
         return keyed.join(F.broadcast(hot), "_key", "left").fillna({"_shard": 1}).drop("_key")
 
@@ -116,14 +114,3 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str, how: str =
 def with_review(rows: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
     """Add review columns to keyword rows. Rows whose review is not among `reviews` drop."""
     return lookup(rows, reviews.select("review_id", *columns), "review_id")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark decides on a broadcast."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of the files behind a DataFrame, which Spark already knows from listing them."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))

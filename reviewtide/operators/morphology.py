@@ -50,7 +50,7 @@ def analyse_words(vocabulary: DataFrame) -> DataFrame:
     )
 
     is_run_on = ~F.col("is_settled") & (F.length(F.coalesce("noun", "word")) >= _MIN_RUN_ON_LENGTH)
-    learned = WordList(words.where("is_settled AND noun RLIKE '[가-힣]{2}'").select("noun"))
+    learned = WordList(words.where("is_settled AND noun RLIKE '[가-힣]{2}'").select("noun").distinct())
     parts = learned.segment(words.where(is_run_on), "word", "word", "nouns").select("word", "nouns")
     return words.where(~is_run_on & F.isnotnull("noun")).select("word", F.array("noun").alias("nouns")).union(parts)
 

@@ -7,7 +7,7 @@ from reviewtide.defaults import NEGATIVE, NEGATIVE_TERMS, NEUTRAL, POSITIVE, POS
 from reviewtide.functions.columns import sums
 from reviewtide.functions.text import Tokenizer, hangul_tokens
 from reviewtide.operators.word_lists import WordList
-from reviewtide.schemas import LEXICON
+from reviewtide.schemas import LEXICON, literal_table
 
 
 def is_pending() -> Column:
@@ -35,7 +35,7 @@ class Lexicon:
     @classmethod
     def default(cls, spark: SparkSession) -> "Lexicon":
         entries = [(term, POSITIVE) for term in POSITIVE_TERMS] + [(term, NEGATIVE) for term in NEGATIVE_TERMS]
-        return cls(spark.createDataFrame(entries, LEXICON))
+        return cls(literal_table(spark, LEXICON, entries))
 
     def entries(self) -> DataFrame:
         """The distinct terms in use, with their polarity."""
@@ -69,4 +69,5 @@ def enrichment_counts(reviews: DataFrame, lexicon: Lexicon, tokenizer: Tokenizer
     keyword_rows = F.coalesce(F.array_size(F.array_distinct(tokenizer(F.col("review_text")))), F.lit(0))
     finished = reviews.where(~is_pending()).selectExpr("sentiment", "0 AS labelled", "0 AS keyword_rows")
     enriched = lexicon.label(reviews.where(is_pending())).select("sentiment", F.lit(1), keyword_rows)
-    return finished.union(enriched).groupBy("sentiment").agg(F.count("*").alias("cnt"), *sums("labelled", "keyword_rows"))
+    by_label = finished.union(enriched).groupBy("sentiment")
+    return by_label.agg(F.count("*").alias("cnt"), *sums("labelled", "keyword_rows"))

@@ -16,9 +16,11 @@ from reviewtide.operators.responses import with_target
 # 2**14 HyperLogLog registers: at most 16 KB per sketch, for a standard error of 0.8%.
 SKETCH_BITS = 14
 
+_MERGE_BRANCHES = 256
+
 
 def approx_negative_keywords(keywords: DataFrame, reviews: DataFrame, min_share: float = 0.002) -> DataFrame:
-    """The keywords with at least `min_share` of all complaint keyword rows, from one frequent-items sketch.
+    """The keywords with at least `min_share` of all complaint keyword rows, from a frequent-items sketch.
 
     Counts are off by less than a quarter of that share, so no such keyword is missed and none with under half of it
     is reported.
@@ -26,10 +28,18 @@ def approx_negative_keywords(keywords: DataFrame, reviews: DataFrame, min_share:
     if not 0.0001 <= min_share <= 1:
         raise ValueError("min_share must lie between 0.0001 and 1")
     reported, tracked = math.ceil(2 / min_share), math.ceil(12 / min_share)
-    summary = complaint_rows(keywords, reviews).selectExpr(
-        f"approx_top_k(keyword, {reported}, {tracked}) AS frequent", "count(*) AS total_rows"
+    # The tasks' sketches are merged in two levels, so that no single task receives them all. The constant group
+    # makes empty input give no row, where an ungrouped combine would fail.
+    merged = (
+        complaint_rows(keywords, reviews)
+        .withColumn("branch", F.spark_partition_id() % _MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(F.expr(f"approx_top_k_accumulate(keyword, {tracked}) AS sketch"), F.count("*").alias("total_rows"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), *sums("total_rows"))
     )
-    estimates = summary.select(F.inline("frequent").alias("keyword", "freq_estimate"), "total_rows")
+    frequent = F.expr(f"approx_top_k_estimate(sketch, {reported})")
+    estimates = merged.select(F.inline(frequent).alias("keyword", "freq_estimate"), "total_rows")
     return estimates.where(F.col("freq_estimate") >= F.col("total_rows") * (0.75 * min_share))
 
 

@@ -1,8 +1,4 @@
-"""Models that predict a review's sentiment, rating or category from its text alone.
-
-All three are naive Bayes over hashed word stems. Training is one pass of counting, the model's size is fixed, and
-predicting needs no shuffle. Counts do not depend on row order, so the same training rows always give the same model.
-"""
+"""Models that predict a review's sentiment, rating or category from its text alone."""
 
 from dataclasses import dataclass
 
@@ -23,7 +19,48 @@ MAX_CLASSES = 1000
 # The first three letters of a word, which sheds most endings, and a negation that follows it: 후회 없네요, 추천 못 해요.
 _STEM = r"([가-힣a-z]{1,3})[가-힣a-z]*+(?: (없|못|않))?"
 _SMOOTHING = 0.3
-_MIDDLE_RATING = 3.0
+_MIDDLE_RATING = 3
+
+
+class TextClassifier:
+    """Naive Bayes over the hashed word stems of `review_text`, trained on the rows whose `known` class is not null.
+
+    Training is one pass of counting, the model's size is bounded, and predicting needs no shuffle. Counts do not depend
+    on row order, so the same rows always give the same model. Without any, the only class is `fallback`.
+    """
+
+    def __init__(self, examples: DataFrame, variant: str = "multinomial", fallback: object = None):
+        examples = examples.where("known IS NOT NULL")
+        sizes = examples.groupBy("known").count().orderBy(F.desc("count"), "known")
+        self.class_sizes = dict(sizes.take(MAX_CLASSES + 1)) or {fallback: 1}
+        if len(self.class_sizes) > MAX_CLASSES:
+            raise ValueError(f"a model of more than {MAX_CLASSES} classes is too large to ship to every task")
+        self._classes = F.array(*(F.lit(name).cast(examples.schema["known"].dataType) for name in self.class_sizes))
+        self._model = None
+        if len(self.class_sizes) > 1:
+            numbered = examples.withColumn("label", F.array_position(self._classes, F.col("known")) - 1)
+            self._model = NaiveBayes(modelType=variant, smoothing=_SMOOTHING).fit(_with_features(numbered))
+
+    @property
+    def commonest(self) -> Column:
+        return self._classes[0]
+
+    def predict(self, reviews: DataFrame) -> DataFrame:
+        """Add the `predicted` class, and the `chances` of all classes in the order of `class_sizes`."""
+        if self._model is None:
+            return reviews.withColumns({"predicted": self.commonest, "chances": F.lit([1.0])})
+        return self._model.transform(_with_features(reviews)).select(
+            *reviews.columns,
+            F.get(self._classes, F.col("prediction").cast("int")).alias("predicted"),
+            vector_to_array("probability").alias("chances"),
+        )
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
+    text = F.lower(compose_hangul(F.coalesce("review_text", F.lit(""))))
+    stems = F.regexp_extract_all(F.regexp_replace(text, _STEM, "$1$2 "), F.lit("[가-힣a-z]+"), 0)
+    hashing = HashingTF(inputCol="stems", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True)
+    return hashing.transform(reviews.withColumn("stems", stems))
 
 
 @dataclass(frozen=True)
@@ -41,10 +78,10 @@ def is_held_out() -> Column:
 
 def sentiment_model(reviews: DataFrame) -> Fit:
     """Learn from the stored labels and give every review a `predicted` label with its `confidence`."""
-    known = F.when(F.col("sentiment").isin(*LABELS), F.col("sentiment"))
-    scored, classes = _classify(reviews.withColumn("known", known), "multinomial", fallback=NEUTRAL)
-    scored = scored.withColumn("confidence", F.array_max("chances"))
-    return Fit(scored.select("review_id", "held_out", "sentiment", "predicted", "confidence"), _accuracy(scored, classes))
+    labelled = reviews.withColumn("known", F.when(F.col("sentiment").isin(*LABELS), F.col("sentiment")))
+    classifier = TextClassifier(labelled.where(~is_held_out()), fallback=NEUTRAL)
+    scored = classifier.predict(labelled)
+    return _fit(scored, ["sentiment", "predicted", "array_max(chances) AS confidence"], _accuracies(classifier))
 
 
 def category_model(reviews: DataFrame, products: DataFrame) -> Fit:
@@ -53,71 +90,34 @@ def category_model(reviews: DataFrame, products: DataFrame) -> Fit:
     A blog post is filed under whichever query found it, so its category is not trusted for training.
     """
     shop_products = products.where(~F.col("brand").eqNullSafe(BLOG_BRAND)).withColumnRenamed("category", "known")
+    examples = with_product(reviews.where(~is_held_out()).select("product_id", "review_text"), shop_products, "known")
     # The complement variant copes with categories of very different sizes.
-    scored, classes = _classify(with_product(reviews, shop_products, "known", how="left"), "complement", fallback=None)
-    predictions = scored.selectExpr("review_id", "held_out", "known AS known_category", "predicted AS predicted_category")
-    return Fit(predictions, _accuracy(scored, classes))
+    classifier = TextClassifier(examples, variant="complement")
+    predicted = classifier.predict(reviews).select("review_id", "predicted")
+    known = with_product(reviews.select("review_id", "product_id"), shop_products, "known")
+    scored = predicted.join(known, "review_id", "left")
+    return _fit(scored, ["known AS known_category", "predicted AS predicted_category"], _accuracies(classifier))
 
 
 def star_rating_model(reviews: DataFrame) -> Fit:
     """Learn from real ratings and give every review, blog posts included, its expected number of stars."""
-    known = real_rating().cast("double")
-    scored, classes = _classify(reviews.withColumn("known", known), "multinomial", fallback=_MIDDLE_RATING)
-    expected = sum(F.col("chances")[index] * stars for index, stars in enumerate(classes))
-    scored = scored.withColumn("predicted_star", F.least(F.greatest(expected, F.lit(1.0)), F.lit(5.0)))
-    training_mean = sum(stars * count for stars, count in classes.items()) / sum(classes.values())
-
-    def error(guess: Column) -> Column:
-        return F.sqrt(F.avg((guess - F.col("known")) ** 2))
-
-    evaluation = _held_out(scored).agg(
-        F.count("*").alias("held_out_cnt"),
-        error(F.col("predicted_star")).alias("rmse"),
-        error(F.lit(training_mean)).alias("baseline_rmse"),
-    )
-    return Fit(scored.select("review_id", "held_out", "star_rating", "predicted_star"), evaluation)
-
-
-def _classify(reviews: DataFrame, variant: str, fallback: str | float | None) -> tuple[DataFrame, dict]:
-    """Train on the column `known` and add `held_out`, `predicted` and the `chances` of each class.
-
-    Also returns the classes in that order, commonest first, with their training counts. Without training rows the
-    only class is `fallback`.
-    """
-    marked = reviews.withColumn("held_out", is_held_out())
-    is_training = "NOT held_out AND known IS NOT NULL"
-    sizes = marked.where(is_training).groupBy("known").count().orderBy(F.desc("count"), "known")
-    classes = dict(sizes.take(MAX_CLASSES + 1)) or {fallback: 1}
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"a model of more than {MAX_CLASSES} classes is too large to ship to every task")
-    names = F.array(*(F.lit(name).cast(reviews.schema["known"].dataType) for name in classes))
-    if len(classes) == 1:
-        return marked.withColumns({"predicted": names[0], "chances": F.lit([1.0])}), classes
-
-    featured = _with_features(marked)
-    training = featured.where(is_training).withColumn("label", F.array_position(names, F.col("known")) - 1)
-    model = NaiveBayes(modelType=variant, smoothing=_SMOOTHING).fit(training)
-    outputs = {"predicted": F.get(names, F.col("prediction").cast("int")), "chances": vector_to_array("probability")}
-    return model.transform(featured).withColumns(outputs), classes
-
-
-def _with_features(reviews: DataFrame) -> DataFrame:
-    text = F.lower(compose_hangul(F.coalesce("review_text", F.lit(""))))
-    stems = F.regexp_extract_all(F.regexp_replace(text, _STEM, "$1$2 "), F.lit("[가-힣a-z]+"), 0)
-    hashing = HashingTF(inputCol="stems", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True)
-    return hashing.transform(reviews.withColumn("stems", stems))
-
-
-def _held_out(scored: DataFrame) -> DataFrame:
-    return scored.where("held_out AND known IS NOT NULL")
-
-
-def _accuracy(scored: DataFrame, classes: dict) -> DataFrame:
-    def hit_rate(guess: Column) -> Column:
-        return F.avg(F.col("known").eqNullSafe(guess).cast("int"))
-
-    return _held_out(scored).agg(
-        F.count("*").alias("held_out_cnt"),
-        hit_rate(F.col("predicted")).alias("accuracy"),
-        hit_rate(F.lit(next(iter(classes)))).alias("baseline_accuracy"),
-    )
+    rated = reviews.withColumn("known", real_rating())
+    classifier = TextClassifier(rated.where(~is_held_out()), fallback=_MIDDLE_RATING)
+    sizes = classifier.class_sizes
+    expected = sum(F.col("chances")[index] * stars for index, stars in enumerate(sizes))
+    scored = classifier.predict(rated).withColumn("predicted_star", F.least(F.greatest(expected, F.lit(1)), F.lit(5)))
+    training_mean = sum(stars * count for stars, count in sizes.items()) / sum(sizes.values())
+    guesses = {"rmse": F.col("predicted_star"), "baseline_rmse": F.lit(training_mean)}
+    errors = [F.sqrt(F.avg((guess - F.col("known")) ** 2)).alias(name) for name, guess in guesses.items()]
+    return _fit(scored, ["star_rating", "predicted_star"], errors)
+
+
+def _accuracies(classifier: TextClassifier) -> list[Column]:
+    guesses = {"accuracy": F.col("predicted"), "baseline_accuracy": classifier.commonest}
+    return [F.avg(F.col("known").eqNullSafe(guess).cast("int")).alias(name) for name, guess in guesses.items()]
+
+
+def _fit(scored: DataFrame, outputs: list[str], measures: list[Column]) -> Fit:
+    marked = scored.withColumn("held_out", is_held_out())
+    evaluation = marked.where("held_out AND known IS NOT NULL").agg(F.count("*").alias("held_out_cnt"), *measures)
+    return Fit(marked.selectExpr("review_id", "held_out", *outputs), evaluation)

@@ -12,7 +12,8 @@ from reviewtide.functions.calendar import month_label, month_of
 from reviewtide.functions.measures import is_labelled
 from reviewtide.operators.keywords import review_keywords
 from reviewtide.operators.ranking import top
-from reviewtide.session import shuffle_partitions
+from reviewtide.schemas import literal_table
+from reviewtide.sizing import fixed_partitions
 from reviewtide.sources.scratch import materialize
 
 TOPIC_SCHEMA = "topic int, top_keywords string, ym string, review_cnt bigint, share double"
@@ -41,7 +42,6 @@ def complaint_topics(
     of most complaints say nothing about topics and are left out. It is trained in `steps` mini-batches, and then
     applied to every complaint that has a known word.
     """
-    spark = reviews.sparkSession
     negative = reviews.where(is_labelled(NEGATIVE)).withColumn("month", month_of("review_date"))
     used = materialize(review_keywords(keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH), negative, "month"))
     complaints = used.select("review_id").distinct().count()
@@ -49,12 +49,12 @@ def complaint_topics(
     known = materialize(top(telling, [F.desc("count"), "keyword"], vocabulary_size))
     vocabulary = dict(sorted(known.collect()))
     if not vocabulary:
-        return spark.createDataFrame([], TOPIC_SCHEMA)
+        return literal_table(reviews.sparkSession, TOPIC_SCHEMA, [])
 
     # Inference costs far more per row than shuffling, so the partition count is fixed rather than fitted to the bytes.
     bags = (
         used.join(F.broadcast(known), "keyword", "semi")
-        .repartition(shuffle_partitions(spark), "review_id")
+        .repartition(fixed_partitions(used), "review_id")
         .groupBy("review_id", "month")
         .agg(F.collect_list("keyword").alias("words"))
         .sortWithinPartitions("review_id")

@@ -44,7 +44,7 @@ class WordList:
         return rows.withColumn(into, extractor_tokenizer(_scanner(self._terms, longest_only=False), 1)(F.col(text)))
 
     def segment(self, rows: DataFrame, text: str, key: str, into: str) -> DataFrame:
-        """Add the array of entries met reading each text from the left, always taking the longest and going on after it."""
+        """Add the array of entries met reading each text from the left, taking the longest and going on after it."""
         if self._terms is None:
             longest = self._occurrences(rows, text, key).groupBy(key, "start").agg(F.max("term").alias("term"))
             in_order = F.sort_array(F.collect_list(F.struct("start", "term")))

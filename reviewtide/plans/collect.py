@@ -15,7 +15,7 @@ from reviewtide.operators.responses import (
     normalize_reviews,
     placeholder_products,
 )
-from reviewtide.sources.parquet import scan
+from reviewtide.sources.files import scan
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Output

@@ -11,6 +11,7 @@ from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import KEYWORD_KEY, first_keyword_rows, keyword_frequencies, unstored_keywords
 from reviewtide.operators.reports import sentiment_counts
 from reviewtide.operators.sentiment import Lexicon, is_pending
+from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
 
@@ -27,8 +28,9 @@ class Enrichment:
 def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | None = None) -> DataFrame:
     """Append the extracted keyword rows whose pair is not stored, and return them with their new ids.
 
-    If the rows come from a part of the reviews, naming it in `of_reviews` keeps the other stored rows out of the
-    shuffle. New ids are unique and above all earlier ones, but not consecutive, so tasks need not coordinate.
+    If the rows come from a part of the reviews, give that part, written out so that its size is known, as `of_reviews`.
+    While it fits a broadcast, the other reviews' stored rows are then scanned but not shuffled. New ids are unique and
+    above all earlier ones, but not consecutive, so tasks need not coordinate.
     """
     stored = store.keywords.read()
     pairs = stored.select(*KEYWORD_KEY)
@@ -43,8 +45,9 @@ def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | N
 
 def append_keywords(store: Store, tokenizer: Tokenizer = hangul_tokens) -> DataFrame:
     """Store the keywords of the pending reviews, and return the rows added."""
-    pending = store.reviews.read(spread=True).where(is_pending())
-    return store_keywords(store, keyword_frequencies(pending, tokenizer), store.reviews.read().where(is_pending()))
+    pending = store.reviews.read().where(is_pending())
+    extracted = keyword_frequencies(spread(pending), tokenizer)
+    return store_keywords(store, extracted, materialize(pending.select("review_id")))
 
 
 def enrich_pending(store: Store, lexicon: Lexicon, tokenizer: Tokenizer = hangul_tokens) -> Enrichment:
@@ -64,7 +67,7 @@ def enrich_pending(store: Store, lexicon: Lexicon, tokenizer: Tokenizer = hangul
 
 def relabel_all(store: Store, lexicon: Lexicon) -> DataFrame:
     """Recompute every stored label, so that a lexicon change applies to history, and return the new table."""
-    return store.reviews.replace(lexicon.label(store.reviews.read(spread=True)))
+    return store.reviews.replace(lexicon.label(spread(store.reviews.read())))
 
 
 def compact_keywords(store: Store) -> DataFrame:

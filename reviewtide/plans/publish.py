@@ -7,6 +7,7 @@ from reviewtide.log import log
 from reviewtide.operators import reports
 from reviewtide.operators.issues import issue_spikes
 from reviewtide.plans.concurrency import run_together
+from reviewtide.sizing import spread
 from reviewtide.sources.csv_export import CsvExport, write_csv
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Table
@@ -22,7 +23,7 @@ def export_reviews(reviews: DataFrame, products: DataFrame, output_folder: str)
 
 def export_keywords(keywords: DataFrame, reviews: DataFrame, products: DataFrame, output_folder: str) -> CsvExport:
     """Replace the dashboard's CSV of keyword rows."""
-    return _export(reports.keyword_extract(keywords, reviews, products), f"{output_folder}/{KEYWORDS_EXPORT}")
+    return _export(reports.keyword_extract(keywords, spread(reviews), products), f"{output_folder}/{KEYWORDS_EXPORT}")
 
 
 def _export(rows: DataFrame, folder: str) -> CsvExport:
@@ -43,7 +44,7 @@ def report_bundle(
 
     The tables are opened once, so all outputs describe the same state even if the store is written meanwhile.
     """
-    products, reviews, keywords = (table.read() for table in Store(spark, store_folder).tables.values())
+    products, reviews, keywords = (table.read() for table in Store.open(spark, store_folder).tables.values())
     tables = {
         "rating_trend": reports.rating_trend(reviews, products),
         "brand_sentiment": reports.brand_sentiment(reviews, products),

@@ -22,7 +22,7 @@ class Rules:
     def default(cls, spark: SparkSession) -> "Rules":
         """The built-in Korean targets and lexicon."""
         targets = [(query, rank, category) for rank, (query, category) in enumerate(defaults.SEARCH_TARGETS, 1)]
-        return cls(spark.createDataFrame(targets, schemas.SEARCH_TARGETS), Lexicon.default(spark))
+        return cls(schemas.literal_table(spark, schemas.SEARCH_TARGETS, targets), Lexicon.default(spark))
 
     @classmethod
     def from_snapshot(cls, snapshot: Snapshot) -> "Rules":

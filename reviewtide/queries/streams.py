@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewtide.operators.keywords import with_keyword_rows
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.plans.rules import Rules
 from reviewtide.sources.scratch import ScratchFolder
@@ -16,8 +17,10 @@ from reviewtide.streaming.replay import Feed, ResponseFeed, replay
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and enrich responses as they land, deduplicating against all history; the reviews added."""
     snapshot = Snapshot(spark, data_dir)
-    job = Ingest(Store.working_copy(snapshot), Rules.from_snapshot(snapshot))
-    return replay(job, ResponseFeed(snapshot.spread("search_responses")))
+    store = Store.working_copy(snapshot)
+    given_reviews, given_keywords = store.reviews.version(), store.keywords.version()
+    replay(Ingest(store, Rules.from_snapshot(snapshot)), ResponseFeed(snapshot.spread("search_responses")))
+    return with_keyword_rows(store.reviews.read(after=given_reviews), store.keywords.read(after=given_keywords))
 
 
 def stream_complaint_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,11 @@
 """Declared schemas of every table that the library reads. Nothing is inferred from files."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterable
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 TEXT, NUMBER, DAY, MOMENT = StringType(), LongType(), DateType(), TimestampNTZType()
@@ -59,6 +63,17 @@ TABLES = {
 }
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def literal_table(spark: SparkSession, schema: StructType | str, rows: Iterable[tuple]) -> DataFrame:
+    """A few rows from Python. Passed as Arrow, they have a size that the planner knows and need no Python workers."""
+    schema = as_schema(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def conform(rows: DataFrame, schema: StructType, **defaults: Column) -> DataFrame:
     """Give rows the columns, order and types of a schema.
 

@@ -1,5 +1,8 @@
 """Session settings. The library works with any session; `build_session` makes the one that the command line uses."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -10,9 +13,25 @@ SETTINGS = {
 }
 
 
-def build_session(app_name: str = "reviewtide", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are left to `spark-submit` or `settings`."""
-    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (settings or {})).getOrCreate()
+def build_session(app_name: str = "reviewtide", extra: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session. Master, memory and partition counts are left to `spark-submit` or `extra`."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS | (extra or {})).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the duration of a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,8 +1,10 @@
-"""Folders on any file system that the Spark session can reach, with the session's own credentials."""
+"""Files and folders on any file system that the Spark session can reach, with the session's own credentials."""
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def literal_path(path: str) -> str:
@@ -10,6 +12,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
+def scan(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
+    """The Parquet rows under some paths, read with a declared schema; no rows if there are no paths."""
+    return spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+
 class Folder:
     """A path on local disk, HDFS or an object store."""
 

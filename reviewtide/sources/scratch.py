@@ -8,8 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtide.sources.files import Folder
-from reviewtide.sources.parquet import scan
+from reviewtide.sources.files import Folder, scan
 
 _made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch folders")
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.schemas import TABLES
-from reviewtide.sources.files import Folder
-from reviewtide.sources.parquet import scan
+from reviewtide.sizing import spread
+from reviewtide.sources.files import Folder, scan
 from reviewtide.sources.tables import Output
 
 
@@ -27,7 +27,7 @@ class Snapshot:
 
     def spread(self, name: str) -> DataFrame:
         """Read a table whose texts are about to be processed, on all cores even if it is a single small file."""
-        return scan(self.spark, TABLES[name], self.paths(name), spread=True)
+        return spread(self.read(name))
 
     def tables(self, *names: str) -> list[DataFrame]:
         return [self.read(name) for name in names]

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from reviewtide.schemas import TABLES
+from reviewtide.sources.files import Folder
 from reviewtide.sources.scratch import ScratchFolder
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.tables import Table
@@ -27,9 +28,16 @@ class Store:
             table.folder.create()
         return store
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> "Store":
+        """A store that has been set up. A mistyped folder is an error here, not three empty tables."""
+        if not set(cls.TABLE_NAMES) <= set(Folder(spark, folder).names()):
+            raise FileNotFoundError(f"there is no store in {folder}")
+        return cls(spark, folder)
+
     @classmethod
     def working_copy(cls, snapshot: Snapshot) -> "Store":
-        """A store in scratch space that starts with a snapshot's rows, to try a job without changing or copying them."""
+        """A scratch store that starts with a snapshot's rows, to try a job without changing or copying them."""
         store = cls(snapshot.spark, ScratchFolder(snapshot.spark).path)
         for name, table in store.tables.items():
             table.link(snapshot.paths(name))

@@ -5,17 +5,19 @@ a new numbered subfolder and counts once Spark has put its `_SUCCESS` marker the
 state readable, and a DataFrame keeps the state it was opened on. Each output must have one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewtide.schemas import conform
-from reviewtide.sources.files import Folder
-from reviewtide.sources.parquet import scan
+from reviewtide.schemas import as_schema, conform
+from reviewtide.sizing import spread
+from reviewtide.sources.files import Folder, scan
 
 _SUCCESS = "_SUCCESS"
 _LINK = "_LINK"
@@ -95,14 +97,14 @@ class Table(Output):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_schema(schema)
 
-    def read(self, after: int = 0, spread: bool = False) -> DataFrame:
-        """The table's rows, or only those written after the `version` given. For `spread`, see `parquet.scan`."""
-        return self._scan([revision for revision in self.current() if revision.number > after], spread)
+    def read(self, after: int = 0) -> DataFrame:
+        """The table's rows, or only those appended or rewritten after the `version` given."""
+        return self._scan([revision for revision in self.current() if revision.number > after])
 
     def read_marked(self, version: int, mark: str) -> DataFrame:
-        """All rows, with a boolean column that is true for those written after the `version` given."""
+        """All rows, with a boolean column that is true for those that `read(after=version)` returns."""
         earlier = self._scan([revision for revision in self.current() if revision.number <= version])
         return earlier.withColumn(mark, F.lit(False)).union(self.read(after=version).withColumn(mark, F.lit(True)))
 
@@ -130,9 +132,24 @@ class Table(Output):
         places = {revision.name: place for place, revision in enumerate(current)}
         rewritten = current[min(places.get(name, 0) for name in touched) :]
         kept = self._scan(rewritten).where(~condition.eqNullSafe(True))
-        changed = change(self._scan(rewritten, spread=True).where(condition))
+        changed = change(spread(self._scan(rewritten).where(condition)))
         self._write(kept.union(conform(changed, self.schema)), rewritten[0].first, None)
 
+    def fold(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = 32) -> None:
+        """Keep a stream's many small appends from piling up, by rewriting every `fan_in` of them as one.
+
+        Folded writes are folded in turn, so a row is rewritten a logarithmic number of times.
+        """
+
+        def level(revision: Revision) -> int:
+            return int(math.log(revision.number - revision.first + 1, fan_in))
+
+        appends = [revision for revision in reversed(self.current()) if revision.first > 0]
+        peers = list(takewhile(lambda revision: level(revision) <= level(appends[0]), appends))
+        if len(peers) >= fan_in:
+            self._write(merge(self._scan(peers)), peers[-1].first, None)
+            self.fold(merge, fan_in)
+
     def link(self, sources: Sequence[str]) -> None:
         """Make existing Parquet data the table's content without copying it. Later writes never touch the sources."""
         name = self._next(0).name
@@ -143,5 +160,5 @@ class Table(Output):
         path = self.publish(conform(rows, self.schema).write.format("parquet"), replaces_from, batch)
         return scan(self.spark, self.schema, [path])
 
-    def _scan(self, revisions: Sequence[Revision], spread: bool = False) -> DataFrame:
-        return scan(self.spark, self.schema, self._paths(revisions), spread)
+    def _scan(self, revisions: Sequence[Revision]) -> DataFrame:
+        return scan(self.spark, self.schema, self._paths(revisions))

@@ -44,7 +44,8 @@ class BrandSentiment(AggregateJob):
             with_product(labelled, self.products, "brand")
             .groupBy("brand", from_mondays)
             .agg(F.count("*").alias("review_cnt"), label_count(POSITIVE), label_count(NEGATIVE))
-            .withColumns({"window_start": day_of("window.start"), "negative_share": F.expr("negative_cnt / review_cnt")})
+            .withColumn("window_start", day_of("window.start"))
+            .withColumn("negative_share", F.expr("negative_cnt / review_cnt"))
         )
 
 

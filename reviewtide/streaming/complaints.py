@@ -11,6 +11,7 @@ from reviewtide.operators.issues import issue_mentions, latest_two_months, month
 from reviewtide.operators.joins import lookup, with_product
 from reviewtide.operators.ranking import top
 from reviewtide.operators.sentiment import Lexicon
+from reviewtide.schemas import MOMENT, NUMBER, TEXT, schema_of
 from reviewtide.sources.scratch import materialize, scratch_scope
 from reviewtide.sources.tables import Table
 from reviewtide.streaming.job import Changelog, StreamJob, skip
@@ -22,16 +23,14 @@ class ComplaintAlerts(StreamJob):
     Spark remembers only the ids of the deliveries that name an issue.
     """
 
+    schema = schema_of(delivery_id=NUMBER, review_id=TEXT, product_id=TEXT, brand=TEXT, received_at=MOMENT, terms=TEXT)
+
     def __init__(
         self, spark: SparkSession, folder: str, products: DataFrame, lexicon: Lexicon, watch: IssueWatch = DEFAULT_WATCH
     ):
         super().__init__(spark, folder)
         self.products, self.lexicon, self.watch = products, lexicon, watch
-        self.alerts = Table(
-            spark,
-            f"{folder}/alerts",
-            "delivery_id long, review_id string, product_id string, brand string, received_at timestamp_ntz, terms string",
-        )
+        self.alerts = Table(spark, f"{folder}/alerts", self.schema)
 
     def transform(self, deliveries: DataFrame) -> DataFrame:
         return deliveries.where(self.watch.any_in("review_text")).dropDuplicates(["delivery_id"])
@@ -44,6 +43,7 @@ class ComplaintAlerts(StreamJob):
             negative = self.lexicon.label(materialize(rows), key="delivery_id").where(is_labelled(NEGATIVE))
             alerts = negative.withColumn("terms", F.array_join(self.watch.terms_in("review_text"), ","))
             self.alerts.append(with_product(alerts, self.products, "brand", how="left"), batch)
+        self.alerts.fold()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -99,15 +99,12 @@ class NegativeKeywords(StreamJob):
         return words.unionByName(labels, allowMissingColumns=True)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        """Each table takes a batch once. The waiting rows are replaced only after they have been counted."""
         if not self.arrived.has_batch(batch):
             self.arrived.append(rows.where("is_negative IS NOT NULL"), batch)
+            self.arrived.fold()
         if not self.waiting.has_batch(batch):
-            words = self.waiting.read().union(rows.where("keyword IS NOT NULL").select("review_id", "keyword"))
-            arrived = self.arrived.read()
-            complaints = lookup(words, arrived.where("is_negative"), "review_id", how="semi")
-            _add_counts(self.counts, complaints.withColumn("freq", F.lit(1)), batch)
-            self.waiting.replace(lookup(words.where("review_id IS NOT NULL"), arrived, "review_id", how="anti"), batch)
+            with scratch_scope():
+                self._match(self.waiting.read().union(rows.select("review_id", "keyword").dropna()), batch)
         leaders = top(self.counts.read(), [F.desc("freq"), "keyword"], self.limit)
         in_order = leaders.agg(F.expr("sort_array(collect_list(struct(-freq AS deficit, keyword))) AS leaders"))
         ranked = in_order.select(F.posexplode("leaders"))
@@ -116,6 +113,13 @@ class NegativeKeywords(StreamJob):
     def result(self) -> DataFrame:
         return self.ranking.read().orderBy("place")
 
+    def _match(self, words: DataFrame, batch: int) -> None:
+        """Count the words whose review is in. They stop waiting only afterwards, so a crash in between loses none."""
+        labels = materialize(self.arrived.read().join(words.select("review_id").distinct(), "review_id", "semi"))
+        complaints = lookup(words, labels.where("is_negative"), "review_id", how="semi")
+        _add_counts(self.counts, complaints.withColumn("freq", F.lit(1)), batch)
+        self.waiting.replace(lookup(words, labels, "review_id", how="anti"), batch)
+
 
 def _add_counts(totals: Table, counts: DataFrame, batch: int) -> DataFrame:
     """Add a batch, once, to a table whose last column is a count by its other columns, and return the totals."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from reviewtide.operators.keywords import keyword_frequencies, with_keyword_rows
+from reviewtide.operators.keywords import keyword_frequencies
 from reviewtide.operators.responses import new_reviews, normalize_reviews
 from reviewtide.plans.enrich import store_keywords
 from reviewtide.plans.rules import Rules
@@ -21,20 +21,19 @@ class Ingest(StreamJob):
         super().__init__(store.spark, f"{store.folder}/ingest")
         self.store = store
         self.rules = rules
-        self._opened_at = store.reviews.version(), store.keywords.version()
 
     def transform(self, responses: DataFrame) -> DataFrame:
         return normalize_reviews(responses, self.rules.targets).drop("blogger")
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        """Keywords go first: until its review is stored, a repeated batch still takes a post for new and completes it."""
+        """Keywords go first: until its review is stored, a repeated batch takes a post for new and completes it."""
         with scratch_scope():
             unseen = new_reviews(materialize(rows), self.store.reviews.read())
             reviews = materialize(self.rules.lexicon.label(unseen))
             store_keywords(self.store, keyword_frequencies(reviews, self.rules.tokenizer), reviews)
             self.store.reviews.append(reviews)
+        self.store.keywords.fold()
+        self.store.reviews.fold()
 
     def result(self) -> DataFrame:
-        """The reviews appended since this job was opened, each with the number of keyword rows appended for it."""
-        reviews_version, keywords_version = self._opened_at
-        return with_keyword_rows(self.store.reviews.read(reviews_version), self.store.keywords.read(keywords_version))
+        return self.store.reviews.read()

@@ -1,15 +1,24 @@
 """What the streaming jobs have in common: a folder, saved progress, and a way to publish changed rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewtide.operators.ranking import last_per_key
+from reviewtide.session import settings
 from reviewtide.sources.tables import Table
 
+# Without watermarks, state grows with history, so it is kept on disk and not on the executors' heaps.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its results in one folder, and resumes from there."""
@@ -32,40 +41,44 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been published so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with a batch `every` interval, such as '1 minute'."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, state: Mapping[str, str] = LARGE_STATE
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep running with a batch `every` interval, such as '1 minute'.
+
+        `state` holds session settings for this query alone. Spark fixes the store and its partitions at first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self.commit)
             .trigger(**trigger)
-            .start()
         )
+        with settings(self.spark, state):
+            return writer.start()
 
 
 class Changelog:
     """A keyed table to which each micro-batch adds only the rows that it changed. Readers take the latest per key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], fold_every: int = 50):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         self.table = Table(spark, path, f"{schema}, batch bigint")
         self._keys = keys
-        self._fold_every = fold_every
 
     def publish(self, rows: DataFrame, batch: int) -> None:
-        if not self.table.has_batch(batch):
-            self.table.append(rows.withColumn("batch", F.lit(batch)), batch)
-        else:
+        if self.table.has_batch(batch):
             skip(rows)
-        if (batch + 1) % self._fold_every == 0:
-            self.table.replace(self._latest())
+        else:
+            self.table.append(rows.withColumn("batch", F.lit(batch)), batch)
+            self.table.fold(self._latest)
 
     def current(self) -> DataFrame:
-        return self._latest().drop("batch")
+        return self._latest(self.table.read()).drop("batch")
 
-    def _latest(self) -> DataFrame:
-        return last_per_key(self.table.read(), self._keys, ["batch"])
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return last_per_key(changes, self._keys, ["batch"])
 
 
 class AggregateJob(StreamJob):

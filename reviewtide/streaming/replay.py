@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.calendar import time_slot
+from reviewtide.sizing import fixed_partitions, is_small
 from reviewtide.sources import landing
 from reviewtide.sources.scratch import ScratchFolder
-from reviewtide.streaming.job import StreamJob
+from reviewtide.streaming.job import LARGE_STATE, StreamJob
 
 
 class Feed:
@@ -17,7 +18,7 @@ class Feed:
 
     def __init__(self, rows: DataFrame, waves: int = 2, wave_of: Column | None = None):
         self.waves = waves
-        self._rows = rows
+        self.rows = rows
         self._folder = ScratchFolder(rows.sparkSession)
         wave = F.pmod(F.xxhash64(rows.columns[0]), waves) if wave_of is None else wave_of
         writer = rows.withColumn("wave", wave).write.format(self.file_format).options(**self.write_options)
@@ -30,7 +31,7 @@ class Feed:
             self._folder.move(f"staged/wave={wave}", f"released/{wave}")
 
     def stream(self) -> DataFrame:
-        reader = self._rows.sparkSession.readStream.schema(self._rows.schema).option("recursiveFileLookup", "true")
+        reader = self.rows.sparkSession.readStream.schema(self.rows.schema).option("recursiveFileLookup", "true")
         return reader.parquet(self._folder / "released")
 
 
@@ -46,13 +47,16 @@ class ResponseFeed(Feed):
         super().__init__(responses, waves, F.floor((minute - first) * waves / (end - first)))
 
     def stream(self) -> DataFrame:
-        return landing.stream_responses(self._rows.sparkSession, self._folder / "released")
+        return landing.stream_responses(self.rows.sparkSession, self._folder / "released")
 
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
     """Run a job over its feeds and return its result. It stops after each wave and resumes from its saved progress."""
+    state = LARGE_STATE
+    if all(is_small(feed.rows) for feed in feeds):
+        state = {"spark.sql.shuffle.partitions": str(fixed_partitions(feeds[0].rows))}
     for wave in range(max(feed.waves for feed in feeds)):
         for feed in feeds:
             feed.release(wave)
-        job.start(*(feed.stream() for feed in feeds)).awaitTermination()
+        job.start(*(feed.stream() for feed in feeds), state=state).awaitTermination()
     return job.result()

@@ -1,16 +1,19 @@
 import pytest
 
-from reviewtide.session import build_session
+from reviewtide.session import build_session, settings
 from reviewtide.sources.scratch import scratch_scope
 from tests.odd_rows import odd_tables
-from tests.support import AT_SCALE, sample_folder, settings, write_snapshot
+from tests.support import AT_SCALE, sample_folder, write_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark():
     local = {
         "spark.master": "local[4]",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Thousands of tiny jobs never repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -34,7 +34,9 @@ BAD_BODIES = [
     '{"items": [{"title": "고장"}', "{'items': [{'title': '고장'}]}", "<html>502</html>",
 ]
 NUMBERS = ["1", "5", "05", "-1", "-0", "4.5", " 4", "4\n", "+4", "1,204", "٤", "9" * 18, "9" * 19, "", None]
-DAYS = ["2024-02-29", "2025-01-05", "2024-02-30", "2024-11-5", "2024-11-05\n", "0000-01-01", "1500-03-01", "--", "", None]
+DAYS = [
+    "2024-02-29", "2025-01-05", "2024-02-30", "2024-11-5", "2024-11-05\n", "0000-01-01", "1500-03-01", "--", "", None,
+]
 POSTDATES = ["20240229", "20250120", "20250121", "20240230", "2024021", "2024-02-29", "00000101", "", None]
 BRANDS = ["가온", "가온 ", "가온홈", decomposed("가온"), "Nuri+", "nuri+", "", None]
 CATEGORIES = ["건조기", "세탁기", "", None]
@@ -76,8 +78,9 @@ def odd_tables(seed: int = 0) -> dict[str, list]:
 
     product_ids = [f"P{number}" for number in range(14)]
     prices = [None, 0, -5, 1000, 1000, 1001, 2000, 90000, 2**62]
-    products = [(key, pick(BRANDS), pick(NAMES), pick(CATEGORIES), pick(prices), date(2024, 1, 1)) for key in product_ids]
-    products += [("건조기", "블로그", "건조기", "건조기", 0, date(2024, 1, 1)), ("", "블로그", None, None, 0, date(2024, 1, 1))]
+    listed = date(2024, 1, 1)
+    products = [(key, pick(BRANDS), pick(NAMES), pick(CATEGORIES), pick(prices), listed) for key in product_ids]
+    products += [("건조기", "블로그", "건조기", "건조기", 0, listed), ("", "블로그", None, None, 0, listed)]
     owners = [*product_ids[:-2], "", "unknown", "N1", None]
 
     review_ids = [hashlib.md5(f"https://blog.example.com/{n}".encode()).hexdigest()[:16] for n in range(-110, 8)]

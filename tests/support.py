@@ -3,8 +3,8 @@
 import io
 import math
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,9 +12,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from reviewtide.schemas import TABLES
+from reviewtide.schemas import TABLES, literal_table
 from reviewtide.sources.store import Store
 
 # No table is small enough to broadcast or to ignore its hot keys: the plans of a large cluster, on small data.
@@ -89,32 +88,13 @@ def _same_value(got: object, wanted: object) -> bool:
     return type(got) is type(wanted) and got == wanted
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def evaluate(spark: SparkSession, expression: Callable[..., Column], schema: str, inputs: Sequence) -> list:
     """The value of a column function for each input, which is a value or a tuple of arguments."""
     rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
-    arguments = table_of(spark, schema, rows)
+    arguments = literal_table(spark, schema, rows)
     return [row[0] for row in arguments.select(expression(*(arguments[name] for name in arguments.columns))).collect()]
 
 
-def table_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    declared = StructType.fromDDL(schema)
-    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
-
-
 def physical_plan(rows: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()

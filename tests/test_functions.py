@@ -14,7 +14,8 @@ from reviewtide.functions.markup import clean_html
 from reviewtide.functions.measures import rounded_quotient
 from reviewtide.functions.parsing import parse_day, parse_number
 from reviewtide.functions.text import extractor_tokenizer, hangul_tokens, regex_tokenizer, strip_space
-from tests.support import evaluate, settings
+from reviewtide.session import settings
+from tests.support import evaluate
 
 
 def check(spark, expression, cases: dict, schema: str = "text string") -> None:
@@ -39,7 +40,7 @@ def test_markup_is_removed_without_a_separator(spark):
     check(spark, clean_html, cases)
 
 
-def test_character_references_are_decoded_once(spark):
+def test_entities_are_decoded_once(spark):
     cases = {
         "A&amp;B &lt;b&gt; &amp;lt; &#38;gt;": "A&B <b> &lt; &gt;",
         "&#xB9CC;&#51313;&#128077;&#X41;&#0065;&#xFEFF;": "만족👍AA\ufeff",
@@ -83,8 +84,8 @@ def test_numbers_are_parsed_strictly(spark):
 
 
 def test_days_are_parsed_strictly(spark):
-    rejected = dict.fromkeys(["2023-02-29", "2024-11-5", "2024-11-05 ", "0000-01-01", "2024", "20240229", "--", "", None])
-    check(spark, parse_day, {"2024-02-29": date(2024, 2, 29)} | rejected)
+    rejected = ["2023-02-29", "2024-11-5", "2024-11-05 ", "0000-01-01", "2024", "20240229", "--", "", None]
+    check(spark, parse_day, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(rejected))
     compact = {"20240229": date(2024, 2, 29), "20240230": None, "2024021": None, "2024-02-29": None}
     check(spark, lambda text: parse_day(text, separator=""), compact)
 

@@ -100,7 +100,7 @@ def test_responses_are_quarantined_with_their_untouched_body(spark, snapshot, tm
     responses, targets = snapshot.tables("search_responses", "search_targets")
     screen_responses(responses, targets, str(tmp_path))
     [folder] = Output(spark, str(tmp_path)).paths()
-    accepted, quarantined = (spark.read.parquet(f"{folder}/verdict={verdict}") for verdict in ("accepted", "quarantined"))
+    accepted, quarantined = (spark.read.parquet(f"{folder}/verdict={name}") for name in ("accepted", "quarantined"))
     assert {row.status for row in accepted.collect()} == {"ok", "empty_page"}
     assert {row.status for row in quarantined.collect()} == {"no_body", "bad_json", "no_items", "unknown_query"}
     assert content(accepted.union(quarantined).select(*SEARCH_RESPONSES.names)) == content(responses.distinct())
@@ -117,7 +117,7 @@ def test_deliveries_without_an_id_are_quarantined_once_as_received(spark, snapsh
 def test_a_second_bundle_replaces_the_first_and_keeps_report_order(spark, snapshot, tmp_path):
     store = Store.working_copy(snapshot)
     first, second = (report_bundle(spark, store.folder, str(tmp_path)) for _ in range(2))
-    assert {name: content(rows) for name, rows in first.items()} == {name: content(rows) for name, rows in second.items()}
+    assert [content(rows) for rows in first.values()] == [content(rows) for rows in second.values()]
     assert all(len(Output(spark, str(tmp_path / name)).paths()) == 1 for name in second)
     in_file_order = second["rating_trend"].orderBy("_metadata.file_name", "_metadata.row_index")
     assert tuples(in_file_order) == tuples(rating_trend(*snapshot.tables("reviews", "products")))
@@ -128,7 +128,8 @@ def test_the_rating_rollup_takes_each_batch_once_in_any_order(spark, snapshot, t
     batches = {1: reviews.where("review_id < '8'"), 2: reviews.where("review_id >= '8'")}
     merged = [RatingRollup(spark, str(tmp_path)).merge(batch, batches[batch], products) for batch in (2, 1, 2)]
     assert merged == [True, True, False]
-    assert tuples(RatingRollup(spark, str(tmp_path)).trend().drop("last_batch")) == tuples(rating_trend(reviews, products))
+    trend = RatingRollup(spark, str(tmp_path)).trend()
+    assert tuples(trend.drop("last_batch")) == tuples(rating_trend(reviews, products))
 
 
 def test_the_run_day_is_the_utc_day():

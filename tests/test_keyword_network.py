@@ -13,7 +13,8 @@ from reviewtide.operators.graph import connected_components, page_rank
 from reviewtide.queries.keywords import complaint_keyword_rank
 from reviewtide.queries.labels import keyword_polarity_spread
 from reviewtide.queries.statements import expected_results
-from tests.support import assert_same_rows, run_sql, table_of, tuples
+from reviewtide.schemas import literal_table
+from tests.support import assert_same_rows, run_sql, tuples
 
 MEMBERSHIPS = "review_id string, keyword string"
 
@@ -28,26 +29,26 @@ def test_pair_counts_are_exact_however_reviews_are_cut(spark, min_support, block
     expected = [(a, b, singles[a], singles[b], count) for (a, b), count in doubles.items() if count >= min_support]
 
     memberships = [(str(number), word) for number, review in enumerate(reviews) for word in review]
-    assert_same_rows(tuples(frequent_pairs(table_of(spark, MEMBERSHIPS, memberships), min_support, block_size)), expected)
+    pairs = frequent_pairs(literal_table(spark, MEMBERSHIPS, memberships), min_support, block_size)
+    assert_same_rows(tuples(pairs), expected)
 
 
 def test_giant_reviews_count_in_full_without_being_paired_out(spark):
     """Pairing the two giants would take ten billion rows."""
     words = spark.range(100_000).selectExpr("string(id div 2) AS review_id", "format_string('%06d', id) AS keyword")
     giants = words.selectExpr("explode(array('giant', 'other giant'))", "keyword")
-    pairs = frequent_pairs(words.union(giants))
-    assert tuples(pairs.selectExpr("int(keyword_b) - int(keyword_a) AS gap", "together").groupBy("gap", "together").count()) == [
-        (1, 3, 50_000)
-    ]
+    pairs = frequent_pairs(words.union(giants)).selectExpr("int(keyword_b) - int(keyword_a) AS gap", "together")
+    assert tuples(pairs.groupBy("gap", "together").count()) == [(1, 3, 50_000)]
 
 
 def test_components_of_long_chains_cycles_and_stars(spark):
     nodes = [f"n{number:04d}" for number in range(700)]
     random.Random(2).shuffle(nodes)
     chain, cycle, star, pair = nodes[:500], nodes[500:598], nodes[598:698], nodes[698:]
-    edges = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), *((star[0], leaf) for leaf in star), tuple(pair)]
+    edges = [*zip(chain, chain[1:]), *zip(cycle, cycle[1:] + cycle[:1]), tuple(pair)]
+    edges += [(star[0], leaf) for leaf in star]
     expected = [(node, min(group)) for group in (chain, cycle, star, pair) for node in group]
-    assert_same_rows(tuples(connected_components(table_of(spark, "a string, b string", edges))), expected)
+    assert_same_rows(tuples(connected_components(literal_table(spark, "a string, b string", edges))), expected)
 
 
 def assert_is_page_rank(ranks: list[tuple], edges: list[tuple]) -> None:
@@ -55,7 +56,8 @@ def assert_is_page_rank(ranks: list[tuple], edges: list[tuple]) -> None:
     weights = np.zeros((len(nodes), len(nodes)))
     for a, b, weight in edges:
         weights[nodes[a], nodes[b]] = weights[nodes[b], nodes[a]] = weight
-    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), np.full(len(nodes), 0.15 / len(nodes)))
+    teleport = np.full(len(nodes), 0.15 / len(nodes))
+    exact = np.linalg.solve(np.eye(len(nodes)) - 0.85 * weights / weights.sum(0), teleport)
     names, neighbours, strengths, scores = zip(*sorted(ranks))
     assert names == tuple(nodes)
     assert neighbours == tuple((weights > 0).sum(0)) and strengths == tuple(weights.sum(0))
@@ -66,7 +68,7 @@ def test_page_rank_of_slowly_mixing_and_lopsided_graphs(spark, at_scale):
     chain = [(f"chain{number}", f"chain{number + 1}", 3 * 2 ** (number % 20)) for number in range(60)]
     star = [("hub", f"leaf{number}", 3) for number in range(400)]
     edges = [*chain, *star, ("hub", "chain0", 1000), ("left", "right", 3)]
-    assert_is_page_rank(tuples(page_rank(table_of(spark, "a string, b string, weight long", edges))), edges)
+    assert_is_page_rank(tuples(page_rank(literal_table(spark, "a string, b string, weight long", edges))), edges)
 
 
 @pytest.mark.parametrize("snapshot", ["sample", "odd"])
@@ -80,7 +82,8 @@ def spread_by_hand(folder: str) -> list[tuple]:
     lexicon = set(run_sql(folder, "FROM lexicon WHERE polarity IN ('positive', 'negative')")[1])
     seeds = {term for term, _ in lexicon}
     words_of, reviews_of = defaultdict(set), defaultdict(set)
-    for review, word in run_sql(folder, "SELECT review_id, keyword FROM keywords WHERE review_id || keyword NOTNULL")[1]:
+    links = "SELECT review_id, keyword FROM keywords WHERE review_id IS NOT NULL AND keyword IS NOT NULL"
+    for review, word in run_sql(folder, links)[1]:
         words_of[review].add(word)
         reviews_of[word].add(review)
 

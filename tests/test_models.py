@@ -50,7 +50,8 @@ def test_rating_model_beats_the_mean(spark, sample):
 
 def test_predictions_depend_on_the_text_and_the_training_rows_only(spark, odd):
     reviews = Snapshot(spark, odd).read("reviews")
-    tampered = reviews.withColumn("sentiment", F.when(text_models.is_held_out(), "neutral").otherwise(F.col("sentiment")))
+    hidden = F.when(text_models.is_held_out(), "neutral").otherwise(F.col("sentiment"))
+    tampered = reviews.withColumn("sentiment", hidden)
     first, second = (
         text_models.sentiment_model(rows).predictions.drop("sentiment") for rows in (reviews, tampered.repartition(3))
     )
@@ -77,7 +78,8 @@ def test_models_without_training_rows_fall_back(spark):
     reviews = frame(spark, "reviews", [{"review_id": "a0", "sentiment": "negative", "star_rating": 1}])
     assert tuples(text_models.sentiment_model(reviews).predictions) == [("a0", True, "negative", "neutral", 1.0)]
     assert tuples(text_models.star_rating_model(reviews).predictions) == [("a0", True, 1, 3.0)]
-    assert tuples(text_models.category_model(reviews, frame(spark, "products", [])).predictions) == [("a0", True, None, None)]
+    no_products = frame(spark, "products", [])
+    assert tuples(text_models.category_model(reviews, no_products).predictions) == [("a0", True, None, None)]
 
 
 @pytest.mark.parametrize("snapshot", ["small_sample", "odd"])
@@ -145,7 +147,8 @@ def test_planted_topics_are_found_with_their_months(spark):
         {"review_id": str(key), "sentiment": "negative", "review_date": date(2024, month, 1)}
         for key, month in enumerate(months)
     ]
-    words = [(str(key), word) for key, month in enumerate(months) for word in [*rng.sample(themes[month], 3), "후기", None]]
+    bags = [[*rng.sample(themes[month], 3), "후기", None] for month in months]
+    words = [(str(key), word) for key, bag in enumerate(bags) for word in bag]
     keywords = frame(spark, "keywords", [(number, *row, 1) for number, row in enumerate(words * 2)])
 
     topics = complaint_topics(keywords, frame(spark, "reviews", reviews), topics=2, words=4).collect()

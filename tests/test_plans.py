@@ -5,14 +5,15 @@ import re
 import pytest
 
 from reviewtide.queries.index import all_queries
-from tests.support import physical_plan, settings
+from reviewtide.session import settings
+from tests.support import physical_plan
 
 QUERIES = all_queries()
-REPORTS = (
-    "rating_trend brand_sentiment top_negative_keywords weekly_collection run_summary dashboard_cube issue_month_counts "
-    "issue_spikes issue_spikes_by_product issue_rate_trend issue_spike_replay keyword_monthly_trend emerging_keywords "
-    "brand_negative_keywords product_scorecard negative_bursts store_integrity_audit approx_keyword_variety"
-).split()
+REPORTS = """
+    rating_trend brand_sentiment top_negative_keywords weekly_collection run_summary dashboard_cube issue_month_counts
+    issue_spikes issue_spikes_by_product issue_rate_trend issue_spike_replay keyword_monthly_trend emerging_keywords
+    brand_negative_keywords product_scorecard negative_bursts store_integrity_audit approx_keyword_variety
+""".split()
 ROW_BY_ROW = ("search_items", "clean_html", "normalize_reviews", "sentiment_labels", "keyword_frequencies")
 
 

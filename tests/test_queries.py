@@ -4,7 +4,8 @@ import pytest
 
 from reviewtide.queries.index import all_queries
 from reviewtide.queries.statements import expected_results
-from tests.support import assert_matches_sql, settings
+from reviewtide.session import settings
+from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = {name: statement for name, statement in expected_results().items() if name in QUERIES}

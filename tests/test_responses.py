@@ -34,7 +34,8 @@ def test_only_complete_objects_have_items(spark):
 
 
 def test_good_items_keep_their_position_beside_bad_ones(spark):
-    responses = frame(spark, "search_responses", [(MONDAY, "q", 1, page(7, {"title": "a"}, None, "text", {"link": None}))])
+    body = page(7, {"title": "a"}, None, "text", {"link": None})
+    responses = frame(spark, "search_responses", [(MONDAY, "q", 1, body)])
     assert tuples(search_items(responses).select("pos", "title", "link")) == [(1, "a", ""), (4, "", "")]
 
 

@@ -45,7 +45,8 @@ def test_frequent_keywords_in_a_vocabulary_larger_than_the_sketch(spark):
 
 def test_keyword_variety(spark, folder):
     exact = """
-        SELECT category, strftime(review_date, '%Y-%m') AS ym, count(*), count(DISTINCT keyword), count(DISTINCT review_id)
+        SELECT category, strftime(review_date, '%Y-%m') AS ym, count(*),
+               count(DISTINCT keyword), count(DISTINCT review_id)
         FROM keywords JOIN reviews USING (review_id) JOIN products USING (product_id)
         WHERE keyword IS NOT NULL AND review_date IS NOT NULL AND category IS NOT NULL
         GROUP BY category, ROLLUP (ym)
@@ -57,7 +58,8 @@ def test_post_reach(spark, folder):
     exact = f"""
         WITH found AS (SELECT category, date_trunc('week', fetched_at)::DATE AS week, link FROM ({SQL["found_links"]}))
         SELECT w.category, w.week, count(DISTINCT link) FILTER (found.week = w.week), count(DISTINCT link)
-        FROM (SELECT DISTINCT category, week FROM found) w JOIN found ON found.category = w.category AND found.week <= w.week
+        FROM (SELECT DISTINCT category, week FROM found) w
+        JOIN found ON found.category = w.category AND found.week <= w.week
         GROUP BY ALL
     """
     assert_close_counts(tuples(estimates.approx_post_reach(spark, folder)), run_sql(folder, exact)[1], 2)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reviewtide.operators.joins import Lookup, lookup
 from reviewtide.operators.ranking import first_per_key, top_per_group
-from reviewtide.session import byte_setting
-from tests.support import content, physical_plan, settings
+from reviewtide.session import byte_setting, settings
+from tests.support import content, physical_plan
 
 ROWS = 6000
 PARTITIONS = 16
@@ -22,7 +22,8 @@ def many_partitions(spark, at_scale):
 @pytest.fixture
 def rows(spark):
     """A third of the keys are 0 and a sixth are null."""
-    return spark.range(ROWS).selectExpr("CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END AS key", "id AS value")
+    key = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 6 != 1 THEN id END"
+    return spark.range(ROWS).selectExpr(f"{key} AS key", "id AS value")
 
 
 @pytest.fixture

@@ -7,13 +7,13 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from reviewtide.schemas import REVIEWS
+from reviewtide.schemas import REVIEWS, literal_table
 from reviewtide.sources.csv_export import write_csv
 from reviewtide.sources.scratch import ScratchFolder, materialize, scratch_scope
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Table
-from tests.support import content, in_order, table_of
+from tests.support import content, in_order
 
 
 @pytest.fixture
@@ -72,6 +72,16 @@ def test_an_update_rewrites_only_from_the_first_affected_write(spark, table):
     assert table.version() == version
 
 
+def test_folding_keeps_few_folders_and_never_rewrites_the_base(spark, table):
+    table.replace(spark.range(1))
+    base = table.paths()[0]
+    for batch in range(1, 13):
+        table.append(spark.range(batch, batch + 1), batch)
+        table.fold(fan_in=3)
+    assert ids(table.read()) == list(range(13)) and table.has_batch(1)
+    assert len(table.paths()) == 3 and table.paths()[0] == base
+
+
 def test_setup_and_load_can_be_repeated(spark, odd, tmp_path):
     snapshot = Snapshot(spark, odd)
     store = Store.setup(spark, str(tmp_path))
@@ -94,6 +104,8 @@ def test_a_working_copy_leaves_its_source_alone(spark, odd):
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="reviews"):
         Snapshot(spark, str(tmp_path)).read("reviews")
+    with pytest.raises(FileNotFoundError, match="no store"):
+        Store.open(spark, str(tmp_path))
 
 
 def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
@@ -109,7 +121,7 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
 
 def test_csv_survives_any_value_and_other_tools_can_read_it(spark, tmp_path):
     names = ["가온", " 여백 ", "a,b", '12" "슬림"', "본체\\", '\\"', "두\n줄", "두\r\n줄", "\r", "#1", "\ufeff앞", "NULL", "", None]
-    rows = table_of(spark, "name string, number long", [(name, number) for number, name in enumerate(names)])
+    rows = literal_table(spark, "name string, number long", [(name, number) for number, name in enumerate(names)])
     export = write_csv(rows.repartition(3), str(tmp_path))
     assert export.row_count == len(names)
     assert content(export.rows) == in_order((name or None, number) for number, name in enumerate(names))

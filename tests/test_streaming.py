@@ -5,9 +5,11 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from reviewtide.operators.keywords import with_keyword_rows
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.plans.rules import Rules
 from reviewtide.queries.statements import expected_results
+from reviewtide.schemas import literal_table
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
 from reviewtide.streaming.aggregates import BrandSentiment, FetchHealth, ReviewVersions, WeeklyCollection
@@ -16,7 +18,7 @@ from reviewtide.streaming.ingest import Ingest
 from reviewtide.streaming.job import Changelog
 from reviewtide.streaming.replay import Feed, ResponseFeed, replay
 from tests.faults import stopped_after
-from tests.support import assert_matches_sql, content, frame, table_of
+from tests.support import assert_matches_sql, content, frame
 
 SQL = expected_results()
 
@@ -29,10 +31,9 @@ def dealt(rows) -> Feed:
 def build(name: str, snapshot: Snapshot, folder: str):
     spark, read = snapshot.spark, snapshot.read
     match name:
-        case "stream_ingest":
-            return Ingest(Store.working_copy(snapshot), Rules.from_snapshot(snapshot)), ResponseFeed(read("search_responses"))
         case "stream_complaint_alerts":
-            return ComplaintAlerts(spark, folder, read("products"), Lexicon(read("lexicon"))), dealt(read("incoming_reviews"))
+            alerts = ComplaintAlerts(spark, folder, read("products"), Lexicon(read("lexicon")))
+            return alerts, dealt(read("incoming_reviews"))
         case "stream_review_upsert":
             return ReviewVersions(spark, folder), dealt(read("incoming_reviews"))
         case "stream_weekly_collection":
@@ -56,8 +57,6 @@ def run_wave(job, feeds, wave: int) -> None:
 @pytest.mark.parametrize(
     ("name", "last_write"),
     [
-        ("stream_ingest", "keywords"),
-        ("stream_ingest", "reviews"),
         ("stream_complaint_alerts", "alerts"),
         ("stream_review_upsert", "published"),
         ("stream_weekly_collection", "published"),
@@ -77,6 +76,19 @@ def test_a_batch_that_is_cut_short_and_repeated_counts_once(spark, odd, tmp_path
     assert_matches_sql(job.result(), odd, SQL[name])
 
 
+@pytest.mark.parametrize("last_write", ["keywords", "reviews"])
+def test_ingest_completes_a_batch_that_was_cut_short(spark, odd, last_write):
+    snapshot = Snapshot(spark, odd)
+    store, rules = Store.working_copy(snapshot), Rules.from_snapshot(snapshot)
+    given, feeds = store.reviews.version(), [ResponseFeed(snapshot.read("search_responses"))]
+    run_wave(Ingest(store, rules), feeds, 0)
+    with stopped_after(last_write):
+        run_wave(Ingest(store, rules), feeds, 1)
+    run_wave(Ingest(store, rules), feeds, 2)
+    added = with_keyword_rows(store.reviews.read(after=given), store.keywords.read(after=given))
+    assert_matches_sql(added, odd, SQL["stream_ingest"])
+
+
 def test_a_late_response_joins_two_runs(spark, tmp_path):
     def fetched(hour: int, minute: int, microsecond: int = 0) -> datetime:
         return datetime(2025, 1, 27, hour, minute, 0, microsecond)
@@ -94,10 +106,10 @@ def test_a_late_response_joins_two_runs(spark, tmp_path):
     ]
 
 
-def test_a_changelog_folds_its_batches_without_changing_the_result(spark, tmp_path):
-    log = Changelog(spark, str(tmp_path), "key string, value int", ["key"], fold_every=3)
+def test_a_changelog_keeps_the_latest_row_of_each_key(spark, tmp_path):
+    log = Changelog(spark, str(tmp_path), "key string, value int", ["key"])
     batches = [[("a", 1), (None, 1)], [("a", 0)], [(None, None), ("b", 3)], [("b", 4)]]
     for number in (0, 1, 2, 2, 3):
-        log.publish(table_of(spark, "key string, value int", batches[number]), number)
+        log.publish(literal_table(spark, "key string, value int", batches[number]), number)
     assert set(content(log.current())) == {("a", 0), ("b", 4), (None, None)}
-    assert len(log.table.paths()) == 2
+    assert len(log.table.paths()) == len(batches)

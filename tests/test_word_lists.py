@@ -7,7 +7,8 @@ import pytest
 
 from reviewtide.operators.word_lists import MAX_SHIPPED_LENGTH, WordList
 from reviewtide.queries.keywords import dictionary_noun_keywords
-from tests.support import assert_same_rows, physical_plan, run_sql, table_of, tuples
+from reviewtide.schemas import literal_table
+from tests.support import assert_same_rows, physical_plan, run_sql, tuples
 
 METHODS = {"inline": {}, "automaton": {"max_inline": 0}, "join": {"max_shipped": 0}}
 ALPHABET = "가나aA%_.👍\n "
@@ -32,11 +33,11 @@ def longest_matches(text: str | None, terms: set[str]) -> list[str]:
 
 
 def word_list(spark, terms, **limits) -> WordList:
-    return WordList(table_of(spark, "term string", [(term,) for term in terms]), **limits)
+    return WordList(literal_table(spark, "term string", [(term,) for term in terms]), **limits)
 
 
 def texts(spark, values):
-    return table_of(spark, "key int, text string", enumerate(values))
+    return literal_table(spark, "key int, text string", enumerate(values))
 
 
 @pytest.mark.parametrize("method", METHODS)

@@ -122,7 +122,8 @@ def test_a_spike_exactly_on_the_threshold_counts_across_an_empty_month(keywords,
 
 
 def test_undated_mentions_stand_in_for_a_missing_earlier_month(spark):
-    reviews = frame(spark, "reviews", [{"review_id": "dated", "review_date": date(2024, 5, 1)}, {"review_id": "undated"}])
+    dated = {"review_id": "dated", "review_date": date(2024, 5, 1)}
+    reviews = frame(spark, "reviews", [dated, {"review_id": "undated"}])
     rows = [("dated", "고장")] * 3 + [("undated", "고장")] * 2 + [("dated", "소음")] * 9
     keywords = frame(spark, "keywords", [(number, *row, 1) for number, row in enumerate(rows)])
     assert tuples(issues.issue_spikes(keywords, reviews)) == [("고장", 3, 2, "+50%")]
