@@ -3,12 +3,19 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from reviewtide import schemas
+from reviewtide.defaults import ISSUE_TERMS
+from reviewtide.functions.issues import IssueWatch
 from reviewtide.log import log, report, report_count
+from reviewtide.operators.keywords import KeywordExtractor, dictionary_keywords, keyword_frequencies
+from reviewtide.operators.morphology import morphological_keywords
+from reviewtide.operators.word_lists import WordList
 from reviewtide.plans import collect, enrich, feeds, publish, refresh
 from reviewtide.plans.rules import Rules
 from reviewtide.queries.index import all_queries
@@ -27,6 +34,12 @@ _OPTIONS = {
     "--landing": {"required": True, "help": "the folder of landed search responses"},
     "--load": {"help": "a snapshot folder whose rows fill the new tables"},
     "--rules": {"help": "a folder with the tables search_targets and lexicon (default: the built-in ones)"},
+    "--keywords": {
+        "choices": ["tokens", "nouns", "dictionary"],
+        "default": "tokens",
+        "help": "runs of syllables (default), nouns learned from the texts at hand, or the noun_dictionary of --rules",
+    },
+    "--issue-terms": {"nargs": "+", "default": ISSUE_TERMS, "metavar": "TERM", "help": "the terms to watch for spikes"},
     "--run-time": {"type": datetime.fromisoformat, "help": "an ISO date or time, by default in UTC (default: now)"},
     "--output": {"help": "the folder to publish to"},
     "--products": {"help": "Parquet catalog records"},
@@ -83,7 +96,7 @@ def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
 def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store labels and keywords for the pending reviews."""
     rules = _rules(spark, args)
-    enrich.enrich_pending(Store.open(spark, args.store), rules.lexicon, rules.tokenizer)
+    enrich.enrich_pending(Store.open(spark, args.store), rules.lexicon, rules.extract_keywords)
 
 
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,7 +112,7 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five reports and both CSV exports, by default under the store's `reports`."""
-    publish.report_bundle(spark, args.store, args.output or f"{args.store}/reports")
+    publish.report_bundle(spark, args.store, args.output or f"{args.store}/reports", _watch(args))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -115,21 +128,32 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS = {
     "setup": (_setup, "--store --load"),
-    "refresh": (_refresh, "--landing --store --rules --run-time --output"),
-    "update": (_update, "--landing --store --rules --run-time"),
-    "ingest": (_ingest, "--landing --store --rules --run-time --every --batch-gb"),
+    "refresh": (_refresh, "--landing --store --rules --keywords --issue-terms --run-time --output"),
+    "update": (_update, "--landing --store --rules --keywords --run-time"),
+    "ingest": (_ingest, "--landing --store --rules --keywords --run-time --every --batch-gb"),
     "screen": (_screen, "--landing --store --rules"),
     "feed": (_feed, "--store --products --reviews --upsert"),
-    "enrich": (_enrich, "--store --rules"),
+    "enrich": (_enrich, "--store --rules --keywords"),
     "relabel": (_relabel, "--store --rules"),
     "compact": (_compact, "--store"),
-    "reports": (_reports, "--store --output"),
+    "reports": (_reports, "--store --issue-terms --output"),
     "query": (_query, "name --data --run-time --output"),
 }
 
 
 def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
-    return Rules.from_snapshot(Snapshot(spark, args.rules)) if args.rules else Rules.default(spark)
+    rules = Rules.from_snapshot(Snapshot(spark, args.rules)) if args.rules else Rules.default(spark)
+    return replace(rules, extract_keywords=_extractor(spark, args), watch=_watch(args))
+
+
+def _extractor(spark: SparkSession, args: argparse.Namespace) -> KeywordExtractor:
+    if args.keywords == "dictionary":
+        return partial(dictionary_keywords, nouns=WordList(Snapshot(spark, args.rules).read("noun_dictionary")))
+    return morphological_keywords if args.keywords == "nouns" else keyword_frequencies
+
+
+def _watch(args: argparse.Namespace) -> IssueWatch:
+    return IssueWatch(tuple(args.issue_terms))
 
 
 def _run_time(args: argparse.Namespace) -> datetime:
@@ -138,6 +162,7 @@ def _run_time(args: argparse.Namespace) -> datetime:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reviewtide", description=__doc__)
+    parser.set_defaults(keywords="tokens", issue_terms=ISSUE_TERMS)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Print the queries.")
     for name, (run, options) in _COMMANDS.items():
@@ -149,7 +174,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.keywords == "dictionary" and not args.rules:
+        parser.error("--keywords dictionary needs --rules")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")

@@ -42,7 +42,7 @@ class Lookup:
             raise ValueError(f"a lookup cannot be a {how} join")
         if self._pinned is None and (self._is_harmless or fits_broadcast(table)):
             return self._rows.join(table, self._keys, how)
-        rows = self._split() if self._pinned is None else self._pinned
+        rows = self._split() if self._pinned is None else self._pinned.hint("merge")
         if self._is_sharded:
             table = self._with_shard_count(table).withColumn("_shard", F.expr("explode(sequence(0, _shard - 1))"))
         return rows.join(table, self._join_keys, how).drop("_shard")
@@ -88,8 +88,10 @@ class Lookup:
     def _split(self) -> DataFrame:
         if not self._is_sharded:
             return self._rows
-        # The input partition sets exact copies apart and, unlike rand(), is the same when a task is retried.
-        shard = F.pmod(F.xxhash64(F.spark_partition_id(), *self._rows.columns), "_shard")
+        # A retried task must pick the same shards, which rules out rand() and floating-point sums. The input
+        # partition sets exact copies apart.
+        exact = [name for name, kind in self._rows.dtypes if kind not in ("double", "float")]
+        shard = F.pmod(F.xxhash64(F.spark_partition_id(), *exact), "_shard")
         return self._with_shard_count(self._rows).withColumn("_shard", shard)
 
     def _with_shard_count(self, side: DataFrame) -> DataFrame:

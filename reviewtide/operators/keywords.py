@@ -1,5 +1,7 @@
 """Keyword rows: one per review and word, with the number of occurrences."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from reviewtide.operators.word_lists import WordList
 
 KEYWORD_KEY = ["review_id", "keyword"]
 
+# From reviews to their keyword rows: `keyword_frequencies`, `dictionary_keywords` or `morphological_keywords`.
+KeywordExtractor = Callable[[DataFrame], DataFrame]
+
 
 def keyword_frequencies(reviews: DataFrame, tokenizer: Tokenizer = hangul_tokens) -> DataFrame:
     """Each distinct token of each review, with its `frequency` there."""
@@ -29,12 +34,15 @@ def count_tokens(reviews: DataFrame, tokens: Column) -> DataFrame:
     A review's tokens are all in its row, so they are sorted and counted in runs there. Grouping them instead would
     shuffle the largest table of the store.
     """
-    run_ends = "array_compact(transform(tokens, (token, i) -> if(token <=> get(tokens, i + 1), NULL, i)))"
-    runs = "transform(ends, (last, i) -> struct(tokens[last], bigint(last - coalesce(get(ends, i - 1), -1))))"
+    run_ends = "filter(sequence(0, size(tokens)), i -> NOT get(tokens, i) <=> get(tokens, i + 1))"
+    run_length = "bigint(last - coalesce(get(ends, run - 1), -1))"
     return (
         reviews.select("review_id", F.sort_array(tokens).alias("tokens"))
         .withColumn("ends", F.expr(run_ends))
-        .select("review_id", F.inline(F.expr(runs)).alias("keyword", "frequency"))
+        # For a plain explode, Spark would add a filter on the array that tokenises every text a second time.
+        .selectExpr("*", "posexplode_outer(ends) AS (run, last)")
+        .where("last IS NOT NULL")
+        .selectExpr("review_id", "tokens[last] AS keyword", f"{run_length} AS frequency")
     )
 
 

@@ -21,13 +21,14 @@ from reviewtide.sources.scratch import materialize
 # A word this common is no slip of the space bar, and would have shown its other forms if it had any.
 _ESTABLISHED_FREQUENCY = 5
 _MIN_RUN_ON_LENGTH = 5
+_MAX_WORD_LENGTH = 20
 
 
 def analyse_words(vocabulary: DataFrame) -> DataFrame:
     """The `nouns` in each `word` of a vocabulary with the words' `frequency`. Words without nouns drop.
 
-    A word usually holds one noun. Rare long words, which mostly lack a space, are cut into the nouns learned from
-    the rest.
+    A word usually holds one noun. Words that are long and rare, or too long to be one word, have lost a space and are
+    cut into the nouns learned from the rest.
     """
     readings = materialize(
         vocabulary.where(is_content_word(F.col("word"))).select(
@@ -45,7 +46,7 @@ def analyse_words(vocabulary: DataFrame) -> DataFrame:
         best.select(
             "word",
             F.when((attested | plausible) & is_content_word(stem), stem).alias("noun"),
-            (attested | established).alias("is_settled"),
+            ((attested | established) & (F.length("word") <= _MAX_WORD_LENGTH)).alias("is_settled"),
         )
     )
 

@@ -5,10 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.functions.text import Tokenizer, hangul_tokens
 from reviewtide.log import report, report_count
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.keywords import KEYWORD_KEY, first_keyword_rows, keyword_frequencies, unstored_keywords
+from reviewtide.operators.keywords import (
+    KEYWORD_KEY,
+    KeywordExtractor,
+    first_keyword_rows,
+    keyword_frequencies,
+    unstored_keywords,
+)
 from reviewtide.operators.reports import sentiment_counts
 from reviewtide.operators.sentiment import Lexicon, is_pending
 from reviewtide.sizing import spread
@@ -43,21 +48,20 @@ def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | N
     return appended
 
 
-def append_keywords(store: Store, tokenizer: Tokenizer = hangul_tokens) -> DataFrame:
+def append_keywords(store: Store, extract: KeywordExtractor = keyword_frequencies) -> DataFrame:
     """Store the keywords of the pending reviews, and return the rows added."""
     pending = store.reviews.read().where(is_pending())
-    extracted = keyword_frequencies(spread(pending), tokenizer)
-    return store_keywords(store, extracted, materialize(pending.select("review_id")))
+    return store_keywords(store, extract(spread(pending)), materialize(pending.select("review_id")))
 
 
-def enrich_pending(store: Store, lexicon: Lexicon, tokenizer: Tokenizer = hangul_tokens) -> Enrichment:
+def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = keyword_frequencies) -> Enrichment:
     """Give the pending reviews their keywords and labels, and leave the finished ones alone.
 
     The label is what marks a review as finished, so it is written last. After a stop the reviews are still pending,
     and the next run skips the keyword rows that are already there.
     """
     pending = store.reviews.read().where(is_pending())
-    keywords = append_keywords(store, tokenizer)
+    keywords = append_keywords(store, extract)
     store.reviews.update(is_pending(), lexicon.label)
     label_counts = sentiment_counts(store.reviews.read())
     report_count("reviews labelled", pending)

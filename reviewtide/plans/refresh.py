@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.log import report
 from reviewtide.operators.issues import issue_spikes
-from reviewtide.operators.keywords import keyword_frequencies
 from reviewtide.operators.reports import run_summary
 from reviewtide.plans.collect import Collection, collect_reviews
 from reviewtide.plans.concurrency import run_together
@@ -48,7 +47,7 @@ def full_refresh(
     store = Store.setup(spark, store_folder)
     collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, run_day)
     reviews = relabel_all(store, rules.lexicon)
-    store_keywords(store, keyword_frequencies(reviews, rules.tokenizer))
+    store_keywords(store, rules.extract_keywords(reviews))
 
     products, keywords = store.products.read(), store.keywords.read()
     spikes, summary, *exports = run_together(
@@ -75,7 +74,7 @@ def incremental_refresh(
     rules = rules or Rules.default(spark)
     store = Store.setup(spark, store_folder)
     collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, utc_day(run_time))
-    return collection, enrich_pending(store, rules.lexicon, rules.tokenizer)
+    return collection, enrich_pending(store, rules.lexicon, rules.extract_keywords)
 
 
 def utc_day(moment: datetime) -> date:

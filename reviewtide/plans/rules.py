@@ -1,4 +1,4 @@
-"""What a team configures: where to search, how to label and tokenise, and which issues to watch."""
+"""What a team configures: where to search, how to label and extract keywords, and which issues to watch."""
 
 from dataclasses import dataclass
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide import defaults, schemas
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
-from reviewtide.functions.text import Tokenizer, hangul_tokens
+from reviewtide.operators.keywords import KeywordExtractor, keyword_frequencies
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.sources.snapshot import Snapshot
 
@@ -15,7 +15,7 @@ from reviewtide.sources.snapshot import Snapshot
 class Rules:
     targets: DataFrame
     lexicon: Lexicon
-    tokenizer: Tokenizer = hangul_tokens
+    extract_keywords: KeywordExtractor = keyword_frequencies
     watch: IssueWatch = DEFAULT_WATCH
 
     @classmethod

@@ -8,6 +8,8 @@ from reviewtide.schemas import SEARCH_RESPONSES
 WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
+# By default a stream silently skips files that are a week older than the newest, such as a restored archive.
+_STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
 _HAS_ENVELOPE = "fetched_at IS NOT NULL AND search_query IS NOT NULL AND page_start IS NOT NULL"
 
 
@@ -23,5 +25,5 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_responses(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The same responses as a stream. Options such as `maxBytesPerTrigger` go to the file source."""
-    reader = spark.readStream.schema(SEARCH_RESPONSES).options(**_READ_OPTIONS, **options)
+    reader = spark.readStream.schema(SEARCH_RESPONSES).options(**(_STREAM_OPTIONS | options))
     return reader.json(folder).where(_HAS_ENVELOPE)

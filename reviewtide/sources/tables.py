@@ -10,6 +10,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -124,13 +125,14 @@ class Table(Output):
 
         Writes older than the first such row are left alone, so changing last week's rows does not copy the history.
         """
-        parent = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
-        touched = {row[0] for row in self.read().where(condition).select(parent).distinct().collect()}
+        parent = F.regexp_extract("_metadata.file_path", "(.*)/", 1)
+        parents = self.read().where(condition).select(parent).distinct().collect()
+        touched = [Folder(self.spark, unquote(row[0])).path for row in parents]
         if not touched:
             return
         current = self.current()
-        places = {revision.name: place for place, revision in enumerate(current)}
-        rewritten = current[min(places.get(name, 0) for name in touched) :]
+        places = {self.folder / revision.name: place for place, revision in enumerate(current)}
+        rewritten = current[min(places.get(path, 0) for path in touched) :]
         kept = self._scan(rewritten).where(~condition.eqNullSafe(True))
         changed = change(spread(self._scan(rewritten).where(condition)))
         self._write(kept.union(conform(changed, self.schema)), rewritten[0].first, None)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 
 import pytest
 
@@ -19,9 +20,9 @@ def quiet_afterwards():
     log.setLevel(logging.NOTSET)
 
 
-def land(folder, name: str, title: str) -> None:
+def land(folder, name: str, title: str, query: str = "의류건조기 후기") -> None:
     body = json.dumps({"items": [{"title": title, "link": f"https://blog.example.com/{name}", "postdate": "20250120"}]})
-    response = {"fetched_at": "2025-01-27T00:05:00", "search_query": "의류건조기 후기", "page_start": 1, "body": body}
+    response = {"fetched_at": "2025-01-27T00:05:00", "search_query": query, "page_start": 1, "body": body}
     folder.mkdir(exist_ok=True)
     (folder / f"{name}.json").write_text(json.dumps(response))
 
@@ -34,13 +35,23 @@ def test_refresh_ingest_and_query(spark, tmp_path, caplog):
     assert "run summary: total=1, today_new=1, positive=0, negative=1, neutral=0, top_neg=고장,소음" in caplog.text
     assert "collected: category=건조기, parsed=1, inserted=1" in caplog.text
 
-    land(landing, "second", "만족")
+    main(["ingest", *folders])
+    land(landing, "restored", "만족")
+    os.utime(landing / "restored.json", (1e9, 1e9))
     main(["ingest", *folders])
     main(["query", "run_summary", "--data", store, "--run-time", "2025-01-28", "--output", output])
     assert tuples(spark.read.parquet(*Output(spark, f"{output}/run_summary").paths())) == [(2, 0, 1, 1, 0, "고장,소음")]
     assert Store(spark, store).products.read().count() == 3
 
 
+@pytest.mark.parametrize(("method", "expected"), [("tokens", "반품비가"), ("nouns", "반품비"), ("dictionary", "반품")])
+def test_update_stores_the_keywords_of_the_chosen_method(spark, odd, tmp_path, method, expected):
+    landing, store = tmp_path / "landing", str(tmp_path / "store")
+    land(landing, "first", "반품비가", query="건조기 후기")
+    main(["update", "--landing", str(landing), "--store", store, "--rules", odd, "--keywords", method])
+    assert tuples(Store(spark, store).keywords.read().select("keyword", "frequency")) == [(expected, 1)]
+
+
 def test_feeds_and_upkeep(spark, odd, tmp_path):
     store = ["--store", str(tmp_path)]
     feeds = ["--products", f"{odd}/incoming_products.parquet", "--reviews", f"{odd}/incoming_reviews.parquet"]

@@ -72,6 +72,16 @@ def test_an_update_rewrites_only_from_the_first_affected_write(spark, table):
     assert table.version() == version
 
 
+def test_an_update_reaches_linked_writes_that_are_named_like_its_own(spark, table, tmp_path):
+    for start in (0, 10):
+        table.append(spark.range(start, start + 1))
+    copy = Table(spark, str(tmp_path / "copy"), table.schema)
+    copy.link(table.paths())
+    copy.append(spark.range(20, 21))
+    copy.update(F.col("id") > 0, lambda rows: rows.selectExpr("-id AS id"))
+    assert ids(copy.read()) == [-20, -10, 0] and ids(table.read()) == [0, 10]
+
+
 def test_folding_keeps_few_folders_and_never_rewrites_the_base(spark, table):
     table.replace(spark.range(1))
     base = table.paths()[0]

@@ -77,6 +77,12 @@ def test_keywords(keywords):
     assert content(keywords.where("review_id = 'r5'")) == [("r5", "고장", 1), ("r5", "불량", 1), ("r5", "소음", 2)]
 
 
+def test_a_very_long_text_is_counted_whole(spark):
+    words = [chr(0xB000 + number // 300) + chr(0xB000 + number % 300) for number in range(90_000)]
+    counted = keyword_frequencies(frame(spark, "reviews", [{"review_id": "r", "review_text": " ".join(words * 2)}]))
+    assert tuples(counted.groupBy("frequency").count()) == [(2, len(words))]
+
+
 def test_rating_trend(reviews, products):
     expected = [("공기청정기", "2022-12", 3.67, 3), ("로봇청소기", "2023-02", 1.0, 3)]
     assert tuples(reports.rating_trend(reviews, products)) == expected
