@@ -1,6 +1,6 @@
 """White space, code points and tokenizers."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -47,15 +47,19 @@ def extractor_tokenizer(
     Analyzers are slow to start and often cannot be pickled, so each task calls `build_extractor` once. Nouns shorter
     than `min_length` are discarded, and null text never reaches the extractor.
     """
+    # Every task unpickles its own empty list. An iterator UDF would need none, but Spark gives each of those its own
+    # trip to Python.
+    built: list[NounExtractor] = []
 
     @F.arrow_udf("array<string>")
-    def nouns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        extract = build_extractor()
-        for texts in batches:
-            found = [
-                [] if text is None else [noun for noun in extract(text) if len(noun) >= min_length]
-                for text in texts.to_pylist()
-            ]
-            yield pa.array(found, pa.list_(pa.string()))
+    def nouns(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(build_extractor())
+        extract = built[0]
+        found = [
+            [] if text is None else [noun for noun in extract(text) if len(noun) >= min_length]
+            for text in texts.to_pylist()
+        ]
+        return pa.array(found, pa.list_(pa.string()))
 
     return nouns

@@ -68,12 +68,13 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     by_node, momenta = Lookup(links, "node"), _chebyshev_momenta(damping)
     gain_per_step = (1 + math.sqrt(1 - damping**2)) / damping
     steps = STEPS_PER_CHECKPOINT
-    while steps:
-        for momentum in islice(momenta, steps):
-            state = _rank_step(by_node.join(state), teleport, damping, momentum)
-        state = materialize(state)
-        excess = _error_bound(state, teleport, damping) / tolerance
-        steps = 0 if excess <= 1 else math.ceil(min(STEPS_PER_CHECKPOINT, math.log(2 * excess, gain_per_step)))
+    with by_node.pinned():
+        while steps:
+            for momentum in islice(momenta, steps):
+                state = _rank_step(by_node.join(state), teleport, damping, momentum)
+            state = materialize(state)
+            excess = _error_bound(state, teleport, damping) / tolerance
+            steps = 0 if excess <= 1 else math.ceil(min(STEPS_PER_CHECKPOINT, math.log(2 * excess, gain_per_step)))
     return state.select("node", "neighbours", "strength", "score")
 
 

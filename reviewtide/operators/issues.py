@@ -1,10 +1,10 @@
 """Watching the issue terms: monthly counts, spikes, rates, evidence and context.
 
-Keyword rows are narrowed to those that name an issue before any join. Windows run over monthly counts, so their size
-is bounded by the calendar and not by the data.
+Before any join, keyword rows are reduced to one row per review and issue, so no review can be a hot key. Windows run
+over monthly counts, so their size is bounded by the calendar and not by the data.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtide.defaults import NEGATIVE
@@ -13,7 +13,7 @@ from reviewtide.functions.columns import sums
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch, increase_label
 from reviewtide.functions.measures import is_labelled, wide
 from reviewtide.functions.text import Tokenizer, hangul_tokens
-from reviewtide.operators.joins import with_product, with_review
+from reviewtide.operators.joins import with_product
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.sources.scratch import materialize
 
@@ -35,10 +35,10 @@ def issue_flags(keywords: DataFrame, watch: IssueWatch = DEFAULT_WATCH) -> DataF
     return keywords.where("keyword IS NOT NULL").groupBy("review_id").agg(flags.alias("has_term"))
 
 
-def monthly_mentions(mentions: DataFrame, reviews: DataFrame) -> DataFrame:
+def monthly_mentions(mentions: DataFrame, reviews: DataFrame, *more_keys: Column) -> DataFrame:
     """Mentions counted by term and month of writing. Undated reviews form a group with a null month."""
-    dated = with_review(mentions, reviews, "review_date")
-    return dated.groupBy("term", month_of("review_date").alias("month")).agg(F.count("*").alias("cnt"))
+    per_review = mentions.groupBy("review_id", "term").agg(F.count("*").alias("cnt")).join(reviews, "review_id")
+    return per_review.groupBy("term", month_of("review_date").alias("month"), *more_keys).agg(*sums("cnt"))
 
 
 def latest_two_months(counts: DataFrame, *keys: str) -> DataFrame:
@@ -142,14 +142,10 @@ def issue_spike_replay(keywords: DataFrame, reviews: DataFrame, watch: IssueWatc
     """
     collected = day_of("collected_at")
     run_days = reviews.where(F.weekday(collected) == 0).agg(F.collect_set(collected)).scalar()
-    arrivals = (
-        with_review(issue_mentions(keywords, watch), reviews, "review_date", "collected_at")
-        .groupBy("term", month_of("review_date").alias("month"), monday_of(collected + 6).alias("since"))
-        .count()
-    )
+    arrivals = monthly_mentions(issue_mentions(keywords, watch), reviews, monday_of(collected + 6).alias("since"))
     in_time = Window.partitionBy("term", "month").orderBy("since")
     totals = arrivals.withColumns(
-        {"cnt": F.sum("count").over(in_time), "until": F.lead("since").over(in_time), "run_days": run_days}
+        {"cnt": F.sum("cnt").over(in_time), "until": F.lead("since").over(in_time), "run_days": run_days}
     )
     per_run = totals.withColumn("run_day", F.explode("run_days")).where(
         "run_day >= since AND (until IS NULL OR run_day < until)"

@@ -36,10 +36,11 @@ def count_tokens(reviews: DataFrame, tokens: Column) -> DataFrame:
     """
     run_ends = "filter(sequence(0, size(tokens)), i -> NOT get(tokens, i) <=> get(tokens, i + 1))"
     run_length = "bigint(last - coalesce(get(ends, run - 1), -1))"
+    # Given a nullable array or a plain explode, Spark would infer a filter that tokenises every text a second time.
+    never_null = F.coalesce(tokens, F.array().cast("array<string>"))
     return (
-        reviews.select("review_id", F.sort_array(tokens).alias("tokens"))
+        reviews.select("review_id", F.sort_array(never_null).alias("tokens"))
         .withColumn("ends", F.expr(run_ends))
-        # For a plain explode, Spark would add a filter on the array that tokenises every text a second time.
         .selectExpr("*", "posexplode_outer(ends) AS (run, last)")
         .where("last IS NOT NULL")
         .selectExpr("review_id", "tokens[last] AS keyword", f"{run_length} AS frequency")

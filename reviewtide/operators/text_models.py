@@ -12,6 +12,7 @@ from reviewtide.defaults import BLOG_BRAND, LABELS, NEUTRAL
 from reviewtide.functions.korean import compose_hangul
 from reviewtide.functions.measures import real_rating
 from reviewtide.operators.joins import with_product
+from reviewtide.sources.scratch import materialize
 
 FEATURE_BUCKETS = 1 << 14
 MAX_CLASSES = 1000
@@ -92,7 +93,7 @@ def category_model(reviews: DataFrame, products: DataFrame) -> Fit:
     shop_products = products.where(~F.col("brand").eqNullSafe(BLOG_BRAND)).withColumnRenamed("category", "known")
     examples = with_product(reviews.where(~is_held_out()).select("product_id", "review_text"), shop_products, "known")
     # The complement variant copes with categories of very different sizes.
-    classifier = TextClassifier(examples, variant="complement")
+    classifier = TextClassifier(materialize(examples), variant="complement")
     predicted = classifier.predict(reviews).select("review_id", "predicted")
     known = with_product(reviews.select("review_id", "product_id"), shop_products, "known")
     scored = predicted.join(known, "review_id", "left")

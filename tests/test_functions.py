@@ -2,10 +2,12 @@
 
 import sys
 import unicodedata
+import uuid
 from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from reviewtide.functions.calendar import monday_of, time_slot, week_label, week_of
 from reviewtide.functions.issues import IssueWatch, increase_label
@@ -131,6 +133,16 @@ def test_any_python_function_can_extract_nouns(spark):
     check(spark, extractor_tokenizer(lambda: str.split), {"정말 물 소음": ["정말", "소음"], "": [], None: []})
 
 
+def test_an_extractor_is_built_once_per_task(spark):
+    def build():
+        name = uuid.uuid4().hex
+        return lambda text: [name]
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        names = spark.range(60, numPartitions=3).select(extractor_tokenizer(build)(F.expr("string(id)")))
+        assert names.distinct().count() == 3
+
+
 def test_hangul_is_composed_like_normal_form_c(spark):
     syllables = "".join(map(chr, range(0xAC00, 0xD7A4, 7))) + " a\n👍"
     check(spark, compose_hangul, {unicodedata.normalize("NFD", syllables): syllables, "소음": "소음", None: None})

@@ -41,6 +41,16 @@ def test_items_are_parsed_and_cleaned_in_one_place_each(spark, small_sample):
     assert sum("script|style" in step for step in steps) == 1
 
 
+@pytest.mark.parametrize("name", ["dictionary_noun_keywords", "lexicon_change_impact"])
+def test_long_word_lists_send_each_text_to_python_once(spark, small_sample, name):
+    assert physical_plan(QUERIES[name](spark, small_sample)).count("ArrowEvalPython") == 1
+
+
+def test_filtering_keywords_does_not_tokenise_twice(spark, small_sample):
+    plan = physical_plan(QUERIES["keyword_frequencies"](spark, small_sample).where("keyword = '소음' AND frequency > 1"))
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_all_issue_terms_share_one_scan_of_the_keywords(spark, small_sample):
     assert physical_plan(QUERIES["issue_spikes"](spark, small_sample)).count("keywords.parquet") == 1
 
