@@ -31,7 +31,7 @@ _POLITE_ENDING = "니다|[아어여해돼네세예에워려와봐줘나까군데
 _VERB_ENDING = f"{_POLITE_ENDING}|[었았겠했됐있없좋않같많][가-힣]{{1,3}}|지만|는데|니까|어서|아서|으면|면서|죠"
 _CONNECTIVE_ENDING = "[아어여겨려혀쳐져워봐게며]"
 
-# Conjunctions, adverbs, pronouns and helper verbs, which look like bare nouns.
+# Conjunctions, adverbs and pronouns, which look like bare nouns.
 FUNCTION_WORDS = (
     "그리고", "그러나", "그런데", "그래서", "그래도", "근데", "또한", "게다가", "결국", "일단", "우선", "먼저",
     "정말", "정말로", "진짜", "너무", "아주", "매우", "엄청", "많이", "조금", "약간", "거의", "제일", "가장", "훨씬",

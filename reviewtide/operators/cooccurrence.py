@@ -1,12 +1,13 @@
 """Exact counts of the keyword pairs that share enough reviews.
 
-Pairing all keywords of a review is quadratic, and nothing limits a review's length. Three things keep the work near
-the size of the answer without changing it:
+Pairing all keywords of a review is quadratic, and nothing limits a review's length. Four things cut the work without
+changing the answer:
 
 * A keyword in fewer than `min_support` reviews cannot be in a frequent pair, so it is never paired.
 * A pair with `min_support` shared reviews is still found if each keyword sits out its `min_support - 1` longest ones.
   Long reviews are skipped in this way, and then only probed for the pairs that other reviews have proposed.
 * What remains of a long review is cut into blocks, and each pair of blocks is a separate piece of work.
+* Copies of a review, that is, equal sets of keywords, are paired once and weighted by their number.
 """
 
 from pyspark.sql import DataFrame
@@ -65,8 +66,8 @@ def _blocks(entries: DataFrame, *block: str) -> DataFrame:
 
 
 def _pairs_within(blocks: DataFrame) -> DataFrame:
-    firsts = blocks.select("members", F.posexplode("members").alias("index", "a"))
-    return firsts.selectExpr("a", "explode(slice(members, index + 2, size(members))) AS b")
+    firsts = blocks.groupBy("members").count().select("*", F.posexplode("members").alias("index", "a"))
+    return firsts.selectExpr("a", "explode(slice(members, index + 2, size(members))) AS b", "count")
 
 
 def _pairs_across(blocks: DataFrame) -> DataFrame:
@@ -74,16 +75,16 @@ def _pairs_across(blocks: DataFrame) -> DataFrame:
     visitors = blocks.where("block > 0").selectExpr(
         "review_id", "explode(sequence(0, block - 1)) AS block", "members AS visitors"
     )
+    meetings = visitors.join(blocks, ["review_id", "block"]).groupBy("members", "visitors").count()
     # A fixed partition count keeps Spark from merging these few rows, which are about to multiply, into one task.
     return (
-        visitors.repartition(shuffle_partitions(blocks.sparkSession), "review_id", "block")
-        .join(blocks, ["review_id", "block"])
-        .selectExpr("explode(members) AS member", "visitors")
-        .selectExpr("member", "explode(visitors) AS visitor")
-        .selectExpr("least(member, visitor) AS a", "greatest(member, visitor) AS b")
+        meetings.repartition(shuffle_partitions(blocks.sparkSession))
+        .selectExpr("explode(members) AS member", "visitors", "count")
+        .selectExpr("member", "explode(visitors) AS visitor", "count")
+        .selectExpr("least(member, visitor) AS a", "greatest(member, visitor) AS b", "count")
     )
 
 
 def _count(pairs: DataFrame) -> DataFrame:
-    flat = pairs.select("a.keyword", "b.keyword", "a.cnt", "b.cnt").toDF(*PAIR)
-    return flat.groupBy(*PAIR).agg(F.count("*").alias("together"))
+    flat = pairs.select("a.keyword", "b.keyword", "a.cnt", "b.cnt", "count").toDF(*PAIR, "together")
+    return flat.groupBy(*PAIR).agg(*sums("together"))

@@ -20,6 +20,7 @@ from reviewtide.sources.scratch import materialize
 
 # A word this common is no slip of the space bar, and would have shown its other forms if it had any.
 _ESTABLISHED_FREQUENCY = 5
+_ESTABLISHED_SHARE = 2e-5
 _MIN_RUN_ON_LENGTH = 5
 _MAX_WORD_LENGTH = 20
 
@@ -40,7 +41,8 @@ def analyse_words(vocabulary: DataFrame) -> DataFrame:
 
     stem = F.col("stem")
     attested = F.coalesce(F.col("forms") > 1, F.lit(False))
-    established = F.col("frequency") >= _ESTABLISHED_FREQUENCY
+    common = readings.agg(F.sum("frequency") * _ESTABLISHED_SHARE).scalar()
+    established = F.col("frequency") >= F.greatest(common, F.lit(_ESTABLISHED_FREQUENCY))
     plausible = stem.rlike(r"\A[가-힣]+\z") & (F.col("preference") >= 0) & ~(established & F.col("may_be_verb"))
     words = materialize(
         best.select(

@@ -1,7 +1,7 @@
 """Words that are used like the issue terms, as candidates for the watch list.
 
 A word's meaning is the vector of its positive pointwise mutual information with the words around it. Levy and Goldberg
-(2014) showed that this is the matrix which skip-gram embeddings factorise. Kept as a table, it needs only joins and
+(2014) showed that skip-gram embeddings implicitly factorise such a matrix. Kept as a table, it needs only joins and
 sums, is the same on every run, and puts no vocabulary-sized model on any one machine.
 """
 

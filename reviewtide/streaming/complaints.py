@@ -40,9 +40,11 @@ class ComplaintAlerts(StreamJob):
             skip(rows)
             return
         with scratch_scope():
-            negative = self.lexicon.label(materialize(rows), key="delivery_id").where(is_labelled(NEGATIVE))
+            deliveries = materialize(rows)
+            named = self.products.join(deliveries.select("product_id").distinct(), "product_id", "semi")
+            negative = self.lexicon.label(deliveries, key="delivery_id").where(is_labelled(NEGATIVE))
             alerts = negative.withColumn("terms", F.array_join(self.watch.terms_in("review_text"), ","))
-            self.alerts.append(with_product(alerts, self.products, "brand", how="left"), batch)
+            self.alerts.append(with_product(alerts, named, "brand", how="left"), batch)
         self.alerts.fold()
 
     def result(self) -> DataFrame:

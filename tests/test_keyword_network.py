@@ -24,6 +24,7 @@ def test_pair_counts_are_exact_however_reviews_are_cut(spark, min_support, block
     rng = random.Random(5)
     words = [f"w{number}" for number in range(28)] + ["", "👍", "～"]
     reviews = [sorted(rng.sample(words, rng.choice([1, 2, 3, 4, 9, 9, 25]))) for _ in range(30)]
+    reviews += reviews[:10] * 2
     singles = Counter(word for review in reviews for word in review)
     doubles = Counter(pair for review in reviews for pair in combinations(review, 2))
     expected = [(a, b, singles[a], singles[b], count) for (a, b), count in doubles.items() if count >= min_support]

@@ -1,15 +1,19 @@
 """Every query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from reviewtide.queries.index import all_queries
 from reviewtide.queries.statements import expected_results
 from reviewtide.session import settings
-from tests.support import assert_matches_sql
+from reviewtide.sources.scratch import scratch_scope
+from tests.support import AT_SCALE, assert_same_rows, run_sql, tuples
 
 QUERIES = all_queries()
 STATEMENTS = {name: statement for name, statement in expected_results().items() if name in QUERIES}
 ORDERED = {"rating_trend", "brand_sentiment", "top_negative_keywords", "weekly_collection", "issue_spikes"}
+ODD_SETTINGS = AT_SCALE | {"spark.sql.session.timeZone": "America/Los_Angeles"}
 ROWS_WHEN_EMPTY = {
     "full_refresh": 1,
     "ingest_counts": 1,
@@ -21,22 +25,39 @@ ROWS_WHEN_EMPTY = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_the_sample(spark, small_sample, name):
-    assert_matches_sql(QUERIES[name](spark, small_sample), small_sample, STATEMENTS[name], name in ORDERED)
+@pytest.fixture(scope="module")
+def folders(small_sample, odd, empty) -> dict[str, str]:
+    return {"sample": small_sample, "odd": odd, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, folders):
+    """The selected cases, started a few at a time in sessions of their own, since one leaves most cores idle."""
+
+    def run(name: str, snapshot: str) -> tuple[dict[str, str], list[tuple]]:
+        session = spark.newSession()
+        with settings(session, ODD_SETTINGS if snapshot == "odd" else {}), scratch_scope():
+            result = QUERIES[name](session, folders[snapshot])
+            return dict(result.dtypes), tuples(result)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["snapshot"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("snapshot", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_rows(spark, at_scale, odd, name):
-    """Also without broadcasts, and in a session time zone that is not UTC."""
-    with settings(spark, {"spark.sql.session.timeZone": "America/Los_Angeles"}):
-        assert_matches_sql(QUERIES[name](spark, odd), odd, STATEMENTS[name], name in ORDERED)
+def test_query_matches_its_sql(runs, folders, name, snapshot):
+    columns, rows = runs[name, snapshot].result()
+    expected_columns, expected_rows = run_sql(folders[snapshot], STATEMENTS[name])
+    assert list(columns) == expected_columns
+    assert_same_rows(rows, expected_rows, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("snapshot", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    rows = result.collect()
+def test_query_copes_without_rows(runs, name, snapshot):
+    columns, rows = runs[name, snapshot].result()
     assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)
-    counts = [column for column, kind in result.dtypes if kind == "bigint"]
-    assert all(row[column] == 0 for row in rows for column in counts)
+    assert all(value == 0 for row in rows for value, kind in zip(row, columns.values()) if kind == "bigint")
