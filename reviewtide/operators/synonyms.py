@@ -19,6 +19,8 @@ from reviewtide.sources.scratch import materialize
 
 # Flattening the context frequencies keeps rare contexts from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
+# A context counts only beyond this multiple of chance. Otherwise the commonest nouns would resemble every word.
+_MIN_LIFT = 2
 
 
 def issue_term_synonyms(
@@ -74,5 +76,5 @@ def word_vectors(reviews: DataFrame, min_count: int = 5) -> DataFrame:
     by_chance = flattened / per_context.agg(F.sum(flattened)).scalar()
     with_words = lookup(counts, per_word.where(F.col("word_total") >= min_count), "word")
     with_totals = lookup(with_words, per_context.where(F.col("context_total") >= min_count), "side", "context")
-    weight = F.ln(F.col("frequency") / (2 * F.col("word_total")) / by_chance)
+    weight = F.ln(F.col("frequency") / (2 * F.col("word_total")) / by_chance / _MIN_LIFT)
     return with_totals.select("word", "side", "context", weight.alias("weight")).where("weight > 0")

@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -129,6 +130,14 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     assert ids(outer) == [0, 1, 2]
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        ScratchFolder(cluster)
+
+
 def test_csv_survives_any_value_and_other_tools_can_read_it(spark, tmp_path):
     names = ["가온", " 여백 ", "a,b", '12" "슬림"', "본체\\", '\\"', "두\n줄", "두\r\n줄", "\r", "#1", "\ufeff앞", "NULL", "", None]
     rows = literal_table(spark, "name string, number long", [(name, number) for number, name in enumerate(names)])
