@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.schemas import literal_table
 from reviewtide.session import byte_setting, shuffle_partitions
-from reviewtide.sizing import fits_broadcast, fixed_partitions, input_bytes
+from reviewtide.sizing import fits_broadcast, fixed_partitions, input_bytes, inputs_fit_broadcast
 
 _SAMPLE_BYTES = 32 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
@@ -115,4 +115,8 @@ def with_product(rows: DataFrame, products: DataFrame, *columns: str, how: str =
 
 def with_review(rows: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
     """Add review columns to keyword rows. Rows whose review is not among `reviews` drop."""
-    return lookup(rows, reviews.select("review_id", *columns), "review_id")
+    table = reviews.select("review_id", *columns)
+    # Spark sizes reviews joined to products as the product of the two, and would broadcast the keyword rows instead.
+    if inputs_fit_broadcast(table):
+        return rows.join(F.broadcast(table), "review_id")
+    return lookup(rows, table, "review_id")

@@ -23,7 +23,7 @@ def export_reviews(reviews: DataFrame, products: DataFrame, output_folder: str)
 
 def export_keywords(keywords: DataFrame, reviews: DataFrame, products: DataFrame, output_folder: str) -> CsvExport:
     """Replace the dashboard's CSV of keyword rows."""
-    return _export(reports.keyword_extract(keywords, spread(reviews), products), f"{output_folder}/{KEYWORDS_EXPORT}")
+    return _export(reports.keyword_extract(spread(keywords), reviews, products), f"{output_folder}/{KEYWORDS_EXPORT}")
 
 
 def _export(rows: DataFrame, folder: str) -> CsvExport:

@@ -7,6 +7,7 @@ from reviewtide.session import byte_setting, shuffle_partitions
 # Two Parquet row groups of the usual size.
 _SMALL_BYTES = 256 << 20
 _BYTES_PER_TEXT_TASK = 128 << 10
+_BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -29,15 +30,20 @@ def fixed_partitions(rows: DataFrame) -> int:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will let it broadcast the rows in a join."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return estimate <= byte_setting(rows.sparkSession, _BROADCAST_LIMIT)
+
+
+def inputs_fit_broadcast(rows: DataFrame) -> bool:
+    """Whether all the files behind the rows, taken whole, are within the session's broadcast limit."""
+    return input_bytes(rows) <= byte_setting(rows.sparkSession, _BROADCAST_LIMIT)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Prepare a scan for text processing, which costs far more per row than reading.
 
-    A Parquet row group is read by one task, so data of only a row group or two is dealt out over the cores. Larger
-    data splits by itself and is not shuffled.
+    A Parquet row group is read by one task, so small data in few files is dealt out over the cores. Larger data
+    splits by itself and is not shuffled.
     """
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TEXT_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_BYTES else rows
+    return rows.repartition(tasks) if size <= _SMALL_BYTES and tasks > max(1, len(rows.inputFiles())) else rows
