@@ -1,19 +1,29 @@
-"""The log through which jobs report their figures."""
+"""How jobs report their figures: to the logger `reviewtide`, or to standard error if logging is not set up."""
 
 import logging
+import sys
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger("reviewtide")
-
 _MAX_LINES = 200
 
+_log = logging.getLogger("reviewtide")
+if _log.level == logging.NOTSET:
+    _log.setLevel(logging.INFO)
+
+
+def note(message: str) -> None:
+    if _log.hasHandlers():
+        _log.info(message)
+    elif _log.isEnabledFor(logging.INFO):
+        print(message, file=sys.stderr)
+
 
 def report(title: str, figures: DataFrame) -> None:
-    """Log a small table of figures at level INFO, one line per row. It is computed only if that level is enabled."""
-    if log.isEnabledFor(logging.INFO):
+    """Report a small table of figures, one line per row. Raising the logger's level above INFO saves computing it."""
+    if _log.isEnabledFor(logging.INFO):
         for row in figures.take(_MAX_LINES):
-            log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
+            note(f"{title}: " + ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
 
 
 def report_count(title: str, rows: DataFrame) -> None:

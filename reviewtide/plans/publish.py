@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
-from reviewtide.log import log
+from reviewtide.log import note
 from reviewtide.operators import reports
 from reviewtide.operators.issues import issue_spikes
 from reviewtide.plans.concurrency import run_together
@@ -28,7 +28,7 @@ def export_keywords(keywords: DataFrame, reviews: DataFrame, products: DataFrame
 
 def _export(rows: DataFrame, folder: str) -> CsvExport:
     export = write_csv(rows, folder)
-    log.info("exported %d rows to %s", export.row_count, export.path)
+    note(f"exported {export.row_count} rows to {export.path}")
     return export
 
 

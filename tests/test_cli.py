@@ -1,25 +1,17 @@
 """A week in the life of a new store, through the command line. The posts are made up for the test."""
 
 import json
-import logging
 import os
 
 import pytest
 
 from reviewtide.cli import main
-from reviewtide.log import log
 from reviewtide.queries.index import all_queries
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Output
 from tests.support import tuples
 
 
-@pytest.fixture(autouse=True)
-def quiet_afterwards():
-    yield
-    log.setLevel(logging.NOTSET)
-
-
 def land(folder, name: str, title: str, query: str = "의류건조기 후기") -> None:
     body = json.dumps({"items": [{"title": title, "link": f"https://blog.example.com/{name}", "postdate": "20250120"}]})
     response = {"fetched_at": "2025-01-27T00:05:00", "search_query": query, "page_start": 1, "body": body}

@@ -35,8 +35,9 @@ def test_sentiment_model_beats_the_commonest_label(spark, sample):
     assert reported.accuracy - reported.baseline_accuracy == pytest.approx(gain)
 
 
-def test_category_model_beats_the_commonest_category(spark, sample):
+def test_category_model_beats_the_commonest_category(spark, sample, caplog):
     assert accuracy_gain(tuples(estimates.category_model(spark, sample))) > 0.6
+    assert "baseline_accuracy=" in caplog.text
 
 
 def test_rating_model_beats_the_mean(spark, sample):
