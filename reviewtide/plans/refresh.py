@@ -13,6 +13,7 @@ from reviewtide.plans.concurrency import run_together
 from reviewtide.plans.enrich import Enrichment, enrich_pending, relabel_all, store_keywords
 from reviewtide.plans.publish import export_keywords, export_reviews, publish_report
 from reviewtide.plans.rules import Rules
+from reviewtide.sizing import spread
 from reviewtide.sources.csv_export import CsvExport
 from reviewtide.sources.landing import read_responses
 from reviewtide.sources.store import Store
@@ -46,8 +47,9 @@ def full_refresh(
     output_folder = output_folder or f"{store_folder}/reports"
     store = Store.setup(spark, store_folder)
     collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, run_day)
+    # Labels go last, because every other job takes a labelled review to have its keywords.
+    store_keywords(store, rules.extract_keywords(spread(store.reviews.read())))
     reviews = relabel_all(store, rules.lexicon)
-    store_keywords(store, rules.extract_keywords(reviews))
 
     products, keywords = store.products.read(), store.keywords.read()
     spikes, summary, *exports = run_together(

@@ -44,7 +44,7 @@ def jobs(spark, snapshot, tmp_path_factory) -> dict:
 @pytest.mark.parametrize(
     ("job", "stops"),
     [
-        ("full_refresh", [("reviews", 2)]),
+        ("full_refresh", [("keywords", 1), ("reviews", 2)]),
         ("incremental_refresh", [("reviews", 1), ("keywords", 1)]),
         ("upsert_reviews", [("keywords", 1)]),
         ("append_products", []),
