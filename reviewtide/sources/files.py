@@ -27,6 +27,11 @@ class Folder:
         self._root = self._files.makeQualified(given)
         self.path: str = self._root.toString()
 
+    @property
+    def uri(self) -> str:
+        """The path with its special signs escaped, for tools that take a URI."""
+        return self._root.toUri().toASCIIString()
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -48,9 +53,12 @@ class Folder:
         return self._files.getContentSummary(self._root).getLength()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         stream = self._files.create(self._to_path(self / name))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

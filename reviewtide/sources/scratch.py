@@ -17,13 +17,18 @@ class ScratchFolder(Folder):
     """A new, uniquely named folder under `spark.checkpoint.dir`: the only kind that the library ever removes."""
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{_shared_root(spark)}/reviewtide-{uuid.uuid4().hex}")
+        super().__init__(spark, _new_path(spark))
         _made_in_scope.get([]).append(self)
 
     def remove(self) -> None:
         self._files.delete(self._root, True)
 
 
+def session_folder(spark: SparkSession) -> Folder:
+    """A new shared folder that no `scratch_scope` removes, for files that executors may fetch at any later time."""
+    return Folder(spark, _new_path(spark))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, on leaving, the scratch folders made inside. DataFrames that read them must not be used afterwards."""
@@ -45,6 +50,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return scan(spark, rows.schema, [path])
 
 
+def _new_path(spark: SparkSession) -> str:
+    return f"{_shared_root(spark)}/reviewtide-{uuid.uuid4().hex}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
