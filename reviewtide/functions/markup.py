@@ -1,6 +1,8 @@
 """HTML to plain text, with built-in expressions only."""
 
 import json
+from collections.abc import Callable
+from functools import reduce
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -14,6 +16,11 @@ _HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
 _TAG = r"[/!]?[a-z][^>]*+>"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
+# For comments, scripts and styles: the closer, and the opener's first two characters.
+_CLOSERS_AND_OPENERS = {"-->": "<!(?=--)", r"</script[\s/>]": "<s(?=cript)", r"</style[\s/>]": "<s(?=tyle)"}
+_ESCAPE, _ESCAPED, _DISARMED = "\x01", "\x01a", "\x01b"
+_SHORT_BYTES = 1024
+
 _ENTITY_OR_TEXT = r"[^&]++|&(?:#?\w++;)?"
 
 # The named characters of HTML 4 and the apostrophe. Map lookups scan in order, so the common low code points lead.
@@ -25,11 +32,43 @@ def clean_html(html: ColumnOrName) -> Column:
     """The text of an HTML fragment or page; the empty string for null.
 
     Comments, scripts, styles and tags vanish without a separator, since search engines put `<b>` inside words.
-    Entities are decoded afterwards and only once, so `&lt;b&gt;` survives as the text `<b>`.
+    Entities are decoded afterwards and only once, so `&lt;b&gt;` survives as the text `<b>`. The time is linear in the
+    length of the text, however much of its markup is left open.
     """
     html = as_column(html)
-    text = F.regexp_replace(html, _MARKUP, "")
-    return F.when(html.contains("&"), decode_entities(text)).otherwise(F.coalesce(text, F.lit("")))
+    is_long = F.octet_length(html) > _SHORT_BYTES
+    text = F.when(is_long, _remove_markup_in_linear_time(html)).otherwise(F.regexp_replace(html, _MARKUP, ""))
+
+    def decoded(plain: Column) -> Column:
+        return F.when(plain.contains("&"), decode_entities(plain)).otherwise(F.coalesce(plain, F.lit("")))
+
+    return bind(text, decoded)
+
+
+def _remove_markup_in_linear_time(html: Column) -> Column:
+    """Removes what `_MARKUP` does, without letting any opener search the rest of the text for a closer in vain.
+
+    Nothing after the last `>` is markup. Before it, the openers beyond the last closer of their kind are disarmed by a
+    mark after their second character, which makes plain text of `<!--` and a plain tag of `<script` and `<style`.
+    """
+
+    def change_end(text: Column, last: str, change: Callable[[Column, Column], list[Column]]) -> Column:
+        def cut(whole: Column) -> Column:
+            head = F.regexp_extract(whole, rf"(?is)\A(?:.*{last})?", 0)
+            return bind(head, lambda start: F.concat(*change(start, F.substr(whole, F.length(start) + 1))))
+
+        return bind(text, cut)
+
+    def disarm(text: Column, closer: str) -> Column:
+        opener = f"(?i){_CLOSERS_AND_OPENERS[closer]}"
+        return change_end(text, closer, lambda head, tail: [head, F.regexp_replace(tail, opener, f"$0{_DISARMED}")])
+
+    def remove(closed: Column) -> Column:
+        safe = reduce(disarm, _CLOSERS_AND_OPENERS, F.replace(closed, F.lit(_ESCAPE), F.lit(_ESCAPED)))
+        plain = F.replace(F.regexp_replace(safe, _MARKUP, ""), F.lit(_DISARMED))
+        return F.replace(plain, F.lit(_ESCAPED), F.lit(_ESCAPE))
+
+    return change_end(html, ">", lambda head, tail: [remove(head), tail])
 
 
 def decode_entities(text: Column) -> Column:

@@ -1,6 +1,9 @@
 """Column functions, mostly against what Python's standard library does."""
 
+import random
+import re
 import sys
+import time
 import unicodedata
 import uuid
 from datetime import date, datetime, timedelta
@@ -59,6 +62,24 @@ def test_long_texts_are_cleaned_whole(spark):
     assert evaluate(spark, clean_html, "html string", [page]) == ["소음&" * 20_000]
 
 
+def test_a_megabyte_of_unclosed_markup_is_cleaned_in_seconds(spark):
+    # Deliberately broken markup, each with the text that is left of it.
+    units = {"a<b ": "a<b ", "<!-- ": "<!-- ", "<!-- > ": "<!-- > ", "<script>a": "a", "<STYLE x>a</script>": "a"}
+    pages = ["<!-- --><style></style>" + unit * (10**6 // len(unit)) for unit in units]
+    started = time.monotonic()
+    cleaned = evaluate(spark, clean_html, "html string", pages)
+    assert time.monotonic() - started < 30
+    assert cleaned == [text * (10**6 // len(unit)) for unit, text in units.items()]
+
+
+def test_long_tangled_markup_is_read_from_left_to_right(spark):
+    pieces = "< > <b <!-- --> <!--> <script <SCRIPT> </script </script> <style> </style > ! - s b é \x01 \x01b".split()
+    markup = re.compile(r"(?is)<(?:!--.*?-->|(script|style)(?=[\s/>])[^>]*>.*?</\1(?=[\s/>])[^>]*>|[/!]?[a-z][^>]*>)")
+    rng = random.Random(0)
+    pages = ["글\n" * 400 + "".join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(1500)]
+    assert evaluate(spark, clean_html, "html string", pages) == [markup.sub("", page) for page in pages]
+
+
 def test_strip_space_agrees_with_python(spark):
     spaces = [chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()]
     texts = [f"{space}가{space}나{space}\n" for space in spaces] + ["".join(spaces), "", "\u200b가\ufeff", " 👍 "]
