@@ -21,35 +21,59 @@ ACCEPTED_STATUSES = ("ok", "empty_page")
 
 _ITEMS = f"array<{SEARCH_ITEM.simpleString()}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_JSON_STRING = r'"(?:(items)|(?:[^"\\]++|\\.)*+)"'
 
 
 def parse_page(body: ColumnOrName = "body") -> Column:
     """A response body as a struct with the array `items`, in which elements that are not objects are null.
 
     The struct is null unless the body is exactly one complete JSON object, and `items` is null unless it is an array.
-    Bodies that fit the declared schema are parsed straight into it. The few others are parsed again as a variant, which
-    is slower but tells bad JSON from a wrong shape and keeps the good items beside a bad one.
+    Bodies that fit the declared schema are parsed straight into it. The few others are parsed again element by
+    element, which is slower but tells bad JSON from a wrong shape and keeps the good items beside a bad one.
     """
 
     def if_listed(page: Column) -> Column:
         return F.when(page["items"].isNotNull(), F.struct(page["items"].alias("items")))
 
-    def salvaged(page: Column) -> Column:
-        return F.struct(page["items"].try_cast(_ITEMS).alias("items"))
+    def salvaged(_: Column) -> Column:
+        return F.struct(_salvaged_items(body).alias("items"))
 
-    return F.coalesce(_parse_object(body, _ITEMS, if_listed), _parse_object(body, "variant", salvaged))
+    return F.coalesce(_parse_object(body, _ITEMS, if_listed), _parse_object(body, "string", salvaged))
 
 
 def _parse_object(body: ColumnOrName, items_type: str, use: Callable[[Column], Column]) -> Column:
-    """`from_json` ignores what follows the first value, so the body is parsed in a list that must end with a marker."""
-    marked = F.concat(F.lit("["), body, F.lit(',{"is_marker":true}]'))
-    values = F.from_json(marked, f"array<struct<items: {items_type}, is_marker: boolean>>", _STRICT_JSON)
+    """`from_json` ignores what follows the first value, so the body is parsed in a list that must end with a marker.
 
-    def if_complete(parsed: Column) -> Column:
-        page, marker = F.get(parsed, 0), F.get(parsed, 1)
-        return F.when((F.size(parsed) == 2) & marker["is_marker"] & page.isNotNull(), use(page))
+    The marker is the body's own digest, which the body cannot supply itself.
+    """
+
+    def parse(digest: Column) -> Column:
+        marked = F.concat(F.lit("["), body, F.lit(',{"end_marker":"'), digest, F.lit('"}]'))
+        values = F.from_json(marked, f"array<struct<items: {items_type}, end_marker: string>>", _STRICT_JSON)
+
+        def if_complete(parsed: Column) -> Column:
+            page, last = F.get(parsed, 0), F.get(parsed, 1)
+            return F.when((F.size(parsed) == 2) & (last["end_marker"] == digest) & page.isNotNull(), use(page))
+
+        return bind(values, if_complete)
+
+    return bind(F.md5(body), parse)
+
+
+def _salvaged_items(body: ColumnOrName) -> Column:
+    """The items of a complete body, each parsed from its own JSON text.
+
+    A string that holds JSON would pass for an object that way, so shapes are read from a copy with emptied strings.
+    """
+
+    def elements(text: ColumnOrName) -> Column:
+        return F.from_json(text, "items array<string>", _STRICT_JSON)["items"]
+
+    def item(element: Column, shape: Column) -> Column:
+        return F.when(F.coalesce(shape, element).startswith("{"), F.from_json(element, SEARCH_ITEM, _STRICT_JSON))
 
-    return bind(values, if_complete)
+    shapes = F.coalesce(elements(F.regexp_replace(body, _JSON_STRING, '"$1"')), F.array().cast("array<string>"))
+    return F.zip_with(elements(body), shapes, item)
 
 
 def item_count(body: ColumnOrName = "body") -> Column:

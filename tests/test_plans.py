@@ -37,7 +37,7 @@ def test_text_processing_needs_no_shuffle_and_no_python(spark, small_sample, nam
 
 def test_items_are_parsed_and_cleaned_in_one_place_each(spark, small_sample):
     steps = physical_plan(QUERIES["normalize_reviews"](spark, small_sample)).splitlines()
-    assert sum("is_marker" in step for step in steps) == 1
+    assert sum("end_marker" in step for step in steps) == 1
     assert sum("script|style" in step for step in steps) == 1
 
 

@@ -22,6 +22,7 @@ def test_only_complete_objects_have_items(spark):
     whole = json.dumps({"total": 2, "items": [{"title": 'a "]}'}, {"link": None}], "next": {"items": []}})
     cut_off = [whole[:length] for length in range(len(whole) + 1)]
     bodies = BAD_BODIES + cut_off + [whole + tail for tail in (" \n", "}", "]", ",", ",1", whole)]
+    bodies += [f"{whole},{forged}] junk" for forged in ('{"is_marker":true}', '{"end_marker":true}', "{}")]
 
     def expected(body: str | None) -> int | None:
         try:
@@ -39,6 +40,15 @@ def test_good_items_keep_their_position_beside_bad_ones(spark):
     assert tuples(search_items(responses).select("pos", "title", "link")) == [(1, "a", ""), (4, "", "")]
 
 
+def test_repeated_keys_and_json_inside_strings_do_not_confuse_the_salvage(spark):
+    lookalike = json.dumps(json.dumps({"link": "inside a string"}))
+    escapes = '"\\' * 50_000
+    elements = ["1", '{"link":"a","x":1,"x":2}', lookalike, '[{"link":"nested"}]', json.dumps({"link": escapes})]
+    body = '{"items":[' + ",".join(elements) + "]}"
+    responses = frame(spark, "search_responses", [(MONDAY, "q", 1, body)])
+    assert tuples(search_items(responses).select("pos", "link")) == [(1, "a"), (4, escapes)]
+
+
 def test_the_first_non_blank_sighting_of_a_link_is_kept(spark):
     targets = Rules.default(spark).targets
     blank = {"title": "<b></b>", "description": "\t\u3000", "link": LINK}
