@@ -1,7 +1,8 @@
 """Finding the entries of a word list in texts, whether the list has ten entries or ten million."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +10,9 @@ from reviewtide.functions.text import NounExtractor, extractor_tokenizer
 from reviewtide.operators.joins import lookup
 
 MAX_INLINE_TERMS = 64
-MAX_SHIPPED_TERMS = 200_000
-MAX_SHIPPED_LENGTH = 100
+MAX_SHIPPED_BYTES = 4 << 20
+_GLANCE_ROWS = 50_000
+_GLANCE_BYTES_PER_ROW = 400
 
 
 class WordList:
@@ -20,17 +22,15 @@ class WordList:
 
     * a short list becomes `contains` tests in the JVM;
     * a longer one is shipped to the tasks, which read each text once with an Aho-Corasick automaton;
-    * one too large to ship stays a table and is joined with the texts' substrings.
+    * one of over `max_bytes` in all stays a table and is joined with the texts' substrings.
 
     Only the last shuffles, and only the last uses `key`, which must identify a row.
     """
 
-    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_TERMS, max_shipped: int = MAX_SHIPPED_TERMS):
+    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_TERMS, max_bytes: int = MAX_SHIPPED_BYTES):
         listed = entries.toDF("term").where("term != ''")
         self.table = listed.distinct()
-        shippable = listed.selectExpr(f"if(length(term) <= {MAX_SHIPPED_LENGTH}, term, NULL)")
-        terms = [row[0] for row in shippable.take(max_shipped + 1)]
-        self._terms = sorted(set(terms)) if len(terms) <= max_shipped and None not in terms else None
+        self._terms = _shippable_terms(listed, max_bytes)
         self._max_inline = max_inline
 
     def find_all(self, rows: DataFrame, text: str, key: str, into: str) -> DataFrame:
@@ -62,18 +62,36 @@ class WordList:
         return lookup(substrings, self.table, "term", how="semi")
 
 
+def _shippable_terms(listed: DataFrame, max_bytes: int) -> list[str] | None:
+    """The distinct terms, if they have at most `max_bytes`. A bounded glance settles that for most lists."""
+    glance = listed.selectExpr(f"if(octet_length(term) <= {_GLANCE_BYTES_PER_ROW}, term, NULL)").take(_GLANCE_ROWS)
+    terms = {row[0] for row in glance}
+    if len(glance) < _GLANCE_ROWS and None not in terms:
+        return sorted(terms) if sum(len(term.encode()) for term in terms) <= max_bytes else None
+    if listed.distinct().selectExpr("sum(octet_length(term))").first()[0] > max_bytes:
+        return None
+    return sorted(row[0] for row in listed.distinct().collect())
+
+
 def _attach(rows: DataFrame, found: DataFrame, key: str, into: str) -> DataFrame:
     return rows.join(found, key, "left").withColumn(into, F.coalesce(into, F.array().cast("array<string>")))
 
 
 def _without_overlaps(matches: Column) -> Column:
-    def take(state: Column, match: Column) -> Column:
-        end = match["start"] + F.length(match["term"])
-        taken = F.struct(end.alias("end"), F.array_append(state["terms"], match["term"]).alias("terms"))
-        return F.when(match["start"] >= state["end"], taken).otherwise(state)
+    """From matches in order of their start, the terms of those that begin after the last one taken ends."""
+
+    def taken(of_text: Iterable[dict]) -> Iterator[str]:
+        end = 0
+        for match in of_text:
+            if match["start"] >= end:
+                end = match["start"] + len(match["term"])
+                yield match["term"]
+
+    @F.arrow_udf("array<string>")
+    def terms(of_texts: pa.Array) -> pa.Array:
+        return pa.array([list(taken(of_text.as_py())) for of_text in of_texts], pa.list_(pa.string()))
 
-    nothing = F.struct(F.lit(0).alias("end"), F.array().cast("array<string>").alias("terms"))
-    return F.aggregate(matches, nothing, take)["terms"]
+    return terms(matches)
 
 
 def _scanner(terms: list[str], longest_only: bool) -> Callable[[], NounExtractor]:

@@ -5,12 +5,12 @@ from collections import Counter
 
 import pytest
 
-from reviewtide.operators.word_lists import MAX_SHIPPED_LENGTH, WordList
+from reviewtide.operators.word_lists import WordList
 from reviewtide.queries.keywords import dictionary_noun_keywords
 from reviewtide.schemas import literal_table
 from tests.support import assert_same_rows, physical_plan, run_sql, tuples
 
-METHODS = {"inline": {}, "automaton": {"max_inline": 0}, "join": {"max_shipped": 0}}
+METHODS = {"inline": {}, "automaton": {"max_inline": 0}, "join": {"max_bytes": 0}}
 ALPHABET = "가나aA%_.👍\n "
 
 
@@ -60,10 +60,12 @@ def test_an_empty_list_finds_nothing(spark):
         assert [row.found for row in search(texts(spark, ["가", None]), "text", "key", "found").collect()] == [[], []]
 
 
-def test_an_oversized_entry_is_matched_without_being_shipped(spark):
-    entry = "가" * (MAX_SHIPPED_LENGTH + 1)
-    found = word_list(spark, [entry]).find_all(texts(spark, [f"a{entry}a"]), "text", "key", "found")
-    assert "Join" in physical_plan(found)
+@pytest.mark.parametrize(("max_bytes", "is_joined"), [(3003, False), (3002, True)])
+def test_only_the_bytes_of_the_distinct_entries_decide_on_a_join(spark, max_bytes, is_joined):
+    entry = "가" * 1000
+    words = word_list(spark, [entry, *["나"] * 60_000], max_bytes=max_bytes)
+    found = words.find_all(texts(spark, [f"a{entry}a"]), "text", "key", "found")
+    assert ("Join" in physical_plan(found)) == is_joined
     assert found.first().found == [entry]
 
 
