@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.schemas import literal_table
 from reviewtide.session import byte_setting, shuffle_partitions
-from reviewtide.sizing import fits_broadcast, fixed_partitions, input_bytes, inputs_fit_broadcast
+from reviewtide.sizing import fits_broadcast, fixed_partitions, input_bytes, inputs_fit_broadcast, possible_bytes
 
 _SAMPLE_BYTES = 32 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
@@ -63,7 +63,7 @@ class Lookup:
     def _is_harmless(self) -> bool:
         """Whether all the rows together are less than what Spark would call a skewed partition."""
         harmless = byte_setting(self._spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-        return not self._rows.isStreaming and input_bytes(self._rows) <= harmless
+        return not self._rows.isStreaming and possible_bytes(self._rows) <= harmless
 
     @property
     def _is_sharded(self) -> bool:

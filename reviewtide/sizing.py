@@ -7,6 +7,7 @@ from reviewtide.session import byte_setting, shuffle_partitions
 # Two Parquet row groups of the usual size.
 _SMALL_BYTES = 256 << 20
 _BYTES_PER_TEXT_TASK = 128 << 10
+_EXPLODE_ALLOWANCE = 1000
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
@@ -16,6 +17,13 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
 
 
+def possible_bytes(rows: DataFrame) -> int:
+    """`input_bytes`, with a generous allowance if the rows come from exploding those of the files."""
+    generate = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern").GENERATE()
+    is_exploded = rows._jdf.queryExecution().analyzed().containsPattern(generate)
+    return input_bytes(rows) * (_EXPLODE_ALLOWANCE if is_exploded else 1)
+
+
 def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= _SMALL_BYTES
 
@@ -29,6 +37,8 @@ def fixed_partitions(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will let it broadcast the rows in a join."""
+    if rows.isStreaming:
+        return False
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     return estimate <= byte_setting(rows.sparkSession, _BROADCAST_LIMIT)
 

@@ -47,6 +47,13 @@ def test_hot_and_null_keys_are_spread_over_tasks(many_partitions, rows, table):
     assert largest_task(lookup(rows, table, "key", how="left")) < 2.5 * ROWS / PARTITIONS
 
 
+def test_small_input_is_still_split_if_it_is_exploded(spark, many_partitions, rows, table):
+    exploded = rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    with settings(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k"}):
+        assert "_shard" not in physical_plan(lookup(rows, table, "key"))
+        assert "_shard" in physical_plan(lookup(exploded, table, "key"))
+
+
 def test_exact_copies_are_spread_too(spark, many_partitions, table):
     copies = spark.range(ROWS, numPartitions=32).select(F.least("id", F.lit(0)).alias("key"))
     assert largest_task(lookup(copies, table, "key")) < ROWS / 3
