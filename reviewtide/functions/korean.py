@@ -1,12 +1,16 @@
 """The closed word classes of Korean, and the ways in which a written word can be a noun with something attached."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reviewtide.functions.text import from_code_point
 
 _FIRST_SYLLABLE, _VOWELS, _FINALS = 0xAC00, 21, 28
-_FINAL_RIEUL = 8
+_FINAL_NIEUN, _FINAL_RIEUL, _FINAL_BIEUP = 4, 8, 17
+# The final consonants ㄵ, ㄶ, ㄾ, ㅀ, ㅆ and ㅎ, which occur in verb stems and in the past tense but not in nouns.
+_VERBAL_FINALS = (5, 6, 13, 15, 20, 27)
 _ZERO_WIDTH = r"\x{200B}-\x{200D}\x{FEFF}"
 
 # Particles with one form after a final consonant and another after a vowel, and those with a single form.
@@ -25,10 +29,13 @@ _PREDICATE = (
     "[하되](?:다|고|게|지만|는데|는|면|니까|네요|세요|겠.+)|[해돼](?:요|서|야|[보봤주줘].+)?|[합됩입]니[다까]"
     "|(?:[했됐였]|이었).+|이에요|예요|이네요|이다|인데|스[럽러].+|스런"
 )
+# Verbs that are often written onto their noun: 나다, 받다, 드리다, 시키다, 있다 and 없다.
+_LIGHT_VERB = "났.+|나(?:요|서|고|면|는|네요|지만)|납니다|받(?:았.+|아요|아서|고|은|을)|드[려립렸].+|시[키켜켰킨].*|[있없].+"
 
 # Endings of conjugated verbs and adjectives: polite ones, other sure ones, and connectives that some nouns share.
 _POLITE_ENDING = "니다|[아어여해돼네세예에워려와봐줘나까군데지]요"
 _VERB_ENDING = f"{_POLITE_ENDING}|[었았겠했됐있없좋않같많][가-힣]{{1,3}}|지만|는데|니까|어서|아서|으면|면서|죠"
+_CONTRACTED_ENDING = "[려져쳐혀겨켜워와봐줘]서|더니|더라|려고|도록|거든|던데|수록"
 _CONNECTIVE_ENDING = "[아어여겨려혀쳐져워봐게며]"
 
 # Conjunctions, adverbs and pronouns, which look like bare nouns.
@@ -38,6 +45,16 @@ FUNCTION_WORDS = (
     "역시", "아직", "이미", "벌써", "이제", "다시", "바로", "자주", "항상", "계속", "그냥", "전혀", "특히", "그대로",
     "이게", "그게", "이거", "그거", "이건", "그건", "저도", "저는", "제가", "나는", "내가", "우리", "저희",
     "이런", "그런", "어떤", "모든", "직접", "함께", "같이", "솔직히", "확실히",
+    "빨리", "천천히", "금방", "자꾸", "가끔", "살짝", "별로", "상당히", "굉장히", "충분히", "완전히", "여전히", "오히려",
+    "무척", "워낙", "미리", "따로", "새로", "아예", "드디어", "이렇게", "그렇게", "어떻게", "다른", "여러", "다만",
+)
+
+# Stems of everyday verbs and adjectives, whose short forms look like bare nouns. Those in ㅂ are the irregular ones.
+_VERB_STEMS = (
+    "가볍", "걸리", "고치", "귀엽", "기다리", "길", "깨지", "꺼지", "나쁘", "나오", "낮", "넓", "넣", "높", "누르", "느끼",
+    "느리", "늦", "닦", "더럽", "돌리", "돌아가", "두껍", "들리", "들어가", "떨어지", "뜨겁", "만들", "맞", "먹", "멈추",
+    "모르", "무겁", "바꾸", "받", "밝", "버리", "보내", "보이", "부드럽", "비싸", "빠르", "빠지", "생기", "쉽", "시끄럽",
+    "싸", "쓰", "아깝", "아쉽", "얇", "어둡", "어렵", "열리", "예쁘", "옮기", "작", "좁", "짧", "차갑", "켜", "크", "힘들",
 )
 
 # Roots of 하다 adjectives that never stand alone. Doubled syllables, as in 튼튼하다, are recognised by their shape.
@@ -68,6 +85,25 @@ def written_words(text: Column) -> Column:
     return F.regexp_extract_all(spaced, F.lit("[가-힣A-Za-z0-9]+"), 0)
 
 
+def _short_forms(stem: str) -> Iterator[str]:
+    """The connective and attributive forms of a verb or adjective: 느리 gives 느리고, 느리게, 느린 and so on."""
+    final = (ord(stem[-1]) - _FIRST_SYLLABLE) % _FINALS
+
+    def ending_in(consonant: int) -> str:
+        return stem[:-1] + chr(ord(stem[-1]) - final + consonant)
+
+    yield from (stem + ending for ending in "고게지다던는면")
+    if final in (0, _FINAL_RIEUL):
+        yield from (ending_in(_FINAL_NIEUN), ending_in(_FINAL_RIEUL), f"{ending_in(_FINAL_NIEUN)}데")
+    else:
+        yield from (f"{stem}은", f"{stem}을", f"{stem}은데")
+    if final == _FINAL_BIEUP:
+        yield from (ending_in(0) + ending for ending in ("운", "울", "운데", "워", "우면"))
+
+
+_SHORT_VERB_FORMS = " ".join(form for stem in _VERB_STEMS for form in _short_forms(stem))
+
+
 def noun_readings(word: Column) -> Column:
     """Every way to read a word as a noun, as structs of three fields.
 
@@ -96,9 +132,16 @@ def noun_readings(word: Column) -> Column:
         preference = F.when(is_verb, -1).when(matches(particle, _ALSO_ENDS_NOUNS), 0).otherwise(1 + length)
         return reading(agrees, stem, preference, matches(particle, _ALSO_ENDS_VERBS))
 
-    is_verb = word.rlike(rf"(?:{_VERB_ENDING})\z")
-    bare = reading(~is_verb, word, F.lit(1), word.rlike(rf"{_CONNECTIVE_ENDING}\z"))
-    root = F.regexp_extract(word, rf"\A(.+?)(?:{_PREDICATE})\z", 1)
+    def has_verbal_final(syllable: Column) -> Column:
+        return ((F.ascii(syllable) - _FIRST_SYLLABLE) % _FINALS).isin(*_VERBAL_FINALS)
+
+    has_ending = word.rlike(rf"(?:{_VERB_ENDING}|{_CONTRACTED_ENDING})\z")
+    is_conjugated = has_ending | F.exists(F.split(word, ""), has_verbal_final)
+    is_verb = is_conjugated | F.lit(f" {_SHORT_VERB_FORMS} ").contains(F.concat(F.lit(" "), word, F.lit(" ")))
+    # Without a particle, Latin letters are a noun if they spell a name such as AS or V15, and else a foreign word.
+    is_unlikely = is_verb | matches(word, "[A-Z]?[a-z]*|[0-9]+")
+    bare = reading(~is_conjugated, word, F.when(is_unlikely, -1).otherwise(1), word.rlike(rf"{_CONNECTIVE_ENDING}\z"))
+    root = F.regexp_extract(word, rf"\A(.+?)(?:{_PREDICATE}|(?<=.[^아어여겨러타])(?:{_LIGHT_VERB}))\z", 1)
     predicate = reading(~matches(root, r"(.)\1"), root, F.lit(2 + _LONGEST_PARTICLE), F.lit(False))
     particles = F.transform(F.sequence(F.lit(1), F.lit(_LONGEST_PARTICLE)), with_particle)
     return F.array_compact(F.concat(F.array(bare, predicate), particles))

@@ -1,9 +1,11 @@
-"""Korean noun extraction that learns its dictionary from the reviews themselves.
+"""Korean noun extraction by a small grammar, helped by a vocabulary that is learned from reviews.
 
 Korean writes particles and endings onto their noun, and product talk is full of names that no dictionary has. But a
 real noun turns up in several forms (소음, 소음이, 소음도), while a wrong cut turns up in one. So the grammar proposes
-the readings of each distinct word, and the stem seen in the most forms wins. The analysis runs once per distinct word,
-not once per occurrence.
+the readings of each distinct word, and the stem that the vocabulary knows in the most forms wins. Where it knows none,
+the grammar's own preference decides.
+
+Learning and applying are separate steps. Under one vocabulary, a text has the same nouns in any batch.
 """
 
 from pyspark.sql import DataFrame
@@ -19,48 +21,75 @@ from reviewtide.operators.word_lists import WordList
 from reviewtide.sources.scratch import materialize
 
 # A word this common is no slip of the space bar, and would have shown its other forms if it had any.
-_ESTABLISHED_FREQUENCY = 5
-_ESTABLISHED_SHARE = 2e-5
+_ESTABLISHED_FREQUENCY = 10
 _MIN_RUN_ON_LENGTH = 5
-_MAX_WORD_LENGTH = 20
 
 
-def analyse_words(vocabulary: DataFrame) -> DataFrame:
-    """The `nouns` in each `word` of a vocabulary with the words' `frequency`. Words without nouns drop.
+def learn_vocabulary(reviews: DataFrame) -> DataFrame:
+    """What the reviews show about stems, as rows of `schemas.NOUN_VOCABULARY`."""
+    return vocabulary_of(_written_words(reviews).groupBy("word").agg(*sums("frequency")))
+
+
+def vocabulary_of(words: DataFrame) -> DataFrame:
+    """From each distinct `word` and its `frequency`: the stems that have several `forms` or an established one.
+
+    `is_noun` marks those that are the best reading of some word.
+    """
+    readings = materialize(_readings(words))
+    evidence = readings.groupBy("stem").agg(F.count_distinct("word").alias("forms"), F.max("frequency").alias("most"))
+    stems = materialize(evidence.where(f"forms > 1 OR most >= {_ESTABLISHED_FREQUENCY}").drop("most").dropna())
+    nouns = _best_readings(readings, stems).selectExpr("noun AS stem", "true AS is_noun").distinct()
+    return materialize(stems.join(nouns, "stem", "left").fillna({"is_noun": False}))
+
+
+def analyse_words(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The `nouns` in each distinct `word`, which depend on that word and the vocabulary alone.
 
-    A word usually holds one noun. Words that are long and rare, or too long to be one word, have lost a space and are
-    cut into the nouns learned from the rest.
+    A word usually holds one noun or none. A long and unknown one may have lost its spaces, and is cut into known nouns
+    if it has several, or if it cannot be one noun as a whole.
     """
-    readings = materialize(
-        vocabulary.where(is_content_word(F.col("word"))).select(
-            "word", "frequency", F.inline_outer(noun_readings(F.col("word")))
-        )
-    )
-    forms = readings.groupBy("stem").agg(F.count_distinct("word").alias("forms"))
-    best = last_per_key(lookup(readings, forms, "stem", how="left"), ["word"], ["forms", "preference"])
-
-    stem = F.col("stem")
-    attested = F.coalesce(F.col("forms") > 1, F.lit(False))
-    common = readings.agg(F.sum("frequency") * _ESTABLISHED_SHARE).scalar()
-    established = F.col("frequency") >= F.greatest(common, F.lit(_ESTABLISHED_FREQUENCY))
-    plausible = stem.rlike(r"\A[가-힣]+\z") & (F.col("preference") >= 0) & ~(established & F.col("may_be_verb"))
-    words = materialize(
-        best.select(
-            "word",
-            F.when((attested | plausible) & is_content_word(stem), stem).alias("noun"),
-            ((attested | established) & (F.length("word") <= _MAX_WORD_LENGTH)).alias("is_settled"),
-        )
-    )
-
-    is_run_on = ~F.col("is_settled") & (F.length(F.coalesce("noun", "word")) >= _MIN_RUN_ON_LENGTH)
-    learned = WordList(words.where("is_settled AND noun RLIKE '[가-힣]{2}'").select("noun").distinct())
-    parts = learned.segment(words.where(is_run_on), "word", "word", "nouns").select("word", "nouns")
-    return words.where(~is_run_on & F.isnotnull("noun")).select("word", F.array("noun").alias("nouns")).union(parts)
-
-
-def morphological_keywords(reviews: DataFrame, min_length: int = MIN_KEYWORD_LENGTH) -> DataFrame:
-    """Keyword rows for the nouns of each review, with particles and endings removed: 소음이 and 소음도 are both 소음."""
-    words = materialize(keyword_frequencies(reviews, written_words).withColumnRenamed("keyword", "word"))
-    analysed = analyse_words(words.groupBy("word").agg(*sums("frequency")))
+    best = materialize(_best_readings(_readings(words.select("word")), vocabulary.select("stem", "forms")))
+    is_run_on = ~F.col("is_known") & (F.length(F.coalesce("noun", "word")) >= _MIN_RUN_ON_LENGTH)
+    known_nouns = WordList(vocabulary.where("is_noun AND stem RLIKE '[가-힣]{2}'").select("stem"))
+    cut = known_nouns.segment(best.where(is_run_on), "word", "word", "parts")
+    whole = best.where(~is_run_on & F.isnotnull("noun")).selectExpr("word", "array(noun) AS nouns")
+    return whole.union(cut.selectExpr("word", "if(noun IS NULL OR size(parts) > 1, parts, array(noun))"))
+
+
+def morphological_keywords(
+    reviews: DataFrame, vocabulary: DataFrame | None = None, min_length: int = MIN_KEYWORD_LENGTH
+) -> DataFrame:
+    """Keyword rows for the nouns of each review, with particles and endings removed: 소음이 and 소음도 are both 소음.
+
+    Without a `vocabulary`, one is learned from these same reviews.
+    """
+    words = materialize(_written_words(reviews))
+    distinct = materialize(words.groupBy("word").agg(*sums("frequency")))
+    analysed = analyse_words(distinct, vocabulary_of(distinct) if vocabulary is None else vocabulary)
     nouns = analysed.select("word", F.explode_outer("nouns").alias("keyword")).where(F.length("keyword") >= min_length)
     return lookup(words, nouns, "word").groupBy("review_id", "keyword").agg(*sums("frequency"))
+
+
+def with_nouns(reviews: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The same nouns as a `KeywordExtractor`."""
+    occurrences = F.flatten(F.collect_list(F.array_repeat("keyword", F.col("frequency").cast("int"))))
+    nouns = morphological_keywords(reviews, vocabulary).groupBy("review_id").agg(occurrences.alias("tokens"))
+    return reviews.join(nouns, "review_id", "left")
+
+
+def _written_words(reviews: DataFrame) -> DataFrame:
+    return keyword_frequencies(reviews, written_words).withColumnRenamed("keyword", "word")
+
+
+def _readings(words: DataFrame) -> DataFrame:
+    return words.where(is_content_word(F.col("word"))).select("*", F.inline_outer(noun_readings(F.col("word"))))
+
+
+def _best_readings(readings: DataFrame, stems: DataFrame) -> DataFrame:
+    """Each `word` with its `noun`, or null, and whether its stem `is_known`."""
+    best = last_per_key(lookup(readings, stems, "stem", how="left"), ["word"], ["forms", "preference"])
+    stem, is_known = F.col("stem"), F.isnotnull("forms")
+    is_attested = is_known & (F.col("forms") > 1)
+    is_plausible = (F.col("preference") >= 0) & ~(is_known & F.col("may_be_verb"))
+    noun = F.when((is_attested | is_plausible) & is_content_word(stem), stem)
+    return best.select("word", noun.alias("noun"), is_known.alias("is_known"))

@@ -1,8 +1,8 @@
 """Words that are used like the issue terms, as candidates for the watch list.
 
-A word's meaning is the vector of its positive pointwise mutual information with the words around it. Levy and Goldberg
-(2014) showed that skip-gram embeddings implicitly factorise such a matrix. Kept as a table, it needs only joins and
-sums, is the same on every run, and puts no vocabulary-sized model on any one machine.
+A word's meaning is the vector of the neighbours that it has significantly more often than its frequency explains. Kept
+as a table, that needs only joins and sums, is the same on every run, and puts no vocabulary-sized model on any one
+machine.
 """
 
 from pyspark.sql import DataFrame
@@ -13,20 +13,25 @@ from reviewtide.functions.columns import sums
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
 from reviewtide.functions.korean import written_words
 from reviewtide.operators.joins import lookup
-from reviewtide.operators.morphology import analyse_words
+from reviewtide.operators.morphology import analyse_words, vocabulary_of
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.sources.scratch import materialize
 
-# Flattening the context frequencies keeps rare contexts from dominating a vector.
-_CONTEXT_SMOOTHING = 0.75
-# A context counts only beyond this multiple of chance. Otherwise the commonest nouns would resemble every word.
-_MIN_LIFT = 2
+# How many standard deviations a count must lie above chance. A common word meets every neighbour now and then, and
+# would otherwise resemble every word.
+_MIN_EXCESS = 1.5
+# A vector shorter than this many standard deviations points wherever a coincidence took it.
+_MIN_LENGTH = 2
 
 
 def issue_term_synonyms(
-    reviews: DataFrame, watch: IssueWatch = DEFAULT_WATCH, limit: int = 10, min_count: int = 5
+    reviews: DataFrame,
+    watch: IssueWatch = DEFAULT_WATCH,
+    limit: int = 10,
+    min_count: int = 5,
+    min_similarity: float = 0.6,
 ) -> DataFrame:
-    """For each issue term that occurs, the nouns closest to it by cosine `similarity`.
+    """For each issue term that occurs, the nouns closest to it by a cosine `similarity` of `min_similarity` or more.
 
     A term gets two lists of up to `limit` words. Those that the watch list misses are the suggestions. Those that it
     already catches (`is_watched`) show how close a related word gets, and would otherwise crowd the suggestions out.
@@ -40,8 +45,9 @@ def issue_term_synonyms(
         .where("word != term")
         .groupBy("term", "word")
         .agg(F.expr("sum(weight * term_weight) AS overlap"))
-        .join(lengths, "word")
+        .join(lengths.where(F.col("length") >= _MIN_LENGTH), "word")
         .withColumns({"similarity": F.expr("round(overlap / length, 6)"), "is_watched": watch.any_in("word")})
+        .where(F.col("similarity") >= min_similarity)
     )
     closest = top_per_group(similar, ["term", "is_watched"], [F.desc("similarity"), "word"], limit)
     return closest.select("term", "is_watched", "place", "word", "similarity")
@@ -59,8 +65,9 @@ def word_vectors(reviews: DataFrame, min_count: int = 5) -> DataFrame:
         .groupBy("first", "second")
         .agg(F.count("*").alias("frequency"))
     )
-    vocabulary = bigrams.groupBy(F.col("first").alias("word")).agg(*sums("frequency"))
-    nouns = analyse_words(vocabulary).selectExpr("word", "if(size(nouns) = 1, get(nouns, 0), NULL) AS noun")
+    words = materialize(bigrams.groupBy(F.col("first").alias("word")).agg(*sums("frequency")))
+    analysed = analyse_words(words, vocabulary_of(words))
+    nouns = analysed.selectExpr("word", "if(size(nouns) = 1, get(nouns, 0), NULL) AS noun")
     sides = bigrams.selectExpr(
         "stack(2, first, 'after', second, second, 'before', first) AS (word, side, context)", "frequency"
     )
@@ -72,9 +79,9 @@ def word_vectors(reviews: DataFrame, min_count: int = 5) -> DataFrame:
 
     per_word = counts.where("side = 'after'").groupBy("word").agg(F.sum("frequency").alias("word_total"))
     per_context = counts.groupBy("side", "context").agg(F.sum("frequency").alias("context_total"))
-    flattened = F.col("context_total") ** _CONTEXT_SMOOTHING
-    by_chance = flattened / per_context.agg(F.sum(flattened)).scalar()
     with_words = lookup(counts, per_word.where(F.col("word_total") >= min_count), "word")
     with_totals = lookup(with_words, per_context.where(F.col("context_total") >= min_count), "side", "context")
-    weight = F.ln(F.col("frequency") / (2 * F.col("word_total")) / by_chance / _MIN_LIFT)
+    by_chance = F.col("word_total") / per_word.agg(F.sum("word_total")).scalar() * F.col("context_total")
+    # Twice the square root of a Poisson count has a standard deviation of about 1, however large the count.
+    weight = 2 * (F.sqrt("frequency") - F.sqrt(by_chance + 0.25)) - _MIN_EXCESS
     return with_totals.select("word", "side", "context", weight.alias("weight")).where("weight > 0")

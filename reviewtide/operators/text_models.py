@@ -1,5 +1,6 @@
 """Models that predict a review's sentiment, rating or category from its text alone."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes
@@ -11,36 +12,34 @@ from pyspark.sql import functions as F
 from reviewtide.defaults import BLOG_BRAND, LABELS, NEUTRAL
 from reviewtide.functions.korean import compose_hangul
 from reviewtide.functions.measures import real_rating
-from reviewtide.operators.joins import with_product
+from reviewtide.operators.joins import lookup, with_product
 from reviewtide.sources.scratch import materialize
 
 FEATURE_BUCKETS = 1 << 14
-MAX_CLASSES = 1000
 
 # The first three letters of a word, which sheds most endings, and a negation that follows it: 후회 없네요, 추천 못 해요.
 _STEM = r"([가-힣a-z]{1,3})[가-힣a-z]*+(?: (없|못|않))?"
 _SMOOTHING = 0.3
+_RATINGS = range(1, 6)
 _MIDDLE_RATING = 3
 
 
 class TextClassifier:
-    """Naive Bayes over the hashed word stems of `review_text`, trained on the rows whose `known` class is not null.
+    """Naive Bayes over the hashed word stems of `review_text`, for a handful of `classes` in the column `known`.
 
     Training is one pass of counting, the model's size is bounded, and predicting needs no shuffle. Counts do not depend
     on row order, so the same rows always give the same model. Without any, the only class is `fallback`.
     """
 
-    def __init__(self, examples: DataFrame, variant: str = "multinomial", fallback: object = None):
-        examples = examples.where("known IS NOT NULL")
+    def __init__(self, examples: DataFrame, classes: Sequence, fallback: object):
+        examples = examples.where(F.col("known").isin(*classes))
         sizes = examples.groupBy("known").count().orderBy(F.desc("count"), "known")
-        self.class_sizes = dict(sizes.take(MAX_CLASSES + 1)) or {fallback: 1}
-        if len(self.class_sizes) > MAX_CLASSES:
-            raise ValueError(f"a model of more than {MAX_CLASSES} classes is too large to ship to every task")
+        self.class_sizes = dict(sizes.take(len(classes))) or {fallback: 1}
         self._classes = F.array(*(F.lit(name).cast(examples.schema["known"].dataType) for name in self.class_sizes))
         self._model = None
         if len(self.class_sizes) > 1:
             numbered = examples.withColumn("label", F.array_position(self._classes, F.col("known")) - 1)
-            self._model = NaiveBayes(modelType=variant, smoothing=_SMOOTHING).fit(_with_features(numbered))
+            self._model = NaiveBayes(smoothing=_SMOOTHING).fit(_with_features(numbered))
 
     @property
     def commonest(self) -> Column:
@@ -57,11 +56,44 @@ class TextClassifier:
         )
 
 
-def _with_features(reviews: DataFrame) -> DataFrame:
+def classify_by_join(examples: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Complement naive Bayes (Rennie et al., 2003) for any number of classes of any sizes, with its model as a table.
+
+    Learns from the `known` class of the examples, and gives the `predicted` one for each `review_id`. A text chooses
+    among the classes with which it shares a word stem, and has no row if there is none.
+    """
+    uses = examples.select("known", F.explode(_stems()).alias("stem"))
+    counts = materialize(uses.groupBy("known", "stem").agg(F.count("*").alias("uses")))
+    per_stem = counts.groupBy("stem").agg(F.sum("uses").alias("stem_uses"))
+    per_class = counts.groupBy("known").agg(F.sum("uses").alias("class_uses"))
+    smoothed_uses = per_stem.agg(F.sum("stem_uses") + _SMOOTHING * F.count("*")).scalar()
+    anywhere = F.col("stem_uses") + _SMOOTHING
+    model = lookup(lookup(counts, per_stem, "stem"), per_class, "known").select(
+        "stem",
+        "known",
+        _fixed_point_log(anywhere / (anywhere - F.col("uses"))).alias("gain"),
+        _fixed_point_log(smoothed_uses - F.col("class_uses")).alias("base"),
+    )
+    texts = reviews.select("review_id", _stems().alias("stems"))
+    stems = texts.select("review_id", F.size("stems").alias("length"), F.explode_outer("stems").alias("stem"))
+    matches = lookup(stems, materialize(model), "stem").groupBy("review_id", "known")
+    scores = matches.agg(F.expr("sum(gain) + max(length * base) AS score"))
+    return scores.groupBy("review_id").agg(F.max(F.struct("score", "known"))["known"].alias("predicted"))
+
+
+def _fixed_point_log(value: Column) -> Column:
+    """Integers add up to the same score in any order, so equal texts get equal predictions."""
+    return F.round(F.ln(value) * 2**30).cast("bigint")
+
+
+def _stems() -> Column:
     text = F.lower(compose_hangul(F.coalesce("review_text", F.lit(""))))
-    stems = F.regexp_extract_all(F.regexp_replace(text, _STEM, "$1$2 "), F.lit("[가-힣a-z]+"), 0)
+    return F.array_distinct(F.regexp_extract_all(F.regexp_replace(text, _STEM, "$1$2 "), F.lit("[가-힣a-z]+"), 0))
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
     hashing = HashingTF(inputCol="stems", outputCol="features", numFeatures=FEATURE_BUCKETS, binary=True)
-    return hashing.transform(reviews.withColumn("stems", stems))
+    return hashing.transform(reviews.withColumn("stems", _stems()))
 
 
 @dataclass(frozen=True)
@@ -80,9 +112,9 @@ def is_held_out() -> Column:
 def sentiment_model(reviews: DataFrame) -> Fit:
     """Learn from the stored labels and give every review a `predicted` label with its `confidence`."""
     labelled = reviews.withColumn("known", F.when(F.col("sentiment").isin(*LABELS), F.col("sentiment")))
-    classifier = TextClassifier(labelled.where(~is_held_out()), fallback=NEUTRAL)
-    scored = classifier.predict(labelled)
-    return _fit(scored, ["sentiment", "predicted", "array_max(chances) AS confidence"], _accuracies(classifier))
+    classifier = TextClassifier(labelled.where(~is_held_out()), LABELS, fallback=NEUTRAL)
+    outputs = ["sentiment", "predicted", "array_max(chances) AS confidence"]
+    return _fit(classifier.predict(labelled), outputs, _accuracies(classifier.commonest))
 
 
 def category_model(reviews: DataFrame, products: DataFrame) -> Fit:
@@ -92,18 +124,19 @@ def category_model(reviews: DataFrame, products: DataFrame) -> Fit:
     """
     shop_products = products.where(~F.col("brand").eqNullSafe(BLOG_BRAND)).withColumnRenamed("category", "known")
     examples = with_product(reviews.where(~is_held_out()).select("product_id", "review_text"), shop_products, "known")
-    # The complement variant copes with categories of very different sizes.
-    classifier = TextClassifier(materialize(examples), variant="complement")
-    predicted = classifier.predict(reviews).select("review_id", "predicted")
-    known = with_product(reviews.select("review_id", "product_id"), shop_products, "known")
-    scored = predicted.join(known, "review_id", "left")
-    return _fit(scored, ["known AS known_category", "predicted AS predicted_category"], _accuracies(classifier))
+    known = materialize(with_product(reviews.select("review_id", "product_id"), shop_products, "known").dropna())
+    sizes = known.where(~is_held_out()).groupBy("known").count().orderBy(F.desc("count"), "known")
+    commonest = F.lit(next((row.known for row in sizes.take(1)), None)).cast("string")
+    predicted = classify_by_join(examples.where("known IS NOT NULL"), reviews)
+    scored = reviews.select("review_id").join(predicted, "review_id", "left").join(known, "review_id", "left")
+    scored = materialize(scored.withColumn("predicted", F.coalesce("predicted", commonest)))
+    return _fit(scored, ["known AS known_category", "predicted AS predicted_category"], _accuracies(commonest))
 
 
 def star_rating_model(reviews: DataFrame) -> Fit:
     """Learn from real ratings and give every review, blog posts included, its expected number of stars."""
     rated = reviews.withColumn("known", real_rating())
-    classifier = TextClassifier(rated.where(~is_held_out()), fallback=_MIDDLE_RATING)
+    classifier = TextClassifier(rated.where(~is_held_out()), _RATINGS, fallback=_MIDDLE_RATING)
     sizes = classifier.class_sizes
     expected = sum(F.col("chances")[index] * stars for index, stars in enumerate(sizes))
     scored = classifier.predict(rated).withColumn("predicted_star", F.least(F.greatest(expected, F.lit(1)), F.lit(5)))
@@ -113,8 +146,8 @@ def star_rating_model(reviews: DataFrame) -> Fit:
     return _fit(scored, ["star_rating", "predicted_star"], errors)
 
 
-def _accuracies(classifier: TextClassifier) -> list[Column]:
-    guesses = {"accuracy": F.col("predicted"), "baseline_accuracy": classifier.commonest}
+def _accuracies(commonest: Column) -> list[Column]:
+    guesses = {"accuracy": F.col("predicted"), "baseline_accuracy": commonest}
     return [F.avg(F.col("known").eqNullSafe(guess).cast("int")).alias(name) for name, guess in guesses.items()]
 
 

@@ -1,8 +1,7 @@
 """Topics of negative reviews, found without a term list."""
 
-import numpy as np
-from pyspark.ml.clustering import LDA, LDAModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,18 +9,15 @@ from pyspark.sql import functions as F
 from reviewtide.defaults import MIN_KEYWORD_LENGTH, NEGATIVE
 from reviewtide.functions.calendar import month_label, month_of
 from reviewtide.functions.measures import is_labelled
+from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import review_keywords
-from reviewtide.operators.ranking import top
+from reviewtide.operators.ranking import top_per_group
 from reviewtide.schemas import literal_table
 from reviewtide.sizing import fixed_partitions
 from reviewtide.sources.scratch import materialize
 
-TOPIC_SCHEMA = "topic int, top_keywords string, ym string, review_cnt bigint, share double"
-
-_MIN_REVIEWS = 2
+NO_TOPIC = 0
 _MAX_SHARE = 0.6
-_BATCH_SHARE = 0.1
-_MIN_BATCH_REVIEWS = 300
 
 
 def complaint_topics(
@@ -29,69 +25,82 @@ def complaint_topics(
     reviews: DataFrame,
     topics: int = 12,
     words: int = 10,
-    vocabulary_size: int = 4000,
-    steps: int = 30,
+    features: int = 1 << 14,
+    passes: int = 20,
     seed: int = 1,
 ) -> DataFrame:
     """Latent Dirichlet topics of the complaints: one row per topic and month, which is null for undated reviews.
 
     `top_keywords` describes the topic, `review_cnt` counts the month's complaints that are mainly about it, and
-    `share` is its mean weight in them all, so a month's shares sum to 1.
+    `share` is its mean weight in them all, so a month's shares sum to 1. Every complaint is counted. Those without a
+    usable keyword, one of two or more characters that is not in most complaints, form topic 0, which has no keywords.
 
-    The model knows the `vocabulary_size` commonest keywords, which bounds its size. Keywords of a single complaint or
-    of most complaints say nothing about topics and are left out. It is trained in `steps` mini-batches, and then
-    applied to every complaint that has a known word.
+    Every usable keyword is hashed into one of the `features`, which bounds the model whatever the vocabulary. Each of
+    the `passes` of training draws on all complaints.
     """
-    negative = reviews.where(is_labelled(NEGATIVE)).withColumn("month", month_of("review_date"))
-    used = materialize(review_keywords(keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH), negative, "month"))
-    complaints = used.select("review_id").distinct().count()
-    telling = used.groupBy("keyword").count().where(F.col("count").between(_MIN_REVIEWS, _MAX_SHARE * complaints))
-    known = materialize(top(telling, [F.desc("count"), "keyword"], vocabulary_size))
-    vocabulary = dict(sorted(known.collect()))
-    if not vocabulary:
-        return literal_table(reviews.sparkSession, TOPIC_SCHEMA, [])
+    complaints = reviews.where(is_labelled(NEGATIVE)).select("review_id", month_of("review_date").alias("month"))
+    used = materialize(review_keywords(keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH), complaints))
+    most = _MAX_SHARE * used.agg(F.count_distinct("review_id")).scalar()
+    ubiquitous = materialize(used.groupBy("keyword").count().where(F.col("count") > most))
 
     # Inference costs far more per row than shuffling, so the partition count is fixed rather than fitted to the bytes.
-    bags = (
-        used.join(F.broadcast(known), "keyword", "semi")
+    bags = materialize(
+        lookup(used, ubiquitous, "keyword", how="anti")
         .repartition(fixed_partitions(used), "review_id")
-        .groupBy("review_id", "month")
+        .groupBy("review_id")
         .agg(F.collect_list("keyword").alias("words"))
         .sortWithinPartitions("review_id")
     )
-    vectorizer = CountVectorizerModel.from_vocabulary(list(vocabulary), "words", "features")
-    documents = materialize(vectorizer.transform(bags).select("month", "features"))
+    mixtures = _mixtures(bags, topics, features, passes, seed)
+    shares = _monthly_shares(complaints.join(mixtures, "review_id", "left"))
+    described = shares.join(_describe(mixtures, topics, words), "topic", "left").fillna({"top_keywords": ""})
+    return described.select("topic", "top_keywords", "ym", "review_cnt", "share")
+
+
+def _mixtures(bags: DataFrame, topics: int, features: int, passes: int, seed: int) -> DataFrame:
+    """Each bag of `words` with the `weights` of the topics in it."""
+    if bags.isEmpty():
+        return literal_table(bags.sparkSession, "review_id string, words array<string>, weights array<double>", [])
+    documents = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(bags)
     model = LDA(
         k=topics,
-        maxIter=steps,
-        subsamplingRate=min(1.0, max(_BATCH_SHARE, _MIN_BATCH_REVIEWS / complaints)),
-        learningOffset=1.0,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        # Features that no keyword hashes to would otherwise outweigh a small corpus, in the random start and the prior.
+        learningOffset=1e-6,
+        topicConcentration=1 / features,
         optimizeDocConcentration=False,
         seed=seed,
     ).fit(documents)
-    return _monthly_shares(model.transform(documents), _describe(model, vocabulary, words))
+    weights = vector_to_array("topicDistribution").alias("weights")
+    return materialize(model.transform(documents).select("review_id", "words", weights))
 
 
-def _describe(model: LDAModel, vocabulary: dict[str, int], words: int) -> list[str]:
+def _describe(mixtures: DataFrame, topics: int, words: int) -> DataFrame:
     """Each topic's words by how much they set it apart. By probability alone, all topics would list the same words."""
-    names, counts = np.array(list(vocabulary), dtype=object), np.array(list(vocabulary.values()))
-    weights = model.topicsMatrix().toArray().T
-    chances = weights / weights.sum(axis=1, keepdims=True)
-    relevance = chances * np.log(chances * counts.sum() / counts)
-    return [",".join(names[np.argsort(-topic, kind="stable")[:words]]) for topic in relevance]
+    summed = F.array(*(F.sum(F.col("weights")[topic]) for topic in range(topics))).alias("weights")
+    uses = mixtures.select(F.explode("words").alias("keyword"), "weights")
+    by_keyword = materialize(uses.groupBy("keyword").agg(F.count("*").alias("uses"), summed))
+    all_uses, totals = by_keyword.agg(F.sum("uses"), summed).first()
+    topic_shares = F.lit([total / all_uses if all_uses else 1.0 for total in totals])
+
+    cells = by_keyword.select("keyword", "uses", F.posexplode("weights").alias("index", "weight"))
+    lift = F.col("weight") / F.col("uses") / F.get(topic_shares, "index")
+    scored = cells.withColumn("relevance", F.round(F.col("weight") * F.ln(lift), 6))
+    leaders = top_per_group(scored, ["index"], [F.desc("relevance"), "keyword"], words)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "keyword")))["keyword"]
+    return leaders.groupBy((F.col("index") + 1).alias("topic")).agg(F.array_join(in_order, ",").alias("top_keywords"))
 
 
-def _monthly_shares(documents: DataFrame, descriptions: list[str]) -> DataFrame:
+def _monthly_shares(complaints: DataFrame) -> DataFrame:
     monthly = (
-        documents.select("month", vector_to_array("topicDistribution").alias("weights"))
-        .withColumn("main", F.expr("array_position(weights, array_max(weights)) - 1"))
+        complaints.withColumn("main", F.expr("array_position(weights, array_max(weights)) - 1"))
         .select("month", "main", F.posexplode_outer("weights").alias("index", "weight"))
         .groupBy("index", "month")
-        .agg(F.expr("count_if(index = main) AS review_cnt"), F.sum("weight").alias("weight"))
+        .agg(F.expr("count_if(index <=> main) AS review_cnt"), F.expr("sum(coalesce(weight, 1)) AS weight"))
     )
     return monthly.select(
-        (F.col("index") + 1).alias("topic"),
-        F.get(F.lit(descriptions), "index").alias("top_keywords"),
+        F.coalesce(F.col("index") + 1, F.lit(NO_TOPIC)).alias("topic"),
         month_label("month").alias("ym"),
         "review_cnt",
         (F.col("weight") / F.sum("weight").over(Window.partitionBy("month"))).alias("share"),

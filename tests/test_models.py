@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.defaults import ISSUE_TERMS, LABELS
 from reviewtide.operators import text_models
-from reviewtide.operators.morphology import morphological_keywords
+from reviewtide.operators.morphology import learn_vocabulary, morphological_keywords
 from reviewtide.operators.synonyms import issue_term_synonyms
 from reviewtide.operators.topics import complaint_topics
 from reviewtide.queries import estimates
@@ -83,6 +83,15 @@ def test_models_without_training_rows_fall_back(spark):
     assert tuples(text_models.category_model(reviews, no_products).predictions) == [("a0", True, None, None)]
 
 
+def test_category_model_copes_with_over_a_thousand_categories(spark):
+    words = [chr(ord("가") + number) * 2 for number in range(1001)]
+    products = frame(spark, "products", [{"product_id": word, "category": f"{word}류"} for word in words])
+    ids = [(word + end, word) for word in words for end in "0f"]
+    rows = [{"review_id": key, "product_id": word, "review_text": f"{word} 후기"} for key, word in ids]
+    held_out = text_models.category_model(frame(spark, "reviews", rows), products).evaluation.first()
+    assert (held_out.held_out_cnt, held_out.accuracy) == (1001, 1)
+
+
 @pytest.mark.parametrize("snapshot", ["small_sample", "odd"])
 def test_issue_effects_are_the_ridge_solution(spark, request, snapshot):
     folder = request.getfixturevalue(snapshot)
@@ -121,6 +130,52 @@ def test_nouns_lose_their_particles_and_endings(spark):
     assert {row[:2]: row[2] for row in tuples(morphological_keywords(texts(spark, cases)))} == expected
 
 
+def test_nouns_are_found_in_a_lone_text(spark):
+    text = "공기청정기가 고장났어요. 식기세척기를 샀는데 느린 로봇청소기 배터리가 빨리 닳고 AS"
+    nouns = {row.keyword for row in morphological_keywords(texts(spark, [text])).collect()}
+    assert nouns == {"공기청정기", "고장", "식기세척기", "로봇청소기", "배터리", "AS"}
+
+
+def test_batch_boundaries_do_not_matter_under_a_stored_vocabulary(spark, small_sample):
+    reviews = Snapshot(spark, small_sample).read("reviews")
+    vocabulary = learn_vocabulary(reviews.where("review_id < '8'"))
+    whole, *batches = (
+        tuples(morphological_keywords(reviews.where(part), vocabulary))
+        for part in ("true", "review_id < 'f'", "review_id >= 'f'")
+    )
+    assert sorted(whole) == sorted(sum(batches, []))
+
+
+def test_the_grammar_alone_finds_the_nouns_of_unseen_sentences(spark):
+    """The sentences were written and annotated after the grammar, which must not be tuned to them."""
+    annotated = {
+        "세탁기 문이 잘 안 닫혀서 기사님을 불렀습니다": "세탁기 기사님",
+        "냉장고 안쪽에 성에가 자꾸 생겨서 걱정이에요": "냉장고 안쪽 성에 걱정",
+        "리모컨 버튼이 작아서 부모님께서 쓰기 힘들어 하세요": "리모컨 버튼 부모님",
+        "전기 요금이 지난달보다 많이 나왔네요": "전기 요금 지난달",
+        "포장은 꼼꼼했지만 설명서가 빠져 있었어요": "포장 설명서",
+        "아침마다 커피를 내리는데 향이 오래 갑니다": "아침 커피",
+        "먼지통을 비울 때마다 바닥에 가루가 떨어져요": "먼지통 바닥 가루",
+        "고객센터에 전화했더니 상담원이 친절하게 알려줬어요": "고객센터 전화 상담원 친절",
+        "와이파이 연결이 끊기면 앱을 다시 설치해야 합니다": "와이파이 연결 설치",
+        "여름에는 습도가 높아서 제습기를 하루 종일 틀어요": "여름 습도 제습기 하루 종일",
+        "뚜껑이 헐거워서 국물이 새고 손잡이도 뜨거워요": "뚜껑 국물 손잡이",
+        "할인 쿠폰으로 싸게 샀고 사은품까지 받았습니다": "할인 쿠폰 사은품",
+        "침실에 두기에는 불빛이 너무 밝은 편입니다": "침실 불빛",
+        "카펫 위에서는 바퀴가 헛돌고 문턱을 못 넘어요": "카펫 바퀴 문턱",
+        "보증 기간이 끝나자마자 모터에서 타는 냄새가 났어요": "보증 기간 모터 냄새",
+        "USB 케이블로 충전되니까 캠핑 갈 때 편해요": "USB 케이블 충전 캠핑",
+        "수건은 뽀송한데 니트가 줄어들어서 속상합니다": "수건 니트",
+        "필터 교체 주기를 화면에 표시해 주면 좋겠어요": "필터 교체 주기 화면 표시",
+        "이사하면서 에어컨과 실외기를 함께 옮겼습니다": "이사 에어컨 실외기",
+        "가격 대비 성능은 괜찮은데 마감이 거칠어요": "가격 대비 성능 마감",
+    }
+    wanted = {(str(key), noun) for key, nouns in enumerate(annotated.values()) for noun in nouns.split()}
+    nothing_learned = learn_vocabulary(texts(spark, []))
+    found = {row[:2] for row in tuples(morphological_keywords(texts(spark, annotated), nothing_learned))}
+    assert len(found & wanted) > 0.8 * len(found) and len(found & wanted) > 0.9 * len(wanted)
+
+
 def test_nouns_agree_with_the_stored_analysis(spark, sample):
     """The stored keywords come from another analyzer that skips many nouns, and play no part in learning."""
     statement = "SELECT review_id, keyword FROM keywords SEMI JOIN reviews USING (review_id) WHERE length(keyword) > 1"
@@ -140,6 +195,34 @@ def test_a_word_used_like_an_issue_term_is_suggested_first(spark):
     assert (term, is_watched, word) == ("소음", False, "굉음") and 0.9 < similarity <= 1
 
 
+def test_suggestions_from_the_sample_are_complaint_words_and_not_merely_common_ones(spark, sample):
+    reviews = Snapshot(spark, sample).read("reviews")
+    suggested = {row.word for row in issue_term_synonyms(reviews).where("NOT is_watched").collect()}
+    labelled = tuples(reviews.selectExpr("review_text", "sentiment = 'negative'").dropna())
+    overall = np.mean([is_negative for _, is_negative in labelled])
+    assert suggested
+    for word in suggested:
+        assert np.mean([is_negative for text, is_negative in labelled if word in text]) > 1.4 * overall, word
+
+
+def test_a_topic_among_the_rarest_keywords_is_found_and_every_complaint_is_counted(spark):
+    rng = random.Random(5)
+    core, rare = ["배송", "파손", "택배", "지연", "상자", "기사"], [f"희귀{number}" for number in range(300)]
+    common = [f"흔함{number}" for number in range(4200)]
+    bags = [[*rng.sample(core, 3), common[key % 4200], common[key * 11 % 4199]] for key in range(3 * 4200)]
+    for shuffled in (rng.sample(rare, len(rare)) for _ in range(4)):
+        bags += [shuffled[start::5] for start in range(5)]
+    bags += [[], ["물"]]
+    words = [(str(key), word) for key, bag in enumerate(bags) for word in bag]
+    keywords = frame(spark, "keywords", [(number, *row, 1) for number, row in enumerate(words)])
+    reviews = frame(spark, "reviews", [{"review_id": str(key), "sentiment": "negative"} for key in range(len(bags))])
+
+    topics = complaint_topics(keywords, reviews).collect()
+    assert sum(row.review_cnt for row in topics) == len(bags)
+    assert [(row.top_keywords, row.review_cnt) for row in topics if row.topic == 0] == [("", 2)]
+    assert any(set(row.top_keywords.split(",")) <= set(rare) for row in topics)
+
+
 def test_planted_topics_are_found_with_their_months(spark):
     rng = random.Random(4)
     themes = {1: ["소음", "진동", "모터", "굉음"], 2: ["배송", "파손", "택배", "지연"]}
