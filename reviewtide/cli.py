@@ -13,15 +13,15 @@ from reviewtide import schemas
 from reviewtide.defaults import ISSUE_TERMS
 from reviewtide.functions.issues import IssueWatch
 from reviewtide.log import report, report_count
-from reviewtide.operators.keywords import KeywordExtractor, dictionary_keywords, keyword_frequencies
-from reviewtide.operators.morphology import morphological_keywords
+from reviewtide.operators.keywords import KeywordExtractor, with_dictionary_nouns, with_tokens
+from reviewtide.operators.morphology import learn_vocabulary, with_nouns
 from reviewtide.operators.word_lists import WordList
 from reviewtide.plans import collect, enrich, feeds, publish, refresh
 from reviewtide.plans.rules import Rules
 from reviewtide.queries.index import all_queries
 from reviewtide.session import build_session
 from reviewtide.sources.files import scan
-from reviewtide.sources.landing import read_responses, stream_responses
+from reviewtide.sources.landing import read_responses, stream_responses, unreadable_lines
 from reviewtide.sources.scratch import scratch_scope
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
@@ -37,7 +37,7 @@ _OPTIONS = {
     "--keywords": {
         "choices": ["tokens", "nouns", "dictionary"],
         "default": "tokens",
-        "help": "runs of syllables (default), nouns learned from the texts at hand, or the noun_dictionary of --rules",
+        "help": "runs of syllables (default), nouns as taught by `learn-nouns`, or the noun_dictionary of --rules",
     },
     "--issue-terms": {"nargs": "+", "default": ISSUE_TERMS, "metavar": "TERM", "help": "the terms to watch for spikes"},
     "--run-time": {"type": datetime.fromisoformat, "help": "an ISO date or time, by default in UTC (default: now)"},
@@ -76,10 +76,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Sort landed responses into accepted and quarantined ones, under the store's `responses`."""
+    """Sort landed responses into accepted and quarantined ones, and keep the lines that are no response at all."""
     responses, targets = read_responses(spark, args.landing), _rules(spark, args).targets
     screened = collect.screen_responses(responses, targets, f"{args.store}/responses")
     report("responses", screened.groupBy("status").count())
+    unreadable = publish.publish_report(unreadable_lines(spark, args.landing), args.store, "unreadable_lines")
+    report_count("unreadable lines", unreadable)
 
 
 def _feed(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,6 +101,12 @@ def _enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     enrich.enrich_pending(Store.open(spark, args.store), rules.lexicon, rules.extract_keywords)
 
 
+def _learn_nouns(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn the vocabulary for `--keywords nouns` from the stored reviews, and keep it in the store."""
+    store = Store.open(spark, args.store)
+    report_count("stems learned", store.noun_vocabulary.replace(learn_vocabulary(store.reviews.read())))
+
+
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
     """Recompute every stored label."""
     relabelled = enrich.relabel_all(Store.open(spark, args.store), _rules(spark, args).lexicon)
@@ -106,8 +114,10 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Leave one keyword row per review and keyword."""
-    report_count("keyword rows kept", enrich.compact_keywords(Store.open(spark, args.store)))
+    """Rewrite the reviews with their edits folded in, and leave one keyword row per review and keyword."""
+    store = Store.open(spark, args.store)
+    store.reviews.replace(store.reviews.read())
+    report_count("keyword rows kept", enrich.compact_keywords(store))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -134,6 +144,7 @@ _COMMANDS = {
     "screen": (_screen, "--landing --store --rules"),
     "feed": (_feed, "--store --products --reviews --upsert"),
     "enrich": (_enrich, "--store --rules --keywords"),
+    "learn-nouns": (_learn_nouns, "--store"),
     "relabel": (_relabel, "--store --rules"),
     "compact": (_compact, "--store"),
     "reports": (_reports, "--store --issue-terms --output"),
@@ -148,8 +159,10 @@ def _rules(spark: SparkSession, args: argparse.Namespace) -> Rules:
 
 def _extractor(spark: SparkSession, args: argparse.Namespace) -> KeywordExtractor:
     if args.keywords == "dictionary":
-        return partial(dictionary_keywords, nouns=WordList(Snapshot(spark, args.rules).read("noun_dictionary")))
-    return morphological_keywords if args.keywords == "nouns" else keyword_frequencies
+        return partial(with_dictionary_nouns, nouns=WordList(Snapshot(spark, args.rules).read("noun_dictionary")))
+    if args.keywords == "nouns":
+        return partial(with_nouns, vocabulary=Store(spark, args.store).noun_vocabulary.read())
+    return with_tokens
 
 
 def _watch(args: argparse.Namespace) -> IssueWatch:

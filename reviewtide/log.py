@@ -5,8 +5,6 @@ import sys
 
 from pyspark.sql import DataFrame
 
-_MAX_LINES = 200
-
 _log = logging.getLogger("reviewtide")
 if _log.level == logging.NOTSET:
     _log.setLevel(logging.INFO)
@@ -20,9 +18,9 @@ def note(message: str) -> None:
 
 
 def report(title: str, figures: DataFrame) -> None:
-    """Report a small table of figures, one line per row. Raising the logger's level above INFO saves computing it."""
+    """Report a table of figures, one line for every row. Raising the logger's level above INFO saves computing it."""
     if _log.isEnabledFor(logging.INFO):
-        for row in figures.take(_MAX_LINES):
+        for row in figures.toLocalIterator(prefetchPartitions=True):
             note(f"{title}: " + ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
 
 

@@ -70,7 +70,18 @@ def issue_spikes(keywords: DataFrame, reviews: DataFrame, watch: IssueWatch = DE
     Raw counts are compared and the clock plays no part. `issue_rate_trend` corrects for volume, and
     `keyword_trends.emerging_keywords` sees rises from zero.
     """
-    status = latest_two_months(monthly_mentions(issue_mentions(keywords, watch), reviews), "term")
+    return _spikes(monthly_mentions(issue_mentions(keywords, watch), reviews), watch)
+
+
+def dated_keyword_spikes(rows: DataFrame, watch: IssueWatch = DEFAULT_WATCH) -> DataFrame:
+    """`issue_spikes` of keyword rows that have their `review_date` already."""
+    terms = F.explode(watch.terms_in("keyword")).alias("term")
+    mentions = rows.where(watch.any_in("keyword")).select(terms, month_of("review_date").alias("month"))
+    return _spikes(mentions.groupBy("term", "month").agg(F.count("*").alias("cnt")), watch)
+
+
+def _spikes(monthly_counts: DataFrame, watch: IssueWatch) -> DataFrame:
+    status = latest_two_months(monthly_counts, "term")
     spikes = status.where(watch.is_spike("latest", "prev")).select(
         F.col("term").alias("keyword"), "latest", "prev", increase_label("latest", "prev").alias("increase")
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.defaults import MIN_KEYWORD_LENGTH, NEGATIVE
@@ -13,23 +13,33 @@ from reviewtide.operators.word_lists import WordList
 
 KEYWORD_KEY = ["review_id", "keyword"]
 
-# From reviews to their keyword rows: `keyword_frequencies`, `dictionary_keywords` or `morphological_keywords`.
+# Adds to reviews the array `tokens` of their keywords, repeats included, as `with_tokens`, `with_dictionary_nouns` and
+# `morphology.with_nouns` do.
 KeywordExtractor = Callable[[DataFrame], DataFrame]
 
 
+def with_tokens(reviews: DataFrame, tokenizer: Tokenizer = hangul_tokens) -> DataFrame:
+    return reviews.withColumn("tokens", tokenizer(F.col("review_text")))
+
+
+def with_dictionary_nouns(reviews: DataFrame, nouns: WordList, min_length: int = MIN_KEYWORD_LENGTH) -> DataFrame:
+    """The dictionary nouns in each text. Short nouns use up their characters but are not reported."""
+    segmented = nouns.segment(reviews, "review_text", "review_id", "tokens")
+    return segmented.withColumn("tokens", F.filter("tokens", lambda noun: F.length(noun) >= min_length))
+
+
 def keyword_frequencies(reviews: DataFrame, tokenizer: Tokenizer = hangul_tokens) -> DataFrame:
     """Each distinct token of each review, with its `frequency` there."""
-    return count_tokens(reviews, tokenizer(F.col("review_text")))
+    return count_tokens(with_tokens(reviews, tokenizer))
 
 
 def dictionary_keywords(reviews: DataFrame, nouns: WordList, min_length: int = MIN_KEYWORD_LENGTH) -> DataFrame:
-    """Keyword rows for the dictionary nouns in each text. Short nouns use up their characters but are not reported."""
-    segmented = nouns.segment(reviews.select("review_id", "review_text"), "review_text", "review_id", "nouns")
-    return count_tokens(segmented, F.col("nouns")).where(F.length("keyword") >= min_length)
+    """Keyword rows for the dictionary nouns in each text."""
+    return count_tokens(with_dictionary_nouns(reviews, nouns, min_length))
 
 
-def count_tokens(reviews: DataFrame, tokens: Column) -> DataFrame:
-    """Keyword rows from an array of tokens per review.
+def count_tokens(reviews: DataFrame) -> DataFrame:
+    """Keyword rows from the array `tokens` of each review.
 
     A review's tokens are all in its row, so they are sorted and counted in runs there. Grouping them instead would
     shuffle the largest table of the store.
@@ -37,7 +47,7 @@ def count_tokens(reviews: DataFrame, tokens: Column) -> DataFrame:
     run_ends = "filter(sequence(0, size(tokens)), i -> NOT get(tokens, i) <=> get(tokens, i + 1))"
     run_length = "bigint(last - coalesce(get(ends, run - 1), -1))"
     # Given a nullable array or a plain explode, Spark would infer a filter that tokenises every text a second time.
-    never_null = F.coalesce(tokens, F.array().cast("array<string>"))
+    never_null = F.coalesce("tokens", F.array().cast("array<string>"))
     return (
         reviews.select("review_id", F.sort_array(never_null).alias("tokens"))
         .withColumn("ends", F.expr(run_ends))

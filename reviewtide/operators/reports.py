@@ -67,8 +67,11 @@ def top_negative_keywords(
     keywords: DataFrame, reviews: DataFrame, limit: int | None = 20, min_length: int = MIN_KEYWORD_LENGTH
 ) -> DataFrame:
     """The keywords with the most rows in negative reviews. Rows are counted, not occurrences within a review."""
-    counts = complaint_rows(keywords, reviews, min_length).groupBy("keyword").agg(F.count("*").alias("freq"))
-    return top(counts, [F.desc("freq"), "keyword"], limit)
+    return _top_keywords(complaint_rows(keywords, reviews, min_length), limit)
+
+
+def _top_keywords(rows: DataFrame, limit: int | None) -> DataFrame:
+    return top(rows.groupBy("keyword").agg(F.count("*").alias("freq")), [F.desc("freq"), "keyword"], limit)
 
 
 def weekly_totals(reviews: DataFrame) -> DataFrame:
@@ -87,7 +90,12 @@ def weekly_collection(reviews: DataFrame, weeks: int | None = 8) -> DataFrame:
 
 def run_summary(reviews: DataFrame, keywords: DataFrame, run_day: date, complaints: int = 3) -> DataFrame:
     """One row for the weekly notice: all reviews, those of the run day, each label, and the top complaint keywords."""
-    leaders = top_negative_keywords(keywords, reviews, complaints, min_length=0)
+    return summarize(reviews, complaint_rows(keywords, reviews, min_length=0), run_day, complaints)
+
+
+def summarize(reviews: DataFrame, complaint_keywords: DataFrame, run_day: date, complaints: int = 3) -> DataFrame:
+    """`run_summary`, given the keyword rows of the negative reviews."""
+    leaders = _top_keywords(complaint_keywords, complaints)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "keyword")))["keyword"]
     totals = reviews.agg(
         F.count("*").alias("total"),
@@ -105,11 +113,18 @@ def review_extract(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(*review_columns, *product_columns)
 
 
-def keyword_extract(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every keyword row beside its review's label and date and its product's brand and category. Nothing is merged."""
-    context = ("sentiment", "review_date", "brand", "category")
+def keyword_context(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Every keyword row beside its review's label and date, and its product's brand and category if `in_catalog`."""
+    catalog, details = products.withColumn("in_catalog", F.lit(True)), ("brand", "category", "in_catalog")
+    dated = reviews.select("review_id", "product_id", "sentiment", "review_date")
+    described = with_product(dated, catalog, *details, how="left")
     rows = keywords.select("review_id", "keyword", "frequency")
-    return with_review(rows, review_extract(reviews, products), *context).select("keyword", "frequency", *context)
+    return with_review(rows, described, "sentiment", "review_date", *details).drop("review_id")
+
+
+def keyword_extract(context: DataFrame) -> DataFrame:
+    """The rows of `keyword_context` that have a known product. Nothing is merged."""
+    return context.where("in_catalog").select("keyword", "frequency", "sentiment", "review_date", "brand", "category")
 
 
 def dashboard_cube(reviews: DataFrame, products: DataFrame) -> DataFrame:

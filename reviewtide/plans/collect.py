@@ -15,10 +15,11 @@ from reviewtide.operators.responses import (
     normalize_reviews,
     placeholder_products,
 )
+from reviewtide.plans.concurrency import run_together
 from reviewtide.sources.files import scan
+from reviewtide.sources.outputs import Output
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
-from reviewtide.sources.tables import Output
 
 
 @dataclass(frozen=True)
@@ -36,16 +37,29 @@ def add_placeholders(store: Store, targets: DataFrame, run_day: date) -> DataFra
     return store.products.append(wanted.join(stored, "product_id", "anti"))
 
 
-def collect_reviews(store: Store, responses: DataFrame, targets: DataFrame, run_day: date) -> Collection:
-    """Store the posts not seen before as pending reviews. Stored reviews never change, so a rerun adds nothing."""
-    add_placeholders(store, targets, run_day)
-    posts = materialize(normalize_reviews(responses, targets).drop("blogger"))
-    inserted = store.reviews.append(new_reviews(posts, store.reviews.read()))
+def prepare_posts(store: Store, responses: DataFrame, targets: DataFrame, run_day: date) -> DataFrame:
+    """Parse the responses into posts, once, and meanwhile store the placeholder products that will own them."""
+    posts, _ = run_together(
+        store.spark,
+        lambda: materialize(normalize_reviews(responses, targets).drop("blogger")),
+        lambda: add_placeholders(store, targets, run_day),
+    )
+    return posts
+
+
+def report_collection(posts: DataFrame, inserted: DataFrame, targets: DataFrame) -> Collection:
+    """Report the counts of every category in name order, and then their total."""
     counts = ingest_counts(posts, inserted, targets)
-    report("collected", counts)
+    report("collected", counts.repartition(1).sortWithinPartitions(F.asc_nulls_last("category")))
     return Collection(inserted, counts)
 
 
+def collect_reviews(store: Store, responses: DataFrame, targets: DataFrame, run_day: date) -> Collection:
+    """Store the posts not seen before as pending reviews. Stored reviews never change, so a rerun adds nothing."""
+    posts = prepare_posts(store, responses, targets, run_day)
+    return report_collection(posts, store.reviews.append(new_reviews(posts, store.reviews.read())), targets)
+
+
 def screen_responses(responses: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     """Sort the distinct responses into the subfolders `verdict=accepted` and `verdict=quarantined`, in one pass.
 

@@ -3,19 +3,20 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from reviewtide.log import report, report_count
+from reviewtide.log import note, report, report_count
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import (
     KEYWORD_KEY,
     KeywordExtractor,
+    count_tokens,
     first_keyword_rows,
-    keyword_frequencies,
     unstored_keywords,
+    with_tokens,
 )
 from reviewtide.operators.reports import sentiment_counts
 from reviewtide.operators.sentiment import Lexicon, is_pending
+from reviewtide.plans.concurrency import run_together
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
@@ -34,28 +35,24 @@ def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | N
     """Append the extracted keyword rows whose pair is not stored, and return them with their new ids.
 
     If the rows come from a part of the reviews, give that part, written out so that its size is known, as `of_reviews`.
-    While it fits a broadcast, the other reviews' stored rows are then scanned but not shuffled. New ids are unique and
-    above all earlier ones, but not consecutive, so tasks need not coordinate.
+    While it fits a broadcast, the other reviews' stored rows are then scanned but not shuffled.
     """
-    stored = store.keywords.read()
-    pairs = stored.select(*KEYWORD_KEY)
+    pairs = store.keywords.read().select(*KEYWORD_KEY)
     if of_reviews is not None:
         pairs = lookup(pairs, of_reviews.select("review_id"), "review_id", how="semi")
-    last_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    numbered = unstored_keywords(extracted, pairs).withColumn("id", last_id + 1 + F.monotonically_increasing_id())
-    appended = store.keywords.append(numbered)
-    report_count("keyword rows added", appended)
+    appended, added = store.keywords.append_numbered(unstored_keywords(extracted, pairs), "id")
+    note(f"keyword rows added: rows={added}")
     return appended
 
 
-def append_keywords(store: Store, extract: KeywordExtractor = keyword_frequencies) -> DataFrame:
+def append_keywords(store: Store, extract: KeywordExtractor = with_tokens) -> DataFrame:
     """Store the keywords of the pending reviews, and return the rows added."""
     pending = store.reviews.read().where(is_pending())
-    return store_keywords(store, extract(spread(pending)), materialize(pending.select("review_id")))
+    return store_keywords(store, count_tokens(extract(spread(pending))), materialize(pending.select("review_id")))
 
 
-def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = keyword_frequencies) -> Enrichment:
-    """Give the pending reviews their keywords and labels, and leave the finished ones alone.
+def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = with_tokens) -> Enrichment:
+    """Give the pending reviews their keywords and labels, and write nothing of the finished ones.
 
     The label is what marks a review as finished, so it is written last. After a stop the reviews are still pending,
     and the next run skips the keyword rows that are already there.
@@ -64,8 +61,11 @@ def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = k
     keywords = append_keywords(store, extract)
     store.reviews.update(is_pending(), lexicon.label)
     label_counts = sentiment_counts(store.reviews.read())
-    report_count("reviews labelled", pending)
-    report("reviews per label", label_counts)
+    run_together(
+        store.spark,
+        lambda: report_count("reviews labelled", pending),
+        lambda: report("reviews per label", label_counts),
+    )
     return Enrichment(pending, keywords, label_counts)
 
 

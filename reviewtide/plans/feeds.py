@@ -10,8 +10,7 @@ from reviewtide.operators.deliveries import (
     unseen_products,
     unseen_reviews,
 )
-from reviewtide.operators.joins import lookup
-from reviewtide.schemas import INCOMING_REVIEWS, REVIEWS
+from reviewtide.schemas import INCOMING_REVIEWS
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Table
@@ -43,18 +42,17 @@ def upsert_reviews(store: Store, deliveries: DataFrame) -> DataFrame:
     """Merge the last delivery of each review into the store, and return the `review_changes` made.
 
     A review whose text changed loses its label and keywords, so the next enrichment redoes it. The keywords go first:
-    until the reviews are written, a restart still sees the old texts and finds the same changes.
+    until the reviews are written, a restart still sees the old texts and finds the same changes. Only the changed
+    reviews and the ids of those with a new text are written.
     """
-    reviews = store.reviews.read()
-    changes = materialize(review_changes(deliveries, reviews))
+    changes = materialize(review_changes(deliveries, store.reviews.read()))
     any_change, any_update, any_new_text = changes.selectExpr(
         "count(*) > 0", "any(outcome = 'updated')", "any(text_changed)"
     ).first()
     if any_new_text:
-        outdated = changes.where("text_changed").select("review_id")
-        store.keywords.replace(lookup(store.keywords.read(), outdated, "review_id", how="anti"))
+        store.keywords.withdraw(changes.where("text_changed"))
     if any_update:
-        store.reviews.replace(reviews.join(changes, "review_id", "anti").union(changes.select(*REVIEWS.names)))
+        store.reviews.upsert(changes)
     elif any_change:
         store.reviews.append(changes)
     report("reviews merged", changes.groupBy("outcome").count())

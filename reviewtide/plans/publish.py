@@ -9,8 +9,9 @@ from reviewtide.operators.issues import issue_spikes
 from reviewtide.plans.concurrency import run_together
 from reviewtide.sizing import spread
 from reviewtide.sources.csv_export import CsvExport, write_csv
+from reviewtide.sources.files import scan
+from reviewtide.sources.outputs import Output
 from reviewtide.sources.store import Store
-from reviewtide.sources.tables import Table
 
 REVIEWS_EXPORT = "export_reviews_csv"
 KEYWORDS_EXPORT = "export_keywords_csv"
@@ -23,7 +24,12 @@ def export_reviews(reviews: DataFrame, products: DataFrame, output_folder: str)
 
 def export_keywords(keywords: DataFrame, reviews: DataFrame, products: DataFrame, output_folder: str) -> CsvExport:
     """Replace the dashboard's CSV of keyword rows."""
-    return _export(reports.keyword_extract(spread(keywords), reviews, products), f"{output_folder}/{KEYWORDS_EXPORT}")
+    return export_keyword_context(reports.keyword_context(spread(keywords), reviews, products), output_folder)
+
+
+def export_keyword_context(context: DataFrame, output_folder: str) -> CsvExport:
+    """The same, from the rows of `keyword_context`."""
+    return _export(reports.keyword_extract(context), f"{output_folder}/{KEYWORDS_EXPORT}")
 
 
 def _export(rows: DataFrame, folder: str) -> CsvExport:
@@ -34,7 +40,8 @@ def _export(rows: DataFrame, folder: str) -> CsvExport:
 
 def publish_report(rows: DataFrame, output_folder: str, name: str) -> DataFrame:
     """Replace a Parquet report, and return it as written. Its files, in name order, keep the order of the rows."""
-    return Table(rows.sparkSession, f"{output_folder}/{name}", rows.schema).replace(rows)
+    path = Output(rows.sparkSession, f"{output_folder}/{name}").publish(rows.write.format("parquet"))
+    return scan(rows.sparkSession, rows.schema, [path])
 
 
 def report_bundle(

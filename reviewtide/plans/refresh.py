@@ -4,18 +4,25 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from reviewtide.defaults import NEGATIVE
+from reviewtide.functions.issues import IssueWatch
+from reviewtide.functions.measures import is_labelled
 from reviewtide.log import report
-from reviewtide.operators.issues import issue_spikes
-from reviewtide.operators.reports import run_summary
-from reviewtide.plans.collect import Collection, collect_reviews
+from reviewtide.operators.issues import dated_keyword_spikes
+from reviewtide.operators.keywords import count_tokens
+from reviewtide.operators.reports import keyword_context, summarize
+from reviewtide.operators.responses import new_reviews
+from reviewtide.plans.collect import Collection, collect_reviews, prepare_posts, report_collection
 from reviewtide.plans.concurrency import run_together
-from reviewtide.plans.enrich import Enrichment, enrich_pending, relabel_all, store_keywords
-from reviewtide.plans.publish import export_keywords, export_reviews, publish_report
+from reviewtide.plans.enrich import Enrichment, enrich_pending, store_keywords
+from reviewtide.plans.publish import export_keyword_context, export_reviews, publish_report
 from reviewtide.plans.rules import Rules
 from reviewtide.sizing import spread
 from reviewtide.sources.csv_export import CsvExport
 from reviewtide.sources.landing import read_responses
+from reviewtide.sources.scratch import materialize, scratch_scope
 from reviewtide.sources.store import Store
 
 
@@ -44,25 +51,52 @@ def full_refresh(
     running the job again finishes a stopped run and leaves a finished one unchanged.
     """
     rules, run_day = rules or Rules.default(spark), utc_day(run_time)
-    output_folder = output_folder or f"{store_folder}/reports"
     store = Store.setup(spark, store_folder)
-    collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, run_day)
-    # Labels go last, because every other job takes a labelled review to have its keywords.
-    store_keywords(store, rules.extract_keywords(spread(store.reviews.read())))
-    reviews = relabel_all(store, rules.lexicon)
+    posts = prepare_posts(store, read_responses(spark, landing_folder), rules.targets, run_day)
+    stored = store.reviews.read()
+    new = new_reviews(posts, stored).withColumn("is_new", F.lit(True))
+    reviews = spread(stored).withColumn("is_new", F.lit(False)).union(new)
 
-    products, keywords = store.products.read(), store.keywords.read()
-    spikes, summary, *exports = run_together(
+    # One pass over the texts gives both labels and tokens. The labels are committed last, because every other job
+    # takes a labelled review to have its keywords.
+    draft = store.reviews.draft(rules.extract_keywords(rules.lexicon.label(reviews)), "is_new", "tokens")
+    collection, _ = run_together(
         spark,
-        lambda: publish_report(issue_spikes(keywords, reviews, rules.watch), output_folder, "issue_spikes"),
-        lambda: publish_report(run_summary(reviews, keywords, run_day), output_folder, "run_summary"),
-        lambda: export_reviews(reviews, products, output_folder),
-        lambda: export_keywords(keywords, reviews, products, output_folder),
+        lambda: report_collection(posts, draft.rows.where("is_new").select(*stored.columns), rules.targets),
+        lambda: store_keywords(store, count_tokens(draft.rows)),
     )
-    spikes = spikes.orderBy(rules.watch.position("keyword"))
-    report("issue spike", spikes)
-    report("run summary", summary)
-    return Refresh(collection, spikes, summary, *exports)
+    store.reviews.replace(draft)
+    return Refresh(collection, *_publish(store, rules.watch, run_day, output_folder or f"{store_folder}/reports"))
+
+
+def _publish(
+    store: Store, watch: IssueWatch, run_day: date, folder: str
+) -> tuple[DataFrame, DataFrame, CsvExport, CsvExport]:
+    """The spikes, the summary and both exports. Keyword rows meet their reviews once for the three that need them."""
+    products, reviews, keywords = (table.read() for table in store.tables.values())
+
+    def spikes(context: DataFrame) -> DataFrame:
+        published = publish_report(dated_keyword_spikes(context, watch), folder, "issue_spikes")
+        in_order = published.coalesce(1).orderBy(watch.position("keyword"))
+        report("issue spike", in_order)
+        return in_order
+
+    def summary(context: DataFrame) -> DataFrame:
+        complaints = context.where(is_labelled(NEGATIVE) & F.isnotnull("keyword"))
+        published = publish_report(summarize(reviews, complaints, run_day), folder, "run_summary")
+        report("run summary", published)
+        return published
+
+    def keyword_outputs() -> list:
+        with scratch_scope():
+            context = materialize(keyword_context(keywords, reviews, products))
+            steps = lambda: spikes(context), lambda: summary(context), lambda: export_keyword_context(context, folder)
+            return run_together(store.spark, *steps)
+
+    (*reports, keywords_export), reviews_export = run_together(
+        store.spark, keyword_outputs, lambda: export_reviews(reviews, products, folder)
+    )
+    return *reports, reviews_export, keywords_export
 
 
 def incremental_refresh(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide import defaults, schemas
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
-from reviewtide.operators.keywords import KeywordExtractor, keyword_frequencies
+from reviewtide.operators.keywords import KeywordExtractor, with_tokens
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.sources.snapshot import Snapshot
 
@@ -15,7 +15,7 @@ from reviewtide.sources.snapshot import Snapshot
 class Rules:
     targets: DataFrame
     lexicon: Lexicon
-    extract_keywords: KeywordExtractor = keyword_frequencies
+    extract_keywords: KeywordExtractor = with_tokens
     watch: IssueWatch = DEFAULT_WATCH
 
     @classmethod

@@ -6,7 +6,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 TEXT, NUMBER, DAY, MOMENT = StringType(), LongType(), DateType(), TimestampNTZType()
 
@@ -47,6 +56,7 @@ INCOMING_PRODUCTS = schema_of(
 )
 
 LEXICON = schema_of(term=TEXT, polarity=TEXT)
+NOUN_VOCABULARY = schema_of(stem=TEXT, forms=NUMBER, is_noun=BooleanType())
 
 TABLES = {
     "products": PRODUCTS,
@@ -61,6 +71,8 @@ TABLES = {
     "noun_dictionary": schema_of(noun=TEXT),
     "pages": schema_of(page_id=NUMBER, url=TEXT, html=TEXT),
 }
+# The column by which the stored rows of a table are replaced or withdrawn.
+CHANGE_KEYS = {"products": "product_id", "reviews": "review_id", "keywords": "review_id"}
 
 
 def as_schema(schema: StructType | str) -> StructType:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reviewtide.sources.files import literal_path
-from reviewtide.sources.tables import Output
+from reviewtide.sources.outputs import Output
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
@@ -26,7 +26,7 @@ class CsvExport:
 
 
 def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = True) -> CsvExport:
-    """Replace the export in a folder. Once the new subfolder is complete, the file `LATEST` gives its path.
+    """Replace the export in a folder. Readers find it as any `Output`: under `current`, or by the file `LATEST`.
 
     Every file is UTF-8 with a header, and by default with the byte order mark that desktop tools need to recognise
     Hangul. Fields are quoted where needed and inner quotes are doubled. Null and '' are both an empty field.
@@ -36,8 +36,6 @@ def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = True) -> Csv
     if byte_order_mark:
         counted = counted.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
     writer = counted.write.format("csv").options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE)
-    output = Output(spark, folder)
-    path = output.publish(writer)
-    output.folder.write_text("LATEST", path)
+    path = Output(spark, folder).publish(writer)
     reader = spark.read.schema(rows.schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
     return CsvExport(path, written.get["rows"], reader.csv(literal_path(path)))

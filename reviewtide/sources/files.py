@@ -1,7 +1,9 @@
 """Files and folders on any file system that the Spark session can reach, with the session's own credentials."""
 
 import re
+import uuid
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ class Folder:
     """A path on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._to_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -32,6 +35,11 @@ class Folder:
         """The path with its special signs escaped, for tools that take a URI."""
         return self._root.toUri().toASCIIString()
 
+    @property
+    def is_local(self) -> bool:
+        """Whether the path is on a disk or mount of this machine."""
+        return self.path.startswith("file:")
+
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
@@ -48,10 +56,6 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._to_path(self / name))
 
-    def size(self) -> int:
-        """The bytes of all files at or under the path."""
-        return self._files.getContentSummary(self._root).getLength()
-
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
@@ -62,6 +66,22 @@ class Folder:
         finally:
             stream.close()
 
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a file new content in one step, so that it is never seen empty or half written."""
+        temporary = _temporary_name()
+        if self.is_local:
+            self._local(temporary).write_text(text, encoding="utf-8")
+            self._local(temporary).replace(self._local(name))
+        else:
+            self.write_text(temporary, text)
+            self._rename_over(temporary, name)
+
+    def replace_link(self, name: str, target: str) -> None:
+        """Point a symbolic link in a local folder at another entry, in one step."""
+        temporary = self._local(_temporary_name())
+        temporary.symlink_to(target, target_is_directory=True)
+        temporary.replace(self._local(name))
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._to_path(self / name))
         try:
@@ -72,3 +92,19 @@ class Folder:
     def move(self, name: str, new_name: str) -> None:
         if not self._files.rename(self._to_path(self / name), self._to_path(self / new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
+
+    def _local(self, name: str) -> Path:
+        return Path(self._root.toUri().getPath(), name)
+
+    def _rename_over(self, name: str, new_name: str) -> None:
+        jvm = self._spark._jvm
+        option = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._root.toUri(), self._files.getConf())
+        context.rename(self._to_path(self / name), self._to_path(self / new_name), options)
+
+
+def _temporary_name() -> str:
+    return f"_{uuid.uuid4().hex}.tmp"

@@ -1,6 +1,7 @@
 """The landing folder, where fetchers drop search responses as JSON Lines files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewtide.schemas import SEARCH_RESPONSES
 
@@ -23,6 +24,13 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SEARCH_RESPONSES).options(**_READ_OPTIONS).json(folder).where(_HAS_ENVELOPE)
 
 
+def unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The `file` and untouched `line` of everything but blank lines that `read_responses` passes over."""
+    lines = spark.read.options(**_READ_OPTIONS).text(folder).selectExpr("_metadata.file_path AS file", "value AS line")
+    parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("response", F.from_json("line", SEARCH_RESPONSES))
+    return parsed.select("file", "line", "response.*").where(f"NOT ({_HAS_ENVELOPE})").select("file", "line")
+
+
 def stream_responses(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
     """The same responses as a stream. Options such as `maxBytesPerTrigger` go to the file source."""
     reader = spark.readStream.schema(SEARCH_RESPONSES).options(**(_STREAM_OPTIONS | options))

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,5 +62,9 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reviewtide-"))
-    return context.getCheckpointDir()
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="reviewtide-")

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtide.schemas import TABLES
+from reviewtide.schemas import CHANGE_KEYS, TABLES
 from reviewtide.sizing import spread
 from reviewtide.sources.files import Folder, scan
-from reviewtide.sources.tables import Output
+from reviewtide.sources.tables import Table
 
 
 class Snapshot:
@@ -15,15 +15,17 @@ class Snapshot:
         self.spark = spark
         self._folder = Folder(spark, folder)
 
-    def paths(self, name: str) -> list[str]:
+    def source(self, name: str) -> Table | str:
+        """The store's table of that name, or the path of the plain Parquet data."""
         if self._folder.has(f"{name}.parquet"):
-            return [self._folder / f"{name}.parquet"]
+            return self._folder / f"{name}.parquet"
         if self._folder.has(name):
-            return Output(self.spark, self._folder / name).paths()
+            return Table(self.spark, self._folder / name, TABLES[name], CHANGE_KEYS.get(name))
         raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
 
     def read(self, name: str) -> DataFrame:
-        return scan(self.spark, TABLES[name], self.paths(name))
+        source = self.source(name)
+        return source.read() if isinstance(source, Table) else scan(self.spark, TABLES[name], [source])
 
     def spread(self, name: str) -> DataFrame:
         """Read a table whose texts are about to be processed, on all cores even if it is a single small file."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from reviewtide.schemas import TABLES
+from reviewtide.schemas import CHANGE_KEYS, NOUN_VOCABULARY, TABLES
 from reviewtide.sources.files import Folder
 from reviewtide.sources.scratch import ScratchFolder
 from reviewtide.sources.snapshot import Snapshot
@@ -17,9 +17,16 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.tables = {name: Table(spark, f"{folder}/{name}", TABLES[name]) for name in self.TABLE_NAMES}
+        self.tables = {
+            name: Table(spark, f"{folder}/{name}", TABLES[name], CHANGE_KEYS[name]) for name in self.TABLE_NAMES
+        }
         self.products, self.reviews, self.keywords = self.tables.values()
 
+    @property
+    def noun_vocabulary(self) -> Table:
+        """What noun extraction has learned from this store's reviews; empty until then."""
+        return Table(self.spark, f"{self.folder}/noun_vocabulary", NOUN_VOCABULARY)
+
     @classmethod
     def setup(cls, spark: SparkSession, folder: str) -> "Store":
         """Create the tables that are missing and leave the others as they are."""
@@ -40,11 +47,11 @@ class Store:
         """A scratch store that starts with a snapshot's rows, to try a job without changing or copying them."""
         store = cls(snapshot.spark, ScratchFolder(snapshot.spark).path)
         for name, table in store.tables.items():
-            table.link(snapshot.paths(name))
+            table.link(snapshot.source(name))
         return store
 
     def load(self, snapshot: Snapshot) -> None:
         """Copy a snapshot's rows, unchanged, into each table that has never been written."""
         for name, table in self.tables.items():
-            if not table.current():
-                table.append(snapshot.read(name))
+            if not table.version():
+                table.replace(snapshot.read(name))

@@ -1,166 +1,198 @@
-"""Outputs that change in whole steps.
+"""Parquet tables that change in whole steps.
 
 Plain Parquet has no update, and overwriting a folder destroys it before the new rows are safe. So every write goes to
-a new numbered subfolder and counts once Spark has put its `_SUCCESS` marker there. A stopped job leaves the earlier
-state readable, and a DataFrame keeps the state it was opened on. Each output must have one writer at a time.
+a new subfolder and counts once it is committed. A stopped job leaves the earlier state readable, and a DataFrame keeps
+the state it was opened on. A change to some rows writes only those, and withdraws their earlier versions by key until
+the table is next replaced. Each table must have one writer at a time.
 """
 
 import math
-import re
+import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from itertools import takewhile
-from urllib.parse import unquote
+from functools import reduce
+from itertools import accumulate, pairwise, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewtide.schemas import as_schema, conform
+from reviewtide.schemas import as_schema, conform, literal_table
 from reviewtide.sizing import spread
+from reviewtide.sources.commits import CommitLog, Part, State
 from reviewtide.sources.files import Folder, scan
+from reviewtide.sources.scratch import materialize, scratch_scope
 
-_SUCCESS = "_SUCCESS"
-_LINK = "_LINK"
-_NAME = re.compile(r"(\d{8})-from-(\d{8})(?:-batch-(\d+))?")
 
+class Draft(NamedTuple):
+    """Rows that are written to a table's folder but do not count yet."""
 
-@dataclass(frozen=True)
-class Revision:
-    """One write. It stands for all writes from `first` on: only itself if it appends, all if it replaces."""
+    name: str
+    rows: DataFrame
 
-    number: int
-    first: int
-    batch: int | None = None
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}-from-{self.first:08d}" + ("" if self.batch is None else f"-batch-{self.batch}")
+class Table:
+    """A table with a declared schema. It reads as empty until something is written. Only changes need the `key`."""
 
-
-class Output:
-    """A folder of numbered writes in any file format."""
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
-
-    def publish(self, writer: DataFrameWriter, replaces_from: int | None = 0, batch: int | None = None) -> str:
-        """Run a writer into the next subfolder and return its path. `replaces_from=None` keeps all earlier writes."""
-        path = self.folder / self._next(replaces_from, batch).name
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return path
-
-    def current(self) -> list[Revision]:
-        """The finished writes that make up the present state, oldest first."""
-        current: list[Revision] = []
-        for revision in reversed(self._started()):
-            if (not current or revision.number < current[-1].first) and self._is_finished(revision):
-                current.append(revision)
-        return current[::-1]
-
-    def paths(self) -> list[str]:
-        """Where the present state's files are, for other tools to read."""
-        return self._paths(self.current())
-
-    def superseded(self) -> list[str]:
-        """Folders whose data files a retention job may remove. The library never does: a reader may be using them."""
-        current = self.current()
-        newest = current[-1].number if current else 0
-        return [self.folder / old.name for old in self._started() if old.number < newest and old not in current]
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether a write with this batch number has finished, so that a batch delivered again can be skipped."""
-        return any(revision.batch == batch and self._is_finished(revision) for revision in self._started())
-
-    def _started(self) -> list[Revision]:
-        matches = filter(None, map(_NAME.fullmatch, self.folder.names()))
-        return [Revision(*(int(part) for part in match.groups() if part)) for match in matches]
-
-    def _paths(self, revisions: Sequence[Revision]) -> list[str]:
-        paths = []
-        for revision in revisions:
-            link = f"{revision.name}/{_LINK}"
-            is_link = revision.first == 0 and self.folder.has(link)
-            paths += self.folder.read_text(link).splitlines() if is_link else [self.folder / revision.name]
-        return paths
-
-    def _is_finished(self, revision: Revision) -> bool:
-        return self.folder.has(f"{revision.name}/{_SUCCESS}")
-
-    def _next(self, first: int | None, batch: int | None = None) -> Revision:
-        number = 1 + max((revision.number for revision in self._started()), default=0)
-        return Revision(number, number if first is None else first, batch)
-
-
-class Table(Output):
-    """A Parquet table with a declared schema. It reads as empty until something is written."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        super().__init__(spark, path)
         self.schema = as_schema(schema)
+        self._key = key
+        self._log = CommitLog(self.folder)
 
     def read(self, after: int = 0) -> DataFrame:
         """The table's rows, or only those appended or rewritten after the `version` given."""
-        return self._scan([revision for revision in self.current() if revision.number > after])
+        return self._scan([part for part in self._log.latest().parts if part.version > after])
 
     def read_marked(self, version: int, mark: str) -> DataFrame:
-        """All rows, with a boolean column that is true for those that `read(after=version)` returns."""
-        earlier = self._scan([revision for revision in self.current() if revision.number <= version])
+        """All rows of a table that was only appended to since `version`, with a column that is true for the new."""
+        earlier = self._scan([part for part in self._log.latest().parts if part.version <= version])
         return earlier.withColumn(mark, F.lit(False)).union(self.read(after=version).withColumn(mark, F.lit(True)))
 
     def version(self) -> int:
-        return max((revision.number for revision in self.current()), default=0)
+        return self._log.latest().version
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a write with this batch number has finished, so that a batch delivered again can be skipped."""
+        return self._log.latest().has_batch(batch)
+
+    def paths(self) -> list[str]:
+        """The folders that the present state needs."""
+        names = (name for part in self._log.latest().parts for name in (part.rows, part.withdraws) if name)
+        return [self._path(name) for name in dict.fromkeys(names)]
+
+    def superseded(self) -> list[str]:
+        """Folders that a retention job may remove. The library never does: a reader may be using them."""
+        needed, unfinished = set(self.paths()), f"{self.version() + 1:08d}"
+        written = [self.folder / name for name in self.folder.names() if name[0].isdigit() and name < unfinished]
+        return [path for path in written if path not in needed]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        return self._write(rows, None, batch)
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        state, draft = self._log.latest(), self.draft(rows)
+        self._commit(state, [*state.parts, Part(state.version + 1, draft.name)], batch)
+        return draft.rows
+
+    def append_numbered(self, rows: DataFrame, column: str) -> tuple[DataFrame, int]:
+        """Add rows with consecutive ids above all earlier ones. Returns them as stored, and their number."""
+        state = self._log.latest()
+        last_id = state.last_id if state.last_id is not None else self.read().agg(F.max(column)).first()[0] or 0
+        with scratch_scope():
+            staged = materialize(rows).select("*", "_metadata.file_name", "_metadata.row_index")
+            sizes = dict(sorted(staged.groupBy("file_name").count().collect()))
+            firsts = zip(sizes, accumulate(sizes.values(), initial=last_id + 1))
+            # One row per file, of which Spark holds a longer description already.
+            offsets = F.broadcast(literal_table(self.spark, "file_name string, first_id bigint", firsts))
+            draft = self.draft(staged.join(offsets, "file_name").withColumn(column, F.expr("first_id + row_index")))
+        added = sum(sizes.values())
+        self._commit(state, [*state.parts, Part(state.version + 1, draft.name)], last_id=last_id + added)
+        return draft.rows, added
+
+    def replace(self, rows: DataFrame | Draft, batch: int | None = None) -> DataFrame:
         """Make rows, which may be derived from the table itself, its whole content, and return them as stored."""
-        return self._write(rows, 0, batch)
+        state, draft = self._log.latest(), rows if isinstance(rows, Draft) else self.draft(rows)
+        self._commit(state, [Part(state.version + 1, draft.name, appends=0)], batch)
+        return self.read()
+
+    def draft(self, rows: DataFrame, *by_products: str) -> Draft:
+        """Write rows for a later `replace`. The `by_products` are further columns, which only the draft shows."""
+        schema = StructType([*self.schema, *(rows.schema[name] for name in by_products)])
+        name = self._write(conform(rows, schema))
+        return Draft(name, scan(self.spark, schema, [self.folder / name]))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Add rows in place of any stored ones with the same key."""
+        state, draft = self._log.latest(), self.draft(rows)
+        self._commit(state, [*state.parts, Part(state.version + 1, draft.name, withdraws=draft.name)])
+        self.fold()
+
+    def withdraw(self, keys: DataFrame) -> None:
+        """Remove the rows with these keys. Rows that are added later count again."""
+        state, name = self._log.latest(), self._write(keys.select(self._key))
+        self._commit(state, [*state.parts, Part(state.version + 1, None, withdraws=name)], last_id=state.last_id)
+        self.fold()
 
     def update(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Exchange the rows that meet a condition for `change` of them, in one step.
+        """Exchange the rows that meet a condition for `change` of them, which keeps their unique keys.
 
-        Writes older than the first such row are left alone, so changing last week's rows does not copy the history.
+        The latest writes simply drop out if all their rows change, so labelling what was just appended leaves nothing
+        to withdraw.
         """
-        parent = F.regexp_extract("_metadata.file_path", "(.*)/", 1)
-        parents = self.read().where(condition).select(parent).distinct().collect()
-        touched = [Folder(self.spark, unquote(row[0])).path for row in parents]
-        if not touched:
-            return
-        current = self.current()
-        places = {self.folder / revision.name: place for place, revision in enumerate(current)}
-        rewritten = current[min(places.get(path, 0) for path in touched) :]
-        kept = self._scan(rewritten).where(~condition.eqNullSafe(True))
-        changed = change(spread(self._scan(rewritten).where(condition)))
-        self._write(kept.union(conform(changed, self.schema)), rewritten[0].first, None)
+
+        def changes_whole(part: Part) -> bool:
+            unchanged = self._scan([part]).where(~condition.eqNullSafe(True))
+            return part.withdraws in (None, part.rows) and unchanged.isEmpty()
+
+        state = self._log.latest()
+        kept = list(state.parts)
+        while kept and changes_whole(kept[-1]):
+            kept.pop()
+        dropped = state.parts[len(kept) :]
+        reaches_back = any(part.withdraws for part in dropped) or not self._scan(kept).where(condition).isEmpty()
+        if reaches_back or dropped:
+            draft = self.draft(change(spread(self._scan(state.parts).where(condition))))
+            self._commit(state, [*kept, Part(state.version + 1, draft.name, draft.name if reaches_back else None)])
+            self.fold()
 
     def fold(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = 32) -> None:
-        """Keep a stream's many small appends from piling up, by rewriting every `fan_in` of them as one.
+        """Keep many small writes from piling up, by rewriting every `fan_in` of them as one.
 
         Folded writes are folded in turn, so a row is rewritten a logarithmic number of times.
         """
 
-        def level(revision: Revision) -> int:
-            return int(math.log(revision.number - revision.first + 1, fan_in))
+        def level(part: Part) -> int:
+            return int(math.log(part.appends + 0.5, fan_in))
 
-        appends = [revision for revision in reversed(self.current()) if revision.first > 0]
-        peers = list(takewhile(lambda revision: level(revision) <= level(appends[0]), appends))
-        if len(peers) >= fan_in:
-            self._write(merge(self._scan(peers)), peers[-1].first, None)
-            self.fold(merge, fan_in)
-
-    def link(self, sources: Sequence[str]) -> None:
-        """Make existing Parquet data the table's content without copying it. Later writes never touch the sources."""
-        name = self._next(0).name
-        self.folder.write_text(f"{name}/{_LINK}", "\n".join(Folder(self.spark, source).path for source in sources))
-        self.folder.write_text(f"{name}/{_SUCCESS}", "")
-
-    def _write(self, rows: DataFrame, replaces_from: int | None, batch: int | None) -> DataFrame:
-        path = self.publish(conform(rows, self.schema).write.format("parquet"), replaces_from, batch)
-        return scan(self.spark, self.schema, [path])
-
-    def _scan(self, revisions: Sequence[Revision]) -> DataFrame:
-        return scan(self.spark, self.schema, self._paths(revisions))
+        state = self._log.latest()
+        newest_first = [part for part in reversed(state.parts) if part.appends]
+        peers = list(takewhile(lambda part: level(part) <= level(newest_first[0]), newest_first))[::-1]
+        if len(peers) < fan_in:
+            return
+        older, withdrawn = state.parts[: -len(peers)], [part.withdraws for part in peers if part.withdraws]
+        folded = Part(
+            version=state.version + 1,
+            rows=self.draft(merge(self._scan(peers))).name,
+            withdraws=self._write(self._keys(withdrawn).distinct()) if older and withdrawn else None,
+            appends=sum(part.appends for part in peers),
+        )
+        self._commit(state, [*older, folded], last_id=state.last_id)
+        self.fold(merge, fan_in)
+
+    def link(self, source: "Table | str") -> None:
+        """Take over another table's rows, or those of a Parquet path, without copying or ever touching them."""
+        state = self._log.latest()
+        if isinstance(source, Table):
+            folders = [(source._path(part.rows), source._path(part.withdraws)) for part in source._log.latest().parts]
+        else:
+            folders = [(Folder(self.spark, source).path, None)]
+        self._commit(state, [Part(state.version + 1, *pair, appends=0) for pair in folders])
+
+    def _commit(self, base: State, parts: list[Part], batch: int | None = None, last_id: int | None = None) -> None:
+        state = State(base.version + 1, tuple(parts), base.batches, last_id)
+        self._log.commit(state if batch is None else state.with_batch(batch))
+
+    def _write(self, rows: DataFrame) -> str:
+        name = f"{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(self.folder / name)
+        return name
+
+    def _path(self, name: str | None) -> str | None:
+        """Own writes are recorded by name, so that the table can be moved, and linked ones by their whole path."""
+        return name if name is None or "/" in name else self.folder / name
+
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        def files(run: Sequence[Part]) -> DataFrame:
+            return scan(self.spark, self.schema, [self._path(part.rows) for part in run if part.rows])
+
+        cuts = [place for place, part in enumerate(parts) if place and part.withdraws]
+        if not cuts:
+            return files(parts)
+        runs = (files(parts[start:stop]).withColumn("_before", F.lit(stop)) for start, stop in pairwise([0, *cuts]))
+        keys = (self._keys([parts[cut].withdraws]).toDF("_key").withColumn("_at", F.lit(cut)) for cut in cuts)
+        is_withdrawn = (F.col(self._key) == F.col("_key")) & (F.col("_before") <= F.col("_at"))
+        standing = reduce(DataFrame.union, runs).join(reduce(DataFrame.union, keys), is_withdrawn, "anti")
+        return standing.drop("_before").union(files(parts[cuts[-1] :]))
+
+    def _keys(self, names: list[str]) -> DataFrame:
+        return scan(self.spark, StructType([self.schema[self._key]]), [self._path(name) for name in names])

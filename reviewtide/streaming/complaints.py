@@ -72,8 +72,15 @@ class IssueSpikes(StreamJob):
         return issue_mentions(keywords, self.watch)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        counts = _add_counts(self.counts, monthly_mentions(rows, self.reviews), batch)
-        status = latest_two_months(counts, "term").withColumn("spike", self.watch.is_spike("latest", "prev"))
+        if not self.counts.has_batch(batch):
+            with scratch_scope():
+                mentions = materialize(rows)
+                # Narrowed to those of the batch first, the reviews are scanned but not shuffled.
+                mentioned = self.reviews.join(mentions.select("review_id").distinct(), "review_id", "semi")
+                counts = self.counts.read().union(monthly_mentions(mentions, mentioned))
+                self.counts.replace(counts.groupBy("term", "month").agg(*sums("cnt")), batch)
+        latest = latest_two_months(self.counts.read(), "term")
+        status = latest.withColumn("spike", self.watch.is_spike("latest", "prev"))
         self.published.publish(status.subtract(self.published.current()), batch)
 
     def result(self) -> DataFrame:
@@ -83,49 +90,37 @@ class IssueSpikes(StreamJob):
 class NegativeKeywords(StreamJob):
     """The top complaint keywords, from keyword rows and reviews that arrive as two streams in any order.
 
-    A stream-to-stream join without a watermark would hold every keyword row in state for ever. Here a keyword row is
-    kept only until its review arrives, and a review is kept as its id and one flag.
+    Spark joins the streams in its state store, where a batch touches only its own review ids. The batch's counts are
+    appended. Counts only grow, so the new leaders are among the old ones and the keywords of the batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, limit: int = 20):
         super().__init__(spark, folder)
         self.limit = limit
-        self.arrived = Table(spark, f"{folder}/arrived", "review_id string, is_negative boolean")
-        self.waiting = Table(spark, f"{folder}/waiting", "review_id string, keyword string")
         self.counts = Table(spark, f"{folder}/counts", "keyword string, freq bigint")
         self.ranking = Table(spark, f"{folder}/published", "keyword string, freq bigint, place int")
 
     def transform(self, keywords: DataFrame, reviews: DataFrame) -> DataFrame:
         words = keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH).select("review_id", "keyword")
-        labels = reviews.select("review_id", F.col("sentiment").eqNullSafe(NEGATIVE).alias("is_negative"))
-        return words.unionByName(labels, allowMissingColumns=True)
+        complaints = reviews.where(is_labelled(NEGATIVE)).select("review_id")
+        return lookup(words, complaints, "review_id").select("keyword", F.lit(1).alias("freq"))
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        if not self.arrived.has_batch(batch):
-            self.arrived.append(rows.where("is_negative IS NOT NULL"), batch)
-            self.arrived.fold()
-        if not self.waiting.has_batch(batch):
-            with scratch_scope():
-                self._match(self.waiting.read().union(rows.select("review_id", "keyword").dropna()), batch)
-        leaders = top(self.counts.read(), [F.desc("freq"), "keyword"], self.limit)
-        in_order = leaders.agg(F.expr("sort_array(collect_list(struct(-freq AS deficit, keyword))) AS leaders"))
-        ranked = in_order.select(F.posexplode("leaders"))
-        self.ranking.replace(ranked.selectExpr("col.keyword", "-col.deficit AS freq", "pos + 1 AS place"))
+        with scratch_scope():
+            added = materialize(_totals(rows))
+            if not self.counts.has_batch(batch):
+                self.counts.append(added, batch)
+                self.counts.fold(_totals)
+            contenders = added.select("keyword").union(self.ranking.read().select("keyword"))
+            totals = _totals(self.counts.read().join(contenders, "keyword", "semi"))
+            leaders = top(totals, [F.desc("freq"), "keyword"], self.limit)
+            in_order = leaders.agg(F.expr("sort_array(collect_list(struct(-freq AS deficit, keyword))) AS leaders"))
+            ranked = in_order.select(F.posexplode("leaders"))
+            self.ranking.replace(ranked.selectExpr("col.keyword", "-col.deficit AS freq", "pos + 1 AS place"))
 
     def result(self) -> DataFrame:
         return self.ranking.read().orderBy("place")
 
-    def _match(self, words: DataFrame, batch: int) -> None:
-        """Count the words whose review is in. They stop waiting only afterwards, so a crash in between loses none."""
-        labels = materialize(self.arrived.read().join(words.select("review_id").distinct(), "review_id", "semi"))
-        complaints = lookup(words, labels.where("is_negative"), "review_id", how="semi")
-        _add_counts(self.counts, complaints.withColumn("freq", F.lit(1)), batch)
-        self.waiting.replace(lookup(words, labels, "review_id", how="anti"), batch)
-
 
-def _add_counts(totals: Table, counts: DataFrame, batch: int) -> DataFrame:
-    """Add a batch, once, to a table whose last column is a count by its other columns, and return the totals."""
-    if totals.has_batch(batch):
-        return totals.read()
-    *keys, count = totals.schema.names
-    return totals.replace(totals.read().union(counts.select(*keys, count)).groupBy(*keys).agg(*sums(count)), batch)
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("keyword").agg(*sums("freq"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from reviewtide.operators.keywords import count_tokens
 from reviewtide.operators.responses import new_reviews, normalize_reviews
 from reviewtide.plans.enrich import store_keywords
 from reviewtide.plans.rules import Rules
@@ -29,7 +30,7 @@ class Ingest(StreamJob):
         with scratch_scope():
             unseen = new_reviews(materialize(rows), self.store.reviews.read())
             reviews = materialize(self.rules.lexicon.label(unseen))
-            store_keywords(self.store, self.rules.extract_keywords(reviews), reviews)
+            store_keywords(self.store, count_tokens(self.rules.extract_keywords(reviews)), reviews)
             self.store.reviews.append(reviews)
         self.store.keywords.fold()
         self.store.reviews.fold()

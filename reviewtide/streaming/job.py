@@ -1,7 +1,7 @@
 """What the streaming jobs have in common: a folder, saved progress, and a way to publish changed rows."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from reviewtide.session import settings
 from reviewtide.sources.tables import Table
 
 # Without watermarks, state grows with history, so it is kept on disk and not on the executors' heaps.
-LARGE_STATE = {
+_STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -41,12 +41,10 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What has been published so far."""
 
-    def start(
-        self, *streams: DataFrame, every: str | None = None, state: Mapping[str, str] = LARGE_STATE
-    ) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep running with a batch `every` interval, such as '1 minute'.
 
-        `state` holds session settings for this query alone. Spark fixes the store and its partitions at first start.
+        The state gets the session's number of shuffle partitions at the first start, and keeps it.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
@@ -56,7 +54,7 @@ class StreamJob(ABC):
             .foreachBatch(self.commit)
             .trigger(**trigger)
         )
-        with settings(self.spark, state):
+        with settings(self.spark, _STATE_STORE):
             return writer.start()
 
 

@@ -7,8 +7,9 @@ from tests.support import AT_SCALE, sample_folder, write_snapshot
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     local = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.

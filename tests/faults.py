@@ -6,21 +6,20 @@ from unittest.mock import patch
 
 import pytest
 
-from reviewtide.sources.tables import Output
+from reviewtide.sources.tables import Table
 
 
 @contextmanager
-def stopped_after(table: str, writes: int = 1) -> Iterator[None]:
+def stopped_after(name: str, writes: int = 1) -> Iterator[None]:
     """Expect the block to fail, because the process is made to stop right after some writes to a table."""
-    publish, seen = Output.publish, []
+    commit, versions = Table._commit, []
 
-    def publish_then_stop(output: Output, *arguments, **options) -> str:
-        path = publish(output, *arguments, **options)
-        if output.folder.path.endswith(f"/{table}"):
-            seen.append(path)
-            if len(seen) == writes:
+    def commit_then_stop(table: Table, *arguments, **options) -> None:
+        commit(table, *arguments, **options)
+        if table.folder.path.endswith(f"/{name}"):
+            versions.append(table.version())
+            if len(versions) == writes:
                 raise RuntimeError("stopped for the test")
-        return path
 
-    with patch.object(Output, "publish", publish_then_stop), pytest.raises(Exception, match="stopped for the test"):
+    with patch.object(Table, "_commit", commit_then_stop), pytest.raises(Exception, match="stopped for the test"):
         yield

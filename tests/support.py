@@ -101,6 +101,11 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def rows_on_disk(folder: str | Path) -> int:
+    """The rows of all Parquet files under a local folder, current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(str(folder).removeprefix("file:")).rglob("*.parquet"))
+
+
 def store_state(store: Store) -> dict[str, list[tuple]]:
     """The rows of each table, without the keyword ids, which depend on how the work was split."""
     return {name: content(table.read().drop("id")) for name, table in store.tables.items()}

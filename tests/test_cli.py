@@ -8,8 +8,7 @@ import pytest
 from reviewtide.cli import main
 from reviewtide.queries.index import all_queries
 from reviewtide.sources.store import Store
-from reviewtide.sources.tables import Output
-from tests.support import tuples
+from tests.support import content, tuples
 
 
 def land(folder, name: str, title: str, query: str = "의류건조기 후기") -> None:
@@ -32,7 +31,7 @@ def test_refresh_ingest_and_query(spark, tmp_path, caplog):
     os.utime(landing / "restored.json", (1e9, 1e9))
     main(["ingest", *folders])
     main(["query", "run_summary", "--data", store, "--run-time", "2025-01-28", "--output", output])
-    assert tuples(spark.read.parquet(*Output(spark, f"{output}/run_summary").paths())) == [(2, 0, 1, 1, 0, "고장,소음")]
+    assert tuples(spark.read.parquet(f"{output}/run_summary/current")) == [(2, 0, 1, 1, 0, "고장,소음")]
     assert Store(spark, store).products.read().count() == 3
 
 
@@ -44,6 +43,26 @@ def test_update_stores_the_keywords_of_the_chosen_method(spark, odd, tmp_path, m
     assert tuples(Store(spark, store).keywords.read().select("keyword", "frequency")) == [(expected, 1)]
 
 
+def test_learned_nouns_are_stored_for_later_batches(spark, tmp_path):
+    store = str(tmp_path / "store")
+    for name, title in (("first", "고양이가 고양이는 고양이를"), ("second", "고양이")):
+        land(tmp_path / name, name, title)
+        main(["update", "--landing", str(tmp_path / name), "--store", store, "--keywords", "nouns"])
+        main(["learn-nouns", "--store", store])
+    assert content(Store(spark, store).keywords.read().select("keyword", "frequency")) == [("고양이", 1), ("고양이", 3)]
+
+
+def test_screening_counts_and_keeps_unreadable_lines(spark, tmp_path, caplog):
+    land(tmp_path / "landing", "good", "소음")
+    # Deliberately broken lines.
+    broken = ['{"body": "{}"}', '{"fetched_at": "2025-01', '{"fetched_at": "x", "search_query": "q", "page_start": 1}']
+    (tmp_path / "landing" / "broken.json").write_text("\n \n".join(broken))
+    main(["screen", "--landing", str(tmp_path / "landing"), "--store", str(tmp_path / "store")])
+    kept = spark.read.parquet(str(tmp_path / "store" / "unreadable_lines" / "current")).collect()
+    assert sorted(row.line for row in kept) == broken and all(row.file.endswith("/broken.json") for row in kept)
+    assert "unreadable lines: rows=3" in caplog.text and "responses: status=ok, count=1" in caplog.text
+
+
 def test_feeds_and_upkeep(spark, odd, tmp_path):
     store = ["--store", str(tmp_path)]
     feeds = ["--products", f"{odd}/incoming_products.parquet", "--reviews", f"{odd}/incoming_reviews.parquet"]

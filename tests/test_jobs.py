@@ -6,18 +6,19 @@ import pytest
 
 from reviewtide.operators.reports import rating_trend
 from reviewtide.plans import enrich, feeds
-from reviewtide.plans.collect import screen_responses
+from reviewtide.plans.collect import collect_reviews, screen_responses
 from reviewtide.plans.publish import report_bundle
 from reviewtide.plans.refresh import full_refresh, incremental_refresh, utc_day
 from reviewtide.plans.rollups import RatingRollup
 from reviewtide.plans.rules import Rules
 from reviewtide.schemas import INCOMING_REVIEWS, SEARCH_RESPONSES
 from reviewtide.sources.landing import land_responses
+from reviewtide.sources.outputs import Output
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
-from reviewtide.sources.tables import Output, Table
+from reviewtide.sources.tables import Table
 from tests.faults import stopped_after
-from tests.support import content, store_state, tuples
+from tests.support import content, frame, rows_on_disk, store_state, tuples
 
 RUN_TIME = datetime(2025, 1, 27, 9)
 
@@ -44,7 +45,7 @@ def jobs(spark, snapshot, tmp_path_factory) -> dict:
 @pytest.mark.parametrize(
     ("job", "stops"),
     [
-        ("full_refresh", [("keywords", 1), ("reviews", 2)]),
+        ("full_refresh", [("products", 1), ("keywords", 1), ("reviews", 1)]),
         ("incremental_refresh", [("reviews", 1), ("keywords", 1)]),
         ("upsert_reviews", [("keywords", 1)]),
         ("append_products", []),
@@ -80,12 +81,33 @@ def test_a_refresh_keeps_stored_keyword_rows_and_numbers_new_ones_above_them(sna
     assert store.reviews.read().where("sentiment IS NULL").isEmpty()
 
 
-def test_a_refresh_does_not_rewrite_finished_history(snapshot, jobs):
-    store = Store.working_copy(snapshot)
-    enrich.enrich_pending(store, Rules.from_snapshot(snapshot).lexicon)
-    history = store.reviews.paths()
-    jobs["incremental_refresh"](store)
-    assert store.reviews.paths()[:-1] == history
+def test_editing_and_labelling_one_review_writes_only_that_review(spark, sample, tmp_path):
+    store, lexicon = Store.setup(spark, str(tmp_path)), Rules.default(spark).lexicon
+    store.load(Snapshot(spark, sample))
+
+    def rows_written(job, *arguments) -> list[int]:
+        before = [rows_on_disk(tmp_path / name) for name in ("reviews", "keywords")]
+        job(store, *arguments)
+        return [rows_on_disk(tmp_path / name) - rows for name, rows in zip(("reviews", "keywords"), before)]
+
+    pending = store.reviews.read().where("sentiment IS NULL").count()
+    assert rows_written(enrich.enrich_pending, lexicon)[0] == pending < 1000
+
+    review_id = store.reviews.read().first().review_id
+    edit = {"delivery_id": 1, "received_at": RUN_TIME, "review_id": review_id, "review_text": "소음 고장"}
+    assert rows_written(feeds.upsert_reviews, frame(spark, "incoming_reviews", [edit])) == [1, 1]
+    assert rows_written(enrich.enrich_pending, lexicon) == [1, 2]
+    is_edited = f"review_id = '{review_id}'"
+    assert content(store.reviews.read().where(is_edited).select("sentiment")) == [("negative",)]
+    assert content(store.keywords.read().where(is_edited).select("keyword")) == [("고장",), ("소음",)]
+    assert store.reviews.read().count() == 5000
+
+
+def test_every_category_is_reported(spark, snapshot, caplog):
+    targets = frame(spark, "search_targets", [(f"query {rank}", rank, f"c{rank:03d}") for rank in range(300)])
+    collect_reviews(Store.working_copy(snapshot), frame(spark, "search_responses", []), targets, RUN_TIME.date())
+    names = [*(f"c{rank:03d}" for rank in range(300)), None]
+    assert caplog.messages == [f"collected: category={name}, parsed=0, inserted=0" for name in names]
 
 
 def test_relabelling_changes_nothing_but_labels(snapshot):
@@ -99,7 +121,7 @@ def test_relabelling_changes_nothing_but_labels(snapshot):
 def test_responses_are_quarantined_with_their_untouched_body(spark, snapshot, tmp_path):
     responses, targets = snapshot.tables("search_responses", "search_targets")
     screen_responses(responses, targets, str(tmp_path))
-    [folder] = Output(spark, str(tmp_path)).paths()
+    folder = Output(spark, str(tmp_path)).path()
     accepted, quarantined = (spark.read.parquet(f"{folder}/verdict={name}") for name in ("accepted", "quarantined"))
     assert {row.status for row in accepted.collect()} == {"ok", "empty_page"}
     assert {row.status for row in quarantined.collect()} == {"no_body", "bad_json", "no_items", "unknown_query"}
@@ -118,7 +140,8 @@ def test_a_second_bundle_replaces_the_first_and_keeps_report_order(spark, snapsh
     store = Store.working_copy(snapshot)
     first, second = (report_bundle(spark, store.folder, str(tmp_path)) for _ in range(2))
     assert [content(rows) for rows in first.values()] == [content(rows) for rows in second.values()]
-    assert all(len(Output(spark, str(tmp_path / name)).paths()) == 1 for name in second)
+    assert all(len(Output(spark, str(tmp_path / name)).superseded()) == 1 for name in second)
+    assert content(spark.read.parquet(str(tmp_path / "rating_trend" / "current"))) == content(second["rating_trend"])
     in_file_order = second["rating_trend"].orderBy("_metadata.file_name", "_metadata.row_index")
     assert tuples(in_file_order) == tuples(rating_trend(*snapshot.tables("reviews", "products")))
 

@@ -40,7 +40,7 @@ def runs(request, spark, folders):
             result = QUERIES[name](session, folders[snapshot])
             return dict(result.dtypes), tuples(result)
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {(case["name"], case["snapshot"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
@@ -55,6 +55,11 @@ def test_query_matches_its_sql(runs, folders, name, snapshot):
     assert_same_rows(rows, expected_rows, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_query_is_compared_on_some_rows(folders, name):
+    assert any(run_sql(folders[snapshot], STATEMENTS[name])[1] for snapshot in ("odd", "sample"))
+
+
 @pytest.mark.parametrize("snapshot", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_without_rows(runs, name, snapshot):

@@ -1,8 +1,9 @@
 """Tables, snapshots, scratch space and CSV files."""
 
 import csv
+import json
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 from urllib.parse import urlparse
 
 import pytest
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 
 from reviewtide.schemas import REVIEWS, literal_table
 from reviewtide.sources.csv_export import write_csv
+from reviewtide.sources.files import Folder
+from reviewtide.sources.outputs import Output
 from reviewtide.sources.scratch import ScratchFolder, materialize, scratch_scope
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Table
-from tests.support import content, in_order
+from tests.support import content, in_order, physical_plan, rows_on_disk
 
 
 @pytest.fixture
@@ -22,6 +25,15 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "주간 [1] *"), "id long")
 
 
+@pytest.fixture
+def keyed(spark, tmp_path) -> Table:
+    return Table(spark, str(tmp_path / "keyed [1]"), "id long, state string", key="id")
+
+
+def stated(spark, state: str, *keys: int):
+    return literal_table(spark, "id long, state string", [(key, state) for key in keys])
+
+
 def ids(rows) -> list[int]:
     return sorted(row.id for row in rows.collect())
 
@@ -53,34 +65,77 @@ def test_a_failed_write_changes_nothing(spark, table, write):
     assert ids(table.read()) == [0, 1, 2] and table.has_batch(7) and not table.has_batch(0)
 
 
-def test_files_without_the_success_marker_are_not_read(spark, table):
+def test_a_draft_counts_only_once_it_is_committed(spark, table):
     table.append(spark.range(2))
-    table.replace(spark.range(5))
-    (local(table.paths()[0]) / "_SUCCESS").unlink()
-    assert ids(table.read()) == [0, 1]
-
-
-def test_an_update_rewrites_only_from_the_first_affected_write(spark, table):
-    for start in (0, 10, 20):
-        table.append(spark.range(start, start + 2))
-    untouched = table.paths()[0]
-    table.update(F.col("id") == 11, lambda rows: rows.selectExpr("-id AS id"))
-    assert ids(table.read()) == [-11, 0, 1, 10, 20, 21]
-    assert len(table.paths()) == 2 and table.paths()[0] == untouched
-
-    version = table.version()
-    table.update(F.col("id") == 11, lambda rows: rows)
-    assert table.version() == version
-
-
-def test_an_update_reaches_linked_writes_that_are_named_like_its_own(spark, table, tmp_path):
-    for start in (0, 10):
-        table.append(spark.range(start, start + 1))
-    copy = Table(spark, str(tmp_path / "copy"), table.schema)
-    copy.link(table.paths())
-    copy.append(spark.range(20, 21))
-    copy.update(F.col("id") > 0, lambda rows: rows.selectExpr("-id AS id"))
-    assert ids(copy.read()) == [-20, -10, 0] and ids(table.read()) == [0, 10]
+    draft = table.draft(spark.range(5).withColumn("note", F.lit("x")), "note")
+    assert ids(table.read()) == [0, 1] and draft.rows.columns == ["id", "note"] and table.superseded() == []
+    assert content(table.replace(draft)) == [(key,) for key in range(5)]
+
+
+def test_an_update_writes_only_the_changed_rows(spark, keyed):
+    def finish(rows):
+        return rows.withColumn("state", F.lit("done"))
+
+    keyed.replace(stated(spark, "old", 1, 2, 3))
+    keyed.append(stated(spark, "new", 4, 5))
+    keyed.update(F.col("state") == "new", finish)
+    assert len(keyed.paths()) == 2 and "Join" not in physical_plan(keyed.read())
+
+    before = rows_on_disk(keyed.folder.path)
+    keyed.update(F.col("id") == 2, finish)
+    assert rows_on_disk(keyed.folder.path) == before + 1
+    assert content(keyed.read()) == [(1, "old"), (2, "done"), (3, "old"), (4, "done"), (5, "done")]
+
+    version = keyed.version()
+    keyed.update(F.col("state") == "new", finish)
+    assert keyed.version() == version
+
+
+def test_changes_apply_in_order_and_survive_links_folds_and_moves(spark, keyed, tmp_path):
+    keyed.replace(stated(spark, "base", 1, 2, 2, 3, 4))
+    keyed.upsert(stated(spark, "first edit", 1, 5))
+    keyed.withdraw(stated(spark, "", 2, 3, 5))
+    keyed.append(stated(spark, "again", 3))
+    keyed.upsert(stated(spark, "second edit", 1))
+    expected = [(1, "second edit"), (3, "again"), (4, "base")]
+    copy = Table(spark, str(tmp_path / "copy"), keyed.schema, key="id")
+    copy.link(keyed)
+    assert content(keyed.read()) == content(copy.read()) == expected
+
+    keyed.fold(fan_in=4)
+    moved = Table(spark, str(local(keyed.folder.path).rename(tmp_path / "moved")), keyed.schema, key="id")
+    assert content(moved.read()) == expected and len(moved.paths()) == 3
+
+
+def test_numbered_rows_get_dense_ids_and_the_last_one_is_remembered(spark, keyed):
+    keyed.replace(stated(spark, "given", 7))
+    rows = spark.range(100, numPartitions=5).select(F.lit("new").alias("state"))
+    assert keyed.append_numbered(rows, "id")[1] == 100
+    with patch.object(Table, "read", side_effect=AssertionError("the table was scanned")):
+        for more in (rows.limit(0), rows):
+            Table(spark, keyed.folder.path, keyed.schema).append_numbered(more, "id")
+    assert ids(keyed.read()) == list(range(7, 208))
+
+
+def test_a_batch_costs_the_same_few_file_operations_after_any_number_of_writes(spark, tmp_path):
+    def probes_for_a_batch(writes: int) -> int:
+        log = tmp_path / str(writes) / "_commits"
+        log.mkdir(parents=True)
+        for version in range(1, writes + 1):
+            (log / f"{version:08d}.json").write_text(json.dumps({"parts": [], "batches": [[1, version]], "last_id": 0}))
+        table = Table(spark, str(log.parent), "id long")
+        assert table.version() == writes
+        with (
+            patch.object(Folder, "names", side_effect=AssertionError("the folder was listed")),
+            patch.object(Folder, "has", autospec=True, side_effect=Folder.has) as probe,
+        ):
+            assert table.has_batch(1) and not table.has_batch(writes + 1)
+            table.append(spark.range(1), writes + 1)
+            table.fold()
+            assert ids(table.read()) == [0]
+            return probe.call_count
+
+    assert probes_for_a_batch(100) == probes_for_a_batch(10_000) < 10
 
 
 def test_folding_keeps_few_folders_and_never_rewrites_the_base(spark, table):
@@ -124,7 +179,7 @@ def test_a_scratch_scope_removes_only_what_was_made_inside_it(spark):
     with scratch_scope():
         inner = ScratchFolder(spark)
         inner.create()
-        shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        shared = spark.conf.get("spark.checkpoint.dir")
         assert local(inner.path).parent == local(shared) and local(inner.path).exists()
     assert not local(inner.path).exists()
     assert ids(outer) == [0, 1, 2]
@@ -154,8 +209,18 @@ def test_csv_survives_any_value_and_other_tools_can_read_it(spark, tmp_path):
 
 
 def test_a_new_export_replaces_the_earlier_one(spark, tmp_path):
-    write_csv(spark.range(5), str(tmp_path))
+    earlier = write_csv(spark.range(5), str(tmp_path))
     export = write_csv(spark.range(2), str(tmp_path), byte_order_mark=False)
     assert (tmp_path / "LATEST").read_text() == export.path
-    assert ids(export.rows) == [0, 1]
+    assert ids(export.rows) == ids(spark.read.csv(str(tmp_path / "current"), "id long", header=True)) == [0, 1]
+    assert Output(spark, str(tmp_path)).superseded() == [earlier.path]
     assert all(file.read_bytes().startswith(b"id\n") for file in local(export.path).glob("*.csv"))
+
+
+@pytest.mark.parametrize("is_local", [True, False])
+def test_a_failed_export_leaves_the_pointer_at_the_last_finished_one(spark, tmp_path, is_local):
+    with patch.object(Folder, "is_local", is_local):
+        _, finished = (write_csv(spark.range(rows), str(tmp_path)) for rows in (5, 2))
+        with pytest.raises(Exception, match="lost"):
+            write_csv(spark.range(3).selectExpr("if(id = 2, raise_error('lost'), id) AS id"), str(tmp_path))
+    assert Output(spark, str(tmp_path)).path() == finished.path

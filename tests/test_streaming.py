@@ -63,7 +63,7 @@ def run_wave(job, feeds, wave: int) -> None:
         ("stream_brand_sentiment", "published"),
         ("stream_issue_spikes", "counts"),
         ("stream_negative_keywords", "counts"),
-        ("stream_negative_keywords", "waiting"),
+        ("stream_negative_keywords", "published"),
         ("stream_fetch_health", "published"),
     ],
 )

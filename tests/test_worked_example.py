@@ -141,7 +141,7 @@ def test_run_summary(reviews, keywords):
 
 def test_extracts_drop_the_orphan(keywords, reviews, products):
     assert reports.review_extract(reviews, products).count() == 7
-    assert reports.keyword_extract(keywords, reviews, products).count() == 17
+    assert reports.keyword_extract(reports.keyword_context(keywords, reviews, products)).count() == 17
 
 
 def test_defaults_fill_absent_columns_but_not_nulls(products):
