@@ -4,6 +4,8 @@ import re
 from collections import Counter
 from functools import lru_cache
 from html.parser import HTMLParser
+from typing import NamedTuple
+from zlib import crc32
 
 TEXT, ROOT, OTHER = "#text", "#root", "#other"
 
@@ -58,27 +60,40 @@ _TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 Attributes = list[tuple[str, str | None]]
 
 
+class Node(NamedTuple):
+    """A block element or a run of text. `names` is a checksum of an element's classes and id, 0 if it has none."""
+
+    parent: int
+    depth: int
+    tag: int
+    hints: int = 0
+    names: int = 0
+    characters: int = 0
+    linked: int = 0
+
+
 class Page(HTMLParser):
     """A parsed page: its `title`, its `nodes` in page order, and the `blocks` of text of its text nodes.
 
-    A node is (parent, depth, tag number, hint bits, characters, characters inside links). Inside a block, references
-    are decoded and white space becomes one space. One `<br>` is white space, and two in a row end the block.
+    Inside a block, references are decoded and white space becomes one space. One `<br>` is white space, and two in a
+    row end the block.
     """
 
     def __init__(self, html: str | None):
         super().__init__()
-        self.title, self.blocks, self.nodes = "", [], [(-1, 0, _TAG_NUMBERS[ROOT], 0, 0, 0)]
+        self.title, self.blocks, self.nodes = "", [], [Node(-1, 0, _TAG_NUMBERS[ROOT])]
         # The open block elements, innermost last, each with its node, or None if it is hidden.
         self._open, self._open_counts = [(ROOT, 0)], Counter()
         self._pieces, self._linked, self._link_depth, self._after_break = [], 0, None, False
-        self._skipped_tag, self._skipped_depth = None, 0
+        # The element whose content is being passed over, and the tags that are open from it on.
+        self._skipped_tag, self._skipped_counts = None, Counter()
         self.feed(_ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff")))
         self.close()
         self._end_block()
 
     def handle_starttag(self, tag: str, attrs: Attributes) -> None:
         if self._skipped_tag:
-            self._skipped_depth += tag == self._skipped_tag
+            self._skipped_counts[tag] += 1
         elif tag in _WITHOUT_NODE:
             return
         elif tag == "hr" or (tag == "br" and self._after_break):
@@ -87,20 +102,21 @@ class Page(HTMLParser):
             self._pieces.append(" ")
             self._after_break = True
         elif tag in _WITHOUT_PROSE or (tag in _INLINE and _is_hidden(attrs)):
-            self._skipped_tag, self._skipped_depth = tag, 1
+            self._skipped_tag, self._skipped_counts = tag, Counter([tag])
         elif tag == "a":
             self._link_depth = len(self._open) if any(name == "href" for name, _ in attrs) else None
         elif tag not in _INLINE:
             self._open_block(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped_tag:
-            self._skipped_depth -= tag == self._skipped_tag
-            if not self._skipped_depth:
+        if self._skipped_tag and self._skipped_counts[tag]:
+            self._skipped_counts[tag] -= 1
+            if not self._skipped_counts[self._skipped_tag]:
                 self._skipped_tag = None
         elif tag == "a":
             self._link_depth = None
         elif self._open_counts[tag]:
+            self._skipped_tag = None
             self._end_block()
             while self._close_innermost() != tag:
                 continue
@@ -121,8 +137,8 @@ class Page(HTMLParser):
         if parent is not None and not _is_hidden(attrs):
             node, kind = len(self.nodes), tag if tag in _TAG_NUMBERS else OTHER
             names = [value for name, value in attrs if value and name in _NAMING_ATTRIBUTES]
-            hints = _hints(" ".join([tag, *names] if kind == OTHER else names))
-            self.nodes.append((parent, len(self._open), _TAG_NUMBERS[kind], hints, 0, 0))
+            naming = _read_names(" ".join([tag, *names] if kind == OTHER else names))
+            self.nodes.append(Node(parent, len(self._open), _TAG_NUMBERS[kind], *naming))
         self._open.append((tag, node))
         self._open_counts[tag] += 1
 
@@ -139,15 +155,17 @@ class Page(HTMLParser):
         text, parent = " ".join("".join(self._pieces).split()), self._open[-1][1]
         if text and parent is not None:
             self.blocks.append(text)
-            self.nodes.append((parent, len(self._open), _TAG_NUMBERS[TEXT], 0, len(text), min(self._linked, len(text))))
+            linked = min(self._linked, len(text))
+            self.nodes.append(Node(parent, len(self._open), _TAG_NUMBERS[TEXT], characters=len(text), linked=linked))
         self._pieces, self._linked, self._after_break = [], 0, False
 
 
 @lru_cache(maxsize=4096)
-def _hints(names: str) -> int:
-    """A bit for each of the `HINTS` that an element's names contain."""
+def _read_names(names: str) -> tuple[int, int]:
+    """A bit for each of the `HINTS` that an element's names contain, and their checksum."""
     name_words = _NAME_BREAK.sub(" ", names).lower()
-    return sum(1 << bit for bit, pattern in enumerate(_HINT_PATTERNS) if pattern.search(name_words))
+    hints = sum(1 << bit for bit, pattern in enumerate(_HINT_PATTERNS) if pattern.search(name_words))
+    return hints, crc32(names.encode())
 
 
 def _is_hidden(attrs: Attributes) -> bool:

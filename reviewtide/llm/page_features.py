@@ -1,17 +1,17 @@
 """What the content model sees of each node of a page. No feature depends on the language of the text."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
 
-from reviewtide.llm.dom import BLOCK_TAGS, HINTS, TEXT, Page
+from reviewtide.llm.dom import BLOCK_TAGS, HINTS, TEXT, Node, Page
 from reviewtide.llm.tasks import offsets_of
 from reviewtide.llm.tree_model import Evidence, Forest
 
 EDGE_KINDS = 3
-_VALUES_PER_SLOT = 256
-_MAX_SLOTS = 64
+_VALUES_PER_SLOT = 512
+_MAX_SLOTS = 32
 FEATURES = _VALUES_PER_SLOT * _MAX_SLOTS
 
 # The elements that say by their tag what others say by a class.
@@ -29,78 +29,112 @@ _HINT_OF_TAG = {
 _BIT_OF_HINT = {name: 1 << bit for bit, name in enumerate(HINTS)}
 _BITS_OF_TAG = np.array([_BIT_OF_HINT.get(_HINT_OF_TAG.get(tag), 0) for tag in BLOCK_TAGS])
 _CONTENT = _BIT_OF_HINT["content"]
+_BESIDE_CONTENT = sum(_BIT_OF_HINT.values()) & ~_CONTENT
 _TEXT, _PARAGRAPH, _H1, _H2, _H3 = map(BLOCK_TAGS.index, (TEXT, "p", "h1", "h2", "h3"))
 _LENGTHS = (1, 15, 40, 100, 250, 600)
 _SHARES = (0.01, 0.2, 0.5, 0.9)
 
 
 class PageBatch:
-    """The nodes of some pages as one forest. `text_nodes` lines up with the pages' blocks, end to end."""
+    """The nodes of some pages as one forest. `text_nodes` lines up with the pages' blocks, end to end.
+
+    Many features relate a node to the page's spine: the path from the root to the headline.
+    """
 
     def __init__(self, pages: Sequence[Page]):
         sizes = np.array([len(page.nodes) for page in pages])
-        self._roots = np.repeat(offsets_of(sizes)[:-1], sizes)
-        self._headlines = self._roots + np.repeat([_headline(page) for page in pages], sizes)
         values = np.fromiter(chain.from_iterable(chain.from_iterable(page.nodes for page in pages)), np.int64)
-        parents, depths, self._tags, self._hints, self._characters, self._linked = values.reshape(-1, 6).T
-        self.forest = Forest(np.where(parents < 0, -1, parents + self._roots), depths)
-        self.text_nodes = np.flatnonzero(self._tags == _TEXT)
+        self._node = node = Node(*values.reshape(-1, len(Node._fields)).T)
+        self._numbers, self._roots = np.arange(sizes.sum()), np.repeat(offsets_of(sizes)[:-1], sizes)
+        self._parents = self._roots + np.maximum(node.parent, 0)
+        self.forest = Forest(np.where(node.parent < 0, -1, self._parents), node.depth)
+        self.text_nodes = np.flatnonzero(node.tag == _TEXT)
+
+        self._headlines = self._roots + np.repeat([_headline(page) for page in pages], sizes)
+        self._on_spine = self.forest.subtree_sums(self._numbers == self._headlines) > 0
+        self._prose = self.forest.subtree_sums(node.characters - node.linked)
+        self._blocks = self.forest.subtree_sums(node.tag == _TEXT)
+        self._shape = np.digitize(self._blocks, (1, 2, 4))
 
     def evidence(self) -> Evidence:
-        forest, tags, nodes = self.forest, self._tags, np.arange(len(self._tags))
-        parents = np.where(forest.parents < 0, nodes, forest.parents)
-        is_text = tags == _TEXT
-        characters, linked, blocks = map(forest.subtree_sums, (self._characters, self._linked, is_text))
-        prose = characters - linked
-        in_paragraphs = forest.subtree_sums(np.where(is_text & (tags[parents] == _PARAGRAPH), prose, 0))
-
-        # The spine leads from the root to the headline. Names on it, such as "has-sidebar", describe the whole page.
-        on_spine = forest.subtree_sums(nodes == self._headlines) > 0
-        role = np.where(on_spine, 2, is_text)
-        hints = self._hints | _BITS_OF_TAG[tags]
-        inherited = forest.ancestor_flags(np.where(on_spine, hints & _CONTENT, hints))
-        is_marked = hints & _CONTENT > 0
-        is_aside = (hints | inherited) & ~_CONTENT > 0
-        holds_marked = forest.subtree_sums(is_marked & (on_spine | ~is_aside)) > 0
-        marking = np.select([is_marked, inherited & _CONTENT > 0, holds_marked, holds_marked[self._roots]], range(1, 5))
-
-        # A branch off the spine continues the article if the headline's own branch has little text yet.
-        side = np.select([self._headlines == self._roots, on_spine, nodes < self._headlines], range(3), 3)
-        spine_child = nodes.copy()
-        spine_child[parents[on_spine]] = nodes[on_spine]
-        beside = spine_child[parents]
-        is_branch = on_spine[parents] & ~on_spine
-        neighbour = is_branch * (1 + np.digitize(in_paragraphs[beside], (1, 100)) + 3 * is_marked[beside])
-
-        shape = np.where(is_text, 0, 1 + np.digitize(blocks, (2, 4)))
-        measures = [
-            tags,
-            tags[parents],
-            np.digitize(characters, _LENGTHS),
-            np.digitize(characters / np.maximum(blocks, 1), _LENGTHS),
-            np.digitize(linked / np.maximum(characters, 1), _SHARES) * 4 + shape,
-            np.digitize(prose / np.maximum(prose[self._roots], 1), _SHARES) * 4 + side,
-            np.digitize(in_paragraphs / np.maximum(prose, 1), _SHARES) * 4 + shape,
-            marking * 2 + is_aside,
-            neighbour * 4 + side,
-            neighbour * 8 + shape * 2 + (tags == _PARAGRAPH),
-            *((hints & bit > 0) * 2 + (inherited & bit > 0) for bit in _BIT_OF_HINT.values()),
-        ]
-        features = np.stack(measures, axis=1) * EDGE_KINDS + role[:, None] + np.arange(len(measures)) * _VALUES_PER_SLOT
-        return Evidence(forest, features, role)
+        """Text, elements on the spine and other elements each get weights of their own for every feature."""
+        role = np.where(self._on_spine, 2, self._node.tag == _TEXT)
+        # An element around a single node has that node's text, which must not count again for every wrapper.
+        is_wrapper = np.bincount(self._parents[self._node.parent >= 0], minlength=len(role)) == 1
+        own_text = (np.where(is_wrapper, 0, 1 + values) for values in self._text_features())
+        slots = [*own_text, *self._naming_features(), *self._position_features()]
+        features = np.stack(slots, axis=1) * EDGE_KINDS + role[:, None] + np.arange(len(slots)) * _VALUES_PER_SLOT
+        return Evidence(self.forest, features, role)
+
+    def _text_features(self) -> Iterator[np.ndarray]:
+        """How much text a node holds, in blocks of what length, and how much of it is links."""
+        characters = self.forest.subtree_sums(self._node.characters)
+        link_share = np.digitize(1 - self._prose / np.maximum(characters, 1), _SHARES)
+        yield np.digitize(characters, _LENGTHS)
+        yield np.digitize(characters / np.maximum(self._blocks, 1), _LENGTHS)
+        yield link_share * 4 + self._shape
+        yield link_share * 5 + link_share[self._parents]
+
+    def _naming_features(self) -> Iterator[np.ndarray]:
+        """What tags and names say about a node, its ancestors and its siblings."""
+        forest, node = self.forest, self._node
+        yield node.tag
+        yield node.tag[self._parents]
+
+        # Names on the spine, such as "has-sidebar", describe the whole page and are not handed down.
+        hints = node.hints | _BITS_OF_TAG[node.tag]
+        inherited = forest.ancestor_flags(np.where(self._on_spine, hints & _CONTENT, hints & _BESIDE_CONTENT))
+        for bit in _BIT_OF_HINT.values():
+            yield (hints & bit > 0) * 2 + (inherited & bit > 0)
+
+        # Where the spine has elements that are marked as content, the innermost one delimits the article.
+        is_marked = self._on_spine & (hints & _CONTENT > 0)
+        marked_below = forest.subtree_sums(is_marked)
+        is_inside = forest.ancestor_flags(is_marked & (marked_below == 1))
+        is_beside = (hints | inherited) & _BESIDE_CONTENT > 0
+        yield (is_inside * 2 + (marked_below[self._roots] > 0)) * 2 + is_beside
+
+        # Comments and teasers come as a row of like elements with several blocks each.
+        likeness = (self._parents * len(BLOCK_TAGS) + node.tag) * 2 + (self._blocks > 1)
+        _, kind, alike = np.unique(likeness << 24 ^ node.names >> 8, return_inverse=True, return_counts=True)
+        is_entry = (alike[kind] > 1) & (self._blocks > 1) & ~self._on_spine[self._parents]
+        yield is_entry * 2 + forest.ancestor_flags(is_entry)
+
+    def _position_features(self) -> Iterator[np.ndarray]:
+        """Where a node's branch leaves the spine, and whether the article's text has begun further in."""
+        forest, node, on_spine = self.forest, self._node, self._on_spine
+        side = np.select([self._headlines == self._roots, on_spine, self._numbers < self._headlines], range(3), 3)
+        page_share = np.digitize(self._prose / np.maximum(self._prose[self._roots], 1), _SHARES)
+        yield page_share * 4 + side
+
+        spine_child = self._numbers.copy()
+        spine_child[self._parents[on_spine]] = self._numbers[on_spine]
+        inner = spine_child[self._parents]
+        prose_before = offsets_of(node.characters - node.linked)
+        inner_text = prose_before[inner] + self._prose[inner] - prose_before[self._headlines + 1]
+        is_twin = (node.names != 0) & (node.names == node.names[inner]) & (inner != self._roots)
+        is_branch = on_spine[self._parents] & ~on_spine
+
+        def of_branch(values: np.ndarray) -> np.ndarray:
+            return is_branch * values + forest.ancestor_flags(is_branch * values)
+
+        branch = of_branch(np.where(is_twin, 5, 1 + np.digitize(inner_text, (1, 60, 250))))
+        yield (branch * 4 + side) * 2 + is_branch
+        yield (branch * 4 + side) * 5 + of_branch(page_share)
+        yield is_branch * ((branch * 4 + self._shape) * 2 + (node.tag == _PARAGRAPH))
 
 
 def _headline(page: Page) -> int:
-    """The text node that heads the article: a heading that the title repeats, or else an `h1`. The root if none."""
+    """The text node that heads the article: one that the title repeats, or else an `h1`. The root if there is none."""
     title = " ".join(page.title.split())
-    text_nodes = (number for number, node in enumerate(page.nodes) if node[2] == _TEXT)
-    best, best_rank = 0, None
-    for number, text in zip(text_nodes, page.blocks):
-        parent, *_, linked = page.nodes[number]
-        tag = page.nodes[parent][2]
-        if tag in (_H1, _H2, _H3):
-            opens_title = title.startswith(text)
-            rank = not linked and tag == _H1, opens_title, title.endswith(text), len(text)
-            if (tag == _H1 or opens_title) and (best_rank is None or rank > best_rank):
+    text_nodes = ((number, node) for number, node in enumerate(page.nodes) if node.tag == _TEXT)
+    best, best_rank = 0, ()
+    for (number, node), text in zip(text_nodes, page.blocks):
+        tag, is_in_title = page.nodes[node.parent].tag, title.startswith(text) or title.endswith(text)
+        is_most_of_title = is_in_title and 2 * len(text) > len(title)
+        if tag == _H1 or (is_in_title and tag in (_H2, _H3)) or (is_most_of_title and not node.linked):
+            # A site's name may be a heading too, but comes earlier and usually links to the front page.
+            rank = not node.linked, tag in (_H1, _H2, _H3), is_most_of_title, is_in_title, len(text)
+            if rank > best_rank:
                 best, best_rank = number, rank
     return best

@@ -16,7 +16,7 @@ from reviewtide.llm.queries import bpe_round_trip, word_tokenizer
 from reviewtide.llm.words import WordEncoder
 from reviewtide.schemas import literal_table
 from tests.llm.support import cluttered, documents, odd_documents
-from tests.support import content, in_order, tuples
+from tests.support import content, in_order
 
 PIECES = [*"aZs.,' \n1İ̸́ =", "<|endoftext|>", "ᄀ", "ᅡ"]
 
@@ -45,7 +45,8 @@ def test_ids_are_the_same_however_many_words_are_broadcast(spark, at_scale, toke
 
 def test_the_word_table_has_each_word_once(spark, tokenizer):
     table = bpe.word_table(documents(spark, [(1, "go go."), (2, "go\nGo"), (3, None)]), word_tokenizer())
-    assert content(table) == [(word, count, ids_of(tokenizer, word)) for word, count in ((".", 1), ("Go", 1), ("go", 3))]
+    counts = {".": 1, "Go": 1, "go": 3}
+    assert content(table) == [(word, count, ids_of(tokenizer, word)) for word, count in counts.items()]
 
 
 @pytest.mark.parametrize("decoder", [None, decoders.BPEDecoder()])

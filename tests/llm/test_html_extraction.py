@@ -50,6 +50,7 @@ def model(spark) -> TreeModel:
         ('<title>t</title><script>"</p>x"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', ["yes"]),
         ('<p hidden>no<p>yes <span style="display: none">no <span>no</span></span><button>no</button>', ["yes"]),
         ("<div>a<div>b</div></span></table>c</div><svg/>d", ["a", "b", "c", "d"]),
+        ("<div>a<button><div>no</div> no</div>b", ["a", "b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
         (None, []),
     ],
@@ -59,7 +60,7 @@ def test_blocks_of_broken_and_tricky_html(html, blocks):
 
 
 def test_optional_end_tags_do_not_deepen_the_tree():
-    assert max(depth for _, depth, *_ in Page("<ul>" + "<li><p><b>a" * 100).nodes) == 4
+    assert max(node.depth for node in Page("<ul>" + "<li><p><b>a" * 100).nodes) == 4
 
 
 def test_message_passing_equals_summing_over_all_states():
@@ -81,7 +82,8 @@ def test_held_out_pages_of_any_length(spark, model):
 
 def test_odd_rows(spark, model):
     html, text = labelled_page(7)
-    rows = [(1, None, None), (2, "", ""), (3, "", "<nav><a href=x>a</a></nav>"), *[(None, "", "<div>" * 5000 + html)] * 2]
+    rows = [(1, None, None), (2, "", ""), (3, "", "<nav><a href=x>a</a></nav>")]
+    rows += [(None, "", "<div>" * 5000 + html)] * 2
     expected = [(1, None, "", 0), (2, "", "", 0), (3, "", "", 0), *[(None, "", text, len(text))] * 2]
     assert content(extract_main_text(pages(spark, rows), model)) == expected
     assert extract_main_text(pages(spark, []), model).isEmpty()
