@@ -7,9 +7,10 @@
 4. Only the texts that still have a partner are fetched, and their pairs are verified exactly.
 
 Pairs never leave their tile. It reports how many links each text has, and one link that keeps the text connected.
+Counting the links of a large group of near copies has to look at all its pairs. Finding the group alone does not.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -31,6 +32,9 @@ BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 400_000
 _TILE = ("band", "value", "low_block", "high_block")
 
+# From the rows of some tiles to the verified links in them.
+_Search = Callable[[DataFrame], DataFrame]
+
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For every row of `docs` (doc_id, text): `doc_id`, `class_id` and `n_links`.
@@ -42,7 +46,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     with a null id takes part like any other, and a class of such rows alone has a null id. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    members, grouped = _classes(docs, similarity)
+    members, grouped = _classes(docs, similarity, _all_links)
     return lookup(members, grouped, "digest", how="left").select(
         "key.doc_id",
         F.coalesce("leader", "key")["doc_id"].alias("class_id"),
@@ -52,7 +56,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One whole row from each class of `jaccard_join`: that with the least id. A hash of the content breaks ties."""
-    members, grouped = _classes(docs, similarity)
+    members, grouped = _classes(docs, similarity, _connecting_links)
     fates = lookup(members, grouped, "digest").select("key", (F.col("key") == F.col("leader")).alias("stays"))
     fates = materialize(fates.distinct())
     involved, rows = BlockedBloomFilter(fates.select("key")), keyed_rows(docs)
@@ -61,7 +65,9 @@ def keep_one_per_class(docs: DataFrame, similarity: Similarity = Similarity()) -
     return involved.certain_misses(rows).union(once).select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _classes(
+    docs: DataFrame, similarity: Similarity, find_links: Callable[[DataFrame, _Search], DataFrame]
+) -> tuple[DataFrame, DataFrame]:
     """The `key` and `digest` of every row, and for each digest with any link, its `links` and its class's `leader`."""
     texts = keyed_texts(docs)
     sketches = materialize(_sketch(spread(texts), similarity))
@@ -71,12 +77,14 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
         *(F.any_value(name).alias(name) for name in ("size", "bands")),
     )
     distinct = materialize(copies)
-    survivors = materialize(_prune(_tiles(distinct), similarity))
-    needed = BlockedBloomFilter(survivors.select("key").distinct()).possible_hits(texts).distinct()
-    verified = materialize(_verify(survivors.join(needed, "key"), similarity))
 
-    components = connected_components(verified.selectExpr("digest AS a", "root AS b")).toDF("digest", "component")
-    near = verified.groupBy("digest").agg(F.sum("links").alias("near")).join(components, "digest")
+    def search(tiles: DataFrame) -> DataFrame:
+        survivors = materialize(_prune(tiles.join(distinct.drop("size"), "digest"), similarity))
+        needed = BlockedBloomFilter(survivors.select("key").distinct()).possible_hits(texts).distinct()
+        return materialize(_verify(survivors.join(needed, "key"), similarity))
+
+    verified = find_links(distinct.select("digest", "size", F.posexplode("bands").alias("band", "value")), search)
+    near = verified.groupBy("digest").agg(F.sum("links").alias("near")).join(_components(verified), "digest")
     linked = distinct.join(near, "digest", "left").selectExpr(
         "digest", "key", "coalesce(component, digest) AS component", "copies - 1 + coalesce(near, 0) AS links"
     )
@@ -86,6 +94,31 @@ def _classes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFr
     return sketches.select("key", "digest"), grouped
 
 
+def _all_links(bucketed: DataFrame, search: _Search) -> DataFrame:
+    return search(_tiles(_blocks(bucketed.withColumn("is_open", F.lit(True)))))
+
+
+def _connecting_links(bucketed: DataFrame, search: _Search) -> DataFrame:
+    """Enough links to give the same classes as `_all_links`, with work that is linear in a group of near copies.
+
+    First each block is compared only with itself, which already connects a dense group. The texts that this puts in
+    a bucket's largest component need no further comparing with each other.
+    """
+    blocks = materialize(_blocks(bucketed.withColumn("is_open", F.lit(True))))
+    within = search(blocks.selectExpr("digest", "band", "value", "block", "block AS low_block", "block AS high_block"))
+
+    divided = blocks.where("blocks > 1").join(_components(within), "digest", "left")
+    divided = materialize(divided.selectExpr(*bucketed.columns, "coalesce(component, digest) AS component"))
+    sizes = divided.groupBy("band", "value", "component").count()
+    largest = sizes.groupBy("band", "value").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    rest = lookup(divided, largest, "band", "value").selectExpr(*bucketed.columns, "component != largest AS is_open")
+    return within.union(search(_tiles(_blocks(materialize(rest)))))
+
+
+def _components(verified: DataFrame) -> DataFrame:
+    return connected_components(verified.selectExpr("digest AS a", "root AS b")).toDF("digest", "component")
+
+
 def _first_key() -> Column:
     return F.min_by("key", F.struct(F.col("key.doc_id").isNull(), "key"))
 
@@ -99,15 +132,30 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sketch, f"key {ROW_KEY_TYPE}, digest binary, size bigint, bands array<bigint>")
 
 
-def _tiles(distinct: DataFrame) -> DataFrame:
-    """A row for each text in each tile: its own `block` of a shared bucket, paired with every block of that bucket."""
-    banded = distinct.select("digest", "size", F.posexplode("bands").alias("band", "value"))
-    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("size") / BLOCK_SHINGLES)).alias("blocks")
-    buckets = banded.groupBy("band", "value").agg(blocks, F.count("*").alias("texts")).where("texts > 1")
-    placed = lookup(banded.drop("size"), buckets.drop("texts"), "band", "value").join(distinct.drop("size"), "digest")
-    paired = placed.selectExpr("*", "pmod(xxhash64(digest), blocks) AS block", "explode(sequence(0, blocks - 1)) other")
-    sides = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-    return paired.withColumns(sides).drop("blocks", "other")
+def _blocks(bucketed: DataFrame) -> DataFrame:
+    """Give each text of a shared bucket one of the bucket's `blocks`. Those with `is_open` fill the first few."""
+
+    def blocks_for(is_member: Column) -> Column:
+        shingles = F.sum(F.when(is_member, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(is_member) / BLOCK_TEXTS, shingles / BLOCK_SHINGLES))
+
+    is_open = F.col("is_open")
+    buckets = bucketed.groupBy("band", "value").agg(
+        F.count("*").alias("texts"),
+        blocks_for(is_open).alias("open_blocks"),
+        (blocks_for(is_open) + blocks_for(~is_open)).alias("blocks"),
+    )
+    placed = lookup(bucketed, buckets.where("texts > 1 AND open_blocks > 0").drop("texts"), "band", "value")
+    draw, first_closed = F.xxhash64("digest", "band"), F.col("open_blocks")
+    closed_block = first_closed + F.pmod(draw, F.col("blocks") - first_closed)
+    return placed.withColumn("block", F.when(is_open, F.pmod(draw, first_closed)).otherwise(closed_block))
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
+    """A row for each text in each tile. A tile is two blocks of a bucket, or one twice, of which one is open."""
+    paired = blocks.selectExpr("*", "explode(sequence(0, if(is_open, blocks, open_blocks) - 1)) AS other")
+    sides = "least(block, other) AS low_block", "greatest(block, other) AS high_block"
+    return paired.selectExpr("digest", "band", "value", "block", *sides)
 
 
 def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:

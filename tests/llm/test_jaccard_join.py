@@ -64,6 +64,23 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert kept.columns == documents(spark, []).columns and content(kept) == content(documents(spark, stay))
 
 
+@pytest.mark.parametrize("block_texts", [2, 7])
+def test_deduplication_finds_the_same_classes_without_counting_links(spark, at_scale, monkeypatch, block_texts):
+    monkeypatch.setattr(join, "BLOCK_TEXTS", block_texts)
+    docs = list(enumerate(text for _, text in corpus()))
+    kept = join.keep_one_per_class(documents(spark, docs))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({class_id for _, class_id, _ in all_pairs(docs)})
+
+
+def test_deduplicating_a_large_group_puts_each_text_in_one_tile_per_band(spark, monkeypatch):
+    tile_rows, prune = [], join._prune
+    monkeypatch.setattr(join, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(join, "_prune", lambda tiles, *rest: tile_rows.append(tiles.count()) or prune(tiles, *rest))
+    docs = [(seed, edited(prose(60, 200), seed, 2)) for seed in range(600)]
+    assert [row.doc_id for row in join.keep_one_per_class(documents(spark, docs)).collect()] == [0]
+    assert sum(tile_rows) <= len(docs) * Similarity().bands
+
+
 def test_an_empty_table(spark):
     assert join.jaccard_join(documents(spark, [])).isEmpty()
 
