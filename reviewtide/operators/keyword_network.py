@@ -1,5 +1,7 @@
 """What the use of keywords in the same reviews says about them: pairs, central words, themes and polarity."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from reviewtide.operators.cooccurrence import frequent_pairs
 from reviewtide.operators.graph import connected_components, page_rank
 from reviewtide.operators.joins import Lookup, lookup
 from reviewtide.operators.keywords import KEYWORD_KEY, complaint_rows
+from reviewtide.sizing import fits_broadcast
 from reviewtide.sources.scratch import materialize
 
 
@@ -77,12 +80,14 @@ def keyword_polarity_spread(keywords: DataFrame, lexicon_entries: DataFrame, ste
     clamped = [F.expr(f"coalesce(double(max({side}_seed)), avg({side}_score)) AS {side}_score") for side in sides]
     counts = [F.expr("max(pos_seed) IS NOT NULL AS is_seed"), F.expr("count(*) AS review_cnt")]
 
-    # While the written scores fit a broadcast, a step shuffles nothing but partial sums per keyword.
+    # A step shuffles nothing but scores and partial sums. Scores that outgrow a broadcast get links pinned by keyword.
     by_review = Lookup(links, "review_id")
-    with by_review.pinned() as pinned_links:
+    with by_review.pinned() as pinned_links, ExitStack() as more_pins:
         by_keyword = Lookup(pinned_links.select(*KEYWORD_KEY), "keyword")
         review_scores = pinned_links.groupBy("review_id").agg(*seeded)
-        for _ in range(steps):
+        for step in range(steps):
             scores = materialize(by_review.join(review_scores).groupBy("keyword").agg(*counts, *clamped))
+            if step == 0 and not fits_broadcast(scores):
+                more_pins.enter_context(by_keyword.pinned())
             review_scores = by_keyword.join(scores).groupBy("review_id").agg(*means)
     return scores
