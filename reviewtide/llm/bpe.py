@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from reviewtide.llm.corpus import ROW_KEY_TYPE, keyed_texts
 from reviewtide.llm.tasks import Batches, Columns, as_lists, map_batches, offsets_of, slices, whole_groups
 from reviewtide.llm.words import ID_LISTS, WordEncoder, concatenate_ids, pack_ids, split_words
-from reviewtide.schemas import literal_table
+from reviewtide.schemas import TEXT, literal_table, schema_of
 from reviewtide.session import settings
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
@@ -30,6 +30,8 @@ from reviewtide.sources.scratch import materialize
 _TEXT_SLICE_BYTES = 8 << 20
 _OUTLINE_SLICE_BYTES = 512 << 10
 _MAX_FREQUENT_WORD_BYTES = 256
+# Handing a row to Python costs far more than a join does, so ids are decoded several to a row.
+_IDS_PER_ROW = 8
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -68,23 +70,29 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     decoder = tokenizer.decoder
     vocabulary = literal_table(encoded.sparkSession, "piece string, id int", tokenizer.get_vocab().items())
     others = encoded.withColumn("decoded", F.lit(True)).select(F.struct("*").dropFields("ids").alias("row"), "ids")
-    tokens = others.select("row", F.posexplode_outer("ids").alias("position", "id"))
-    # Only a text's first piece carries the other columns, which also marks where the text starts.
-    first_only = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("row")).alias("row")
-    pieces = tokens.join(F.broadcast(vocabulary), "id", "left").select(first_only, "piece")
+    last_start = F.greatest(F.array_size("ids") - 1, F.lit(0))
+    runs = others.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(_IDS_PER_ROW))))
+    for place in range(_IDS_PER_ROW):
+        is_match = F.get("ids", F.col("start") + place) == F.col("id")
+        runs = runs.join(F.broadcast(vocabulary.toDF(f"piece_{place}", "id")), is_match, "left").drop("id")
+    # Only a text's first run carries the other columns, which also marks where the text starts.
+    pieces = runs.select(
+        F.when(F.col("start") == 0, F.col("row")).alias("row"),
+        F.array(*(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
+    )
 
     def starts_text(rows: pa.RecordBatch) -> np.ndarray:
         return rows["row"].is_valid().to_numpy(zero_copy_only=False)
 
     def join_pieces(batches: Batches) -> Iterator[Columns]:
         for rows, offsets in whole_groups(batches, starts_text):
-            known_before = offsets_of(rows["piece"].is_valid().to_numpy(zero_copy_only=False))
-            lists = as_lists(rows["piece"].drop_null(), known_before[offsets])
+            in_order = rows["pieces"].flatten()
+            known_before = offsets_of(in_order.is_valid().to_numpy(zero_copy_only=False))
+            lists = as_lists(in_order.drop_null(), known_before[offsets * _IDS_PER_ROW])
             texts = list(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
             yield rows["row"].take(offsets[:-1]), texts
 
-    schema = pieces.withColumnRenamed("piece", "decoded").schema
-    joined = map_batches(pieces, join_pieces, schema)
+    joined = map_batches(pieces, join_pieces, schema_of(row=pieces.schema["row"].dataType, decoded=TEXT))
     return joined.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
 
 
