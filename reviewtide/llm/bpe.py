@@ -46,8 +46,7 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 24 << 20
     """
     context = docs.sparkSession.sparkContext
     texts = spread(keyed_texts(docs))
-    with settings(docs.sparkSession, _RELEASE_SHUFFLE_FILES):
-        table = materialize(word_table(texts, tokenizer_path))
+    table = _condense(word_table(texts, tokenizer_path))
     is_frequent = _frequent(table, broadcast_bytes)
     frequent = table.where(is_frequent).toArrow().sort_by([("count", "descending")])
     frequent_words = context.broadcast(frequent["word"].combine_chunks().cast(pa.string()))
@@ -56,7 +55,7 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 24 << 20
     placed = _rare_words(texts, frequent_words).join(table.where(~is_frequent), "word").select("key", "position", "ids")
     # A document's rare words come from all over the table, so collecting them before the shuffle would save nothing.
     rare = placed.repartition("key").groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    return _assemble(_outlines(texts, frequent_words).join(rare, "key", "left"), frequent_ids)
+    return _assemble(_outlines(texts, frequent_words).join(_condense(rare), "key", "left"), frequent_ids)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -113,6 +112,12 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(distinct, encode_words, "word string, count bigint, ids array<int>")
 
 
+def _condense(rows: DataFrame) -> DataFrame:
+    """Write a result that is much smaller than the shuffles behind it, and free their disk space at once."""
+    with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+        return materialize(rows)
+
+
 def _frequent(table: DataFrame, max_bytes: int) -> Column:
     """A test for the most frequent words whose rows of the table take at most `max_bytes` together."""
     is_short = F.octet_length("word") <= _MAX_FREQUENT_WORD_BYTES
