@@ -27,7 +27,7 @@ from reviewtide.session import settings
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 
-_TEXT_SLICE_BYTES = 8 << 20
+_TEXT_SLICE_BYTES = 4 << 20
 _OUTLINE_SLICE_BYTES = 512 << 10
 _MAX_FREQUENT_WORD_BYTES = 256
 # Handing a row to Python costs far more than a join does, so ids are decoded several to a row.

@@ -20,7 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.functions.columns import ColumnOrName
-from reviewtide.llm.tasks import ship_library
+from reviewtide.llm.tasks import prepare_session
 
 UNIFORM_LANES = 128
 SIGN_LANES = 128
@@ -57,7 +57,7 @@ def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
 
 
 def _apply(function: Callable[..., pa.Array], result_type: str, *arguments: ColumnOrName) -> Column:
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     return F.arrow_udf(function, result_type)(*arguments)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.llm.adam import minimize
 from reviewtide.llm.gru import PADDING, BiGru
-from reviewtide.llm.tasks import offsets_of, ship_library, utf8_bytes
+from reviewtide.llm.tasks import offsets_of, prepare_session, utf8_bytes
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.schemas import literal_table
 from reviewtide.sizing import spread
@@ -81,13 +81,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, unchanged, in which `identify_languages` finds a language with at least `min_score`."""
-    # A plain filter would be pushed below the prediction, and below the step that spreads small input over the cores.
+    # A plain filter would take the prediction with it below the step that spreads small input over the cores.
     accepted = (F.col("prediction.lang_pred") != UNDETERMINED) & (F.col("prediction.score") >= min_score)
     return _predicted(docs, model).select(F.inline(F.when(accepted, F.array("row"))))
 
 
 def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     text = F.when(F.col("text").rlike(_LETTER), F.col("text")).otherwise("")
     return spread(docs).select(F.struct("*").alias("row"), _prediction(text, model).alias("prediction"))
 

@@ -25,12 +25,24 @@ Columns = Iterable[pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 256
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready to run this package's code in its tasks.
+
+    Unless the session says otherwise, Arrow batches are limited to 8 MB. At Spark's default, the copies of a batch of
+    texts in the JVM and in Python take hundreds of megabytes per core outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once, so that it need not be installed on them."""
     with _shipping:
         if spark.sparkContext in _shipped_to:
@@ -57,12 +69,15 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields its batches as columns in the order of `schema`."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_schema(schema))
 
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
+        # The worker may now stay idle beside busy ones.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, schema)
 
