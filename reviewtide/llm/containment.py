@@ -1,4 +1,4 @@
-"""Word shingles as column expressions, and the exact share of a reference text's shingles that a document contains."""
+"""Word shingles as column expressions, and the exact share of a needle, a short text, that a document contains."""
 
 import math
 
@@ -48,7 +48,7 @@ def least_shared(size: int, threshold: float) -> int:
 
 
 def join_index(rows: DataFrame, index: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
-    """Join the corpus's shingles or bands to an index of reference texts.
+    """Join the corpus's shingles or bands to an index of needles.
 
     The corpus side is many times the size of the corpus, so the index is worth broadcasting far beyond the session's
     limit. It is measured first, and one over `MAX_INDEX_BROADCAST_BYTES` is joined by a shuffle that splits hot keys.
@@ -60,14 +60,14 @@ def join_index(rows: DataFrame, index: DataFrame, *keys: str, how: str = "inner"
     return lookup(rows, index, *keys, how=how)
 
 
-def verify(candidates: DataFrame, found: DataFrame, references: DataFrame, threshold: float) -> DataFrame:
-    """The candidates (key, reference) that reach the threshold, with `shared`, `size` and their `containment`.
+def verify(candidates: DataFrame, found: DataFrame, needles: DataFrame, threshold: float) -> DataFrame:
+    """The candidates (key, needle) that reach the threshold, with `shared`, `size` and their `containment`.
 
-    `found` holds rows (key, shingle) of the documents, and `references` rows (reference, shingles). Shingles are
+    `found` holds rows (key, shingle) of the documents, and `needles` rows (needle, shingles). Shingles are
     compared as strings, and each counts once.
     """
-    distinct = references.select("reference", F.array_distinct("shingles").alias("shingles"))
-    index = distinct.select("reference", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    overlaps = join_index(found, index, "shingle").groupBy("key", "reference", "size")
-    measured = overlaps.agg(F.count_distinct("shingle").alias("shared")).join(candidates, ["key", "reference"], "semi")
+    distinct = needles.select("needle", F.array_distinct("shingles").alias("shingles"))
+    index = distinct.select("needle", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    overlaps = join_index(found, index, "shingle").groupBy("key", "needle", "size")
+    measured = overlaps.agg(F.count_distinct("shingle").alias("shared")).join(candidates, ["key", "needle"], "semi")
     return measured.withColumn("containment", F.col("shared") / F.col("size")).where(F.col("containment") >= threshold)

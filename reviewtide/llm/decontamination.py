@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from reviewtide.llm.bloom import BlockedBloomFilter
 from reviewtide.llm.containment import join_index, least_shared, shingle_hashes, shingles, verify, words
 from reviewtide.llm.corpus import check_fraction, keyed_rows, keyed_texts, row_key
-from reviewtide.operators.joins import lookup
-from reviewtide.schemas import literal_table
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 
 _MAX_COLLISIONS_NEEDED = 16
+# Class c holds the sizes with c binary digits, and no array has 2^31 elements.
+_SIZE_CLASSES = range(1, 32)
 
 
 class Tuning(NamedTuple):
@@ -68,7 +68,7 @@ def find_contamination(
     """
     return _matches(docs, items, width, threshold, miss_probability).select(
         "key.doc_id",
-        "reference.item_id",
+        "needle.item_id",
         F.col("shared").alias("shared_shingles"),
         F.col("size").cast("bigint").alias("item_shingles"),
         "containment",
@@ -89,35 +89,31 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float, mi
     check_fraction("threshold", threshold)
     check_fraction("miss_probability", miss_probability)
     texts = keyed_texts(docs)
-    item_words = items.select(row_key("item_id").alias("reference"), words("text").alias("words")).distinct()
+    item_words = items.select(row_key("item_id").alias("needle"), words("text").alias("words")).distinct()
     candidates = materialize(_candidates(spread(texts), item_words, width, threshold, miss_probability))
 
     suspects = BlockedBloomFilter(candidates.select("key")).possible_hits(texts)
     found = suspects.select("key", F.explode(shingles(words("text"), width)).alias("shingle"))
-    references = item_words.select("reference", shingles(F.col("words"), width).alias("shingles"))
-    return verify(candidates, found, references, threshold)
+    needles = item_words.select("needle", shingles(F.col("words"), width).alias("shingles"))
+    return verify(candidates, found, needles, threshold)
 
 
 def _candidates(
     texts: DataFrame, item_words: DataFrame, width: int, threshold: float, miss_probability: float
 ) -> DataFrame:
-    """The pairs (key, reference) whose signatures collide often enough."""
-    items = materialize(_signatures(item_words, "reference", F.array_distinct(shingle_hashes(F.col("words"), width))))
-    item_classes = [row.size_class for row in items.select("size_class").distinct().collect()]
-    tunings = {size_class: tune(2 ** (size_class - 1), threshold, miss_probability) for size_class in item_classes}
-    settings = literal_table(
-        texts.sparkSession,
-        "size_class int, extra_bits int, needed int",
-        [(size_class, *tuning) for size_class, tuning in tunings.items()],
-    )
-    index = lookup(items, settings, "size_class").drop("size_class").withColumnRenamed("gap", "item_gap")
-
-    most_bits = F.lit(max((tuning.extra_bits for tuning in tunings.values()), default=0))
+    """The pairs (key, needle) whose signatures collide often enough."""
+    tunings = [tune(2 ** (size_class - 1), threshold, miss_probability) for size_class in _SIZE_CLASSES]
+    by_class = {name: F.lit(list(values)) for name, values in zip(Tuning._fields, zip(*tunings))}
+    items = _signatures(item_words, "needle", F.array_distinct(shingle_hashes(F.col("words"), width)))
+    tuned = items.withColumns({name: F.element_at(values, F.col("size_class")) for name, values in by_class.items()})
+    index = tuned.drop("size_class").withColumnRenamed("gap", "item_gap")
+
+    most_bits = F.lit(index.agg(F.max("extra_bits")).first()[0] or 0)
     documents = _signatures(texts, "key", shingle_hashes(words("text"), width)).where(_leads_bin("gap", most_bits))
     collisions = join_index(documents, index, "value").where(
         _leads_bin("gap", F.col("extra_bits")) & _leads_bin("item_gap", F.col("extra_bits"))
     )
-    return collisions.groupBy("key", "reference", "needed").count().where("count >= needed").select("key", "reference")
+    return collisions.groupBy("key", "needle", "needed").count().where("count >= needed").select("key", "needle")
 
 
 def _signatures(rows: DataFrame, owner: str, hashes: Column) -> DataFrame:

@@ -5,6 +5,7 @@ shingles, so each passage of a notice lies whole in some window. That bounds the
 the bands are chosen for that bound. Everything runs in the JVM, in one scan of the documents.
 """
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -15,8 +16,6 @@ from pyspark.sql import functions as F
 from reviewtide.llm.containment import join_index, least_shared, shingles, verify, words
 from reviewtide.llm.corpus import check_fraction, keyed_texts
 from reviewtide.llm.license_templates import DEFAULT_TEMPLATES, Template
-from reviewtide.operators.joins import lookup
-from reviewtide.schemas import literal_table
 from reviewtide.sizing import fixed_partitions, spread
 from reviewtide.sources.scratch import materialize
 
@@ -24,6 +23,7 @@ SHINGLE_WORDS = 3
 STRIDE = 8
 WINDOW = 2 * STRIDE
 _HASH_BUDGET = 192
+_TEMPLATES_TYPE = "array<struct<license: string, kind: string, text: string>>"
 
 
 class Banding(NamedTuple):
@@ -64,18 +64,18 @@ def scan_licenses(
     """
     check_fraction("threshold", threshold)
     check_fraction("miss_probability", miss_probability)
-    numbered = [(number, *template) for number, template in enumerate(templates)]
-    references = literal_table(docs.sparkSession, "number int, license string, kind string, text string", numbered)
-    references = references.select(
-        F.struct("number", "license", "kind").alias("reference"),
+    listed = F.from_json(F.lit(json.dumps([template._asdict() for template in templates])), _TEMPLATES_TYPE)
+    numbered = docs.sparkSession.range(1).select(F.posexplode(listed)).select("pos", "col.*")
+    needles = numbered.select(
+        F.struct("pos", "license", "kind").alias("needle"),
         shingles(words("text"), SHINGLE_WORDS).alias("shingles"),
     )
-    bandings = {size: banding_for(size, threshold, miss_probability) for size in range(1, STRIDE + 1)}
+    bandings = [banding_for(size, threshold, miss_probability) for size in range(1, STRIDE + 1)]
 
-    windows = materialize(_overlapping(_windows(spread(keyed_texts(docs))), references))
-    candidates = _retrieve(windows, _passages(references), bandings)
+    windows = materialize(_overlapping(_windows(spread(keyed_texts(docs))), needles))
+    candidates = _retrieve(windows, _passages(needles), bandings)
     found = windows.select("key", F.explode("shingles").alias("shingle"))
-    matches = verify(candidates, found, references, threshold).groupBy("key", "reference.license", "reference.kind")
+    matches = verify(candidates, found, needles, threshold).groupBy("key", "needle.license", "needle.kind")
     return matches.agg(F.max("containment").alias("containment")).select("key.doc_id", "license", "kind", "containment")
 
 
@@ -85,7 +85,7 @@ def _windows(texts: DataFrame) -> DataFrame:
     return starts.select("key", F.slice("words", F.col("start") + 1, WINDOW + SHINGLE_WORDS - 1).alias("words"))
 
 
-def _overlapping(windows: DataFrame, references: DataFrame) -> DataFrame:
+def _overlapping(windows: DataFrame, needles: DataFrame) -> DataFrame:
     """The `shingles` of the windows that share any with a template.
 
     The other windows have similarity 0 with every passage. They can neither collide in a band nor add to a
@@ -93,33 +93,31 @@ def _overlapping(windows: DataFrame, references: DataFrame) -> DataFrame:
     """
     offsets = windows.withColumn("offset", F.explode(F.lit(list(range(WINDOW)))))
     shingle = F.xxhash64(*(F.get("words", F.col("offset") + step) for step in range(SHINGLE_WORDS)))
-    known = references.select(F.explode("shingles").alias("text")).select(F.split("text", " ").alias("words"))
+    known = needles.select(F.explode("shingles").alias("text")).select(F.split("text", " ").alias("words"))
     known = known.select(F.xxhash64(*(F.get("words", step) for step in range(SHINGLE_WORDS))).alias("shingle"))
     hits = join_index(offsets.withColumn("shingle", shingle), known.distinct(), "shingle", how="semi")
     overlapping = hits.select("key", "words").distinct()
     return overlapping.select("key", shingles(F.col("words"), SHINGLE_WORDS).alias("shingles"))
 
 
-def _passages(references: DataFrame) -> DataFrame:
+def _passages(needles: DataFrame) -> DataFrame:
     """Templates cut into even runs. If a template is contained to the threshold, so is one of its passages."""
-    sized = references.where("size(shingles) > 0").selectExpr("*", f"ceil(size(shingles) / {STRIDE}) AS parts")
+    sized = needles.where("size(shingles) > 0").selectExpr("*", f"ceil(size(shingles) / {STRIDE}) AS parts")
     parts = sized.selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
     start, stop = (F.expr(f"int({part} * size(shingles) div parts)") for part in ("part", "(part + 1)"))
-    return parts.select("reference", F.array_distinct(F.slice("shingles", start + 1, stop - start)).alias("shingles"))
+    return parts.select("needle", F.array_distinct(F.slice("shingles", start + 1, stop - start)).alias("shingles"))
 
 
-def _retrieve(windows: DataFrame, passages: DataFrame, bandings: dict[int, Banding]) -> DataFrame:
-    """The pairs (key, reference) in which a window and a passage agree on a whole band."""
-    spark = windows.sparkSession
-    by_size = literal_table(spark, "size int, rows int, bands int", [(size, *bandings[size]) for size in bandings])
-    tuned = lookup(passages.withColumn("size", F.size("shingles")), by_size, "size")
-    index = _hashed(tuned).select("reference", F.explode(_bands(F.col("rows"), F.col("bands"))).alias("band"))
+def _retrieve(windows: DataFrame, passages: DataFrame, bandings: list[Banding]) -> DataFrame:
+    """The pairs (key, needle) in which a window and a passage agree on a band. `bandings` go by passage size."""
+    of_size = (F.element_at(F.lit(list(values)), F.size("shingles")) for values in zip(*bandings))
+    index = _hashed(passages).select("needle", F.explode(_bands(*of_size)).alias("band"))
 
     # Sorted, so that each number of rows ends up with the most bands that any passage uses.
-    widest = dict(sorted(bandings.values()))
+    widest = dict(sorted(bandings))
     all_bands = F.concat(*(_bands(F.lit(rows), F.lit(bands)) for rows, bands in widest.items()))
     signed = _hashed(windows.repartition(fixed_partitions(windows))).select("key", F.explode(all_bands).alias("band"))
-    return join_index(signed, index.distinct(), "band").select("key", "reference").distinct()
+    return join_index(signed, index.distinct(), "band").select("key", "needle").distinct()
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

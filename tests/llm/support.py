@@ -15,7 +15,7 @@ SYLLABLES = {
     "cc": "가 나 다 소 음 고 장 요".split(),
 }
 # Names that the operators use for columns of their own.
-CLASHING = "key row value band shard words size count digest ids shingle reference position _block score".split()
+CLASHING = "key row value band shard words size count digest ids shingle needle position _block score".split()
 ODD_TEXTS = [
     None,
     "",
