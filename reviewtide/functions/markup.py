@@ -1,8 +1,6 @@
 """HTML to plain text, with built-in expressions only."""
 
 import json
-from collections.abc import Callable
-from functools import reduce
 from html.entities import name2codepoint
 
 from pyspark.sql import Column
@@ -16,8 +14,8 @@ _HIDDEN_ELEMENT = r"(script|style)(?=[\s/>])[^>]*+>.*?</\1(?=[\s/>])[^>]*+>"
 _TAG = r"[/!]?[a-z][^>]*+>"
 _MARKUP = rf"(?is)<(?:{_COMMENT}|{_HIDDEN_ELEMENT}|{_TAG})"
 
-# For comments, scripts and styles: the closer, and the opener's first two characters.
-_CLOSERS_AND_OPENERS = {"-->": "<!(?=--)", r"</script[\s/>]": "<s(?=cript)", r"</style[\s/>]": "<s(?=tyle)"}
+# For tags, comments, scripts and styles: the closer, and the start of the opener.
+_CLOSERS_AND_OPENERS = {">": "<", "-->": "<!(?=--)", r"</script[\s/>]": "<s(?=cript)", r"</style[\s/>]": "<s(?=tyle)"}
 _ESCAPE, _ESCAPED, _DISARMED = "\x01", "\x01a", "\x01b"
 _SHORT_BYTES = 1024
 
@@ -48,27 +46,14 @@ def clean_html(html: ColumnOrName) -> Column:
 def _remove_markup_in_linear_time(html: Column) -> Column:
     """Removes what `_MARKUP` does, without letting any opener search the rest of the text for a closer in vain.
 
-    Nothing after the last `>` is markup. Before it, the openers beyond the last closer of their kind are disarmed by a
-    mark after their second character, which makes plain text of `<!--` and a plain tag of `<script` and `<style`.
+    The openers beyond the last closer of their kind are first disarmed by a mark, which makes plain text of `<b` and
+    `<!--`, and a plain tag of `<script` and `<style`. The mark's own character is escaped meanwhile.
     """
-
-    def change_end(text: Column, last: str, change: Callable[[Column, Column], list[Column]]) -> Column:
-        def cut(whole: Column) -> Column:
-            head = F.regexp_extract(whole, rf"(?is)\A(?:.*{last})?", 0)
-            return bind(head, lambda start: F.concat(*change(start, F.substr(whole, F.length(start) + 1))))
-
-        return bind(text, cut)
-
-    def disarm(text: Column, closer: str) -> Column:
-        opener = f"(?i){_CLOSERS_AND_OPENERS[closer]}"
-        return change_end(text, closer, lambda head, tail: [head, F.regexp_replace(tail, opener, f"$0{_DISARMED}")])
-
-    def remove(closed: Column) -> Column:
-        safe = reduce(disarm, _CLOSERS_AND_OPENERS, F.replace(closed, F.lit(_ESCAPE), F.lit(_ESCAPED)))
-        plain = F.replace(F.regexp_replace(safe, _MARKUP, ""), F.lit(_DISARMED))
-        return F.replace(plain, F.lit(_ESCAPED), F.lit(_ESCAPE))
-
-    return change_end(html, ">", lambda head, tail: [remove(head), tail])
+    safe = F.replace(html, F.lit(_ESCAPE), F.lit(_ESCAPED))
+    for closer, opener in _CLOSERS_AND_OPENERS.items():
+        safe = F.regexp_replace(safe, rf"(?is)\A.*{closer}|{opener}", f"$0{_DISARMED}")
+    plain = F.replace(F.regexp_replace(safe, _MARKUP, ""), F.lit(_DISARMED))
+    return F.replace(plain, F.lit(_ESCAPED), F.lit(_ESCAPE))
 
 
 def decode_entities(text: Column) -> Column:
