@@ -10,6 +10,7 @@ from reviewtide.functions.measures import is_labelled
 from reviewtide.functions.text import Tokenizer, hangul_tokens
 from reviewtide.operators.joins import with_review
 from reviewtide.operators.word_lists import WordList
+from reviewtide.sizing import fits_broadcast
 
 KEYWORD_KEY = ["review_id", "keyword"]
 
@@ -59,7 +60,8 @@ def count_tokens(reviews: DataFrame) -> DataFrame:
 
 def unstored_keywords(extracted: DataFrame, stored: DataFrame) -> DataFrame:
     """The extracted rows whose review and keyword are not stored yet, with any frequency."""
-    return extracted.join(stored.select(*KEYWORD_KEY).distinct(), KEYWORD_KEY, "anti")
+    pairs = stored.select(*KEYWORD_KEY)
+    return extracted.join(pairs if fits_broadcast(pairs) else pairs.distinct(), KEYWORD_KEY, "anti")
 
 
 def first_keyword_rows(keywords: DataFrame) -> DataFrame:

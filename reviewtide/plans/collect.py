@@ -50,7 +50,7 @@ def prepare_posts(store: Store, responses: DataFrame, targets: DataFrame, run_da
 def report_collection(posts: DataFrame, inserted: DataFrame, targets: DataFrame) -> Collection:
     """Report the counts of every category in name order, and then their total."""
     counts = ingest_counts(posts, inserted, targets)
-    report("collected", counts.repartition(1).sortWithinPartitions(F.asc_nulls_last("category")))
+    report("collected", counts.coalesce(1).sortWithinPartitions(F.asc_nulls_last("category")))
     return Collection(inserted, counts)
 
 

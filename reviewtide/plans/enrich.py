@@ -54,12 +54,16 @@ def append_keywords(store: Store, extract: KeywordExtractor = with_tokens) -> Da
 def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = with_tokens) -> Enrichment:
     """Give the pending reviews their keywords and labels, and write nothing of the finished ones.
 
-    The label is what marks a review as finished, so it is written last. After a stop the reviews are still pending,
+    The label is what marks a review as finished, so it is committed last. After a stop the reviews are still pending,
     and the next run skips the keyword rows that are already there.
     """
     pending = store.reviews.read().where(is_pending())
-    keywords = append_keywords(store, extract)
-    store.reviews.update(is_pending(), lexicon.label)
+    keywords, commit_labels = run_together(
+        store.spark,
+        lambda: append_keywords(store, extract),
+        lambda: store.reviews.prepare_update(is_pending(), lexicon.label),
+    )
+    commit_labels()
     label_counts = sentiment_counts(store.reviews.read())
     run_together(
         store.spark,

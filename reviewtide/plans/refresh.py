@@ -19,7 +19,7 @@ from reviewtide.plans.concurrency import run_together
 from reviewtide.plans.enrich import Enrichment, enrich_pending, store_keywords
 from reviewtide.plans.publish import export_keyword_context, export_reviews, publish_report
 from reviewtide.plans.rules import Rules
-from reviewtide.sizing import spread
+from reviewtide.sizing import fixed_partitions, is_small, spread
 from reviewtide.sources.csv_export import CsvExport
 from reviewtide.sources.landing import read_responses
 from reviewtide.sources.scratch import materialize, scratch_scope
@@ -72,7 +72,7 @@ def full_refresh(
 def _publish(
     store: Store, watch: IssueWatch, run_day: date, folder: str
 ) -> tuple[DataFrame, DataFrame, CsvExport, CsvExport]:
-    """The spikes, the summary and both exports. Keyword rows meet their reviews once for the three that need them."""
+    """The spikes, the summary and both exports."""
     products, reviews, keywords = (table.read() for table in store.tables.values())
 
     def spikes(context: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def _publish(
 
     def keyword_outputs() -> list:
         with scratch_scope():
-            context = materialize(keyword_context(keywords, reviews, products))
+            context = _shared_context(keywords, reviews, products)
             steps = lambda: spikes(context), lambda: summary(context), lambda: export_keyword_context(context, folder)
             return run_together(store.spark, *steps)
 
@@ -99,6 +99,14 @@ def _publish(
     return *reports, reviews_export, keywords_export
 
 
+def _shared_context(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Keyword rows meet their reviews once, for the spikes, the summary and the export together."""
+    if is_small(keywords):
+        # The few files of a small table differ in size, and the largest would keep the other cores waiting.
+        keywords = keywords.repartition(fixed_partitions(keywords), "id")
+    return materialize(keyword_context(keywords, reviews, products))
+
+
 def incremental_refresh(
     spark: SparkSession, landing_folder: str, store_folder: str, run_time: datetime, rules: Rules | None = None
 ) -> tuple[Collection, Enrichment]:

@@ -10,6 +10,7 @@ from reviewtide.defaults import LABELS
 from reviewtide.operators import catalog_quality, integrity
 from reviewtide.operators.keywords import with_keyword_rows
 from reviewtide.plans import enrich, feeds, refresh
+from reviewtide.plans.concurrency import run_together
 from reviewtide.plans.rules import Rules
 from reviewtide.queries import SNAPSHOT_DAY
 from reviewtide.sources.landing import land_responses
@@ -44,8 +45,12 @@ def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DAY) -> DataFrame:
     """Run the whole weekly job; one row about the final store and what was published."""
     snapshot, landing = Snapshot(spark, data_dir), ScratchFolder(spark).path
-    store, rules = Store.working_copy(snapshot), Rules.from_snapshot(snapshot)
-    land_responses(snapshot.spread("search_responses"), landing)
+    store, rules, _ = run_together(
+        spark,
+        lambda: Store.working_copy(snapshot),
+        lambda: Rules.from_snapshot(snapshot),
+        lambda: land_responses(snapshot.spread("search_responses"), landing),
+    )
     run = refresh.full_refresh(spark, landing, store.folder, datetime.combine(run_day, time()), rules)
     spiking = F.array_intersect(rules.watch.all_terms(), F.collect_list("keyword"))
     return run.summary.select(

@@ -113,11 +113,11 @@ class Table:
         self._commit(state, [*state.parts, Part(state.version + 1, None, withdraws=name)], last_id=state.last_id)
         self.fold()
 
-    def update(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Exchange the rows that meet a condition for `change` of them, which keeps their unique keys.
+    def prepare_update(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
+        """Write `change` of the rows that meet a condition, and return the function that puts it in their place.
 
-        The latest writes simply drop out if all their rows change, so labelling what was just appended leaves nothing
-        to withdraw.
+        The change keeps their keys, which are unique. The latest writes simply drop out if all their rows change, so
+        labelling what was just appended leaves nothing to withdraw.
         """
 
         def changes_whole(part: Part) -> bool:
@@ -130,11 +130,16 @@ class Table:
             kept.pop()
         dropped = state.parts[len(kept) :]
         reaches_back = any(part.withdraws for part in dropped) or not self._scan(kept).where(condition).isEmpty()
-        if reaches_back or dropped:
-            draft = self.draft(change(spread(self._scan(state.parts).where(condition))))
+        if not (reaches_back or dropped):
+            return lambda: None
+        draft = self.draft(change(spread(self._scan(state.parts).where(condition))))
+
+        def commit() -> None:
             self._commit(state, [*kept, Part(state.version + 1, draft.name, draft.name if reaches_back else None)])
             self.fold()
 
+        return commit
+
     def fold(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = 32) -> None:
         """Keep many small writes from piling up, by rewriting every `fan_in` of them as one.
 
@@ -174,7 +179,7 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         name = f"{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self.folder / name)
+        rows.write.parquet(self.folder / name, compression="zstd")
         return name
 
     def _path(self, name: str | None) -> str | None:

@@ -78,16 +78,16 @@ def test_an_update_writes_only_the_changed_rows(spark, keyed):
 
     keyed.replace(stated(spark, "old", 1, 2, 3))
     keyed.append(stated(spark, "new", 4, 5))
-    keyed.update(F.col("state") == "new", finish)
+    keyed.prepare_update(F.col("state") == "new", finish)()
     assert len(keyed.paths()) == 2 and "Join" not in physical_plan(keyed.read())
 
     before = rows_on_disk(keyed.folder.path)
-    keyed.update(F.col("id") == 2, finish)
+    keyed.prepare_update(F.col("id") == 2, finish)()
     assert rows_on_disk(keyed.folder.path) == before + 1
     assert content(keyed.read()) == [(1, "old"), (2, "done"), (3, "old"), (4, "done"), (5, "done")]
 
     version = keyed.version()
-    keyed.update(F.col("state") == "new", finish)
+    keyed.prepare_update(F.col("state") == "new", finish)()
     assert keyed.version() == version
 
 
