@@ -55,7 +55,9 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 24 << 20
     placed = _rare_words(texts, frequent_words).join(table.where(~is_frequent), "word").select("key", "position", "ids")
     # A document's rare words come from all over the table, so collecting them before the shuffle would save nothing.
     rare = placed.repartition("key").groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    return _assemble(_outlines(texts, frequent_words).join(_condense(rare), "key", "left"), frequent_ids)
+    # A broadcast join would put outlining and assembling into one task, which then needs a Python worker for each.
+    documents = _outlines(texts, frequent_words).join(_condense(rare).hint("merge"), "key", "left")
+    return _assemble(documents, frequent_ids)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
