@@ -3,10 +3,11 @@
 import re
 from collections import Counter
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 from zlib import crc32
 
+from reviewtide.llm.html_tokens import EndTag, StartTag, tokenize
+
 TEXT, ROOT, OTHER = "#text", "#root", "#other"
 
 # HTML elements by the part that they play in a page's layout.
@@ -53,11 +54,9 @@ _HINT_PATTERNS = [re.compile(pattern) for pattern in HINTS.values()]
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _NAME_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Python refuses to convert numbers of thousands of digits.
-_ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 
-Attributes = list[tuple[str, str | None]]
+Attributes = dict[str, str]
 
 
 class Node(NamedTuple):
@@ -72,26 +71,31 @@ class Node(NamedTuple):
     linked: int = 0
 
 
-class Page(HTMLParser):
+class Page:
     """A parsed page: its `title`, its `nodes` in page order, and the `blocks` of text of its text nodes.
 
-    Inside a block, references are decoded and white space becomes one space. One `<br>` is white space, and two in a
+    Inside a block, entities are decoded and white space becomes one space. One `<br>` is white space, and two in a
     row end the block.
     """
 
     def __init__(self, html: str | None):
-        super().__init__()
         self.title, self.blocks, self.nodes = "", [], [Node(-1, 0, _TAG_NUMBERS[ROOT])]
         # The open block elements, innermost last, each with its node, or None if it is hidden.
         self._open, self._open_counts = [(ROOT, 0)], Counter()
         self._pieces, self._linked, self._link_depth, self._after_break = [], 0, None, False
         # The element whose content is being passed over, and the tags that are open from it on.
         self._skipped_tag, self._skipped_counts = None, Counter()
-        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", (html or "").removeprefix("\ufeff")))
-        self.close()
+        for token in tokenize((html or "").removeprefix("\ufeff")):
+            match token:
+                case StartTag(tag, attrs):
+                    self._start_tag(tag, attrs)
+                case EndTag(tag):
+                    self._end_tag(tag)
+                case text:
+                    self._text(text)
         self._end_block()
 
-    def handle_starttag(self, tag: str, attrs: Attributes) -> None:
+    def _start_tag(self, tag: str, attrs: Attributes) -> None:
         if self._skipped_tag:
             self._skipped_counts[tag] += 1
         elif tag in _WITHOUT_NODE:
@@ -104,11 +108,11 @@ class Page(HTMLParser):
         elif tag in _WITHOUT_PROSE or (tag in _INLINE and _is_hidden(attrs)):
             self._skipped_tag, self._skipped_counts = tag, Counter([tag])
         elif tag == "a":
-            self._link_depth = len(self._open) if any(name == "href" for name, _ in attrs) else None
+            self._link_depth = len(self._open) if "href" in attrs else None
         elif tag not in _INLINE:
             self._open_block(tag, attrs)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if self._skipped_tag and self._skipped_counts[tag]:
             self._skipped_counts[tag] -= 1
             if not self._skipped_counts[self._skipped_tag]:
@@ -121,7 +125,7 @@ class Page(HTMLParser):
             while self._close_innermost() != tag:
                 continue
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, data: str) -> None:
         if self._skipped_tag == "title":
             self.title += data
         elif not self._skipped_tag:
@@ -136,7 +140,7 @@ class Page(HTMLParser):
         parent, node = self._open[-1][1], None
         if parent is not None and not _is_hidden(attrs):
             node, kind = len(self.nodes), tag if tag in _TAG_NUMBERS else OTHER
-            names = [value for name, value in attrs if value and name in _NAMING_ATTRIBUTES]
+            names = [value for name, value in attrs.items() if value and name in _NAMING_ATTRIBUTES]
             naming = _read_names(" ".join([tag, *names] if kind == OTHER else names))
             self.nodes.append(Node(parent, len(self._open), _TAG_NUMBERS[kind], *naming))
         self._open.append((tag, node))
@@ -169,7 +173,4 @@ def _read_names(names: str) -> tuple[int, int]:
 
 
 def _is_hidden(attrs: Attributes) -> bool:
-    for name, value in attrs:
-        if name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
-            return True
-    return False
+    return "hidden" in attrs or ("style" in attrs and bool(_HIDING_STYLE.search(attrs["style"])))

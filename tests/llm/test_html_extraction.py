@@ -1,5 +1,6 @@
 """Main text extraction: the parser, exact inference, and held-out pages. The pages are made up for the tests."""
 
+import time
 from itertools import product
 from random import Random
 
@@ -59,6 +60,13 @@ def test_blocks_of_broken_and_tricky_html(html, blocks):
     assert Page(html).blocks == blocks
 
 
+@pytest.mark.parametrize("unit", ["<b ", "<!-- >", "<script>", '<a x="', "<a x= ", "<![", "<a x='\">"])
+def test_a_megabyte_of_unclosed_markup_is_read_in_seconds(unit):
+    started = time.monotonic()
+    assert Page("text<p>" + unit * (10**6 // len(unit))).blocks == ["text"]
+    assert time.monotonic() - started < 10
+
+
 def test_optional_end_tags_do_not_deepen_the_tree():
     assert max(node.depth for node in Page("<ul>" + "<li><p><b>a" * 100).nodes) == 4
 
