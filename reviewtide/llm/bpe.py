@@ -28,7 +28,7 @@ from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 
 _TEXT_SLICE_BYTES = 4 << 20
-_OUTLINE_SLICE_BYTES = 512 << 10
+_OUTLINE_SLICE_BYTES = 1 << 20
 _MAX_FREQUENT_WORD_BYTES = 256
 # Handing a row to Python costs far more than a join does, so ids are decoded several to a row.
 _IDS_PER_ROW = 8
@@ -151,15 +151,16 @@ def _outlines(texts: DataFrame, frequent_words: Broadcast) -> DataFrame:
             numbers = pc.index_in(words, frequent_words.value).fill_null(-1).to_numpy() + 1
             # Bytes of equal weight compress best side by side.
             planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
-            yield batch["key"], [compressor.compress(planes[:, a:b].tobytes()) for a, b in pairwise(offsets)]
+            outlines = [compressor.compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)]
+            yield batch["key"], 4 * np.diff(offsets), outlines
 
-    return map_batches(texts, outline, f"key {ROW_KEY_TYPE}, outline binary")
+    return map_batches(texts, outline, f"key {ROW_KEY_TYPE}, unpacked_bytes bigint, outline binary")
 
 
 def _assemble(documents: DataFrame, frequent_ids: Broadcast) -> DataFrame:
     def assemble(batches: Batches) -> Iterator[Columns]:
         decompress = zstandard.ZstdDecompressor().decompress
-        for batch in slices(batches, "outline", _OUTLINE_SLICE_BYTES):
+        for batch in slices(batches, "unpacked_bytes", _OUTLINE_SLICE_BYTES):
             outlines = map(decompress, batch["outline"].to_pylist())
             planes = [np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines]
             offsets = offsets_of(np.array([plane.shape[1] for plane in planes]))

@@ -83,9 +83,14 @@ def map_batches(
 
 
 def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:
-    """The same rows in batches that hold at most `max_bytes` of a string or binary column, plus one value."""
+    """The same rows in batches that hold at most `max_bytes` of a column, plus one value.
+
+    The column holds strings, binary values, or integers that stand for so many bytes.
+    """
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+        values = batch[column]
+        sizes = values if pa.types.is_integer(values.type) else pc.binary_length(values)
+        starts = offsets_of(sizes.fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, len(batch)]):
             yield batch[start:stop]
