@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewtide.operators import keyword_network, label_quality, sentiment
+from reviewtide.operators import aspects, keyword_network, label_quality, sentiment
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.operators.word_lists import WordList
 from reviewtide.plans import enrich
@@ -22,6 +22,13 @@ def sentiment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return lexicon.score(reviews)
 
 
+def aspect_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that each category is praised or faulted for, clause by clause, hidden complaints included."""
+    reviews, lexicon = _reviews_and_lexicon(spark, data_dir)
+    products, nouns = Snapshot(spark, data_dir).tables("products", "noun_dictionary")
+    return aspects.aspect_sentiment(reviews, products, lexicon, nouns)
+
+
 def label_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's stored label or, while it is pending, the lexicon's; nothing is written."""
     reviews, lexicon = _reviews_and_lexicon(spark, data_dir)

@@ -41,7 +41,7 @@ def test_items_are_parsed_and_cleaned_in_one_place_each(spark, small_sample):
     assert sum("script|style" in step for step in steps) == 1
 
 
-@pytest.mark.parametrize("name", ["dictionary_noun_keywords", "lexicon_change_impact"])
+@pytest.mark.parametrize("name", ["dictionary_noun_keywords", "lexicon_change_impact", "aspect_sentiment"])
 def test_long_word_lists_send_each_text_to_python_once(spark, small_sample, name):
     assert physical_plan(QUERIES[name](spark, small_sample)).count("ArrowEvalPython") == 1
 
