@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from reviewtide import schemas
 from reviewtide.defaults import ISSUE_TERMS
@@ -21,7 +22,7 @@ from reviewtide.plans.rules import Rules
 from reviewtide.queries.index import all_queries
 from reviewtide.session import build_session
 from reviewtide.sources.files import scan
-from reviewtide.sources.landing import read_responses, stream_responses, unreadable_lines
+from reviewtide.sources.landing import read_lines, stream_responses, unreadable_lines
 from reviewtide.sources.scratch import scratch_scope
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
@@ -75,12 +76,20 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     Ingest(store, rules).start(landed, every=args.every).awaitTermination()
 
 
+def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store new posts as pending, quarantine unreadable lines, and account for every line and item by day."""
+    store, targets = Store.setup(spark, args.store), _rules(spark, args).targets
+    run_day, output = refresh.utc_day(_run_time(args)), args.output or f"{args.store}/reports"
+    report("ledger", collect.collect_with_ledger(store, args.landing, targets, run_day, output).orderBy("fetch_day"))
+
+
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort landed responses into accepted and quarantined ones, and keep the lines that are no response at all."""
-    responses, targets = read_responses(spark, args.landing), _rules(spark, args).targets
+    lines = read_lines(spark, args.landing).where(F.col("line").rlike(r"\S"))
+    responses, targets = lines.where("reason IS NULL"), _rules(spark, args).targets
     screened = collect.screen_responses(responses, targets, f"{args.store}/responses")
     report("responses", screened.groupBy("status").count())
-    unreadable = publish.publish_report(unreadable_lines(spark, args.landing), args.store, "unreadable_lines")
+    unreadable = publish.publish_report(unreadable_lines(lines), args.store, "unreadable_lines")
     report_count("unreadable lines", unreadable)
 
 
@@ -141,6 +150,7 @@ _COMMANDS = {
     "refresh": (_refresh, "--landing --store --rules --keywords --issue-terms --run-time --output"),
     "update": (_update, "--landing --store --rules --keywords --run-time"),
     "ingest": (_ingest, "--landing --store --rules --keywords --run-time --every --batch-gb"),
+    "collect": (_collect, "--landing --store --rules --run-time --output"),
     "screen": (_screen, "--landing --store --rules"),
     "feed": (_feed, "--store --products --reviews --upsert"),
     "enrich": (_enrich, "--store --rules --keywords"),

@@ -1,9 +1,13 @@
 """Strict parsers for unvalidated strings. Whatever does not fit becomes null; nothing raises or is trimmed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewtide.functions.columns import ColumnOrName, as_column
+from reviewtide.functions.columns import ColumnOrName, as_column, bind
+
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_number(text: ColumnOrName) -> Column:
@@ -19,6 +23,26 @@ def parse_day(text: ColumnOrName, separator: str = "-") -> Column:
     return F.when(text.rlike(layout), F.regexp_replace(text, layout, "$1-$2-$3").try_cast("date"))
 
 
+def parse_object(text: ColumnOrName, fields: str, use: Callable[[Column], Column]) -> Column:
+    """`use` of the struct with these `fields`, if the text is exactly one complete JSON object.
+
+    `from_json` ignores what follows the first value, so the text is parsed in a list that must end with a marker. The
+    marker is the text's own digest, which the text cannot supply itself.
+    """
+
+    def parse(digest: Column) -> Column:
+        marked = F.concat(F.lit("["), text, F.lit(',{"end_marker":"'), digest, F.lit('"}]'))
+        values = F.from_json(marked, f"array<struct<{fields}, end_marker: string>>", STRICT_JSON)
+
+        def if_complete(parsed: Column) -> Column:
+            first, last = F.get(parsed, 0), F.get(parsed, 1)
+            return F.when((F.size(parsed) == 2) & (last["end_marker"] == digest) & first.isNotNull(), use(first))
+
+        return bind(values, if_complete)
+
+    return bind(F.md5(text), parse)
+
+
 def is_filled(text: ColumnOrName) -> Column:
     """False for null and for the empty string, otherwise true."""
     text = as_column(text)

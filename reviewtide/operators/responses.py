@@ -1,15 +1,14 @@
 """From raw search responses to items, posts and new reviews."""
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.defaults import BLOG_BRAND
-from reviewtide.functions.columns import ColumnOrName, bind, sums
+from reviewtide.functions.columns import ColumnOrName, sums
 from reviewtide.functions.markup import clean_html
-from reviewtide.functions.parsing import is_filled, parse_day
+from reviewtide.functions.parsing import STRICT_JSON, is_filled, parse_day, parse_object
 from reviewtide.functions.text import strip_space
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.ranking import first_per_key
@@ -19,8 +18,7 @@ RESPONSE_KEY = ("fetched_at", "search_query", "page_start")
 ARRIVAL_ORDER = ("fetched_at", "target_rank", "page_start", "pos")
 ACCEPTED_STATUSES = ("ok", "empty_page")
 
-_ITEMS = f"array<{SEARCH_ITEM.simpleString()}>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ITEMS = f"items: array<{SEARCH_ITEM.simpleString()}>"
 _JSON_STRING = r'"(?:(items)|(?:[^"\\]++|\\.)*+)"'
 
 
@@ -38,26 +36,7 @@ def parse_page(body: ColumnOrName = "body") -> Column:
     def salvaged(_: Column) -> Column:
         return F.struct(_salvaged_items(body).alias("items"))
 
-    return F.coalesce(_parse_object(body, _ITEMS, if_listed), _parse_object(body, "string", salvaged))
-
-
-def _parse_object(body: ColumnOrName, items_type: str, use: Callable[[Column], Column]) -> Column:
-    """`from_json` ignores what follows the first value, so the body is parsed in a list that must end with a marker.
-
-    The marker is the body's own digest, which the body cannot supply itself.
-    """
-
-    def parse(digest: Column) -> Column:
-        marked = F.concat(F.lit("["), body, F.lit(',{"end_marker":"'), digest, F.lit('"}]'))
-        values = F.from_json(marked, f"array<struct<items: {items_type}, end_marker: string>>", _STRICT_JSON)
-
-        def if_complete(parsed: Column) -> Column:
-            page, last = F.get(parsed, 0), F.get(parsed, 1)
-            return F.when((F.size(parsed) == 2) & (last["end_marker"] == digest) & page.isNotNull(), use(page))
-
-        return bind(values, if_complete)
-
-    return bind(F.md5(body), parse)
+    return F.coalesce(parse_object(body, _ITEMS, if_listed), parse_object(body, "items: string", salvaged))
 
 
 def _salvaged_items(body: ColumnOrName) -> Column:
@@ -67,10 +46,10 @@ def _salvaged_items(body: ColumnOrName) -> Column:
     """
 
     def elements(text: ColumnOrName) -> Column:
-        return F.from_json(text, "items array<string>", _STRICT_JSON)["items"]
+        return F.from_json(text, "items array<string>", STRICT_JSON)["items"]
 
     def item(element: Column, shape: Column) -> Column:
-        return F.when(F.coalesce(shape, element).startswith("{"), F.from_json(element, SEARCH_ITEM, _STRICT_JSON))
+        return F.when(F.coalesce(shape, element).startswith("{"), F.from_json(element, SEARCH_ITEM, STRICT_JSON))
 
     shapes = F.coalesce(elements(F.regexp_replace(body, _JSON_STRING, '"$1"')), F.array().cast("array<string>"))
     return F.zip_with(elements(body), shapes, item)
@@ -85,8 +64,12 @@ def search_items(responses: DataFrame) -> DataFrame:
     """One row per result item: the response's other columns, `pos` from 0, and the fields with '' for missing ones."""
     carried = [name for name in responses.columns if name != "body"]
     items = responses.select(*carried, F.posexplode(parse_page()["items"]).alias("pos", "item"))
-    fields = [f"coalesce(item.{name}, '') AS {name}" for name in SEARCH_ITEM.names]
-    return items.where("item IS NOT NULL").selectExpr(*carried, "pos", *fields)
+    return items.where("item IS NOT NULL").select(*carried, "pos", *item_fields())
+
+
+def item_fields() -> list[Column]:
+    """The fields of the struct `item`, with '' for missing ones."""
+    return [F.expr(f"coalesce(item.{name}, '') AS {name}") for name in SEARCH_ITEM.names]
 
 
 def with_target(responses: DataFrame, targets: DataFrame, how: str = "inner") -> DataFrame:
@@ -94,21 +77,30 @@ def with_target(responses: DataFrame, targets: DataFrame, how: str = "inner") ->
     return lookup(responses, targets, "search_query", how=how)
 
 
-def with_review_text(items: DataFrame) -> DataFrame:
-    """Add `review_text`, the cleaned title and description, and drop the items where nothing is left."""
+def review_text() -> Column:
+    """An item's cleaned title and description, which may be empty."""
     cleaned = F.transform(F.array("title", "description"), lambda html: clean_html(html))
-    text = strip_space(F.array_join(cleaned, " "))
+    return strip_space(F.array_join(cleaned, " "))
+
+
+def with_review_text(items: DataFrame) -> DataFrame:
+    """Add `review_text`, and drop the items where nothing is left."""
     # A filter would be pushed below the projection and clean every item twice.
-    return items.withColumn("review_text", F.explode(F.array_remove(F.array(text), "")))
+    return items.withColumn("review_text", F.explode(F.array_remove(F.array(review_text()), "")))
 
 
 def normalize_reviews(responses: DataFrame, targets: DataFrame) -> DataFrame:
-    """One post per non-blank item of a targeted response, repeats included.
+    """One post per non-blank item of a targeted response, repeats included."""
+    return as_posts(with_review_text(search_items(with_target(responses, targets))))
+
+
+def as_posts(items: DataFrame, *carried: ColumnOrName) -> DataFrame:
+    """Items that have their target and text as posts, followed by the `carried` columns.
 
     The id comes from the unaltered link, and the category from the query that found the post, whatever its text says.
     Blog posts have no rating or votes and get zeros.
     """
-    return with_review_text(search_items(with_target(responses, targets))).select(
+    return items.select(
         F.substring(F.md5("link"), 1, 16).alias("review_id"),
         F.col("category").alias("product_id"),
         F.lit(0).cast("bigint").alias("star_rating"),
@@ -117,6 +109,7 @@ def normalize_reviews(responses: DataFrame, targets: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("helpful_cnt"),
         F.col("bloggername").alias("blogger"),
         *ARRIVAL_ORDER,
+        *carried,
     )
 
 
@@ -126,12 +119,18 @@ def first_sightings(posts: DataFrame) -> DataFrame:
 
 
 def new_reviews(posts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The first sightings that are not among `reviews`, as pending reviews. `posts` is read twice.
+    """The first sightings that are not among `reviews`, as pending reviews. `posts` is read twice."""
+    return conform(unseen_posts(posts, known_ids(posts, reviews)), REVIEWS)
 
-    The stored ids are narrowed to those of the posts first: a small batch is broadcast and the history is only scanned.
-    """
-    known = reviews.select("review_id").join(posts.select("review_id").distinct(), "review_id", "semi")
-    return conform(first_sightings(posts).join(known, "review_id", "anti"), REVIEWS, collected_at=F.col("fetched_at"))
+
+def known_ids(posts: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The stored ids narrowed to those of the posts: a small batch is broadcast and the history is only scanned."""
+    return reviews.select("review_id").join(posts.select("review_id").distinct(), "review_id", "semi")
+
+
+def unseen_posts(posts: DataFrame, known: DataFrame) -> DataFrame:
+    """The first sightings whose id is not `known`, each `collected_at` the time of its fetch."""
+    return first_sightings(posts).join(known, "review_id", "anti").withColumn("collected_at", F.col("fetched_at"))
 
 
 def ingest_counts(posts: DataFrame, inserted: DataFrame, targets: DataFrame) -> DataFrame:

@@ -7,16 +7,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.log import report
+from reviewtide.operators.ledger import daily_ledger, ledger_entries, posts_among
 from reviewtide.operators.responses import (
     ACCEPTED_STATUSES,
     classify_responses,
     ingest_counts,
+    known_ids,
     new_reviews,
     normalize_reviews,
     placeholder_products,
+    unseen_posts,
 )
 from reviewtide.plans.concurrency import run_together
+from reviewtide.plans.publish import publish_report
 from reviewtide.sources.files import scan
+from reviewtide.sources.landing import read_lines, unreadable_lines
 from reviewtide.sources.outputs import Output
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
@@ -60,6 +65,37 @@ def collect_reviews(store: Store, responses: DataFrame, targets: DataFrame, run_
     return report_collection(posts, store.reviews.append(new_reviews(posts, store.reviews.read())), targets)
 
 
+def collect_with_ledger(
+    store: Store, landing_folder: str, targets: DataFrame, run_day: date, output_folder: str
+) -> DataFrame:
+    """`collect_reviews` for files that may be damaged. Returns the `daily_ledger` of all their lines and items.
+
+    The files are read once. The ledger is published as `landing_ledger` in the output folder, and the lines that hold
+    no response as `unreadable_lines`. The reviews are committed last, so a run that stopped gives the same ledger when
+    it is started again, and no review is stored without its account.
+    """
+    spark = store.spark
+    entries, _ = run_together(
+        spark,
+        lambda: materialize(ledger_entries(read_lines(spark, landing_folder), targets)),
+        lambda: add_placeholders(store, targets, run_day),
+    )
+    posts = posts_among(entries)
+    known, _ = run_together(
+        spark,
+        lambda: materialize(known_ids(posts, store.reviews.read())),
+        lambda: publish_report(unreadable_lines(entries), output_folder, "unreadable_lines"),
+    )
+    new = store.reviews.draft(unseen_posts(posts, known), "fetch_day")
+    ledger, _ = run_together(
+        spark,
+        lambda: publish_report(daily_ledger(entries, known, new.rows), output_folder, "landing_ledger"),
+        lambda: report_collection(posts, new.rows, targets),
+    )
+    store.reviews.append(new)
+    return ledger
+
+
 def screen_responses(responses: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
     """Sort the distinct responses into the subfolders `verdict=accepted` and `verdict=quarantined`, in one pass.
 

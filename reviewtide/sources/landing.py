@@ -1,10 +1,14 @@
 """The landing folder, where fetchers drop search responses as JSON Lines files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewtide.functions.parsing import parse_day, parse_object
 from reviewtide.schemas import SEARCH_RESPONSES
 
+# Why a line is no response.
+BROKEN, INVALID = "broken", "invalid"
+
 # Spark's default pattern would cut fetch times to milliseconds, and they decide which copy of a post came first.
 WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -12,6 +16,8 @@ _READ_OPTIONS = {"recursiveFileLookup": "true"}
 # By default a stream silently skips files that are a week older than the newest, such as a restored archive.
 _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
 _HAS_ENVELOPE = "fetched_at IS NOT NULL AND search_query IS NOT NULL AND page_start IS NOT NULL"
+# A field declared as a string would take any JSON value, whereas a variant remembers what it was.
+_LINE_FIELDS = "fetched_at: timestamp_ntz, search_query: variant, page_start: bigint, body: string"
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
@@ -24,11 +30,41 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(SEARCH_RESPONSES).options(**_READ_OPTIONS).json(folder).where(_HAS_ENVELOPE)
 
 
-def unreadable_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file` and untouched `line` of everything but blank lines that `read_responses` passes over."""
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every untouched `line` under a folder, its `file`, and either the response in it or the `reason` that it is none.
+
+    A line is `broken` unless it is exactly one complete JSON object. It is `invalid` unless that has a time as
+    `fetched_at`, a string as `search_query` and a whole number as `page_start`. The body may be anything.
+
+    A damaged line cannot say when it was fetched, so `fetch_day` comes from a folder named like `fetch_day=2025-01-27`.
+    Outside of such folders it is the day of the response, and null for a damaged line.
+    """
+
+    def judged(fields: Column) -> Column:
+        is_valid = (
+            fields["fetched_at"].isNotNull()
+            & (F.schema_of_variant(fields["search_query"]) == "STRING")
+            & fields["page_start"].isNotNull()
+        )
+        values = (F.when(is_valid, fields[one.name].cast(one.dataType)).alias(one.name) for one in SEARCH_RESPONSES)
+        return F.struct(*values, F.lit(True).alias("is_object"))
+
     lines = spark.read.options(**_READ_OPTIONS).text(folder).selectExpr("_metadata.file_path AS file", "value AS line")
-    parsed = lines.where(F.col("line").rlike(r"\S")).withColumn("response", F.from_json("line", SEARCH_RESPONSES))
-    return parsed.select("file", "line", "response.*").where(f"NOT ({_HAS_ENVELOPE})").select("file", "line")
+    # Filters cannot pass a generator, below which each would parse the lines once more.
+    parsed = lines.select("*", F.inline(F.array(parse_object("line", _LINE_FIELDS, judged))))
+    filed_under = parse_day(F.regexp_extract("file", r"\A.*/fetch_day=([^/]*)/", 1))
+    return parsed.select(
+        "file",
+        "line",
+        F.when(F.isnull("is_object"), BROKEN).when(F.isnull("fetched_at"), INVALID).alias("reason"),
+        F.coalesce(filed_under, F.col("fetched_at").cast("date")).alias("fetch_day"),
+        *SEARCH_RESPONSES.names,
+    )
+
+
+def unreadable_lines(lines: DataFrame) -> DataFrame:
+    """What a quarantine keeps of `read_lines`: the `file`, untouched `line` and `reason` of all that is no response."""
+    return lines.where("reason IS NOT NULL").select("file", "line", "reason")
 
 
 def stream_responses(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:

@@ -68,9 +68,9 @@ class Table:
         written = [self.folder / name for name in self.folder.names() if name[0].isdigit() and name < unfinished]
         return [path for path in written if path not in needed]
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+    def append(self, rows: DataFrame | Draft, batch: int | None = None) -> DataFrame:
         """Add rows, and return them as stored."""
-        state, draft = self._log.latest(), self.draft(rows)
+        state, draft = self._log.latest(), rows if isinstance(rows, Draft) else self.draft(rows)
         self._commit(state, [*state.parts, Part(state.version + 1, draft.name)], batch)
         return draft.rows
 
@@ -96,7 +96,7 @@ class Table:
         return self.read()
 
     def draft(self, rows: DataFrame, *by_products: str) -> Draft:
-        """Write rows for a later `replace`. The `by_products` are further columns, which only the draft shows."""
+        """Write rows to `append` or `replace` later. `by_products` are further columns, which only the draft shows."""
         schema = StructType([*self.schema, *(rows.schema[name] for name in by_products)])
         name = self._write(conform(rows, schema))
         return Draft(name, scan(self.spark, schema, [self.folder / name]))
