@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from reviewtide.llm.corpus import ROW_KEY_TYPE, keyed_texts
 from reviewtide.llm.tasks import Batches, Columns, as_lists, map_batches, offsets_of, slices, whole_groups
-from reviewtide.llm.words import ID_LISTS, WordEncoder, concatenate_ids, pack_ids, split_words
+from reviewtide.llm.words import ID_LISTS, WordEncoder, concatenate_ids, pack_ids, row_numbers, split_words
 from reviewtide.schemas import TEXT, literal_table, schema_of
 from reviewtide.session import settings
 from reviewtide.sizing import spread
@@ -134,7 +134,7 @@ def _rare_words(texts: DataFrame, frequent_words: Broadcast) -> DataFrame:
     def find(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches, "text", _TEXT_SLICE_BYTES):
             words, offsets = split_words(batch["text"])
-            rare = np.flatnonzero(~pc.is_in(words, frequent_words.value).to_numpy(zero_copy_only=False))
+            rare = np.flatnonzero(row_numbers(words, frequent_words.value) < 0)
             owners = np.searchsorted(offsets, rare, side="right") - 1
             yield batch["key"].take(owners), rare - offsets[owners], words.take(rare)
 
@@ -148,7 +148,7 @@ def _outlines(texts: DataFrame, frequent_words: Broadcast) -> DataFrame:
         compressor = zstandard.ZstdCompressor(level=1)
         for batch in slices(batches, "text", _TEXT_SLICE_BYTES):
             words, offsets = split_words(batch["text"])
-            numbers = pc.index_in(words, frequent_words.value).fill_null(-1).to_numpy() + 1
+            numbers = row_numbers(words, frequent_words.value) + 1
             # Bytes of equal weight compress best side by side.
             planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
             outlines = [compressor.compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)]

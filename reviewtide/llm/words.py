@@ -44,6 +44,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return runs.filter(is_word), np.searchsorted(cuts[:-1][is_word], offsets)
 
 
+def row_numbers(words: pa.Array, table: pa.Array) -> np.ndarray:
+    """Where each word stands in a table of distinct words, or -1.
+
+    Arrow builds a hash table anew for every lookup. So it is built from the few distinct words at hand, and the large
+    table only probes it.
+    """
+    coded = words.dictionary_encode()
+    found = pc.index_in(table, coded.dictionary)
+    numbers = np.full(len(coded.dictionary), -1, np.int32)
+    numbers[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid().to_numpy(zero_copy_only=False))
+    return numbers[coded.indices.to_numpy()]
+
+
 def concatenate_ids(word_ids: pa.ListArray, text_offsets: np.ndarray) -> pa.ListArray:
     """Turn the ids of each word into the ids of each text."""
     return as_lists(word_ids.flatten(), list_offsets(word_ids)[text_offsets])

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer, decoders
 from reviewtide.llm import bpe
 from reviewtide.llm.corpus import read_table
 from reviewtide.llm.queries import bpe_round_trip, word_tokenizer
-from reviewtide.llm.words import WordEncoder
+from reviewtide.llm.words import WordEncoder, row_numbers
 from reviewtide.schemas import literal_table
 from tests.llm.support import cluttered, documents, odd_documents
 from tests.support import content, in_order
@@ -36,6 +36,13 @@ def test_encoding_word_by_word_equals_encoding_the_text(tokenizer, encoder, text
     assert encoder.encode_texts(pa.array(texts, pa.string())).to_pylist() == [ids_of(tokenizer, text) for text in texts]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("ab가", max_size=2)), st.lists(st.text("ab가", max_size=2), unique=True))
+def test_words_are_found_at_their_rows(words, table):
+    found = row_numbers(pa.array(words, pa.string()), pa.array(table, pa.string()))
+    assert found.tolist() == [table.index(word) if word in table else -1 for word in words]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 24, 20_000, 0])
 def test_ids_are_the_same_however_many_words_are_broadcast(spark, at_scale, tokenizer, broadcast_bytes):
     encoded = bpe.encode(documents(spark, odd_documents()), word_tokenizer(), broadcast_bytes)
