@@ -55,9 +55,7 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 24 << 20
     placed = _rare_words(texts, frequent_words).join(table.where(~is_frequent), "word").select("key", "position", "ids")
     # A document's rare words come from all over the table, so collecting them before the shuffle would save nothing.
     rare = placed.repartition("key").groupBy("key").agg(F.collect_set(F.struct("position", "ids")).alias("rare"))
-    # A broadcast join would put outlining and assembling into one task, which then needs a Python worker for each.
-    documents = _outlines(texts, frequent_words).join(_condense(rare).hint("merge"), "key", "left")
-    return _assemble(documents, frequent_ids)
+    return _assemble(_with_rare_words(_outlines(texts, frequent_words), _condense(rare)), frequent_ids)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -157,6 +155,14 @@ def _outlines(texts: DataFrame, frequent_words: Broadcast) -> DataFrame:
     return map_batches(texts, outline, f"key {ROW_KEY_TYPE}, unpacked_bytes bigint, outline binary")
 
 
+def _with_rare_words(outlines: DataFrame, rare: DataFrame) -> DataFrame:
+    """Join by a shuffle, or outlining and assembling would share a task, which then needs a Python worker for each."""
+    if rare.isEmpty():
+        # Spark drops a join with an empty table, and may drop the join's own shuffle with it.
+        outlines = outlines.hint("rebalance", "key")
+    return outlines.join(rare.hint("merge"), "key", "left")
+
+
 def _assemble(documents: DataFrame, frequent_ids: Broadcast) -> DataFrame:
     def assemble(batches: Batches) -> Iterator[Columns]:
         decompress = zstandard.ZstdDecompressor().decompress

@@ -16,7 +16,7 @@ from reviewtide.llm.queries import bpe_round_trip, word_tokenizer
 from reviewtide.llm.words import WordEncoder, row_numbers
 from reviewtide.schemas import literal_table
 from tests.llm.support import cluttered, documents, odd_documents
-from tests.support import content, in_order
+from tests.support import content, in_order, physical_plan
 
 PIECES = [*"aZs.,' \n1İ̸́ =", "<|endoftext|>", "ᄀ", "ᅡ"]
 
@@ -50,6 +50,13 @@ def test_ids_are_the_same_however_many_words_are_broadcast(spark, at_scale, toke
     assert content(encoded) == in_order((key, len(ids), ids, np.array(ids, "<u4").tobytes()) for key, ids in expected)
 
 
+def test_outlining_keeps_its_own_tasks_when_no_word_is_rare(spark):
+    encoded = bpe.encode(documents(spark, [(1, "go go."), (2, "stop")]), word_tokenizer())
+    encoded.collect()
+    before_assembling = physical_plan(encoded).split("MapInArrow")[1]
+    assert "REBALANCE_PARTITIONS_BY_COL" in before_assembling
+
+
 def test_the_word_table_has_each_word_once(spark, tokenizer):
     table = bpe.word_table(documents(spark, [(1, "go go."), (2, "go\nGo"), (3, None)]), word_tokenizer())
     counts = {".": 1, "Go": 1, "go": 3}
