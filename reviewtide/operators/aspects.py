@@ -66,5 +66,7 @@ def _passages(reviews: DataFrame, nouns: DataFrame, min_length: int) -> DataFram
         segmented.withColumn("clauses", clauses)
         .select("review_id", "category", "overall", F.posexplode(F.array_append("clauses", whole)))
         .where("size(col.aspects) > 0")
-        .selectExpr("struct(review_id, pos) AS passage", "category", "overall", "col.text AS review_text", "col.aspects")
+        .selectExpr(
+            "struct(review_id, pos) AS passage", "category", "overall", "col.text AS review_text", "col.aspects"
+        )
     )

@@ -37,8 +37,8 @@ def clause_by_clause(folder: str) -> list[tuple]:
 
     def counts(found: list[tuple]) -> tuple:
         positive, negative = sum(own > 0 for _, own, _ in found), sum(own < 0 for _, own, _ in found)
-        hidden = sum(own < 0 <= whole for _, own, whole in found)
-        return len({row[0] for row in found}), len(found), positive, negative, hidden, (positive - negative) / len(found)
+        reviews, hidden = {row[0] for row in found}, sum(own < 0 <= whole for _, own, whole in found)
+        return len(reviews), len(found), positive, negative, hidden, (positive - negative) / len(found)
 
     return [(*key, *counts(found)) for key, found in mentions.items()]
 

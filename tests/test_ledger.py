@@ -34,7 +34,11 @@ def land(folder: Path, *lines: bytes) -> str:
 
 
 LOST = line(post("lost"))
-BROKEN = [LOST[:-1], LOST[:100], LOST + b" junk", LOST * 2, LOST + b"," + LOST, b"[%s]" % LOST, b"5", b"null", b"", b"\xff{"]
+BROKEN = [
+    *(LOST[:length] for length in (-1, 100, 0)),
+    *(LOST + rest for rest in (b" junk", LOST, b"," + LOST)),
+    *(b"[%s]" % LOST, b"5", b"null", b"\xff{"),
+]
 INVALID = [
     b"{}",
     *(line(post("lost"), fetched_at=value) for value in (None, "", "unknown", "2025-02-30T00:00:00", 5, [1], {"a": 1})),
