@@ -7,8 +7,8 @@ the table, and return to their documents by position. Meanwhile a document trave
 numbers of its frequent words, a third the size of its text.
 """
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ _TEXT_SLICE_BYTES = 4 << 20
 _OUTLINE_SLICE_BYTES = 1 << 20
 _MAX_FREQUENT_WORD_BYTES = 256
 # Handing a row to Python costs far more than a join does, so ids are decoded several to a row.
-_IDS_PER_ROW = 8
+_IDS_PER_ROW = 24
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -67,7 +67,12 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     decoder = tokenizer.decoder
-    vocabulary = literal_table(encoded.sparkSession, "piece string, id int", tokenizer.get_vocab().items())
+    ids_of_pieces = tokenizer.get_vocab()
+    # Without a decoder, pieces are joined by spaces. With one, they must come apart again after they are joined.
+    separator = _unused_character(ids_of_pieces) if decoder else " "
+    entries = ((separator + piece, number) for piece, number in ids_of_pieces.items())
+    # As a file, the vocabulary is not part of the plan, where the planner would compare its rows at every join.
+    vocabulary = materialize(literal_table(encoded.sparkSession, "piece string, id int", entries))
     others = encoded.withColumn("decoded", F.lit(True)).select(F.struct("*").dropFields("ids").alias("row"), "ids")
     last_start = F.greatest(F.array_size("ids") - 1, F.lit(0))
     runs = others.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(_IDS_PER_ROW))))
@@ -77,7 +82,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     # Only a text's first run carries the other columns, which also marks where the text starts.
     pieces = runs.select(
         F.when(F.col("start") == 0, F.col("row")).alias("row"),
-        F.array(*(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
+        F.concat_ws("", *(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
     )
 
     def starts_text(rows: pa.RecordBatch) -> np.ndarray:
@@ -85,10 +90,11 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def join_pieces(batches: Batches) -> Iterator[Columns]:
         for rows, offsets in whole_groups(batches, starts_text):
-            in_order = rows["pieces"].flatten()
-            known_before = offsets_of(in_order.is_valid().to_numpy(zero_copy_only=False))
-            lists = as_lists(in_order.drop_null(), known_before[offsets * _IDS_PER_ROW])
-            texts = list(map(decoder.decode, lists.to_pylist())) if decoder else pc.binary_join(lists, " ")
+            separated = pc.binary_join(as_lists(rows["pieces"], offsets), "")
+            if decoder:
+                texts = [decoder.decode(text.split(separator)[1:]) for text in separated.to_pylist()]
+            else:
+                texts = pc.binary_replace_slice(separated, 0, 1, "")
             yield rows["row"].take(offsets[:-1]), texts
 
     joined = map_batches(pieces, join_pieces, schema_of(row=pieces.schema["row"].dataType, decoded=TEXT))
@@ -112,6 +118,11 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(distinct, encode_words, "word string, count bigint, ids array<int>")
 
 
+def _unused_character(pieces: Iterable[str]) -> str:
+    used = set("".join(pieces))
+    return next(character for character in map(chr, count()) if character not in used)
+
+
 def _condense(rows: DataFrame) -> DataFrame:
     """Write a result that is much smaller than the shuffles behind it, and free their disk space at once."""
     with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
