@@ -6,11 +6,12 @@ rows that they keep, unchanged and with any extra columns. An empty table passes
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reviewtide.llm.bpe import encode_to_table
 from reviewtide.llm.corpus import read_table
 from reviewtide.llm.decontamination import drop_contaminated
 from reviewtide.llm.jaccard_join import keep_one_per_class
 from reviewtide.llm.language_id import keep_identified, train_language_model
-from reviewtide.llm.queries import encode_with_digests, word_tokenizer
+from reviewtide.llm.queries import decode_with_digests, word_tokenizer
 from reviewtide.sources.scratch import materialize
 
 
@@ -35,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with digests of them and of their decoded text. A null text is encoded as empty."""
-    return encode_with_digests(docs, word_tokenizer())
+    return decode_with_digests(encode_to_table(docs, word_tokenizer()), word_tokenizer())
 
 
 STAGES = [

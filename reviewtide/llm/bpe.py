@@ -8,6 +8,7 @@ numbers of its frequent words, a third the size of its text.
 """
 
 from collections.abc import Iterable, Iterator
+from copy import copy
 from itertools import count, pairwise
 
 import numpy as np
@@ -58,6 +59,16 @@ def encode(docs: DataFrame, tokenizer_path: str, broadcast_bytes: int = 24 << 20
     return _assemble(_with_rare_words(_outlines(texts, frequent_words), _condense(rare)), frequent_ids)
 
 
+def encode_to_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The rows of `encode`, written to the shared folder and read back.
+
+    This trades disk for memory. Decoding straight from `encode` shares its tasks, which then run two Python workers.
+    """
+    encoded = encode(docs, tokenizer_path)
+    with settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        return _condense(encoded)
+
+
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the column `ids` by the text `decoded`, as the tokenizer decodes it with special tokens kept.
 
@@ -110,8 +121,10 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             yield split_words(batch["text"])[0].value_counts().flatten()
 
     def encode_words(batches: Batches) -> Iterator[Columns]:
+        # The copy's tokenizer goes with the task, whereas the broadcast's would stay in the worker for later stages.
+        own_encoder = copy(encoder.value)
         for batch in slices(batches, "word"):
-            yield *batch.columns, encoder.value.encode_words(batch["word"])
+            yield *batch.columns, own_encoder.encode_words(batch["word"])
 
     counts = map_batches(docs.select("text").dropna(), count_words, "word string, count bigint")
     distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
@@ -124,7 +137,7 @@ def _unused_character(pieces: Iterable[str]) -> str:
 
 
 def _condense(rows: DataFrame) -> DataFrame:
-    """Write a result that is much smaller than the shuffles behind it, and free their disk space at once."""
+    """Write a result, and free the disk space of the shuffles behind it at once."""
     with settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
         return materialize(rows)
 

@@ -41,12 +41,13 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
-    return encode_with_digests(read_table(spark, data_dir, "documents"), word_tokenizer()).drop("packed_ids")
+    encoded = bpe.encode(read_table(spark, data_dir, "documents"), word_tokenizer())
+    return decode_with_digests(encoded, word_tokenizer()).drop("packed_ids")
 
 
-def encode_with_digests(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Encode and decode documents: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `packed_ids`."""
-    return bpe.decode(bpe.encode(docs, tokenizer_path), tokenizer_path).select(
+def decode_with_digests(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Decode encoded documents: `doc_id`, `n_tokens`, `ids_sha256`, `decoded_sha256` and `packed_ids`."""
+    return bpe.decode(encoded, tokenizer_path).select(
         "doc_id",
         "n_tokens",
         F.sha2("packed_ids", 256).alias("ids_sha256"),

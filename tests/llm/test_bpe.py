@@ -57,6 +57,15 @@ def test_outlining_keeps_its_own_tasks_when_no_word_is_rare(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in before_assembling
 
 
+def test_decoding_a_written_table_takes_one_python_step(spark, tokenizer):
+    encoded = bpe.encode_to_table(documents(spark, odd_documents()), word_tokenizer())
+    decoded = bpe.decode(encoded, word_tokenizer()).select("doc_id", "decoded")
+    assert content(decoded) == in_order(
+        (key, tokenizer.decode(ids_of(tokenizer, text), skip_special_tokens=False)) for key, text in odd_documents()
+    )
+    assert physical_plan(decoded).partition("Initial Plan")[0].count("MapInArrow") == 1
+
+
 def test_the_word_table_has_each_word_once(spark, tokenizer):
     table = bpe.word_table(documents(spark, [(1, "go go."), (2, "go\nGo"), (3, None)]), word_tokenizer())
     counts = {".": 1, "Go": 1, "go": 3}
@@ -69,11 +78,13 @@ def test_decoding_follows_the_tokenizer_and_keeps_other_columns(spark, tmp_path,
     tokenizer.decoder = decoder
     tokenizer.save(path)
     lists = [None, [], [49407, 320], [320, None, 10**6, 321], [10**6], list(range(49_000)) * 6, [5], [5]]
-    rows = cluttered(literal_table(spark, "doc_id bigint, ids array<int>", zip([None, *range(6), 5], lists)))
+    lists += [[10**6] * 60 + [7] + [None] * 60 + [8], *(list(range(300, 300 + length)) for length in range(50))]
+    keys = [None, *range(6), *range(5, len(lists))]
+    rows = cluttered(literal_table(spark, "doc_id bigint, ids array<int>", zip(keys, lists)))
     decoded = bpe.decode(rows, path)
     assert decoded.columns == [*rows.drop("ids").columns, "decoded"]
     texts = [tokenizer.decode([n for n in ids or [] if n is not None], skip_special_tokens=False) for ids in lists]
-    assert content(decoded.select("doc_id", "decoded")) == in_order(zip([None, *range(6), 5], texts))
+    assert content(decoded.select("doc_id", "decoded")) == in_order(zip(keys, texts))
 
 
 def test_the_sample_makes_the_round_trip(spark, small_sample, tokenizer):
