@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from reviewtide.schemas import NUMBER, TABLES, TEXT, schema_of
 from reviewtide.sources.files import scan
@@ -10,6 +11,8 @@ CORPUS_TABLES = {
     "documents": schema_of(doc_id=NUMBER, text=TEXT, lang=TEXT, source=TEXT, n_chars=NUMBER),
     "benchmark": schema_of(item_id=NUMBER, text=TEXT),
     "pages": TABLES["pages"],
+    # Files may hold single precision, which widens exactly.
+    "embeddings": schema_of(vec_id=NUMBER, embedding=ArrayType(DoubleType())),
 }
 
 

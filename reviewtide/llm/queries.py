@@ -4,22 +4,31 @@ Those that write files do so in scratch space, and return what they read back.
 """
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide.llm import bpe
+from reviewtide.llm.clustering import cluster_embeddings
 from reviewtide.llm.corpus import read_table
 from reviewtide.llm.decontamination import find_contamination
+from reviewtide.llm.divergence import audit_sources
 from reviewtide.llm.jaccard_join import jaccard_join
 from reviewtide.llm.language_id import identify_languages, train_language_model
 from reviewtide.llm.licenses import scan_licenses
+from reviewtide.llm.sharding import write_shards
 from reviewtide.llm.token_files import read_tokens, write_tokens
 from reviewtide.llm.warc import read_warc, write_warc
+from reviewtide.schemas import literal_table
 from reviewtide.sources.scratch import ScratchFolder
 
 END_OF_DOCUMENT = 2
 LANGUAGE_FOLDS = 5
+SHARDS = 16
+CLUSTERS, CLUSTER_SEED = 8, 3
+# DuckDB statements of what a query returns, each named after its function.
+SQL_FOLDER = Path(__file__).parent / "sql"
 
 
 def word_tokenizer(folder: str | None = None) -> str:
@@ -79,3 +88,35 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents declare which licenses."""
     return scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in sixteen shards of nearly equal bytes, and a checksum of its text there.
+
+    The shards' `law` is `bytes`. Another number of shards is planned afresh, so no `grown_shard` is known.
+    """
+    written = write_shards(read_table(spark, data_dir, "documents"), ScratchFolder(spark).path, SHARDS)
+    return written.select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster of eight and distance, the summed distances, and a digest of its centroid."""
+    result = cluster_embeddings(read_table(spark, data_dir, "embeddings"), CLUSTERS, seed=CLUSTER_SEED)
+    spelled_out = enumerate(",".join(map(str, centroid)) for centroid in result.centroids)
+    clusters = result.inertias().join(literal_table(spark, "cluster int, centroid string", spelled_out), "cluster")
+    return result.assignments.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256")
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and the fifty terms that it overuses most."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
