@@ -48,7 +48,7 @@ class BitPlanes:
         total = 0
         for plane, weight in enumerate(weights):
             shared = np.bitwise_count(left[..., plane, None, :] & right)
-            total = total + weight * (shared.reshape(*shared.shape[:-2], -1) @ word_weights)
+            total = total + weight * (shared.reshape(*shared.shape[:-2], len(word_weights)) @ word_weights)
         return total
 
     def digit_sums(self, packed: np.ndarray) -> np.ndarray:

@@ -38,8 +38,8 @@ class Clustering:
         def exact_sum(name: str) -> Column:
             return F.when(F.count(name) == F.count("*"), F.try_sum(name))
 
-        by_cluster = materialize(self.assignments.groupBy("cluster").agg(exact_sum("distance").alias("cluster_inertia")))
-        return by_cluster.withColumn("inertia", by_cluster.agg(exact_sum("cluster_inertia")).scalar())
+        sums = materialize(self.assignments.groupBy("cluster").agg(exact_sum("distance").alias("cluster_inertia")))
+        return sums.withColumn("inertia", sums.agg(exact_sum("cluster_inertia")).scalar())
 
 
 def cluster_embeddings(
@@ -98,10 +98,11 @@ def _pack(usable: DataFrame, planes: BitPlanes, scale: int) -> DataFrame:
 def _nearest(
     batches: Batches, planes: BitPlanes, centroids: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of rows with their packed vectors, their nearest packed centroid, and the distance less their own norm."""
+    """Slices of rows with their packed vectors, their nearest centroid, and the distance less their own norm."""
+    norms = planes.dot(centroids, centroids)
     for batch in slices(batches, "planes", max(1, SLICE_BYTES // max(1, len(centroids)))):
         vectors = planes.from_bytes(utf8_bytes(batch["planes"])[0])
-        scores = planes.dot(centroids, centroids) - 2 * planes.dot(vectors[:, None], centroids)
+        scores = norms - 2 * planes.dot(vectors[:, None], centroids)
         yield batch, vectors, scores.argmin(axis=1), scores.min(axis=1)
 
 
@@ -126,7 +127,8 @@ def _moved(packed: DataFrame, planes: BitPlanes, centroids: np.ndarray) -> np.nd
     moved = centroids.copy()
     for cluster in np.flatnonzero(totals[:, 0]):
         digits = totals[cluster, 1:].reshape(planes.digits, -1).astype(object)
-        moved[cluster] = sum(digit << DIGIT_BITS * place for place, digit in enumerate(digits)) // int(totals[cluster, 0])
+        total = sum(digit << DIGIT_BITS * place for place, digit in enumerate(digits))
+        moved[cluster] = total // int(totals[cluster, 0])
     return moved
 
 

@@ -58,7 +58,8 @@ def audit_sources(docs: DataFrame, min_documents: int = 30, smoothing: int = 5,
 def share(count: ColumnOrName, total: ColumnOrName, smoothing: int) -> Column:
     """A term's share, given the `vocabulary` size. The product outgrows 64 bits at ten billion uses."""
     numerator = (as_column(count) + smoothing).cast("decimal(20, 0)") * SHARE_UNITS
-    return 1 + F.call_function("div", numerator, F.greatest(as_column(total) + smoothing * F.col("vocabulary"), F.lit(1)))
+    denominator = F.greatest(as_column(total) + smoothing * F.col("vocabulary"), F.lit(1))
+    return 1 + F.call_function("div", numerator, denominator)
 
 
 def _group_totals(docs: DataFrame, counts: DataFrame, smoothing: int) -> DataFrame:
@@ -68,7 +69,8 @@ def _group_totals(docs: DataFrame, counts: DataFrame, smoothing: int) -> DataFra
     `COUNTS_PER_BAND` counts in a band at most.
     """
     uses = counts.select(*_GROUP, "count").union(docs.select(*_GROUP, F.lit(0)))
-    sources = materialize(uses.groupBy(_GROUP).agg(F.sum("count").alias("total"), F.expr("count_if(count > 0) AS terms")))
+    totals = F.sum("count").alias("total"), F.expr("count_if(count > 0) AS terms")
+    sources = materialize(uses.groupBy(_GROUP).agg(*totals))
     languages = sources.groupBy("lang").agg(
         F.sum("total").alias("lang_total"), F.ceil(F.count("*") / SOURCES_PER_BLOCK).alias("blocks")
     )
@@ -119,7 +121,8 @@ def _source_distances(counts: DataFrame, groups: DataFrame, smoothing: int) -> D
     arranged = tiled.repartition(*_TILE).sortWithinPartitions(*_TILE)
     partial = map_batches(arranged, compare, "lang string, source string, item string, value bigint")
     distances = partial.groupBy(*_GROUP, "item").agg(F.sum("value").alias("value"))
-    return distances.withColumn("rank", F.row_number().over(Window.partitionBy(_GROUP).orderBy(F.desc("value"), "item")))
+    farthest_first = Window.partitionBy(_GROUP).orderBy(F.desc("value"), "item")
+    return distances.withColumn("rank", F.row_number().over(farthest_first))
 
 
 def _starts_tile(rows: pa.RecordBatch) -> np.ndarray:

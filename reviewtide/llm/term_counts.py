@@ -34,7 +34,7 @@ def term_counts(docs: DataFrame, min_documents: int) -> DataFrame:
     schema = "lang string, term string, documents bigint, sources array<string>, counts array<int>"
     partial = map_batches(spread(docs.select("lang", "source", "text")), count, schema)
     of_term = Window.partitionBy("lang", "term")
-    common = partial.withColumn("documents", F.sum("documents").over(of_term)).where(F.col("documents") >= min_documents)
+    common = partial.withColumn("is_common", F.sum("documents").over(of_term) >= min_documents).where("is_common")
     uses = common.select("lang", "term", "counts", F.posexplode("sources").alias("place", "source"))
     counts = uses.groupBy("lang", "term", "source").agg(F.sum(F.get("counts", "place")).alias("count"))
     return counts.withColumn("lang_count", F.sum("count").over(of_term))

@@ -56,18 +56,20 @@ def corpus(spark, rows: list[tuple]):
 
 def odd_corpus() -> list[tuple]:
     random = Random(0)
-    sources = ["hot"] * 6 + [None, "", "Hot", "가", "￿", "😀", *"abcdef"]
+    sources = ["hot"] * 6 + [None, "", "Hot", "가", "\uffff", "😀", *"abcdef"]
     rows = [(lang, random.choice(sources), prose(n, 60, lang)) for n, lang in enumerate(["aa", "bb", "cc"] * 30)]
     rows += [(lang, source, text) for text in ODD_TEXTS for lang, source in ((None, "a"), ("", None), ("", "a"))]
     rows += [("aa", "silent", None), ("aa", "digits", "1 2"), ("aa", "long", prose(1, 30_000)), *rows[:5]]
-    return [*rows, ("no terms", "a", "once"), ("no terms", "b", None), ("one source", "a", "x"), ("one source", "a", "X")]
+    rows += [("no terms", "a", "once"), ("no terms", "b", None)]
+    return [*rows, ("one source", "a", "x"), ("one source", "a", "X")]
 
 
 @settings(deadline=None, database=None)
 @given(st.lists(st.text() | st.text("aAzZ@[`{ \x00\x7f\x80éÉ"), max_size=5))
 def test_terms_are_those_of_the_pattern(texts):
     terms, owners = split_terms(pa.array(["skipped", *texts])[1:])
-    assert list(zip(owners, terms.to_pylist())) == [(n, term) for n, text in enumerate(texts) for term in terms_of(text)]
+    expected = [(number, term) for number, text in enumerate(texts) for term in terms_of(text)]
+    assert list(zip(owners, terms.to_pylist())) == expected
 
 
 @pytest.mark.parametrize(("sources", "counts"), [(divergence.SOURCES_PER_BLOCK, divergence.COUNTS_PER_BAND), (3, 40)])
@@ -81,12 +83,12 @@ def test_odd_rows_give_the_same_audit_in_any_tiling(spark, at_scale, monkeypatch
 
 def test_cells_of_equal_value_are_merged_and_cut_in_byte_order(spark):
     # Smoothed, the source has 50 uses and the language 100, so the cells (1, 2) and (2, 4) both lead by 5%.
-    own = {"b": 1, "￿": 1, "a": 2, "😀": 2, "rest": 19}
-    other = {"b": 1, "￿": 1, "a": 2, "😀": 2, "rest": 44}
+    own = {"b": 1, "\uffff": 1, "a": 2, "😀": 2, "rest": 19}
+    other = {"b": 1, "\uffff": 1, "a": 2, "😀": 2, "rest": 44}
     rows = [("aa", name, " ".join(Counter(uses).elements())) for name, uses in (("own", own), ("other", other))]
     audit = audit_sources(corpus(spark, rows), min_documents=1, top_terms=3)
     leaders = audit.where("source = 'own' AND part = 'term'").select("rank", "item", "value")
-    assert content(leaders) == [(rank, term, 50_000_000) for rank, term in enumerate(["a", "b", "￿"], 1)]
+    assert content(leaders) == [(rank, term, 50_000_000) for rank, term in enumerate(["a", "b", "\uffff"], 1)]
 
 
 def test_shares_are_exact_beyond_64_bits(spark):
