@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewtide.defaults import NEGATIVE, NEGATIVE_TERMS, NEUTRAL, POSITIVE, POSITIVE_TERMS
 from reviewtide.functions.columns import sums
 from reviewtide.functions.text import Tokenizer, hangul_tokens
-from reviewtide.operators.word_lists import WordList
+from reviewtide.operators.word_lists import MAX_INLINE_TERMS, WordList
 from reviewtide.schemas import LEXICON, literal_table
 
 
@@ -25,11 +25,13 @@ class Lexicon:
 
     Terms are literal substrings, so stems match their inflections and negation is not understood. The star rating
     plays no part. `entries` has the columns `term` and `polarity`; other polarities and empty terms are ignored.
+    Both polarities are found in one pass over a text, in the JVM if neither has more than `max_inline` terms.
     """
 
-    def __init__(self, entries: DataFrame):
+    def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_TERMS):
         self.positive, self.negative = (
-            WordList(entries.where(F.col("polarity") == polarity).select("term")) for polarity in (POSITIVE, NEGATIVE)
+            WordList(entries.where(F.col("polarity") == polarity).select("term"), max_inline)
+            for polarity in (POSITIVE, NEGATIVE)
         )
 
     @classmethod
@@ -44,8 +46,7 @@ class Lexicon:
 
     def match(self, reviews: DataFrame, key: str = "review_id") -> DataFrame:
         """Add the arrays `pos_found` and `neg_found` of the terms in each `review_text`."""
-        with_positive = self.positive.find_all(reviews, "review_text", key, "pos_found")
-        return self.negative.find_all(with_positive, "review_text", key, "neg_found")
+        return WordList.find_together(reviews, "review_text", key, pos_found=self.positive, neg_found=self.negative)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Each review's id, its numbers of positive and negative terms, and the label that follows from them."""

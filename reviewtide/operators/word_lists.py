@@ -1,11 +1,14 @@
 """Finding the entries of a word list in texts, whether the list has ten entries or ten million."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.columns import bind
+from reviewtide.functions.term_search import MAX_TERM_LENGTH, terms_in, trie_pattern
 from reviewtide.functions.text import NounExtractor, extractor_tokenizer
 from reviewtide.operators.joins import lookup
 
@@ -20,11 +23,12 @@ class WordList:
 
     The list's measured size picks one of three methods, which all give the same result:
 
-    * a short list becomes `contains` tests in the JVM;
+    * a list of up to `max_inline` entries is compiled into one pattern, which the JVM matches;
     * a longer one is shipped to the tasks, which read each text once with an Aho-Corasick automaton;
     * one of over `max_bytes` in all stays a table and is joined with the texts' substrings.
 
-    Only the last shuffles, and only the last uses `key`, which must identify a row.
+    Only the last shuffles, and only the last uses `key`, which must identify a row. The pattern also copes with
+    thousands of entries and needs no Python on the executors, but the automaton is then several times faster.
     """
 
     def __init__(self, entries: DataFrame, max_inline: int = MAX_INLINE_TERMS, max_bytes: int = MAX_SHIPPED_BYTES):
@@ -38,10 +42,19 @@ class WordList:
         if self._terms is None:
             found = self._occurrences(rows, text, key).groupBy(key).agg(F.collect_set("term").alias(into))
             return _attach(rows, found, key, into)
-        if len(self._terms) <= self._max_inline:
-            terms = F.lit(self._terms).cast("array<string>")
-            return rows.withColumn(into, F.filter(terms, lambda term: F.contains(text, term)))
-        return rows.withColumn(into, extractor_tokenizer(_scanner(self._terms, longest_only=False), 1)(F.col(text)))
+        return self.find_together(rows, text, key, **{into: self})
+
+    @staticmethod
+    def find_together(rows: DataFrame, text: str, key: str, /, **lists: "WordList") -> DataFrame:
+        """`find_all` for several lists, each into the column named for it. Unless joined, a text is read only once."""
+        if any(words._terms is None for words in lists.values()):
+            return reduce(lambda found, into: lists[into].find_all(found, text, key, into), lists, rows)
+        listed = [words._terms for words in lists.values()]
+        is_inline = all(len(words._terms) <= words._max_inline for words in lists.values())
+        is_short = all(len(term) <= MAX_TERM_LENGTH for terms in listed for term in terms)
+        found = (_found_by_pattern if is_inline and is_short else _found_by_automaton)(F.col(text), listed)
+        columns = {into: F.col("_found")[f"list_{place}"] for place, into in enumerate(lists)}
+        return rows.withColumn("_found", found).withColumns(columns).drop("_found")
 
     def segment(self, rows: DataFrame, text: str, key: str, into: str) -> DataFrame:
         """Add the array of entries met reading each text from the left, taking the longest and going on after it."""
@@ -49,7 +62,7 @@ class WordList:
             longest = self._occurrences(rows, text, key).groupBy(key, "start").agg(F.max("term").alias("term"))
             in_order = F.sort_array(F.collect_list(F.struct("start", "term")))
             return _attach(rows, longest.groupBy(key).agg(_without_overlaps(in_order).alias(into)), key, into)
-        return rows.withColumn(into, extractor_tokenizer(_scanner(self._terms, longest_only=True), 1)(F.col(text)))
+        return rows.withColumn(into, extractor_tokenizer(_segmenter(self._terms), 1)(F.col(text)))
 
     def _occurrences(self, rows: DataFrame, text: str, key: str) -> DataFrame:
         """Every (key, start, term), from an equi-join on the substrings that have the length of some entry."""
@@ -94,10 +107,41 @@ def _without_overlaps(matches: Column) -> Column:
     return terms(matches)
 
 
-def _scanner(terms: list[str], longest_only: bool) -> Callable[[], NounExtractor]:
-    """The builder of a task's automaton. It is a closure, so executors need not have this package installed."""
+def _found_by_pattern(text: Column, lists: list[list[str]]) -> Column:
+    """A struct with the array of each list's terms in the text."""
 
-    def build() -> NounExtractor:
+    def by_list(found: Column) -> Column:
+        def among(terms: list[str]) -> Column:
+            return F.filter(found, lambda term: term.rlike(rf"\A{trie_pattern(terms)}\z"))
+
+        return F.struct(*(among(terms).alias(f"list_{place}") for place, terms in enumerate(lists)))
+
+    return bind(terms_in(text, sorted(set().union(*lists))), by_list)
+
+
+def _found_by_automaton(text: Column, lists: list[list[str]]) -> Column:
+    """The same, from one automaton for all the lists."""
+    names, members = [f"list_{place}" for place in range(len(lists))], [frozenset(terms) for terms in lists]
+    build, built = _matcher(sorted(set().union(*lists))), []
+
+    @F.arrow_udf(", ".join(f"{name} array<string>" for name in names))
+    def find(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(build())
+        found = [{term for _, term in built[0](text or "")} for text in texts.to_pylist()]
+        by_list = (pa.array([list(terms & listed) for terms in found], pa.list_(pa.string())) for listed in members)
+        return pa.StructArray.from_arrays(list(by_list), names)
+
+    return find(text)
+
+
+def _matcher(terms: list[str]) -> Callable[[], Callable[[str], Iterable[tuple[int, str]]]]:
+    """The builder of a task's automaton, which yields each match's last position and term, in that order.
+
+    It is a closure, so executors need not have this package installed.
+    """
+
+    def build():
         import ahocorasick
 
         if not terms:
@@ -106,19 +150,26 @@ def _scanner(terms: list[str], longest_only: bool) -> Callable[[], NounExtractor
         for term in terms:
             automaton.add_word(term, term)
         automaton.make_automaton()
+        return automaton.iter
+
+    return build
+
 
-        def distinct_terms(text):
-            return {term for _, term in automaton.iter(text)}
+def _segmenter(terms: list[str]) -> Callable[[], NounExtractor]:
+    build_matcher = _matcher(terms)
+
+    def build() -> NounExtractor:
+        matches = build_matcher()
 
         def longest_terms(text):
             # Matches come by end position, so the last one kept for a start is the longest.
-            longest = {last + 1 - len(term): term for last, term in automaton.iter(text)}
+            longest = {last + 1 - len(term): term for last, term in matches(text)}
             end = 0
             for start, term in sorted(longest.items()):
                 if start >= end:
                     end = start + len(term)
                     yield term
 
-        return longest_terms if longest_only else distinct_terms
+        return longest_terms
 
     return build

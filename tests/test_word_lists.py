@@ -5,10 +5,14 @@ from collections import Counter
 
 import pytest
 
+from reviewtide.functions.term_search import MAX_TERM_LENGTH
+from reviewtide.operators.sentiment import Lexicon
 from reviewtide.operators.word_lists import WordList
 from reviewtide.queries.keywords import dictionary_noun_keywords
+from reviewtide.queries.statements import expected_results
 from reviewtide.schemas import literal_table
-from tests.support import assert_same_rows, physical_plan, run_sql, tuples
+from reviewtide.sources.snapshot import Snapshot
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, tuples
 
 METHODS = {"inline": {}, "automaton": {"max_inline": 0}, "join": {"max_bytes": 0}}
 ALPHABET = "가나aA%_.👍\n "
@@ -47,6 +51,25 @@ def test_find_all(spark, method):
     assert [sorted(row.found) for row in found.orderBy("key").collect()] == expected
 
 
+@pytest.mark.parametrize(("max_inline", "searches"), [(10_000, "regexp_extract_all"), (64, "ArrowEvalPython")])
+def test_thousands_of_nested_terms_of_both_polarities_take_one_pass(spark, small_sample, max_inline, searches):
+    reviews, draft = Snapshot(spark, small_sample).tables("reviews", "lexicon_draft")
+    scores = Lexicon(draft, max_inline).score(reviews)
+    plan = physical_plan(scores)
+    assert plan.count(searches) == 1 and plan.count("find(") == plan.count("Python") == (max_inline == 64)
+    statement = f"WITH lexicon AS (FROM lexicon_draft) FROM ({expected_results()['sentiment_labels']})"
+    assert_matches_sql(scores, small_sample, statement)
+
+
+def test_the_pattern_takes_every_sign_literally_and_follows_long_chains(spark):
+    signs = [chr(code) for code in (*range(1, 0x180), 0xD7FF, 0xE000, 0xFFFF, 0x10000, 0x1F44D, 0x10FFFF)]
+    terms = sorted({*signs, *(f"^{sign}" for sign in signs[::2]), *("a" * n for n in range(1, MAX_TERM_LENGTH + 1))})
+    values = ["^".join(signs), "a" * 5000, "\U0001f44e 가"]
+    found = word_list(spark, terms, max_inline=len(terms)).find_all(texts(spark, values), "text", "key", "found")
+    assert "Python" not in physical_plan(found)
+    assert [sorted(row.found) for row in found.collect()] == [[one for one in terms if one in text] for text in values]
+
+
 @pytest.mark.parametrize("method", ["automaton", "join"])
 def test_segment(spark, method):
     found = word_list(spark, TERMS, **METHODS[method]).segment(texts(spark, TEXTS), "text", "key", "found")
