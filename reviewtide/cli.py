@@ -7,7 +7,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewtide import schemas
@@ -16,13 +16,16 @@ from reviewtide.functions.issues import IssueWatch
 from reviewtide.log import report, report_count
 from reviewtide.operators.keywords import KeywordExtractor, with_dictionary_nouns, with_tokens
 from reviewtide.operators.morphology import learn_vocabulary, with_nouns
+from reviewtide.operators.review_lookup import look_up_reviews
 from reviewtide.operators.word_lists import WordList
 from reviewtide.plans import collect, enrich, feeds, publish, refresh
+from reviewtide.plans.backfill import backfill
 from reviewtide.plans.rules import Rules
 from reviewtide.queries.index import all_queries
 from reviewtide.session import build_session
 from reviewtide.sources.files import scan
-from reviewtide.sources.landing import read_lines, stream_responses, unreadable_lines
+from reviewtide.sources.landing import read_lines, stream_lines, unreadable_lines
+from reviewtide.sources.layouts import PERIODS
 from reviewtide.sources.scratch import scratch_scope
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
@@ -34,6 +37,11 @@ _OPTIONS = {
     "--store": {"required": True, "help": "the store folder"},
     "--landing": {"required": True, "help": "the folder of landed search responses"},
     "--load": {"help": "a snapshot folder whose rows fill the new tables"},
+    "--buckets": {"type": int, "help": "the number of buckets (default: as it is, or the shuffle partitions)"},
+    "--period": {"choices": list(PERIODS), "help": "what a partition of reviews spans (default: as it is, or a month)"},
+    "--database": {"help": "the catalog database in which each export is a view named like its folder"},
+    "--ids": {"nargs": "+", "default": [], "metavar": "ID", "help": "review ids"},
+    "--id-table": {"help": "Parquet rows with a review_id"},
     "--rules": {"help": "a folder with the tables search_targets and lexicon (default: the built-in ones)"},
     "--keywords": {
         "choices": ["tokens", "nouns", "dictionary"],
@@ -53,14 +61,15 @@ _OPTIONS = {
 
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create the store's missing tables."""
-    store = Store.setup(spark, args.store)
+    store = Store.setup(spark, args.store, args.buckets, args.period)
     if args.load:
         store.load(Snapshot(spark, args.load))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     """Collect, relabel and tokenise everything, then publish spikes, summary and exports."""
-    refresh.full_refresh(spark, args.landing, args.store, _run_time(args), _rules(spark, args), args.output)
+    rules = _rules(spark, args)
+    refresh.full_refresh(spark, args.landing, args.store, _run_time(args), rules, args.output, args.database)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -72,7 +81,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the responses that have landed since the last time into the store."""
     store, rules = Store.setup(spark, args.store), _rules(spark, args)
     collect.add_placeholders(store, rules.targets, refresh.utc_day(_run_time(args)))
-    landed = stream_responses(spark, args.landing, maxBytesPerTrigger=args.batch_gb << 30)
+    landed = stream_lines(spark, args.landing, maxBytesPerTrigger=args.batch_gb << 30)
     Ingest(store, rules).start(landed, every=args.every).awaitTermination()
 
 
@@ -83,6 +92,12 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     report("ledger", collect.collect_with_ledger(store, args.landing, targets, run_day, output).orderBy("fetch_day"))
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collect and enrich a whole archive of responses, and store the notice of every week in it."""
+    store, run_day = Store.setup(spark, args.store), refresh.utc_day(_run_time(args))
+    report("weekly run", backfill(store, args.landing, _rules(spark, args), run_day))
+
+
 def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
     """Sort landed responses into accepted and quarantined ones, and keep the lines that are no response at all."""
     lines = read_lines(spark, args.landing).where(F.col("line").rlike(r"\S"))
@@ -123,15 +138,30 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite the reviews with their edits folded in, and leave one keyword row per review and keyword."""
-    store = Store.open(spark, args.store)
-    store.reviews.replace(store.reviews.read())
+    """Rewrite the store, in a new layout if given, with its edits folded in and one row per review and keyword."""
+    store = Store.open(spark, args.store).with_layout(args.buckets, args.period)
+    store.reviews.compact()
     report_count("keyword rows kept", enrich.compact_keywords(store))
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish the five reports and both CSV exports, by default under the store's `reports`."""
-    publish.report_bundle(spark, args.store, args.output or f"{args.store}/reports", _watch(args))
+    publish.report_bundle(spark, args.store, args.output or f"{args.store}/reports", _watch(args), args.database)
+
+
+def _republish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Export the reviews again, and publish the rows that changed since the last edition."""
+    products, reviews, _ = Store.open(spark, args.store).read()
+    changes = publish.republish_reviews(reviews, products, args.output or f"{args.store}/reports", args.database)
+    report("export changes", changes.groupBy("change_type").count())
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch stored reviews by id, with their product and keywords."""
+    requests = schemas.literal_table(spark, "review_id string", [(review_id,) for review_id in args.ids])
+    if args.id_table:
+        requests = requests.union(scan(spark, requests.schema, [args.id_table]))
+    _deliver(look_up_reviews(requests, *Store.open(spark, args.store).read()), "review_lookup", args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,25 +169,32 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
     takes_day = "run_day" in query.__annotations__
     result = query(spark, args.data, **({"run_day": refresh.utc_day(_run_time(args))} if takes_day else {}))
-    if args.output:
-        report_count(args.name, publish.publish_report(result, args.output, args.name))
+    _deliver(result, args.name, args.output)
+
+
+def _deliver(result: DataFrame, name: str, output_folder: str | None) -> None:
+    if output_folder:
+        report_count(name, publish.publish_report(result, output_folder, name))
     else:
         result.show(truncate=60)
 
 
 _COMMANDS = {
-    "setup": (_setup, "--store --load"),
-    "refresh": (_refresh, "--landing --store --rules --keywords --issue-terms --run-time --output"),
+    "setup": (_setup, "--store --load --buckets --period"),
+    "refresh": (_refresh, "--landing --store --rules --keywords --issue-terms --run-time --output --database"),
     "update": (_update, "--landing --store --rules --keywords --run-time"),
     "ingest": (_ingest, "--landing --store --rules --keywords --run-time --every --batch-gb"),
     "collect": (_collect, "--landing --store --rules --run-time --output"),
+    "backfill": (_backfill, "--landing --store --rules --keywords --run-time"),
     "screen": (_screen, "--landing --store --rules"),
     "feed": (_feed, "--store --products --reviews --upsert"),
     "enrich": (_enrich, "--store --rules --keywords"),
     "learn-nouns": (_learn_nouns, "--store"),
     "relabel": (_relabel, "--store --rules"),
-    "compact": (_compact, "--store"),
-    "reports": (_reports, "--store --issue-terms --output"),
+    "compact": (_compact, "--store --buckets --period"),
+    "reports": (_reports, "--store --issue-terms --output --database"),
+    "republish": (_republish, "--store --output --database"),
+    "lookup": (_lookup, "--store --ids --id-table --output"),
     "query": (_query, "name --data --run-time --output"),
 }
 

@@ -24,6 +24,11 @@ def monday_of(moment: ColumnOrName) -> Column:
     return F.trunc(day_of(moment), "week")
 
 
+def run_day_of(moment: ColumnOrName) -> Column:
+    """The day of the weekly run that takes in what happened at a time: the first Monday on or after it."""
+    return monday_of(F.date_add(day_of(moment), 6))
+
+
 def week_of(moment: ColumnOrName) -> Column:
     """The first day of the reporting week, which starts on Monday and starts again at New Year."""
     return F.greatest(monday_of(moment), F.trunc(day_of(moment), "year"))

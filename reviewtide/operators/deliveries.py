@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from reviewtide.functions.calendar import day_of
 from reviewtide.functions.parsing import is_filled, parse_day, parse_number
+from reviewtide.operators.probes import narrow
 from reviewtide.operators.ranking import first_per_key
 from reviewtide.schemas import PRODUCTS, REVIEWS, conform
 
@@ -56,12 +57,7 @@ def unseen_reviews(deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def _first_unseen(deliveries: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     firsts = first_per_key(deliveries.where(is_filled(key)), [key], DELIVERY_ORDER)
-    return firsts.join(_delivered(stored.select(key), deliveries, key), key, "anti")
-
-
-def _delivered(stored: DataFrame, deliveries: DataFrame, key: str) -> DataFrame:
-    """The stored rows that a feed names. A small feed is broadcast, so the stored table is scanned but not shuffled."""
-    return stored.join(deliveries.select(key).distinct(), key, "semi")
+    return firsts.join(narrow(stored.select(key), deliveries, key), key, "anti")
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
@@ -88,7 +84,7 @@ def review_changes(deliveries: DataFrame, reviews: DataFrame) -> DataFrame:
 
     An edit changes rating, text and votes only. A new text clears the label, which makes the review pending again.
     """
-    stored = _delivered(reviews, deliveries, "review_id").select("review_id", F.struct(*REVIEWS.names).alias("old"))
+    stored = narrow(reviews, deliveries, "review_id").select("review_id", F.struct(*REVIEWS.names).alias("old"))
     is_new = F.isnull("old")
     text_changed = ~is_new & ~F.equal_null("review_text", "old.review_text")
     is_same = F.expr(" AND ".join(f"{name} <=> old.{name}" for name in EDITABLE))

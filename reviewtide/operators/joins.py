@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from reviewtide.schemas import literal_table
 from reviewtide.session import byte_setting, shuffle_partitions
-from reviewtide.sizing import fits_broadcast, fixed_partitions, input_bytes, inputs_fit_broadcast, possible_bytes
+from reviewtide.sizing import (
+    fits_broadcast,
+    fixed_partitions,
+    input_bytes,
+    inputs_fit_broadcast,
+    is_bucketed_by,
+    possible_bytes,
+)
 
 _SAMPLE_BYTES = 32 << 20
 _MIN_SAMPLE_FRACTION = 1e-4
@@ -28,6 +35,8 @@ class Lookup:
     A table within the session's broadcast limit is left to Spark to broadcast. Beyond it, the keys that would fill a
     shuffle partition by themselves are split into shards, and only their rows of the table are copied to each shard.
     The sample that finds those keys affects speed alone: every row is joined either way.
+
+    Rows that lie in buckets of the keys stay there, and the table comes to them, whatever it was joined to before.
     """
 
     def __init__(self, rows: DataFrame, *keys: str):
@@ -61,9 +70,11 @@ class Lookup:
 
     @cached_property
     def _is_harmless(self) -> bool:
-        """Whether all the rows together are less than what Spark would call a skewed partition."""
+        """Whether the rows need no shuffle, or are less in all than what Spark would call a skewed partition."""
+        if self._rows.isStreaming:
+            return False
         harmless = byte_setting(self._spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
-        return not self._rows.isStreaming and possible_bytes(self._rows) <= harmless
+        return is_bucketed_by(self._rows, *self._keys) or possible_bytes(self._rows) <= harmless
 
     @property
     def _is_sharded(self) -> bool:

@@ -10,9 +10,10 @@ from reviewtide.functions.measures import is_labelled
 from reviewtide.functions.text import Tokenizer, hangul_tokens
 from reviewtide.operators.joins import with_review
 from reviewtide.operators.word_lists import WordList
-from reviewtide.sizing import fits_broadcast
+from reviewtide.sizing import fits_broadcast, is_bucketed_by
 
 KEYWORD_KEY = ["review_id", "keyword"]
+_MAX_TASKS = 1 << 22
 
 # Adds to reviews the array `tokens` of their keywords, repeats included, as `with_tokens`, `with_dictionary_nouns` and
 # `morphology.with_nouns` do.
@@ -61,9 +62,23 @@ def count_tokens(reviews: DataFrame) -> DataFrame:
 def unstored_keywords(extracted: DataFrame, stored: DataFrame) -> DataFrame:
     """The extracted rows whose review and keyword are not stored yet, with any frequency."""
     pairs = stored.select(*KEYWORD_KEY)
+    if is_bucketed_by(pairs, "review_id"):
+        return extracted.join(pairs.hint("merge"), KEYWORD_KEY, "anti")
     return extracted.join(pairs if fits_broadcast(pairs) else pairs.distinct(), KEYWORD_KEY, "anti")
 
 
+def with_ids(rows: DataFrame, last_id: int) -> DataFrame:
+    """Add a unique `id` above `last_id`, without counting the rows first.
+
+    The tasks take turns through the numbers, so a write uses up a range in proportion to its longest task. That leaves
+    room for two trillion rows in each bucket. Past the largest id, the write fails rather than wrap around.
+    """
+    row_in_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    number = F.try_add(F.lit(last_id).cast("bigint"), row_in_task * _MAX_TASKS + F.spark_partition_id() + 1)
+    none_left = F.raise_error(F.lit("no unique keyword id is left"))
+    return rows.withColumn("id", F.coalesce(F.when(F.spark_partition_id() < _MAX_TASKS, number), none_left))
+
+
 def first_keyword_rows(keywords: DataFrame) -> DataFrame:
     """The earliest row of each review and keyword, with the pair's number of `copies`. Rows lacking either drop."""
     return (

@@ -3,7 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.operators.responses import as_posts, item_fields, parse_page, review_text, with_target
+from reviewtide.functions.calendar import run_day_of
+from reviewtide.operators.responses import (
+    RESPONSE_KEY,
+    as_posts,
+    item_fields,
+    page_failure,
+    parse_page,
+    review_text,
+    with_target,
+)
 from reviewtide.sources.landing import BROKEN, INVALID
 
 LINE_COUNTS = ("broken_lines", "invalid_lines", "read_lines")
@@ -14,18 +23,22 @@ def ledger_entries(lines: DataFrame, targets: DataFrame) -> DataFrame:
     """The rows of `landing.read_lines` taken apart in one pass that drops nothing: a row per item, or one per line.
 
     `opens_line` marks one row of each line, and `is_item` the rows of items. Those have the columns of a post, with a
-    null `product_id` and text if their query is no target. Only lines with a `reason` keep their `file` and `line`.
+    null `product_id` and text if their query is no target. Only lines with a `reason` keep their `file` and `line`,
+    and only the responses to a target that have a `failure` keep their `body`. Works on streams.
     """
-    elements = with_target(lines, targets, "left").select(
-        "*", F.posexplode_outer(parse_page()["items"]).alias("pos", "item")
-    )
-    is_item, is_damaged = F.isnotnull("item"), F.isnotnull("reason")
+    is_item, is_targeted = F.isnotnull("item"), F.isnotnull("category")
+    pages = with_target(lines, targets, "left").withColumn("page", parse_page())
+    judged = pages.withColumn("failure", F.when(is_targeted, page_failure()))
+    elements = judged.select("*", F.posexplode_outer("page.items").alias("pos", "item"))
     items = elements.select("*", *item_fields())
+    kept_for = {"file": "reason", "line": "reason", "body": "failure"}
     return as_posts(
-        items.withColumn("review_text", F.when(is_item & F.isnotnull("category"), review_text())),
+        items.withColumn("review_text", F.when(is_item & is_targeted, review_text())),
         "fetch_day",
+        "search_query",
         "reason",
-        *(F.when(is_damaged, F.col(name)).alias(name) for name in ("file", "line")),
+        "failure",
+        *(F.when(F.isnotnull(fault), F.col(name)).alias(name) for name, fault in kept_for.items()),
         (F.coalesce("pos", F.lit(0)) == 0).alias("opens_line"),
         is_item.alias("is_item"),
     ).drop("blogger")
@@ -33,7 +46,14 @@ def ledger_entries(lines: DataFrame, targets: DataFrame) -> DataFrame:
 
 def posts_among(entries: DataFrame) -> DataFrame:
     """The entries that `normalize_reviews` would give, with their `fetch_day`."""
-    return entries.where("review_text != ''").drop("reason", "file", "line", "opens_line", "is_item")
+    of_lines = ("search_query", "reason", "failure", "file", "line", "body", "opens_line", "is_item")
+    return entries.where("review_text != ''").drop(*of_lines)
+
+
+def failed_responses(entries: DataFrame) -> DataFrame:
+    """Each distinct response to a target that has no list of items, untouched, with its `run_day` and the `reason`."""
+    columns = (run_day_of("fetched_at").alias("run_day"), *RESPONSE_KEY, "body", F.col("failure").alias("reason"))
+    return entries.where("failure IS NOT NULL").select(*columns).distinct()
 
 
 def daily_ledger(entries: DataFrame, known: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewtide.defaults import LABELS, MIN_KEYWORD_LENGTH
+from reviewtide.defaults import LABELS, MIN_KEYWORD_LENGTH, NEGATIVE
 from reviewtide.functions.calendar import day_of, month_label, month_of, week_label, week_of
 from reviewtide.functions.columns import sums
 from reviewtide.functions.measures import is_labelled, mean_star, real_rating, rounded_quotient, star_totals
@@ -18,6 +18,7 @@ from reviewtide.operators.keywords import complaint_rows
 from reviewtide.operators.ranking import top
 
 RATING_TOTALS = ("star_sum", "star_cnt", "review_cnt")
+INTAKE_DAYS = 14
 
 
 def monthly_rating_totals(reviews: DataFrame, products: DataFrame) -> DataFrame:
@@ -67,11 +68,8 @@ def top_negative_keywords(
     keywords: DataFrame, reviews: DataFrame, limit: int | None = 20, min_length: int = MIN_KEYWORD_LENGTH
 ) -> DataFrame:
     """The keywords with the most rows in negative reviews. Rows are counted, not occurrences within a review."""
-    return _top_keywords(complaint_rows(keywords, reviews, min_length), limit)
-
-
-def _top_keywords(rows: DataFrame, limit: int | None) -> DataFrame:
-    return top(rows.groupBy("keyword").agg(F.count("*").alias("freq")), [F.desc("freq"), "keyword"], limit)
+    counts = complaint_rows(keywords, reviews, min_length).groupBy("keyword").agg(F.count("*").alias("freq"))
+    return top(counts, [F.desc("freq"), "keyword"], limit)
 
 
 def weekly_totals(reviews: DataFrame) -> DataFrame:
@@ -88,14 +86,27 @@ def weekly_collection(reviews: DataFrame, weeks: int | None = 8) -> DataFrame:
     return top(weekly_totals(reviews).drop("pending"), [F.desc("week")], weeks)
 
 
-def run_summary(reviews: DataFrame, keywords: DataFrame, run_day: date, complaints: int = 3) -> DataFrame:
-    """One row for the weekly notice: all reviews, those of the run day, each label, and the top complaint keywords."""
-    return summarize(reviews, complaint_rows(keywords, reviews, min_length=0), run_day, complaints)
+def weekly_intake(reviews: DataFrame, products: DataFrame, run_day: date) -> DataFrame:
+    """By category, the reviews and complaints collected in the seven days up to the run day, and in the seven before.
+
+    Reviews of unknown products count under the null category.
+    """
+    age = F.datediff(F.lit(run_day), day_of("collected_at"))
+    counted = {
+        "collected": age < 7,
+        "pending": (age < 7) & F.isnull("sentiment"),
+        "negative": (age < 7) & is_labelled(NEGATIVE),
+        "prev_collected": age >= 7,
+        "prev_negative": (age >= 7) & is_labelled(NEGATIVE),
+    }
+    counts = (F.count_if(condition).alias(name) for name, condition in counted.items())
+    by_product = reviews.where(age.between(0, INTAKE_DAYS - 1)).groupBy("product_id").agg(*counts)
+    return by_product.join(products, "product_id", "left").groupBy("category").agg(*sums(*counted))
 
 
-def summarize(reviews: DataFrame, complaint_keywords: DataFrame, run_day: date, complaints: int = 3) -> DataFrame:
-    """`run_summary`, given the keyword rows of the negative reviews."""
-    leaders = _top_keywords(complaint_keywords, complaints)
+def run_summary(reviews: DataFrame, keywords: DataFrame, run_day: date, complaints: int = 3) -> DataFrame:
+    """One row for the weekly notice: all reviews, those of the run day, each label, and the top complaint keywords."""
+    leaders = top_negative_keywords(keywords, reviews, complaints, min_length=0)
     ranked = F.sort_array(F.collect_list(F.struct(-F.col("freq"), "keyword")))["keyword"]
     totals = reviews.agg(
         F.count("*").alias("total"),
@@ -113,18 +124,14 @@ def review_extract(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return joined.select(*review_columns, *product_columns)
 
 
-def keyword_context(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Every keyword row beside its review's label and date, and its product's brand and category if `in_catalog`."""
-    catalog, details = products.withColumn("in_catalog", F.lit(True)), ("brand", "category", "in_catalog")
-    dated = reviews.select("review_id", "product_id", "sentiment", "review_date")
-    described = with_product(dated, catalog, *details, how="left")
-    rows = keywords.select("review_id", "keyword", "frequency")
-    return with_review(rows, described, "sentiment", "review_date", *details).drop("review_id")
+def keyword_extract(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
+    """Every keyword row of a known review and product, beside their label, date, brand and category. None is merged.
 
-
-def keyword_extract(context: DataFrame) -> DataFrame:
-    """The rows of `keyword_context` that have a known product. Nothing is merged."""
-    return context.where("in_catalog").select("keyword", "frequency", "sentiment", "review_date", "brand", "category")
+    The reviews get their products first and then come to the keyword rows, which in a store never leave their buckets.
+    """
+    details = ("sentiment", "review_date", "brand", "category")
+    described = with_product(reviews.select("review_id", "product_id", *details[:2]), products, *details[2:])
+    return with_review(keywords.select("review_id", "keyword", "frequency"), described, *details).drop("review_id")
 
 
 def dashboard_cube(reviews: DataFrame, products: DataFrame) -> DataFrame:

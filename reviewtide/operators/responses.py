@@ -11,6 +11,7 @@ from reviewtide.functions.markup import clean_html
 from reviewtide.functions.parsing import STRICT_JSON, is_filled, parse_day, parse_object
 from reviewtide.functions.text import strip_space
 from reviewtide.operators.joins import lookup
+from reviewtide.operators.probes import narrow
 from reviewtide.operators.ranking import first_per_key
 from reviewtide.schemas import PRODUCTS, REVIEWS, SEARCH_ITEM, conform
 
@@ -124,8 +125,8 @@ def new_reviews(posts: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def known_ids(posts: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The stored ids narrowed to those of the posts: a small batch is broadcast and the history is only scanned."""
-    return reviews.select("review_id").join(posts.select("review_id").distinct(), "review_id", "semi")
+    """The stored ids among those of the posts. A small batch reads only the pages of a store that could hold them."""
+    return narrow(reviews.select("review_id"), posts, "review_id")
 
 
 def unseen_posts(posts: DataFrame, known: DataFrame) -> DataFrame:
@@ -159,23 +160,25 @@ def placeholder_products(targets: DataFrame, run_day: date) -> DataFrame:
     )
 
 
+def page_failure() -> Column:
+    """Why a `body`, parsed as `page`, has no list of items; null if it has one. More cases may be chained to it."""
+    return (
+        F.when(~is_filled("body"), "no_body")
+        .when(F.isnull("page"), "bad_json")
+        .when(F.isnull("page.items"), "no_items")
+    )
+
+
 def classify_responses(responses: DataFrame, targets: DataFrame) -> DataFrame:
     """Each distinct response with its untouched body, `copies`, `item_cnt` and a `status`: its first fault, or ok."""
     distinct = with_target(responses, targets, "left").groupBy(*RESPONSE_KEY, "body", "target_rank").count()
     parsed = distinct.withColumn("page", parse_page())
     items = F.array_size("page.items")
-    status = (
-        F.when(~is_filled("body"), "no_body")
-        .when(F.isnull("page"), "bad_json")
-        .when(items.isNull(), "no_items")
-        .when(items == 0, "empty_page")
-        .when(F.isnull("target_rank"), "unknown_query")
-        .otherwise("ok")
-    )
+    fault = page_failure().when(items == 0, "empty_page").when(F.isnull("target_rank"), "unknown_query")
     return parsed.select(
         *RESPONSE_KEY,
         "body",
-        status.alias("status"),
+        fault.otherwise("ok").alias("status"),
         F.coalesce(items, F.lit(0)).cast("bigint").alias("item_cnt"),
         F.col("count").alias("copies"),
     )

@@ -7,19 +7,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.log import report
-from reviewtide.operators.ledger import daily_ledger, ledger_entries, posts_among
+from reviewtide.operators.keywords import count_tokens
+from reviewtide.operators.ledger import daily_ledger, ledger_entries
 from reviewtide.operators.responses import (
     ACCEPTED_STATUSES,
+    ARRIVAL_ORDER,
     classify_responses,
     ingest_counts,
     known_ids,
     new_reviews,
-    normalize_reviews,
     placeholder_products,
     unseen_posts,
 )
 from reviewtide.plans.concurrency import run_together
+from reviewtide.plans.enrich import store_keywords
+from reviewtide.plans.intake import Intake
 from reviewtide.plans.publish import publish_report
+from reviewtide.plans.rules import Rules
 from reviewtide.sources.files import scan
 from reviewtide.sources.landing import read_lines, unreadable_lines
 from reviewtide.sources.outputs import Output
@@ -42,14 +46,14 @@ def add_placeholders(store: Store, targets: DataFrame, run_day: date) -> DataFra
     return store.products.append(wanted.join(stored, "product_id", "anti"))
 
 
-def prepare_posts(store: Store, responses: DataFrame, targets: DataFrame, run_day: date) -> DataFrame:
-    """Parse the responses into posts, once, and meanwhile store the placeholder products that will own them."""
-    posts, _ = run_together(
+def take_in(store: Store, landing_folder: str, targets: DataFrame, run_day: date) -> Intake:
+    """Parse the landed files, once, and meanwhile store the placeholder products that will own their posts."""
+    intake, _ = run_together(
         store.spark,
-        lambda: materialize(normalize_reviews(responses, targets).drop("blogger")),
+        lambda: Intake.of(ledger_entries(read_lines(store.spark, landing_folder), targets)),
         lambda: add_placeholders(store, targets, run_day),
     )
-    return posts
+    return intake
 
 
 def report_collection(posts: DataFrame, inserted: DataFrame, targets: DataFrame) -> Collection:
@@ -59,40 +63,55 @@ def report_collection(posts: DataFrame, inserted: DataFrame, targets: DataFrame)
     return Collection(inserted, counts)
 
 
-def collect_reviews(store: Store, responses: DataFrame, targets: DataFrame, run_day: date) -> Collection:
-    """Store the posts not seen before as pending reviews. Stored reviews never change, so a rerun adds nothing."""
-    posts = prepare_posts(store, responses, targets, run_day)
-    return report_collection(posts, store.reviews.append(new_reviews(posts, store.reviews.read())), targets)
+def collect_reviews(store: Store, landing_folder: str, targets: DataFrame, run_day: date) -> Collection:
+    """Store the posts not seen before as pending reviews, and quarantine the lines and responses that failed.
+
+    Stored reviews never change, so a rerun adds nothing.
+    """
+    intake = take_in(store, landing_folder, targets, run_day)
+    inserted, _ = run_together(
+        store.spark,
+        lambda: store.reviews.append(new_reviews(intake.posts, store.reviews.read())),
+        lambda: intake.quarantine(store),
+    )
+    return report_collection(intake.posts, inserted, targets)
+
+
+def store_enriched_posts(store: Store, posts: DataFrame, rules: Rules, possibly_stored: DataFrame) -> DataFrame:
+    """Store the posts not seen before as finished reviews, with label and keywords, and return those reviews.
+
+    Only the ids in `possibly_stored` are looked up. Keywords go first: until its review is stored, a repeated run takes
+    a post for new and completes it.
+    """
+    unseen = unseen_posts(posts, known_ids(possibly_stored, store.reviews.read()))
+    new = store.reviews.draft(rules.lexicon.label(store.reviews.layout.arrange(unseen)))
+    store_keywords(store, count_tokens(rules.extract_keywords(new.rows)), possibly_stored)
+    return store.reviews.append(new)
 
 
 def collect_with_ledger(
     store: Store, landing_folder: str, targets: DataFrame, run_day: date, output_folder: str
 ) -> DataFrame:
-    """`collect_reviews` for files that may be damaged. Returns the `daily_ledger` of all their lines and items.
+    """`collect_reviews`, with an account of every landed line and item. Returns that `daily_ledger`.
 
-    The files are read once. The ledger is published as `landing_ledger` in the output folder, and the lines that hold
-    no response as `unreadable_lines`. The reviews are committed last, so a run that stopped gives the same ledger when
-    it is started again, and no review is stored without its account.
+    The ledger is published as `landing_ledger` in the output folder, and this run's lines that hold no response as
+    `unreadable_lines`. The reviews are committed last, so a run that stopped gives the same ledger when it is started
+    again, and no review is stored without its account.
     """
-    spark = store.spark
-    entries, _ = run_together(
-        spark,
-        lambda: materialize(ledger_entries(read_lines(spark, landing_folder), targets)),
-        lambda: add_placeholders(store, targets, run_day),
-    )
-    posts = posts_among(entries)
-    known, _ = run_together(
-        spark,
-        lambda: materialize(known_ids(posts, store.reviews.read())),
-        lambda: publish_report(unreadable_lines(entries), output_folder, "unreadable_lines"),
+    intake = take_in(store, landing_folder, targets, run_day)
+    known, *_ = run_together(
+        store.spark,
+        lambda: materialize(known_ids(intake.posts, store.reviews.read())),
+        lambda: publish_report(unreadable_lines(intake.entries), output_folder, "unreadable_lines"),
+        lambda: intake.quarantine(store),
     )
-    new = store.reviews.draft(unseen_posts(posts, known), "fetch_day")
-    ledger, _ = run_together(
-        spark,
-        lambda: publish_report(daily_ledger(entries, known, new.rows), output_folder, "landing_ledger"),
-        lambda: report_collection(posts, new.rows, targets),
+    winners = unseen_posts(intake.posts.select("review_id", *ARRIVAL_ORDER, "fetch_day"), known)
+    ledger, new = run_together(
+        store.spark,
+        lambda: publish_report(daily_ledger(intake.entries, known, winners), output_folder, "landing_ledger"),
+        lambda: store.reviews.draft(unseen_posts(intake.posts, known)),
     )
-    store.reviews.append(new)
+    report_collection(intake.posts, store.reviews.append(new), targets)
     return ledger
 
 

@@ -2,24 +2,29 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from reviewtide.log import note, report, report_count
-from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import (
     KEYWORD_KEY,
     KeywordExtractor,
     count_tokens,
     first_keyword_rows,
     unstored_keywords,
+    with_ids,
     with_tokens,
 )
+from reviewtide.operators.probes import narrow
 from reviewtide.operators.reports import sentiment_counts
 from reviewtide.operators.sentiment import Lexicon, is_pending
 from reviewtide.plans.concurrency import run_together
-from reviewtide.sizing import spread
+from reviewtide.sizing import is_bucketed_by
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
+from reviewtide.sources.tables import Table
+
+_MAX_KEYWORD_LOADS = 64
 
 
 @dataclass(frozen=True)
@@ -34,21 +39,37 @@ class Enrichment:
 def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | None = None) -> DataFrame:
     """Append the extracted keyword rows whose pair is not stored, and return them with their new ids.
 
-    If the rows come from a part of the reviews, give that part, written out so that its size is known, as `of_reviews`.
-    While it fits a broadcast, the other reviews' stored rows are then scanned but not shuffled.
+    If only some reviews can have stored rows, give them as `of_reviews`, and only theirs are looked up.
+    Rows that come from the store's own reviews are compared, numbered and written without leaving their bucket.
     """
-    pairs = store.keywords.read().select(*KEYWORD_KEY)
-    if of_reviews is not None:
-        pairs = lookup(pairs, of_reviews.select("review_id"), "review_id", how="semi")
-    appended, added = store.keywords.append_numbered(unstored_keywords(extracted, pairs), "id")
+    table, written = store.keywords, Observation()
+    stored = table.read().select(*KEYWORD_KEY)
+    fresh = unstored_keywords(extracted, stored if of_reviews is None else narrow(stored, of_reviews, "review_id"))
+    last_id = _last_id(table)
+    numbered = with_ids(table.layout.arrange(fresh), last_id)
+    draft = table.draft(numbered.observe(written, F.count("*"), F.max("id")), is_arranged=True)
+    added, highest_id = written.get.values()
+    appended = table.append(draft, last_id=highest_id if added else last_id)
     note(f"keyword rows added: rows={added}")
     return appended
 
 
+def tidy_keywords(store: Store) -> None:
+    """Rewrite the keyword rows, unchanged, if some lie outside of the store's buckets or small loads have piled up."""
+    table, loads = store.keywords, len(store.keywords.paths())
+    if loads > _MAX_KEYWORD_LOADS or (loads and not is_bucketed_by(table.read(), "review_id")):
+        table.replace(table.read(), last_id=_last_id(table))
+
+
+def _last_id(keywords: Table) -> int:
+    notes = keywords.notes()
+    return notes["last_id"] if "last_id" in notes else keywords.read().agg(F.max("id")).first()[0] or 0
+
+
 def append_keywords(store: Store, extract: KeywordExtractor = with_tokens) -> DataFrame:
     """Store the keywords of the pending reviews, and return the rows added."""
     pending = store.reviews.read().where(is_pending())
-    return store_keywords(store, count_tokens(extract(spread(pending))), materialize(pending.select("review_id")))
+    return store_keywords(store, count_tokens(extract(store.reviews.layout.arrange(pending))), pending)
 
 
 def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = with_tokens) -> Enrichment:
@@ -75,7 +96,7 @@ def enrich_pending(store: Store, lexicon: Lexicon, extract: KeywordExtractor = w
 
 def relabel_all(store: Store, lexicon: Lexicon) -> DataFrame:
     """Recompute every stored label, so that a lexicon change applies to history, and return the new table."""
-    return store.reviews.replace(lexicon.label(spread(store.reviews.read())))
+    return store.reviews.replace(lexicon.label(store.reviews.layout.arrange(store.reviews.read())))
 
 
 def compact_keywords(store: Store) -> DataFrame:

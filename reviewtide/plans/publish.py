@@ -5,37 +5,68 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
 from reviewtide.log import note
 from reviewtide.operators import reports
+from reviewtide.operators.editions import edition_changes, withheld_reviews
 from reviewtide.operators.issues import issue_spikes
 from reviewtide.plans.concurrency import run_together
 from reviewtide.sizing import spread
-from reviewtide.sources.csv_export import CsvExport, write_csv
-from reviewtide.sources.files import scan
+from reviewtide.sources.csv_export import CsvExport, CsvOutput
+from reviewtide.sources.files import Folder, scan
 from reviewtide.sources.outputs import Output
 from reviewtide.sources.store import Store
 
 REVIEWS_EXPORT = "export_reviews_csv"
 KEYWORDS_EXPORT = "export_keywords_csv"
+REVIEW_CHANGES = "export_change_feed"
+_WITHHELD = "_withheld/ids"
 
 
-def export_reviews(reviews: DataFrame, products: DataFrame, output_folder: str) -> CsvExport:
-    """Replace the dashboard's CSV of reviews."""
-    return _export(reports.review_extract(reviews, products), f"{output_folder}/{REVIEWS_EXPORT}")
+def export_reviews(
+    reviews: DataFrame, products: DataFrame, output_folder: str, database: str | None = None
+) -> CsvExport:
+    """Replace the dashboard's CSV of reviews. In a `database`, its view is named like its folder."""
+    output = _csv_output(reviews.sparkSession, output_folder, REVIEWS_EXPORT, database)
+    return _announce(output, output.stage(reports.review_extract(reviews, products)))
 
 
-def export_keywords(keywords: DataFrame, reviews: DataFrame, products: DataFrame, output_folder: str) -> CsvExport:
-    """Replace the dashboard's CSV of keyword rows."""
-    return export_keyword_context(reports.keyword_context(spread(keywords), reviews, products), output_folder)
+def export_keywords(
+    keywords: DataFrame, reviews: DataFrame, products: DataFrame, output_folder: str, database: str | None = None
+) -> CsvExport:
+    """Replace the dashboard's CSV of keyword rows. In a `database`, its view is named like its folder."""
+    output = _csv_output(reviews.sparkSession, output_folder, KEYWORDS_EXPORT, database)
+    return _announce(output, output.stage(reports.keyword_extract(spread(keywords), reviews, products)))
 
 
-def export_keyword_context(context: DataFrame, output_folder: str) -> CsvExport:
-    """The same, from the rows of `keyword_context`."""
-    return _export(reports.keyword_extract(context), f"{output_folder}/{KEYWORDS_EXPORT}")
+def republish_reviews(
+    reviews: DataFrame, products: DataFrame, output_folder: str, database: str | None = None
+) -> DataFrame:
+    """`export_reviews`, which also publishes and returns the `edition_changes` since the current edition.
+
+    Each edition keeps the ids that it withheld, so that the next can tell an adopted review from a new one. The changes
+    are published first: after a stop, the earlier edition is still current and the same changes are found again.
+    """
+    spark = reviews.sparkSession
+    output = _csv_output(spark, output_folder, REVIEWS_EXPORT, database)
+    edition, withheld = output.stage(reports.review_extract(reviews, products)), withheld_reviews(reviews, products)
+    withheld.write.parquet(f"{edition.path}/{_WITHHELD}")
+
+    earlier, withheld_earlier = edition.rows.limit(0), withheld.limit(0)
+    if output.output.exists():
+        current = Folder(spark, output.output.path())
+        earlier = output.read_edition(current.path)
+        withheld_earlier = scan(spark, withheld.schema, [current / _WITHHELD] if current.has(_WITHHELD) else [])
+    changes = publish_report(edition_changes(earlier, edition.rows, withheld_earlier), output_folder, REVIEW_CHANGES)
+    _announce(output, edition)
+    return changes
+
+
+def _csv_output(spark: SparkSession, output_folder: str, name: str, database: str | None) -> CsvOutput:
+    return CsvOutput(spark, f"{output_folder}/{name}", database and f"{database}.{name}")
 
 
-def _export(rows: DataFrame, folder: str) -> CsvExport:
-    export = write_csv(rows, folder)
-    note(f"exported {export.row_count} rows to {export.path}")
-    return export
+def _announce(output: CsvOutput, edition: CsvExport) -> CsvExport:
+    output.publish(edition)
+    note(f"exported {edition.row_count} rows to {edition.path} as {output.name}")
+    return edition
 
 
 def publish_report(rows: DataFrame, output_folder: str, name: str) -> DataFrame:
@@ -45,13 +76,18 @@ def publish_report(rows: DataFrame, output_folder: str, name: str) -> DataFrame:
 
 
 def report_bundle(
-    spark: SparkSession, store_folder: str, output_folder: str, watch: IssueWatch = DEFAULT_WATCH
+    spark: SparkSession,
+    store_folder: str,
+    output_folder: str,
+    watch: IssueWatch = DEFAULT_WATCH,
+    database: str | None = None,
 ) -> dict[str, DataFrame]:
     """Replace the five reports and both exports, and return each as written, by name.
 
-    The tables are opened once, so all outputs describe the same state even if the store is written meanwhile.
+    The tables are opened once, so all outputs describe the same state even if the store is written meanwhile. Keyword
+    rows meet their reviews within the store's buckets.
     """
-    products, reviews, keywords = (table.read() for table in Store.open(spark, store_folder).tables.values())
+    products, reviews, keywords = Store.open(spark, store_folder).read()
     tables = {
         "rating_trend": reports.rating_trend(reviews, products),
         "brand_sentiment": reports.brand_sentiment(reviews, products),
@@ -62,7 +98,7 @@ def report_bundle(
     written = run_together(
         spark,
         *(lambda name=name: publish_report(tables[name], output_folder, name) for name in tables),
-        lambda: export_reviews(reviews, products, output_folder).rows,
-        lambda: export_keywords(keywords, reviews, products, output_folder).rows,
+        lambda: export_reviews(reviews, products, output_folder, database).rows,
+        lambda: export_keywords(keywords, reviews, products, output_folder, database).rows,
     )
     return dict(zip([*tables, REVIEWS_EXPORT, KEYWORDS_EXPORT], written))

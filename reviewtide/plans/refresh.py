@@ -4,26 +4,22 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from reviewtide.defaults import NEGATIVE
 from reviewtide.functions.issues import IssueWatch
-from reviewtide.functions.measures import is_labelled
 from reviewtide.log import report
-from reviewtide.operators.issues import dated_keyword_spikes
+from reviewtide.operators.issues import issue_spikes
 from reviewtide.operators.keywords import count_tokens
-from reviewtide.operators.reports import keyword_context, summarize
+from reviewtide.operators.reports import run_summary
 from reviewtide.operators.responses import new_reviews
-from reviewtide.plans.collect import Collection, collect_reviews, prepare_posts, report_collection
+from reviewtide.plans.collect import Collection, collect_reviews, report_collection, take_in
 from reviewtide.plans.concurrency import run_together
-from reviewtide.plans.enrich import Enrichment, enrich_pending, store_keywords
-from reviewtide.plans.publish import export_keyword_context, export_reviews, publish_report
+from reviewtide.plans.enrich import Enrichment, enrich_pending, store_keywords, tidy_keywords
+from reviewtide.plans.intake import Intake
+from reviewtide.plans.publish import export_keywords, export_reviews, publish_report
 from reviewtide.plans.rules import Rules
-from reviewtide.sizing import fixed_partitions, is_small, spread
 from reviewtide.sources.csv_export import CsvExport
-from reviewtide.sources.landing import read_responses
-from reviewtide.sources.scratch import materialize, scratch_scope
 from reviewtide.sources.store import Store
+from reviewtide.sources.tables import Draft
 
 
 @dataclass(frozen=True)
@@ -44,67 +40,63 @@ def full_refresh(
     run_time: datetime,
     rules: Rules | None = None,
     output_folder: str | None = None,
+    database: str | None = None,
 ) -> Refresh:
     """Collect, relabel and tokenise every review, then publish the spikes, the summary and both exports.
 
-    Outputs go to `reports` in the store folder unless another is given. Each step starts from what is stored, so
-    running the job again finishes a stopped run and leaves a finished one unchanged.
+    Outputs go to `reports` in the store folder unless another is given, and the exports' views to the `database`.
+    Unreadable lines and failed responses go to the store's quarantine. Each step starts from what is stored, so running
+    the job again finishes a stopped run and leaves a finished one unchanged.
     """
     rules, run_day = rules or Rules.default(spark), utc_day(run_time)
     store = Store.setup(spark, store_folder)
-    posts = prepare_posts(store, read_responses(spark, landing_folder), rules.targets, run_day)
     stored = store.reviews.read()
-    new = new_reviews(posts, stored).withColumn("is_new", F.lit(True))
-    reviews = spread(stored).withColumn("is_new", F.lit(False)).union(new)
 
-    # One pass over the texts gives both labels and tokens. The labels are committed last, because every other job
-    # takes a labelled review to have its keywords.
-    draft = store.reviews.draft(rules.extract_keywords(rules.lexicon.label(reviews)), "is_new", "tokens")
-    collection, _ = run_together(
+    def labelled(reviews: DataFrame) -> Draft:
+        return store.reviews.draft(rules.lexicon.label(store.reviews.layout.arrange(reviews)))
+
+    def collected() -> tuple[Intake, Draft]:
+        intake = take_in(store, landing_folder, rules.targets, run_day)
+        return intake, labelled(new_reviews(intake.posts, stored))
+
+    (intake, new), old, _ = run_together(spark, collected, lambda: labelled(stored), lambda: tidy_keywords(store))
+    reviews = store.reviews.read_drafts(old, new)
+    _, collection, _ = run_together(
         spark,
-        lambda: report_collection(posts, draft.rows.where("is_new").select(*stored.columns), rules.targets),
-        lambda: store_keywords(store, count_tokens(draft.rows)),
+        lambda: store_keywords(store, count_tokens(rules.extract_keywords(reviews))),
+        lambda: report_collection(intake.posts, new.rows, rules.targets),
+        lambda: intake.quarantine(store),
     )
-    store.reviews.replace(draft)
-    return Refresh(collection, *_publish(store, rules.watch, run_day, output_folder or f"{store_folder}/reports"))
+    # The labels are committed last, because every other job takes a labelled review to have its keywords.
+    store.reviews.replace([old, new])
+    outputs = _publish(store, rules.watch, run_day, output_folder or f"{store_folder}/reports", database)
+    return Refresh(collection, *outputs)
 
 
 def _publish(
-    store: Store, watch: IssueWatch, run_day: date, folder: str
+    store: Store, watch: IssueWatch, run_day: date, folder: str, database: str | None
 ) -> tuple[DataFrame, DataFrame, CsvExport, CsvExport]:
-    """The spikes, the summary and both exports."""
-    products, reviews, keywords = (table.read() for table in store.tables.values())
+    """The spikes, the summary and both exports. Each reads just its own columns and joins them within their buckets."""
+    products, reviews, keywords = store.read()
 
-    def spikes(context: DataFrame) -> DataFrame:
-        published = publish_report(dated_keyword_spikes(context, watch), folder, "issue_spikes")
+    def spikes() -> DataFrame:
+        published = publish_report(issue_spikes(keywords, reviews, watch), folder, "issue_spikes")
         in_order = published.coalesce(1).orderBy(watch.position("keyword"))
         report("issue spike", in_order)
         return in_order
 
-    def summary(context: DataFrame) -> DataFrame:
-        complaints = context.where(is_labelled(NEGATIVE) & F.isnotnull("keyword"))
-        published = publish_report(summarize(reviews, complaints, run_day), folder, "run_summary")
+    def summary() -> DataFrame:
+        published = publish_report(run_summary(reviews, keywords, run_day), folder, "run_summary")
         report("run summary", published)
         return published
 
-    def keyword_outputs() -> list:
-        with scratch_scope():
-            context = _shared_context(keywords, reviews, products)
-            steps = lambda: spikes(context), lambda: summary(context), lambda: export_keyword_context(context, folder)
-            return run_together(store.spark, *steps)
-
-    (*reports, keywords_export), reviews_export = run_together(
-        store.spark, keyword_outputs, lambda: export_reviews(reviews, products, folder)
+    return run_together(
+        store.spark,
+        spikes,
+        summary,
+        lambda: export_reviews(reviews, products, folder, database),
+        lambda: export_keywords(keywords, reviews, products, folder, database),
     )
-    return *reports, reviews_export, keywords_export
-
-
-def _shared_context(keywords: DataFrame, reviews: DataFrame, products: DataFrame) -> DataFrame:
-    """Keyword rows meet their reviews once, for the spikes, the summary and the export together."""
-    if is_small(keywords):
-        # The few files of a small table differ in size, and the largest would keep the other cores waiting.
-        keywords = keywords.repartition(fixed_partitions(keywords), "id")
-    return materialize(keyword_context(keywords, reviews, products))
 
 
 def incremental_refresh(
@@ -117,7 +109,7 @@ def incremental_refresh(
     """
     rules = rules or Rules.default(spark)
     store = Store.setup(spark, store_folder)
-    collection = collect_reviews(store, read_responses(spark, landing_folder), rules.targets, utc_day(run_time))
+    collection = collect_reviews(store, landing_folder, rules.targets, utc_day(run_time))
     return collection, enrich_pending(store, rules.lexicon, rules.extract_keywords)
 
 

@@ -10,7 +10,7 @@ from reviewtide.operators import collection, responses
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.plans import collect
 from reviewtide.queries import SNAPSHOT_DAY
-from reviewtide.sources.landing import land_responses, read_responses
+from reviewtide.sources.landing import land_responses
 from reviewtide.sources.scratch import ScratchFolder, materialize
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
@@ -56,8 +56,8 @@ def collect_reviews(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT
     """Land the responses and store the posts not seen before; the reviews added."""
     snapshot, landing = Snapshot(spark, data_dir), ScratchFolder(spark).path
     land_responses(snapshot.spread("search_responses"), landing)
-    store, landed = Store.working_copy(snapshot), read_responses(spark, landing)
-    return collect.collect_reviews(store, landed, snapshot.read("search_targets"), run_day).inserted
+    store, targets = Store.working_copy(snapshot), snapshot.read("search_targets")
+    return collect.collect_reviews(store, landing, targets, run_day).inserted
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

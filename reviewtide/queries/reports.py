@@ -1,12 +1,13 @@
 """Standing reports, dashboard feeds and exports."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.operators import catalog, reports
-from reviewtide.plans import publish
+from reviewtide.operators.sentiment import Lexicon
+from reviewtide.plans import feeds, publish
 from reviewtide.queries import SNAPSHOT_DAY
 from reviewtide.sources.scratch import ScratchFolder
 from reviewtide.sources.snapshot import Snapshot
@@ -49,6 +50,13 @@ def weekly_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_collection(Snapshot(spark, data_dir).read("reviews"))
 
 
+def weekly_intake(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DAY) -> DataFrame:
+    """What the last seven days brought in for each category, beside the seven days before."""
+    snapshot = Snapshot(spark, data_dir)
+    recent = snapshot.reviews_collected(run_day - timedelta(reports.INTAKE_DAYS - 1), run_day)
+    return reports.weekly_intake(recent, snapshot.read("products"), run_day)
+
+
 def run_summary(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DAY) -> DataFrame:
     """Totals, the day's new reviews, label counts and the top three complaints, for the weekly notice."""
     return reports.run_summary(*Snapshot(spark, data_dir).tables("reviews", "keywords"), run_day)
@@ -87,9 +95,20 @@ def export_keywords_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.export_keywords(*tables, ScratchFolder(spark).path).rows
 
 
+def export_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the reviews, take both feeds in, and export again under the same name; the rows that changed."""
+    snapshot, output = Snapshot(spark, data_dir), ScratchFolder(spark).path
+    store = Store.working_copy(snapshot, ("products", "reviews"))
+    publish.republish_reviews(store.reviews.read(), store.products.read(), output)
+    feeds.append_products(store, snapshot.read("incoming_products"))
+    feeds.upsert_reviews(store, snapshot.read("incoming_reviews"))
+    labelled = Lexicon(snapshot.read("lexicon")).label_pending(store.reviews.read())
+    return publish.republish_reviews(labelled, store.products.read(), output)
+
+
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five reports and both exports from one state of the store; a row count and control sum for each."""
-    store = Store.working_copy(Snapshot(spark, data_dir))
+    store = Store.working_copy(Snapshot(spark, data_dir)).compact()
     outputs = publish.report_bundle(spark, store.folder, ScratchFolder(spark).path)
     controls = [
         rows.selectExpr(f"'{name}' AS report", "count(*) AS row_cnt", f"sum({_CONTROL_COLUMNS[name]}) AS measure")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from reviewtide.defaults import LABELS
 from reviewtide.operators import catalog_quality, integrity
 from reviewtide.operators.keywords import with_keyword_rows
+from reviewtide.operators.review_lookup import look_up_reviews
 from reviewtide.plans import enrich, feeds, refresh
+from reviewtide.plans.backfill import backfill
 from reviewtide.plans.concurrency import run_together
 from reviewtide.plans.rules import Rules
 from reviewtide.queries import SNAPSHOT_DAY
 from reviewtide.sources.landing import land_responses
-from reviewtide.sources.scratch import ScratchFolder
+from reviewtide.sources.scratch import ScratchFolder, materialize
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
 
@@ -25,9 +27,10 @@ def _count(rows: DataFrame) -> Column:
 
 def store_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and load a store and set it up again; every column's row, null and distinct counts as read back."""
-    store = Store.setup(spark, ScratchFolder(spark).path)
+    snapshot = Snapshot(spark, data_dir)
+    store = Store.scratch(snapshot.read("reviews"))
     before = {name: table.read() for name, table in store.tables.items()}
-    store.load(Snapshot(spark, data_dir))
+    store.load(snapshot)
     profiles = [
         integrity.profile_columns(table.read()).select(
             F.lit(name).alias("table_name"),
@@ -67,6 +70,14 @@ def full_refresh(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DA
     )
 
 
+def weekly_backfill(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DAY) -> DataFrame:
+    """Rebuild a store from nothing but the archive of responses; every weekly run's notice as of its day."""
+    snapshot, archive = Snapshot(spark, data_dir), ScratchFolder(spark).path
+    responses = snapshot.spread("search_responses")
+    land_responses(responses, archive)
+    return backfill(Store.scratch(responses), archive, Rules.from_snapshot(snapshot), run_day)
+
+
 def conform_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw review records in the stored schema, with their faults named; those without an id are quarantined."""
     return feeds.screen_deliveries(Snapshot(spark, data_dir).read("incoming_reviews"), ScratchFolder(spark).path)
@@ -109,6 +120,16 @@ def compact_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.compact_keywords(Store.working_copy(Snapshot(spark, data_dir)))
 
 
+def review_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a store, and ask it about the ids of the latest delivery and then about all other delivered ids."""
+    snapshot = Snapshot(spark, data_dir)
+    tables, deliveries = Store.working_copy(snapshot).compact().read(), snapshot.read("incoming_reviews")
+    is_latest = F.col("received_at") == deliveries.agg(F.max("received_at")).scalar()
+    latest = materialize(deliveries.where(is_latest).select("review_id").distinct())
+    others = deliveries.select("review_id").subtract(latest)
+    return look_up_reviews(latest, *tables).union(look_up_reviews(materialize(others), *tables))
+
+
 def store_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of orphans, missing values, bad ratings and repeated keyword rows."""
     return integrity.store_integrity_audit(*Snapshot(spark, data_dir).tables("keywords", "reviews", "products"))

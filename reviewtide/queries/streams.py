@@ -17,7 +17,7 @@ from reviewtide.streaming.replay import Feed, ResponseFeed, replay
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and enrich responses as they land, deduplicating against all history; the reviews added."""
     snapshot = Snapshot(spark, data_dir)
-    store = Store.working_copy(snapshot)
+    store = Store.working_copy(snapshot).compact()
     given_reviews, given_keywords = store.reviews.version(), store.keywords.version()
     replay(Ingest(store, Rules.from_snapshot(snapshot)), ResponseFeed(snapshot.spread("search_responses")))
     return with_keyword_rows(store.reviews.read(after=given_reviews), store.keywords.read(after=given_keywords))

@@ -40,6 +40,15 @@ KEYWORDS = schema_of(id=NUMBER, review_id=TEXT, keyword=TEXT, frequency=NUMBER)
 SEARCH_RESPONSES = schema_of(fetched_at=MOMENT, search_query=TEXT, page_start=NUMBER, body=TEXT)
 SEARCH_ITEM = schema_of(title=TEXT, description=TEXT, link=TEXT, postdate=TEXT, bloggername=TEXT)
 SEARCH_TARGETS = schema_of(search_query=TEXT, target_rank=NUMBER, category=TEXT)
+UNREADABLE_LINES = schema_of(file=TEXT, line=TEXT, reason=TEXT)
+FAILED_RESPONSES = schema_of(
+    run_day=DAY, fetched_at=MOMENT, search_query=TEXT, page_start=NUMBER, body=TEXT, reason=TEXT
+)
+RUN_HISTORY = schema_of(
+    run_day=DAY,
+    **dict.fromkeys(("page_cnt", "failed_cnt", "inserted", "total", "positive", "negative", "neutral"), NUMBER),
+    top_neg=TEXT,
+)
 
 INCOMING_REVIEWS = schema_of(
     delivery_id=NUMBER,
@@ -71,8 +80,6 @@ TABLES = {
     "noun_dictionary": schema_of(noun=TEXT),
     "pages": schema_of(page_id=NUMBER, url=TEXT, html=TEXT),
 }
-# The column by which the stored rows of a table are replaced or withdrawn.
-CHANGE_KEYS = {"products": "product_id", "reviews": "review_id", "keywords": "review_id"}
 
 
 def as_schema(schema: StructType | str) -> StructType:

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,10 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting that is changed at present: its own value, and then those of the open blocks.
+_overrides: dict[tuple[SparkSession, str], list[str | None]] = {}
+_overriding = Lock()
+
 
 def build_session(app_name: str = "reviewtide", extra: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and partition counts are left to `spark-submit` or `extra`."""
@@ -22,18 +27,29 @@ def build_session(app_name: str = "reviewtide", extra: dict[str, str] | None = N
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the duration of a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
+    """Change session settings for the duration of a block. Blocks in different threads may end in any order."""
+    with _overriding:
+        for name, value in values.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
     try:
         for name, value in values.items():
             spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _overriding:
+            for name, value in values.items():
+                _release(spark, name, value)
+
+
+def _release(spark: SparkSession, name: str, value: str) -> None:
+    held = _overrides[spark, name]
+    del held[-1 - held[::-1].index(value)]
+    if held[-1] is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, held[-1])
+    if len(held) == 1:
+        del _overrides[spark, name]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

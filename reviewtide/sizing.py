@@ -1,5 +1,6 @@
 """Decisions that depend on how large a DataFrame is, made from the file sizes that Spark has already listed."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 
 from reviewtide.session import byte_setting, shuffle_partitions
@@ -8,13 +9,37 @@ from reviewtide.session import byte_setting, shuffle_partitions
 _SMALL_BYTES = 256 << 20
 _BYTES_PER_TEXT_TASK = 128 << 10
 _EXPLODE_ALLOWANCE = 1000
+_UNKNOWN_BYTES = 2**63 - 1
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def input_bytes(rows: DataFrame) -> int:
     """The size of the files behind a DataFrame. Sources of unknown size count as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
+    execution = rows._jdf.queryExecution()
+    size = _total_bytes(execution.analyzed())
+    # A partitioned table is measured only once its partitions have been pruned.
+    return _total_bytes(execution.optimizedPlan()) if size >= _UNKNOWN_BYTES and not rows.isStreaming else size
+
+
+def is_bucketed_by(rows: DataFrame, *keys: str) -> bool:
+    """Whether all the files behind the rows are bucketed by just these columns."""
+
+    def bucket_keys(source: JavaObject) -> str | None:
+        if source.nodeName() != "LogicalRelation" or source.catalogTable().isEmpty():
+            return None
+        buckets = source.catalogTable().get().bucketSpec()
+        return None if buckets.isEmpty() else buckets.get().bucketColumnNames().mkString(",")
+
+    return all(bucket_keys(source) == ",".join(keys) for source in _sources(rows._jdf.queryExecution().analyzed()))
+
+
+def _sources(plan: JavaObject) -> list[JavaObject]:
+    leaves = plan.collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]
+
+
+def _total_bytes(plan: JavaObject) -> int:
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(plan))
 
 
 def possible_bytes(rows: DataFrame) -> int:
@@ -52,8 +77,9 @@ def spread(rows: DataFrame) -> DataFrame:
     """Prepare a scan for text processing, which costs far more per row than reading.
 
     A Parquet row group is read by one task, so small data in few files is dealt out over the cores. Larger data
-    splits by itself and is not shuffled.
+    splits by itself and is not shuffled, and neither are the buckets of a store.
     """
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TEXT_TASK)
-    return rows.repartition(tasks) if size <= _SMALL_BYTES and tasks > max(1, len(rows.inputFiles())) else rows
+    is_lumped = size <= _SMALL_BYTES and tasks > max(1, len(rows.inputFiles()))
+    return rows.repartition(tasks) if is_lumped and not is_bucketed_by(rows, "review_id") else rows

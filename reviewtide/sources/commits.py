@@ -7,25 +7,21 @@ from typing import NamedTuple
 from reviewtide.sources.files import Folder
 
 
-class Part(NamedTuple):
-    """One write: the folder of its `rows`, and that of the keys whose earlier rows it `withdraws`.
-
-    `appends` counts the writes that were folded into it, and is 0 for a base that folding must leave alone.
-    """
+class Load(NamedTuple):
+    """One write: the folder of its `rows`, and that of the keys whose earlier rows it `withdraws`."""
 
     version: int
     rows: str | None
     withdraws: str | None = None
-    appends: int = 1
 
 
 class State(NamedTuple):
-    """The `parts` that make up a table, the ranges of `batches` taken in, and the `last_id` given out, if known."""
+    """The `loads` that make up a table, the ranges of `batches` taken in, and the last writer's `notes`."""
 
-    version: int = 0
-    parts: tuple[Part, ...] = ()
-    batches: tuple[tuple[int, int], ...] = ()
-    last_id: int | None = None
+    version: int
+    loads: tuple[Load, ...]
+    batches: tuple[tuple[int, int], ...]
+    notes: dict
 
     def has_batch(self, batch: int) -> bool:
         return any(first <= batch <= last for first, last in self.batches)
@@ -41,7 +37,7 @@ class CommitLog:
 
     def __init__(self, folder: Folder):
         self._folder = folder
-        self._known = State()
+        self._known = State(0, (), (), {})
 
     def latest(self) -> State:
         version, step = self._known.version, 1
@@ -52,8 +48,8 @@ class CommitLog:
                 version += step
         if version != self._known.version:
             saved = json.loads(self._folder.read_text(_name(version)))
-            parts, batches = tuple(Part(*part) for part in saved["parts"]), tuple(map(tuple, saved["batches"]))
-            self._known = State(version, parts, batches, saved["last_id"])
+            loads, batches = tuple(Load(*load[:3]) for load in saved["parts"]), tuple(map(tuple, saved["batches"]))
+            self._known = State(version, loads, batches, saved.get("notes", {}))
         return self._known
 
     def commit(self, state: State) -> None:
@@ -61,7 +57,8 @@ class CommitLog:
         if self._folder.has(_name(state.version)):
             raise RuntimeError(f"another writer has changed {self._folder.path}")
         temporary = f"_commits/_{uuid.uuid4().hex}.tmp"
-        self._folder.write_text(temporary, json.dumps(state._asdict()))
+        saved = {"parts": state.loads, "batches": state.batches, "notes": state.notes}
+        self._folder.write_text(temporary, json.dumps(saved))
         self._folder.move(temporary, _name(state.version))
         self._known = state
 

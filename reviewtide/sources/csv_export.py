@@ -2,15 +2,20 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from reviewtide.sources.files import literal_path
+from reviewtide.sources import catalog
+from reviewtide.sources.files import Folder, literal_path
 from reviewtide.sources.outputs import Output
+from reviewtide.sources.scratch import when_removed
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 _VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_READ_OPTIONS = _DIALECT | {"multiLine": "true", "mode": "FAILFAST"}
+_SCHEMA_FILE = "_schema.ddl"
 
 # A file with quoted line breaks cannot be split between readers, so no file may grow without limit.
 ROWS_PER_FILE = 2_000_000
@@ -18,24 +23,74 @@ ROWS_PER_FILE = 2_000_000
 
 @dataclass(frozen=True)
 class CsvExport:
-    """A finished export: its folder, the number of data rows written, and the rows as read back from the files."""
+    """A finished edition: its folder, the number of data rows written, and the rows as read back from the files."""
 
     path: str
     row_count: int
     rows: DataFrame
 
 
-def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = True) -> CsvExport:
-    """Replace the export in a folder. Readers find it as any `Output`: under `current`, or by the file `LATEST`.
+class CsvOutput:
+    """An `Output` of CSV editions, whose latest complete one is also a view with a fixed `name` in Spark's catalog.
 
-    Every file is UTF-8 with a header, and by default with the byte order mark that desktop tools need to recognise
-    Hangul. Fields are quoted where needed and inner quotes are doubled. Null and '' are both an empty field.
+    The view needs no link and no rename, so it works on any storage, and repointing it deletes nothing. Every session
+    of the catalog sees the switch at its next query. By default the name is derived from the folder.
     """
-    spark, first, written = rows.sparkSession, rows.columns[0], Observation()
-    counted = rows.observe(written, F.count("*").alias("rows"))
-    if byte_order_mark:
-        counted = counted.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
-    writer = counted.write.format("csv").options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE)
-    path = Output(spark, folder).publish(writer)
-    reader = spark.read.schema(rows.schema).options(**_DIALECT, multiLine="true", mode="FAILFAST")
-    return CsvExport(path, written.get["rows"], reader.csv(literal_path(path)))
+
+    def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        self._spark = spark
+        self.output = Output(spark, folder)
+        self.name = name or catalog.name_for(self.output.folder.path)
+
+    def stage(self, rows: DataFrame, byte_order_mark: bool = True) -> CsvExport:
+        """Write an edition that no reader sees until it is published.
+
+        Every file is UTF-8 with a header, and by default with the byte order mark that desktop tools need to recognise
+        Hangul. Fields are quoted where needed and inner quotes are doubled. Null and '' are both an empty field.
+        """
+        first, written = rows.columns[0], Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        if byte_order_mark:
+            counted = counted.withColumnRenamed(first, _BYTE_ORDER_MARK + first)
+        writer = counted.write.format("csv").options(**_DIALECT, **_VERBATIM, maxRecordsPerFile=ROWS_PER_FILE)
+        path = self.output.stage(writer)
+        Folder(self._spark, path).write_text(_SCHEMA_FILE, rows.schema.toNullable().toDDL())
+        return CsvExport(path, written.get["rows"], self.read_edition(path))
+
+    def publish(self, edition: CsvExport) -> CsvExport:
+        """Make a staged edition the current one."""
+        earlier = self.output.path() if self.output.exists() else None
+        self.output.switch_to(edition.path)
+        self._point_at(edition.path)
+        if earlier not in (None, edition.path):
+            self._spark.sql(f"DROP TABLE IF EXISTS {self._table_of(earlier)}")
+        return edition
+
+    def latest(self) -> DataFrame:
+        """The current edition, by its name. This restores the name in a catalog that is new or missed the switch."""
+        self._point_at(self.output.path())
+        return self._spark.table(self.name)
+
+    def read_edition(self, path: str) -> DataFrame:
+        return self._spark.read.schema(self._schema_of(path)).options(**_READ_OPTIONS).csv(literal_path(path))
+
+    def _point_at(self, path: str) -> None:
+        """The name is a view over a table per edition: sessions cache a table's files, but resolve a view anew."""
+        sql, table = self._spark.sql, self._table_of(path)
+        sql(catalog.create_table(table, self._schema_of(path), "csv", _READ_OPTIONS, literal_path(path)))
+        sql(f"{'ALTER' if self._spark.catalog.tableExists(self.name) else 'CREATE'} VIEW {self.name} AS TABLE {table}")
+        when_removed(path, lambda: sql(f"DROP TABLE IF EXISTS {table}"))
+        when_removed(path, lambda: sql(f"DROP VIEW IF EXISTS {self.name}"))
+
+    def _table_of(self, path: str) -> str:
+        database, dot, _ = self.name.rpartition(".")
+        return database + dot + catalog.name_for(path, self.name)
+
+    def _schema_of(self, path: str) -> StructType:
+        return StructType.fromDDL(Folder(self._spark, path).read_text(_SCHEMA_FILE))
+
+
+def write_csv(rows: DataFrame, folder: str, byte_order_mark: bool = True, name: str | None = None) -> CsvExport:
+    """Replace the export in a folder: stage and publish an edition of its `CsvOutput`."""
+    output = CsvOutput(rows.sparkSession, folder, name)
+    return output.publish(output.stage(rows, byte_order_mark))

@@ -47,9 +47,9 @@ class Folder:
         """Make the folder, or a subfolder, unless it exists."""
         self._files.mkdirs(self._to_path(self / name))
 
-    def names(self) -> list[str]:
-        """The entries in name order; none if the folder does not exist."""
-        if not self._files.exists(self._root):
+    def names(self, must_exist: bool = False) -> list[str]:
+        """The entries in name order; by default, none if the folder does not exist."""
+        if not (must_exist or self._files.exists(self._root)):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 

@@ -15,7 +15,6 @@ WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
 # By default a stream silently skips files that are a week older than the newest, such as a restored archive.
 _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
-_HAS_ENVELOPE = "fetched_at IS NOT NULL AND search_query IS NOT NULL AND page_start IS NOT NULL"
 # A field declared as a string would take any JSON value, whereas a variant remembers what it was.
 _LINE_FIELDS = "fetched_at: timestamp_ntz, search_query: variant, page_start: bigint, body: string"
 
@@ -26,8 +25,8 @@ def land_responses(responses: DataFrame, folder: str) -> None:
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """All responses under a folder. A line that does not say when and what was fetched is no response."""
-    return spark.read.schema(SEARCH_RESPONSES).options(**_READ_OPTIONS).json(folder).where(_HAS_ENVELOPE)
+    """The responses among `read_lines`, for a look at a folder. Jobs that store them keep the other lines too."""
+    return read_lines(spark, folder).where("reason IS NULL").select(*SEARCH_RESPONSES.names)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +38,15 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A damaged line cannot say when it was fetched, so `fetch_day` comes from a folder named like `fetch_day=2025-01-27`.
     Outside of such folders it is the day of the response, and null for a damaged line.
     """
+    return _parse_lines(spark.read.options(**_READ_OPTIONS).text(folder))
 
+
+def stream_lines(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
+    """The same lines as a stream. Options such as `maxBytesPerTrigger` go to the file source."""
+    return _parse_lines(spark.readStream.options(**(_STREAM_OPTIONS | options)).text(folder))
+
+
+def _parse_lines(text: DataFrame) -> DataFrame:
     def judged(fields: Column) -> Column:
         is_valid = (
             fields["fetched_at"].isNotNull()
@@ -49,7 +56,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         values = (F.when(is_valid, fields[one.name].cast(one.dataType)).alias(one.name) for one in SEARCH_RESPONSES)
         return F.struct(*values, F.lit(True).alias("is_object"))
 
-    lines = spark.read.options(**_READ_OPTIONS).text(folder).selectExpr("_metadata.file_path AS file", "value AS line")
+    lines = text.selectExpr("_metadata.file_path AS file", "value AS line")
     # Filters cannot pass a generator, below which each would parse the lines once more.
     parsed = lines.select("*", F.inline(F.array(parse_object("line", _LINE_FIELDS, judged))))
     filed_under = parse_day(F.regexp_extract("file", r"\A.*/fetch_day=([^/]*)/", 1))
@@ -65,9 +72,3 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def unreadable_lines(lines: DataFrame) -> DataFrame:
     """What a quarantine keeps of `read_lines`: the `file`, untouched `line` and `reason` of all that is no response."""
     return lines.where("reason IS NOT NULL").select("file", "line", "reason")
-
-
-def stream_responses(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The same responses as a stream. Options such as `maxBytesPerTrigger` go to the file source."""
-    reader = spark.readStream.schema(SEARCH_RESPONSES).options(**(_STREAM_OPTIONS | options))
-    return reader.json(folder).where(_HAS_ENVELOPE)

@@ -24,12 +24,25 @@ class Output:
 
     def publish(self, writer: DataFrameWriter) -> str:
         """Run a writer into a new subfolder, make that the current one, and return its path."""
-        name = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        writer.save(self.folder / name)
-        self.folder.replace_text(POINTER, self.folder / name)
+        path = self.stage(writer)
+        self.switch_to(path)
+        return path
+
+    def stage(self, writer: DataFrameWriter) -> str:
+        """The first half of `publish`."""
+        path = self.folder / f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+        writer.save(path)
+        return path
+
+    def switch_to(self, path: str) -> None:
+        """The second half."""
+        self.folder.replace_text(POINTER, path)
         if self.folder.is_local:
-            self.folder.replace_link(FIXED_PATH, name)
-        return self.folder / name
+            self.folder.replace_link(FIXED_PATH, path.rpartition("/")[2])
+
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return self.folder.has(POINTER)
 
     def path(self) -> str:
         """Where the current files are."""

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.sources.files import Folder, scan
 
 _made_in_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch folders")
+_before_removal: dict[str, list[Callable[[], object]]] = {}
 
 
 class ScratchFolder(Folder):
@@ -20,11 +21,21 @@ class ScratchFolder(Folder):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, _new_path(spark))
         _made_in_scope.get([]).append(self)
+        _before_removal[self.path] = []
 
     def remove(self) -> None:
+        for action in reversed(_before_removal.pop(self.path, [])):
+            action()
         self._files.delete(self._root, True)
 
 
+def when_removed(path: str, action: Callable[[], object]) -> None:
+    """If a path lies in a scratch folder, do something when that is removed, such as dropping a catalog entry."""
+    for folder, actions in list(_before_removal.items()):
+        if path.startswith(folder):
+            actions.append(action)
+
+
 def session_folder(spark: SparkSession) -> Folder:
     """A new shared folder that no `scratch_scope` removes, for files that executors may fetch at any later time."""
     return Folder(spark, _new_path(spark))

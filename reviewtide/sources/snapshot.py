@@ -1,10 +1,14 @@
 """A read-only folder of input tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewtide.schemas import CHANGE_KEYS, TABLES
+from reviewtide.functions.calendar import day_of
+from reviewtide.schemas import TABLES
 from reviewtide.sizing import spread
 from reviewtide.sources.files import Folder, scan
+from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Table
 
 
@@ -20,13 +24,20 @@ class Snapshot:
         if self._folder.has(f"{name}.parquet"):
             return self._folder / f"{name}.parquet"
         if self._folder.has(name):
-            return Table(self.spark, self._folder / name, TABLES[name], CHANGE_KEYS.get(name))
+            tables = Store(self.spark, self._folder.path).tables
+            return tables.get(name) or Table(self.spark, self._folder / name, TABLES[name])
         raise FileNotFoundError(f"there is no table {name} in {self._folder.path}")
 
     def read(self, name: str) -> DataFrame:
         source = self.source(name)
         return source.read() if isinstance(source, Table) else scan(self.spark, TABLES[name], [source])
 
+    def reviews_collected(self, first: date, last: date) -> DataFrame:
+        """The reviews collected on some days. Of a store, only the partitions that hold them are opened."""
+        if isinstance(source := self.source("reviews"), Table):
+            return source.read_days(first, last)
+        return self.read("reviews").where(day_of("collected_at").between(first, last))
+
     def spread(self, name: str) -> DataFrame:
         """Read a table whose texts are about to be processed, on all cores even if it is a single small file."""
         return spread(self.read(name))

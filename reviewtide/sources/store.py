@@ -1,13 +1,29 @@
-"""The review store: products, their reviews, and the reviews' keywords."""
+"""The review store: products, their reviews, and the reviews' keywords.
 
-from pyspark.sql import SparkSession
+Reviews and keywords lie in the same buckets of `review_id`, sorted by it, so Spark joins them without a shuffle and
+finds a few ids without a scan. Reviews are also partitioned by when they were collected.
+"""
 
-from reviewtide.schemas import CHANGE_KEYS, NOUN_VOCABULARY, TABLES
+import json
+from functools import cached_property
+from typing import TYPE_CHECKING
+
+from pyspark.sql import DataFrame, SparkSession
+
+from reviewtide import schemas
+from reviewtide.session import shuffle_partitions
+from reviewtide.sizing import fixed_partitions, is_small
 from reviewtide.sources.files import Folder
+from reviewtide.sources.layouts import Layout
 from reviewtide.sources.scratch import ScratchFolder
-from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.tables import Table
 
+if TYPE_CHECKING:
+    from reviewtide.sources.snapshot import Snapshot
+
+_LAYOUT_FILE = "layout.json"
+_KEYWORD_PAGE_ROWS = 4096
+
 
 class Store:
     """Three tables under one folder. Links between them are not enforced; `operators.integrity` checks them."""
@@ -17,23 +33,46 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.tables = {
-            name: Table(spark, f"{folder}/{name}", TABLES[name], CHANGE_KEYS[name]) for name in self.TABLE_NAMES
-        }
-        self.products, self.reviews, self.keywords = self.tables.values()
+        root = Folder(spark, folder)
+        self._has_layout = root.has(_LAYOUT_FILE)
+        chosen = json.loads(root.read_text(_LAYOUT_FILE)) if self._has_layout else {}
+        self.buckets, self.period = chosen.get("buckets", shuffle_partitions(spark)), chosen.get("period", "month")
+        of_reviews, of_keywords = _layouts(self.buckets, self.period)
+        self.products = Table(spark, f"{folder}/products", schemas.PRODUCTS)
+        self.reviews = Table(spark, f"{folder}/reviews", schemas.REVIEWS, of_reviews)
+        self.keywords = Table(spark, f"{folder}/keywords", schemas.KEYWORDS, of_keywords)
+        self.tables = dict(zip(self.TABLE_NAMES, (self.products, self.reviews, self.keywords)))
 
-    @property
+    @cached_property
     def noun_vocabulary(self) -> Table:
         """What noun extraction has learned from this store's reviews; empty until then."""
-        return Table(self.spark, f"{self.folder}/noun_vocabulary", NOUN_VOCABULARY)
+        return Table(self.spark, f"{self.folder}/noun_vocabulary", schemas.NOUN_VOCABULARY)
+
+    @cached_property
+    def unreadable_lines(self) -> Table:
+        """The landed lines that held no response."""
+        return Table(self.spark, f"{self.folder}/quarantine/unreadable_lines", schemas.UNREADABLE_LINES)
+
+    @cached_property
+    def failed_responses(self) -> Table:
+        """The responses to a search target that held no list of results."""
+        return Table(self.spark, f"{self.folder}/quarantine/failed_responses", schemas.FAILED_RESPONSES)
+
+    @cached_property
+    def run_history(self) -> Table:
+        """The notice of every weekly run that a backfill has covered."""
+        return Table(self.spark, f"{self.folder}/run_history", schemas.RUN_HISTORY)
 
     @classmethod
-    def setup(cls, spark: SparkSession, folder: str) -> "Store":
-        """Create the tables that are missing and leave the others as they are."""
+    def setup(cls, spark: SparkSession, folder: str, buckets: int | None = None, period: str | None = None) -> "Store":
+        """Create the tables that are missing and leave the others, and their layout, as they are.
+
+        By default there is a bucket for each of the session's shuffle partitions, and a partition for each month.
+        """
         store = cls(spark, folder)
         for table in store.tables.values():
             table.folder.create()
-        return store
+        return store if store._has_layout else store.with_layout(buckets, period)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Store":
@@ -43,15 +82,50 @@ class Store:
         return cls(spark, folder)
 
     @classmethod
-    def working_copy(cls, snapshot: Snapshot) -> "Store":
-        """A scratch store that starts with a snapshot's rows, to try a job without changing or copying them."""
-        store = cls(snapshot.spark, ScratchFolder(snapshot.spark).path)
-        for name, table in store.tables.items():
-            table.link(snapshot.source(name))
+    def scratch(cls, rows: DataFrame) -> "Store":
+        """An empty store in scratch space, in a layout that suits the size of the rows that it will be filled from."""
+        spark, period = rows.sparkSession, "year" if is_small(rows) else "month"
+        return cls.setup(spark, ScratchFolder(spark).path, fixed_partitions(rows), period)
+
+    @classmethod
+    def working_copy(cls, snapshot: "Snapshot", names: tuple[str, ...] = TABLE_NAMES) -> "Store":
+        """A scratch store that starts with a snapshot's rows, to try a job without changing or copying them.
+
+        It has the layout of a snapshot that is a store. Other rows keep their own until their table is rewritten.
+        """
+        spark, reviews = snapshot.spark, snapshot.source("reviews")
+        if isinstance(reviews, Table):
+            store = cls.setup(spark, ScratchFolder(spark).path, reviews.layout.buckets, reviews.layout.period)
+        else:
+            store = cls.scratch(snapshot.read("reviews"))
+        for name in names:
+            store.tables[name].link(snapshot.source(name))
         return store
 
-    def load(self, snapshot: Snapshot) -> None:
+    def with_layout(self, buckets: int | None = None, period: str | None = None) -> "Store":
+        """The same store, written in another layout from now on. Earlier rows follow when a table is compacted."""
+        layout, _ = _layouts(self.buckets if buckets is None else buckets, period or self.period)
+        chosen = json.dumps({"buckets": layout.buckets, "period": layout.period})
+        Folder(self.spark, self.folder).replace_text(_LAYOUT_FILE, chosen)
+        return Store(self.spark, self.folder)
+
+    def read(self) -> list[DataFrame]:
+        """The products, reviews and keywords as they are now."""
+        return [table.read() for table in self.tables.values()]
+
+    def compact(self) -> "Store":
+        """Rewrite reviews and keywords in the store's layout, with their edits folded in. No row changes."""
+        self.reviews.compact()
+        self.keywords.compact()
+        return self
+
+    def load(self, snapshot: "Snapshot") -> None:
         """Copy a snapshot's rows, unchanged, into each table that has never been written."""
         for name, table in self.tables.items():
             if not table.version():
                 table.replace(snapshot.read(name))
+
+
+def _layouts(buckets: int, period: str) -> tuple[Layout, Layout]:
+    reviews = Layout("review_id", buckets, dated_by="collected_at", period=period)
+    return reviews, Layout("review_id", buckets, page_rows=_KEYWORD_PAGE_ROWS)

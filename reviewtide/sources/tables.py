@@ -1,27 +1,24 @@
-"""Parquet tables that change in whole steps.
+"""Parquet tables that are only ever added to.
 
-Plain Parquet has no update, and overwriting a folder destroys it before the new rows are safe. So every write goes to
-a new subfolder and counts once it is committed. A stopped job leaves the earlier state readable, and a DataFrame keeps
-the state it was opened on. A change to some rows writes only those, and withdraws their earlier versions by key until
-the table is next replaced. Each table must have one writer at a time.
+Overwriting a folder destroys it before the new rows are safe. So every write, or load, goes to a new subfolder and
+counts once it is committed. A stopped job leaves the earlier state readable, and a DataFrame keeps the state it was
+opened on. An edit is a load of the changed rows, whose earlier versions an anti-join leaves out until the table is
+rewritten. Each table must have one writer at a time.
 """
 
-import math
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import accumulate, pairwise, takewhile
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewtide.schemas import as_schema, conform, literal_table
-from reviewtide.sizing import spread
-from reviewtide.sources.commits import CommitLog, Part, State
+from reviewtide.schemas import as_schema, conform
+from reviewtide.sources.commits import CommitLog, Load, State
 from reviewtide.sources.files import Folder, scan
-from reviewtide.sources.scratch import materialize, scratch_scope
+from reviewtide.sources.layouts import LOAD, BucketedFiles, Layout, load_name
 
 
 class Draft(NamedTuple):
@@ -32,22 +29,27 @@ class Draft(NamedTuple):
 
 
 class Table:
-    """A table with a declared schema. It reads as empty until something is written. Only changes need the `key`."""
+    """A table with a declared schema. It reads as empty until something is written. Edits need a `layout`."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, layout: Layout | None = None):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.schema = as_schema(schema)
-        self._key = key
+        self.layout = layout
+        self._files = layout and BucketedFiles(spark, self.folder.path, self.schema, layout)
         self._log = CommitLog(self.folder)
 
     def read(self, after: int = 0) -> DataFrame:
         """The table's rows, or only those appended or rewritten after the `version` given."""
-        return self._scan([part for part in self._log.latest().parts if part.version > after])
+        return self._scan([load for load in self._log.latest().loads if load.version > after])
+
+    def read_days(self, first: date, last: date) -> DataFrame:
+        """The rows of some days, both ends included. Only the partitions that hold them are opened."""
+        return self._scan(self._log.latest().loads, self.layout.is_between(first, last))
 
     def read_marked(self, version: int, mark: str) -> DataFrame:
         """All rows of a table that was only appended to since `version`, with a column that is true for the new."""
-        earlier = self._scan([part for part in self._log.latest().parts if part.version <= version])
+        earlier = self._scan([load for load in self._log.latest().loads if load.version <= version])
         return earlier.withColumn(mark, F.lit(False)).union(self.read(after=version).withColumn(mark, F.lit(True)))
 
     def version(self) -> int:
@@ -57,9 +59,13 @@ class Table:
         """Whether a write with this batch number has finished, so that a batch delivered again can be skipped."""
         return self._log.latest().has_batch(batch)
 
+    def notes(self) -> dict:
+        """The few figures that the latest writer of rows left for the next one."""
+        return self._log.latest().notes
+
     def paths(self) -> list[str]:
         """The folders that the present state needs."""
-        names = (name for part in self._log.latest().parts for name in (part.rows, part.withdraws) if name)
+        names = (name for load in self._log.latest().loads for name in (load.rows, load.withdraws) if name)
         return [self._path(name) for name in dict.fromkeys(names)]
 
     def superseded(self) -> list[str]:
@@ -68,136 +74,88 @@ class Table:
         written = [self.folder / name for name in self.folder.names() if name[0].isdigit() and name < unfinished]
         return [path for path in written if path not in needed]
 
-    def append(self, rows: DataFrame | Draft, batch: int | None = None) -> DataFrame:
+    def draft(self, rows: DataFrame, is_arranged: bool = False) -> Draft:
+        """Write rows to `append` or `replace` later. Say so if they come from the layout's `arrange` already."""
+        name, rows = f"{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}", conform(rows, self.schema)
+        if self.layout:
+            name += self.layout.suffix
+            self._files.write(rows if is_arranged else self.layout.arrange(rows), self.folder / name)
+        else:
+            rows.write.parquet(self.folder / name, compression="zstd")
+        return Draft(name, self._scan([Load(0, name)]))
+
+    def read_drafts(self, *drafts: Draft) -> DataFrame:
+        """The rows of several drafts, in one scan that keeps their buckets together."""
+        return self._scan([Load(0, draft.name) for draft in drafts])
+
+    def append(self, rows: DataFrame | Draft, batch: int | None = None, **notes: object) -> DataFrame:
         """Add rows, and return them as stored."""
         state, draft = self._log.latest(), rows if isinstance(rows, Draft) else self.draft(rows)
-        self._commit(state, [*state.parts, Part(state.version + 1, draft.name)], batch)
+        self._commit(state, [*state.loads, Load(state.version + 1, draft.name)], batch, **notes)
         return draft.rows
 
-    def append_numbered(self, rows: DataFrame, column: str) -> tuple[DataFrame, int]:
-        """Add rows with consecutive ids above all earlier ones. Returns them as stored, and their number."""
-        state = self._log.latest()
-        last_id = state.last_id if state.last_id is not None else self.read().agg(F.max(column)).first()[0] or 0
-        with scratch_scope():
-            staged = materialize(rows).select("*", "_metadata.file_name", "_metadata.row_index")
-            sizes = dict(sorted(staged.groupBy("file_name").count().collect()))
-            firsts = zip(sizes, accumulate(sizes.values(), initial=last_id + 1))
-            # One row per file, of which Spark holds a longer description already.
-            offsets = F.broadcast(literal_table(self.spark, "file_name string, first_id bigint", firsts))
-            draft = self.draft(staged.join(offsets, "file_name").withColumn(column, F.expr("first_id + row_index")))
-        added = sum(sizes.values())
-        self._commit(state, [*state.parts, Part(state.version + 1, draft.name)], last_id=last_id + added)
-        return draft.rows, added
-
-    def replace(self, rows: DataFrame | Draft, batch: int | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame | list[Draft], batch: int | None = None, **notes: object) -> DataFrame:
         """Make rows, which may be derived from the table itself, its whole content, and return them as stored."""
-        state, draft = self._log.latest(), rows if isinstance(rows, Draft) else self.draft(rows)
-        self._commit(state, [Part(state.version + 1, draft.name, appends=0)], batch)
+        state, drafts = self._log.latest(), rows if isinstance(rows, list) else [self.draft(rows)]
+        self._commit(state, [Load(state.version + 1, draft.name) for draft in drafts], batch, **notes)
         return self.read()
 
-    def draft(self, rows: DataFrame, *by_products: str) -> Draft:
-        """Write rows to `append` or `replace` later. `by_products` are further columns, which only the draft shows."""
-        schema = StructType([*self.schema, *(rows.schema[name] for name in by_products)])
-        name = self._write(conform(rows, schema))
-        return Draft(name, scan(self.spark, schema, [self.folder / name]))
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, beyond: int = 0) -> None:
+        """Rewrite the table as one load in its layout, if it has more than `beyond` loads."""
+        if len(self._log.latest().loads) > beyond:
+            self.replace(merge(self.read()), **self.notes())
 
     def upsert(self, rows: DataFrame) -> None:
         """Add rows in place of any stored ones with the same key."""
-        state, draft = self._log.latest(), self.draft(rows)
-        self._commit(state, [*state.parts, Part(state.version + 1, draft.name, withdraws=draft.name)])
-        self.fold()
+        state, name = self._log.latest(), self.draft(rows).name
+        self._commit(state, [*state.loads, Load(state.version + 1, name, withdraws=name)])
 
     def withdraw(self, keys: DataFrame) -> None:
         """Remove the rows with these keys. Rows that are added later count again."""
-        state, name = self._log.latest(), self._write(keys.select(self._key))
-        self._commit(state, [*state.parts, Part(state.version + 1, None, withdraws=name)], last_id=state.last_id)
-        self.fold()
+        state, name = self._log.latest(), self.draft(keys.select(self.layout.key)).name
+        self._commit(state, [*state.loads, Load(state.version + 1, None, withdraws=name)], **state.notes)
 
     def prepare_update(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> Callable[[], None]:
         """Write `change` of the rows that meet a condition, and return the function that puts it in their place.
 
-        The change keeps their keys, which are unique. The latest writes simply drop out if all their rows change, so
+        The change keeps their keys, which are unique. The latest loads simply drop out if all their rows change, so
         labelling what was just appended leaves nothing to withdraw.
         """
-
-        def changes_whole(part: Part) -> bool:
-            unchanged = self._scan([part]).where(~condition.eqNullSafe(True))
-            return part.withdraws in (None, part.rows) and unchanged.isEmpty()
-
         state = self._log.latest()
-        kept = list(state.parts)
-        while kept and changes_whole(kept[-1]):
+        kept = list(state.loads)
+        while kept and not kept[-1].withdraws and self._scan(kept[-1:]).where(~condition.eqNullSafe(True)).isEmpty():
             kept.pop()
-        dropped = state.parts[len(kept) :]
-        reaches_back = any(part.withdraws for part in dropped) or not self._scan(kept).where(condition).isEmpty()
-        if not (reaches_back or dropped):
+        reaches_back = not self._scan(kept).where(condition).isEmpty()
+        if not reaches_back and len(kept) == len(state.loads):
             return lambda: None
-        draft = self.draft(change(spread(self._scan(state.parts).where(condition))))
-
-        def commit() -> None:
-            self._commit(state, [*kept, Part(state.version + 1, draft.name, draft.name if reaches_back else None)])
-            self.fold()
-
-        return commit
-
-    def fold(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, fan_in: int = 32) -> None:
-        """Keep many small writes from piling up, by rewriting every `fan_in` of them as one.
-
-        Folded writes are folded in turn, so a row is rewritten a logarithmic number of times.
-        """
-
-        def level(part: Part) -> int:
-            return int(math.log(part.appends + 0.5, fan_in))
-
-        state = self._log.latest()
-        newest_first = [part for part in reversed(state.parts) if part.appends]
-        peers = list(takewhile(lambda part: level(part) <= level(newest_first[0]), newest_first))[::-1]
-        if len(peers) < fan_in:
-            return
-        older, withdrawn = state.parts[: -len(peers)], [part.withdraws for part in peers if part.withdraws]
-        folded = Part(
-            version=state.version + 1,
-            rows=self.draft(merge(self._scan(peers))).name,
-            withdraws=self._write(self._keys(withdrawn).distinct()) if older and withdrawn else None,
-            appends=sum(part.appends for part in peers),
-        )
-        self._commit(state, [*older, folded], last_id=state.last_id)
-        self.fold(merge, fan_in)
+        name = self.draft(change(self.layout.arrange(self._scan(state.loads).where(condition)))).name
+        return lambda: self._commit(state, [*kept, Load(state.version + 1, name, name if reaches_back else None)])
 
     def link(self, source: "Table | str") -> None:
         """Take over another table's rows, or those of a Parquet path, without copying or ever touching them."""
         state = self._log.latest()
         if isinstance(source, Table):
-            folders = [(source._path(part.rows), source._path(part.withdraws)) for part in source._log.latest().parts]
+            folders = [(source._path(load.rows), source._path(load.withdraws)) for load in source._log.latest().loads]
         else:
             folders = [(Folder(self.spark, source).path, None)]
-        self._commit(state, [Part(state.version + 1, *pair, appends=0) for pair in folders])
+        self._commit(state, [Load(state.version + 1, *pair) for pair in folders])
 
-    def _commit(self, base: State, parts: list[Part], batch: int | None = None, last_id: int | None = None) -> None:
-        state = State(base.version + 1, tuple(parts), base.batches, last_id)
+    def _commit(self, base: State, loads: list[Load], batch: int | None = None, **notes: object) -> None:
+        state = State(base.version + 1, tuple(loads), base.batches, notes)
         self._log.commit(state if batch is None else state.with_batch(batch))
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"{self.version() + 1:08d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self.folder / name, compression="zstd")
-        return name
-
     def _path(self, name: str | None) -> str | None:
-        """Own writes are recorded by name, so that the table can be moved, and linked ones by their whole path."""
+        """Own loads are recorded by name, so that the table can be moved, and linked ones by their whole path."""
         return name if name is None or "/" in name else self.folder / name
 
-    def _scan(self, parts: Sequence[Part]) -> DataFrame:
-        def files(run: Sequence[Part]) -> DataFrame:
-            return scan(self.spark, self.schema, [self._path(part.rows) for part in run if part.rows])
-
-        cuts = [place for place, part in enumerate(parts) if place and part.withdraws]
-        if not cuts:
-            return files(parts)
-        runs = (files(parts[start:stop]).withColumn("_before", F.lit(stop)) for start, stop in pairwise([0, *cuts]))
-        keys = (self._keys([parts[cut].withdraws]).toDF("_key").withColumn("_at", F.lit(cut)) for cut in cuts)
-        is_withdrawn = (F.col(self._key) == F.col("_key")) & (F.col("_before") <= F.col("_at"))
-        standing = reduce(DataFrame.union, runs).join(reduce(DataFrame.union, keys), is_withdrawn, "anti")
-        return standing.drop("_before").union(files(parts[cuts[-1] :]))
-
-    def _keys(self, names: list[str]) -> DataFrame:
-        return scan(self.spark, StructType([self.schema[self._key]]), [self._path(name) for name in names])
+    def _scan(self, loads: Sequence[Load], partitions: Column | None = None) -> DataFrame:
+        paths = [self._path(load.rows) for load in loads if load.rows]
+        if not self.layout:
+            return scan(self.spark, self.schema, paths)
+        rows = self._files.scan(paths) if partitions is None else self._files.scan(paths).where(partitions)
+        if edits := [self._path(load.withdraws) for load in loads[1:] if load.withdraws]:
+            names = (load_name(name) for load in loads for name in (load.withdraws, load.rows) if name)
+            place = F.array_position(F.split(F.lit("/".join(names)), "/"), F.col(LOAD))
+            edited = self._files.scan(edits).select(self.layout.key, place).toDF("_key", "_place")
+            rows = rows.join(edited, (F.col(self.layout.key) == F.col("_key")) & (place < F.col("_place")), "anti")
+        return rows.select(*self.schema.names)

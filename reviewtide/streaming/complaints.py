@@ -8,13 +8,15 @@ from reviewtide.functions.columns import sums
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
 from reviewtide.functions.measures import is_labelled
 from reviewtide.operators.issues import issue_mentions, latest_two_months, monthly_mentions
-from reviewtide.operators.joins import lookup, with_product
+from reviewtide.operators.joins import with_product
+from reviewtide.operators.probes import narrow
 from reviewtide.operators.ranking import top
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.schemas import MOMENT, NUMBER, TEXT, schema_of
+from reviewtide.sources.layouts import Layout
 from reviewtide.sources.scratch import materialize, scratch_scope
 from reviewtide.sources.tables import Table
-from reviewtide.streaming.job import Changelog, StreamJob, skip
+from reviewtide.streaming.job import MAX_LOADS, Changelog, StreamJob, skip
 
 
 class ComplaintAlerts(StreamJob):
@@ -41,11 +43,11 @@ class ComplaintAlerts(StreamJob):
             return
         with scratch_scope():
             deliveries = materialize(rows)
-            named = self.products.join(deliveries.select("product_id").distinct(), "product_id", "semi")
+            named = narrow(self.products, deliveries, "product_id")
             negative = self.lexicon.label(deliveries, key="delivery_id").where(is_labelled(NEGATIVE))
             alerts = negative.withColumn("terms", F.array_join(self.watch.terms_in("review_text"), ","))
             self.alerts.append(with_product(alerts, named, "brand", how="left"), batch)
-        self.alerts.fold()
+        self.alerts.compact(beyond=MAX_LOADS)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -54,7 +56,8 @@ class ComplaintAlerts(StreamJob):
 class IssueSpikes(StreamJob):
     """Every issue term's two latest months and spike status, revised as keyword rows arrive for any month.
 
-    All that is kept between batches is one count per term and month.
+    All that is kept between batches is one count per term and month. If the reviews are a store's, a small batch
+    reads only the pages that hold its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame, watch: IssueWatch = DEFAULT_WATCH):
@@ -75,8 +78,7 @@ class IssueSpikes(StreamJob):
         if not self.counts.has_batch(batch):
             with scratch_scope():
                 mentions = materialize(rows)
-                # Narrowed to those of the batch first, the reviews are scanned but not shuffled.
-                mentioned = self.reviews.join(mentions.select("review_id").distinct(), "review_id", "semi")
+                mentioned = narrow(self.reviews.select("review_id", "review_date"), mentions, "review_id")
                 counts = self.counts.read().union(monthly_mentions(mentions, mentioned))
                 self.counts.replace(counts.groupBy("term", "month").agg(*sums("cnt")), batch)
         latest = latest_two_months(self.counts.read(), "term")
@@ -91,28 +93,30 @@ class NegativeKeywords(StreamJob):
     """The top complaint keywords, from keyword rows and reviews that arrive as two streams in any order.
 
     Spark joins the streams in its state store, where a batch touches only its own review ids. The batch's counts are
-    appended. Counts only grow, so the new leaders are among the old ones and the keywords of the batch.
+    appended. Counts only grow, so the new leaders are among the old ones and the keywords of the batch, which are
+    looked up in the counts' `buckets`. A bucket should hold some millions of distinct keywords at most.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, limit: int = 20):
+    def __init__(self, spark: SparkSession, folder: str, limit: int = 20, buckets: int = 8):
         super().__init__(spark, folder)
         self.limit = limit
-        self.counts = Table(spark, f"{folder}/counts", "keyword string, freq bigint")
+        by_keyword = Layout("keyword", buckets)
+        self.counts = Table(spark, f"{folder}/counts", "keyword string, freq bigint", by_keyword)
         self.ranking = Table(spark, f"{folder}/published", "keyword string, freq bigint, place int")
 
     def transform(self, keywords: DataFrame, reviews: DataFrame) -> DataFrame:
         words = keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH).select("review_id", "keyword")
         complaints = reviews.where(is_labelled(NEGATIVE)).select("review_id")
-        return lookup(words, complaints, "review_id").select("keyword", F.lit(1).alias("freq"))
+        return words.join(complaints, "review_id").select("keyword", F.lit(1).alias("freq"))
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope():
             added = materialize(_totals(rows))
             if not self.counts.has_batch(batch):
                 self.counts.append(added, batch)
-                self.counts.fold(_totals)
+                self.counts.compact(_totals, beyond=MAX_LOADS)
             contenders = added.select("keyword").union(self.ranking.read().select("keyword"))
-            totals = _totals(self.counts.read().join(contenders, "keyword", "semi"))
+            totals = _totals(narrow(self.counts.read(), contenders, "keyword"))
             leaders = top(totals, [F.desc("freq"), "keyword"], self.limit)
             in_order = leaders.agg(F.expr("sort_array(collect_list(struct(-freq AS deficit, keyword))) AS leaders"))
             ranked = in_order.select(F.posexplode("leaders"))

@@ -2,38 +2,38 @@
 
 from pyspark.sql import DataFrame
 
-from reviewtide.operators.keywords import count_tokens
-from reviewtide.operators.responses import new_reviews, normalize_reviews
-from reviewtide.plans.enrich import store_keywords
+from reviewtide.operators.ledger import ledger_entries
+from reviewtide.plans.collect import store_enriched_posts
+from reviewtide.plans.id_summary import IdSummary
+from reviewtide.plans.intake import Intake
 from reviewtide.plans.rules import Rules
-from reviewtide.sources.scratch import materialize, scratch_scope
+from reviewtide.sources.scratch import scratch_scope
 from reviewtide.sources.store import Store
 from reviewtide.streaming.job import StreamJob
 
 
 class Ingest(StreamJob):
-    """Stores each newly landed post, labelled and with its keywords. Reviews stored earlier stay untouched.
+    """Stores each new post of `landing.stream_lines`, labelled and with its keywords, and quarantines what failed.
 
     The store itself is the deduplication state, so no id is ever forgotten and posts that batch jobs stored count too.
+    Only the ids that its `IdSummary` cannot rule out are looked up there. Reviews stored earlier stay untouched.
     """
 
     def __init__(self, store: Store, rules: Rules):
         super().__init__(store.spark, f"{store.folder}/ingest")
         self.store = store
         self.rules = rules
+        self._summary = IdSummary(store)
 
-    def transform(self, responses: DataFrame) -> DataFrame:
-        return normalize_reviews(responses, self.rules.targets).drop("blogger")
+    def transform(self, lines: DataFrame) -> DataFrame:
+        return ledger_entries(lines, self.rules.targets)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
-        """Keywords go first: until its review is stored, a repeated batch takes a post for new and completes it."""
         with scratch_scope():
-            unseen = new_reviews(materialize(rows), self.store.reviews.read())
-            reviews = materialize(self.rules.lexicon.label(unseen))
-            store_keywords(self.store, count_tokens(self.rules.extract_keywords(reviews)), reviews)
-            self.store.reviews.append(reviews)
-        self.store.keywords.fold()
-        self.store.reviews.fold()
+            intake = Intake.of(rows)
+            intake.quarantine(self.store)
+            store_enriched_posts(self.store, intake.posts, self.rules, self._summary.possibly_stored(intake.posts))
+        self._summary.catch_up()
 
     def result(self) -> DataFrame:
         return self.store.reviews.read()

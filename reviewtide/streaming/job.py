@@ -11,6 +11,9 @@ from reviewtide.operators.ranking import last_per_key
 from reviewtide.session import settings
 from reviewtide.sources.tables import Table
 
+# A table that gets a load from every batch is rewritten as one after this many.
+MAX_LOADS = 256
+
 # Without watermarks, state grows with history, so it is kept on disk and not on the executors' heaps.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -70,7 +73,7 @@ class Changelog:
             skip(rows)
         else:
             self.table.append(rows.withColumn("batch", F.lit(batch)), batch)
-            self.table.fold(self._latest)
+            self.table.compact(self._latest, beyond=MAX_LOADS)
 
     def current(self) -> DataFrame:
         return self._latest(self.table.read()).drop("batch")

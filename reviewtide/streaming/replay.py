@@ -35,7 +35,7 @@ class Feed:
 
 
 class ResponseFeed(Feed):
-    """Search responses, landed as JSON Lines in order of fetch time. Equal times share a wave."""
+    """Search responses, landed as JSON Lines in order of fetch time and read as lines. Equal times share a wave."""
 
     file_format = "json"
     write_options = landing.WRITE_OPTIONS
@@ -46,7 +46,7 @@ class ResponseFeed(Feed):
         super().__init__(responses, waves, F.floor((minute - first) * waves / (end - first)))
 
     def stream(self) -> DataFrame:
-        return landing.stream_responses(self.rows.sparkSession, self._folder / "released")
+        return landing.stream_lines(self.rows.sparkSession, self._folder / "released")
 
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from reviewtide.schemas import TABLES, literal_table
+from reviewtide.session import settings
 from reviewtide.sources.store import Store
 
 # No table is small enough to broadcast or to ignore its hot keys: the plans of a large cluster, on small data.
@@ -21,6 +22,12 @@ AT_SCALE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "0",
 }
+# Parquet's vectored reads fetch just the ranges that it needs, but go uncounted. Unbuffered plain reads fetch the same.
+_COUNTED_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "io.file.buffer.size": "512",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def sample_folder(scale: str) -> str:
@@ -38,6 +45,12 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataF
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def numbered_reviews(spark: SparkSession, *bounds: int) -> DataFrame:
+    """Reviews of one day, with the ids of posts whose links are the numbers of a range."""
+    columns = "left(md5(string(id)), 16) AS review_id", "TIMESTAMP_NTZ '2025-01-06 00:00:00' AS collected_at"
+    return spark.range(*bounds).selectExpr(*columns)
+
+
 def write_snapshot(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """A snapshot folder in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -109,3 +122,12 @@ def rows_on_disk(folder: str | Path) -> int:
 def store_state(store: Store) -> dict[str, list[tuple]]:
     """The rows of each table, without the keyword ids, which depend on how the work was split."""
     return {name: content(table.read().drop("id")) for name, table in store.tables.items()}
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes of local files an action reads through Spark, footers and checksums included."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    with settings(spark, _COUNTED_READS):
+        before = statistics.getLong("bytesRead")
+        action()
+        return statistics.getLong("bytesRead") - before

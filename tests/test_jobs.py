@@ -103,9 +103,9 @@ def test_editing_and_labelling_one_review_writes_only_that_review(spark, sample,
     assert store.reviews.read().count() == 5000
 
 
-def test_every_category_is_reported(spark, snapshot, caplog):
+def test_every_category_is_reported(spark, snapshot, caplog, tmp_path):
     targets = frame(spark, "search_targets", [(f"query {rank}", rank, f"c{rank:03d}") for rank in range(300)])
-    collect_reviews(Store.working_copy(snapshot), frame(spark, "search_responses", []), targets, RUN_TIME.date())
+    collect_reviews(Store.working_copy(snapshot), str(tmp_path), targets, RUN_TIME.date())
     names = [*(f"c{rank:03d}" for rank in range(300)), None]
     assert caplog.messages == [f"collected: category={name}, parsed=0, inserted=0" for name in names]
 

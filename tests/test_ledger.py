@@ -1,9 +1,5 @@
 """Collecting from damaged landing files. The posts and the corrupted lines are made up for the tests."""
 
-import json
-from datetime import date
-from pathlib import Path
-
 import pytest
 
 from reviewtide.cli import main
@@ -12,40 +8,9 @@ from reviewtide.plans.collect import collect_with_ledger
 from reviewtide.sources.landing import read_lines
 from reviewtide.sources.store import Store
 from tests.faults import stopped_after
+from tests.landed import BROKEN, INVALID, LOST, MONDAY, QUERY, TUESDAY, WEDNESDAY, land, line, post
 from tests.support import content, frame, in_order, physical_plan
 
-QUERY = "의류건조기 후기"
-MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (20, 21, 22))
-
-
-def line(*items: object, day: date = MONDAY, **fields: object) -> bytes:
-    response = {"fetched_at": f"{day}T09:00:00", "search_query": QUERY, "page_start": 1}
-    return json.dumps(response | {"body": json.dumps({"items": items})} | fields).encode()
-
-
-def post(link: str, title: str = "소음") -> dict:
-    return {"link": link, "title": title}
-
-
-def land(folder: Path, *lines: bytes) -> str:
-    folder.mkdir(parents=True)
-    (folder / "part.json").write_bytes(b"\n".join(lines) + b"\n")
-    return str(folder)
-
-
-LOST = line(post("lost"))
-BROKEN = [
-    *(LOST[:length] for length in (-1, 100, 0)),
-    *(LOST + rest for rest in (b" junk", LOST, b"," + LOST)),
-    *(b"[%s]" % LOST, b"5", b"null", b"\xff{"),
-]
-INVALID = [
-    b"{}",
-    *(line(post("lost"), fetched_at=value) for value in (None, "", "unknown", "2025-02-30T00:00:00", 5, [1], {"a": 1})),
-    *(line(post("lost"), search_query=value) for value in (None, 5, True, [QUERY], {"a": 1})),
-    *(line(post("lost"), page_start=value) for value in (None, "", "1", 1.5, 2**64, [1])),
-]
-
 
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
@@ -100,3 +65,20 @@ def test_the_command_accounts_for_files_outside_of_day_folders(spark, tmp_path,
     main(["collect", "--landing", landing, "--store", str(tmp_path / "store")])
     assert "ledger: fetch_day=None, broken_lines=1, invalid_lines=0, read_lines=0" in caplog.text
     assert "ledger: fetch_day=2025-01-20, broken_lines=0, invalid_lines=0, read_lines=1" in caplog.text
+
+
+@pytest.mark.parametrize("command", ["refresh", "update", "ingest", "collect", "backfill"])
+def test_every_job_stores_the_same_from_damaged_files_and_keeps_what_failed_once(spark, tmp_path, command):
+    damaged = [*BROKEN, *INVALID, LOST.replace(b'"fetched_at"', b"'fetched_at'"), BROKEN[0]]
+    failed = [line(page_start=start, body=body) for start, body in ((2, None), (3, "<html>"), (3, "<html>"), (4, "{}"))]
+    ignored = line(search_query="no target", body=None)
+    landing = land(tmp_path / "landing", *damaged, line(post("a", "읽힘")), *failed, ignored)
+    for name in (command, "update"):
+        main([name, "--landing", landing, "--store", str(tmp_path / "store")])
+        store = Store(spark, str(tmp_path / "store"))
+        assert content(store.reviews.read().select("review_text")) == [("읽힘",)]
+        kept = store.unreadable_lines.read().selectExpr("file", "lower(hex(line))")
+        assert content(kept) == in_order((f"file:{landing}/part.json", text.hex()) for text in damaged)
+        trace = store.failed_responses.read().select("run_day", "search_query", "reason", "body")
+        reasons = [("bad_json", "<html>"), ("no_body", None), ("no_items", "{}")]
+        assert content(trace) == [(MONDAY, QUERY, *reason) for reason in reasons]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reviewtide.schemas import REVIEWS, literal_table
 from reviewtide.sources.csv_export import write_csv
 from reviewtide.sources.files import Folder
+from reviewtide.sources.layouts import Layout
 from reviewtide.sources.outputs import Output
 from reviewtide.sources.scratch import ScratchFolder, materialize, scratch_scope
 from reviewtide.sources.snapshot import Snapshot
@@ -27,7 +28,7 @@ def table(spark, tmp_path) -> Table:
 
 @pytest.fixture
 def keyed(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "keyed [1]"), "id long, state string", key="id")
+    return Table(spark, str(tmp_path / "keyed [1]"), "id long, state string", Layout("id", buckets=2))
 
 
 def stated(spark, state: str, *keys: int):
@@ -67,9 +68,9 @@ def test_a_failed_write_changes_nothing(spark, table, write):
 
 def test_a_draft_counts_only_once_it_is_committed(spark, table):
     table.append(spark.range(2))
-    draft = table.draft(spark.range(5).withColumn("note", F.lit("x")), "note")
-    assert ids(table.read()) == [0, 1] and draft.rows.columns == ["id", "note"] and table.superseded() == []
-    assert content(table.replace(draft)) == [(key,) for key in range(5)]
+    draft = table.draft(spark.range(5).withColumn("note", F.lit("x")))
+    assert ids(table.read()) == [0, 1] and draft.rows.columns == ["id"] and table.superseded() == []
+    assert content(table.replace([draft])) == [(key,) for key in range(5)]
 
 
 def test_an_update_writes_only_the_changed_rows(spark, keyed):
@@ -91,30 +92,21 @@ def test_an_update_writes_only_the_changed_rows(spark, keyed):
     assert keyed.version() == version
 
 
-def test_changes_apply_in_order_and_survive_links_folds_and_moves(spark, keyed, tmp_path):
+def test_changes_apply_in_order_and_survive_links_moves_and_compaction(spark, keyed, tmp_path):
     keyed.replace(stated(spark, "base", 1, 2, 2, 3, 4))
     keyed.upsert(stated(spark, "first edit", 1, 5))
     keyed.withdraw(stated(spark, "", 2, 3, 5))
     keyed.append(stated(spark, "again", 3))
     keyed.upsert(stated(spark, "second edit", 1))
     expected = [(1, "second edit"), (3, "again"), (4, "base")]
-    copy = Table(spark, str(tmp_path / "copy"), keyed.schema, key="id")
+    copy = Table(spark, str(tmp_path / "copy"), keyed.schema, keyed.layout)
     copy.link(keyed)
     assert content(keyed.read()) == content(copy.read()) == expected
 
-    keyed.fold(fan_in=4)
-    moved = Table(spark, str(local(keyed.folder.path).rename(tmp_path / "moved")), keyed.schema, key="id")
-    assert content(moved.read()) == expected and len(moved.paths()) == 3
-
-
-def test_numbered_rows_get_dense_ids_and_the_last_one_is_remembered(spark, keyed):
-    keyed.replace(stated(spark, "given", 7))
-    rows = spark.range(100, numPartitions=5).select(F.lit("new").alias("state"))
-    assert keyed.append_numbered(rows, "id")[1] == 100
-    with patch.object(Table, "read", side_effect=AssertionError("the table was scanned")):
-        for more in (rows.limit(0), rows):
-            Table(spark, keyed.folder.path, keyed.schema).append_numbered(more, "id")
-    assert ids(keyed.read()) == list(range(7, 208))
+    moved = Table(spark, str(local(keyed.folder.path).rename(tmp_path / "moved")), keyed.schema, keyed.layout)
+    assert content(moved.read()) == expected
+    moved.compact()
+    assert content(moved.read()) == expected and len(moved.paths()) == 1 and "Join" not in physical_plan(moved.read())
 
 
 def test_a_batch_costs_the_same_few_file_operations_after_any_number_of_writes(spark, tmp_path):
@@ -131,21 +123,19 @@ def test_a_batch_costs_the_same_few_file_operations_after_any_number_of_writes(s
         ):
             assert table.has_batch(1) and not table.has_batch(writes + 1)
             table.append(spark.range(1), writes + 1)
-            table.fold()
+            table.compact(beyond=32)
             assert ids(table.read()) == [0]
             return probe.call_count
 
     assert probes_for_a_batch(100) == probes_for_a_batch(10_000) < 10
 
 
-def test_folding_keeps_few_folders_and_never_rewrites_the_base(spark, table):
-    table.replace(spark.range(1))
-    base = table.paths()[0]
-    for batch in range(1, 13):
-        table.append(spark.range(batch, batch + 1), batch)
-        table.fold(fan_in=3)
-    assert ids(table.read()) == list(range(13)) and table.has_batch(1)
-    assert len(table.paths()) == 3 and table.paths()[0] == base
+def test_compaction_keeps_few_folders_and_remembers_batches_and_notes(spark, table):
+    for batch in range(8):
+        table.append(spark.range(batch, batch + 1), batch, latest=batch)
+        table.compact(beyond=3)
+        assert len(table.paths()) <= 3 and table.notes() == {"latest": batch}
+    assert ids(table.read()) == list(range(8)) and table.has_batch(1)
 
 
 def test_setup_and_load_can_be_repeated(spark, odd, tmp_path):
