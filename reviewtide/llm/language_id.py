@@ -4,8 +4,9 @@ Texts are cut into segments of 64 bytes, which the network reads side by side in
 byte are therefore the same for a headline and for a book.
 """
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,24 @@ from reviewtide.sizing import spread
 UNDETERMINED = "und"
 SEGMENT_BYTES = 64
 _LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = 512
 _SEGMENTS_PER_PASS = 512
 _SEGMENTS_PER_UPDATE = 96
+# How far a score must be on the way from pure chance to the usual score of its language.
+_LEAST_CONFIDENCE = 0.2
 
 
 @dataclass(frozen=True)
 class LanguageModel:
+    """A network, its languages, and the score that each language's own training text gets on average."""
+
     languages: tuple[str, ...]
     network: BiGru
+    usual_scores: tuple[float, ...]
+
+    def least_scores(self) -> list[float]:
+        """The score that each language asks of a text. Scores fall as languages are added, and these fall with them."""
+        chance = 1 / max(len(self.languages), 1)
+        return [chance + _LEAST_CONFIDENCE * (usual - chance) for usual in self.usual_scores]
 
     def pooled_probabilities(self, texts: pa.Array) -> np.ndarray:
         """For each text and language, the mean probability over all the text's bytes."""
@@ -47,24 +57,27 @@ def train_language_model(
 ) -> LanguageModel:
     """Fit a model to documents (text, lang). Those without a `lang` or a letter are passed over.
 
-    The network is fitted in one process, on excerpts of at most `sample_size` distinct texts shared evenly between
-    the languages. The sample depends on the texts alone, so equal input gives an equal model. Eight `units` separate a
-    handful of languages; more languages need more. With nothing to learn from, the model knows no language.
+    The network is fitted in one process, on at most `sample_size` distinct texts shared evenly between the languages.
+    Each segment that it trains on is drawn from anywhere in a whole text. The sample depends on the texts alone, so
+    equal input gives an equal model. Eight `units` separate a handful of languages; more languages need more. With
+    nothing to learn from, the model knows no language.
     """
-    excerpts = _sample(labelled, sample_size, seed)
-    languages, labels = np.unique(excerpts["lang"].to_numpy(), return_inverse=True)
-    data, offsets = utf8_bytes(excerpts["excerpt"].combine_chunks())
+    segments = training_segments(labelled, sample_size, steps * _SEGMENTS_PER_UPDATE, seed)
+    languages, labels = np.unique(segments["lang"].to_numpy(), return_inverse=True)
+    texts = segments["segment"].combine_chunks()
+    data, offsets = utf8_bytes(texts)
     random = np.random.default_rng(seed)
     network = BiGru.untrained(units, len(languages), random)
 
     def gradients() -> BiGru:
         chosen = random.integers(len(labels), size=_SEGMENTS_PER_UPDATE)
-        starts = random.integers(offsets[chosen], offsets[chosen + 1])
-        return network.gradients(_segments(data, starts, offsets[chosen + 1]), labels[chosen])
+        return network.gradients(_segments(data, offsets[chosen], offsets[chosen + 1]), labels[chosen])
 
     if len(languages) > 1:
         minimize(network, gradients, steps, learning_rate=0.08)
-    return LanguageModel(tuple(languages), network)
+    fitted = LanguageModel(tuple(languages), network, ())
+    usual = (fitted.pooled_probabilities(texts.filter(labels == own))[:, own].mean() for own in range(len(languages)))
+    return replace(fitted, usual_scores=tuple(map(float, usual)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -72,15 +85,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is `und` with score 0, and so is every text if the model knows no language.
     A tie goes to the first language in name order. Repeated rows get equal answers. Other columns are kept and never
-    read, except that existing `lang_pred` and `score` columns are replaced.
+    read, except that existing `lang_pred` and `score` columns are replaced. An empty table gives an empty result.
     """
     predicted = _predicted(docs, model)
     kept = (F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("lang_pred", "score"))
     return predicted.select(*kept, "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
-    """The rows, unchanged, in which `identify_languages` finds a language with at least `min_score`."""
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float | None = None) -> DataFrame:
+    """The rows, unchanged, in which `identify_languages` finds a language with at least `min_score`.
+
+    By default, that is the model's `least_scores` for the language found.
+    """
+    if min_score is None:
+        by_language = F.map_from_arrays(F.lit([*model.languages]).cast("array<string>"), F.lit(model.least_scores()))
+        min_score = F.try_element_at(by_language, "prediction.lang_pred")
     # A plain filter would take the prediction with it below the step that spreads small input over the cores.
     accepted = (F.col("prediction.lang_pred") != UNDETERMINED) & (F.col("prediction.score") >= min_score)
     return _predicted(docs, model).select(F.inline(F.when(accepted, F.array("row"))))
@@ -107,8 +126,8 @@ def _prediction(text: Column, model: LanguageModel) -> Column:
     return predict(text)
 
 
-def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
-    """At most `size` rows (lang, excerpt), in a fixed order. An excerpt may come from anywhere in its text."""
+def training_segments(labelled: DataFrame, size: int, wanted: int, seed: int = 0) -> pa.Table:
+    """About `wanted` rows (lang, segment) from at most `size` texts, in a fixed order. Any byte may start a segment."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     drawn = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text", F.lit(seed)), 1).alias("draw"))
     counts = drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(size + 1)
@@ -119,11 +138,15 @@ def _sample(labelled: DataFrame, size: int, seed: int) -> pa.Table:
     # Thinning each language to about twice its quota first leaves little to rank.
     shares = [(lang, 2 * quota / texts) for lang, texts in counts]
     thinned = drawn.join(F.broadcast(literal_table(labelled.sparkSession, "lang string, share double", shares)), "lang")
-    start = 1 + F.col("draw") % F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
-    excerpt = F.substr("text", start.cast("int"), F.lit(_EXCERPT_CHARACTERS)).alias("excerpt")
-    excerpts = thinned.where(F.col("draw") / 2.0**63 <= F.col("share")).select("lang", "draw", excerpt).distinct()
-    chosen = top_per_group(excerpts, ["lang"], ["draw", "excerpt"], quota).toArrow()
-    return chosen.sort_by([("lang", "ascending"), ("place", "ascending")])
+    candidates = thinned.where(F.col("draw") / 2.0**63 <= F.col("share")).select("lang", "draw", "text").distinct()
+    chosen = top_per_group(candidates, ["lang"], ["draw", "text"], quota)
+
+    per_text = math.ceil(wanted / max(1, sum(min(quota, texts) for _, texts in counts)))
+    start = 1 + F.pmod(F.xxhash64("draw", "number"), F.octet_length("text")).cast("int")
+    segment = F.substr(F.col("text").cast("binary"), start, F.lit(SEGMENT_BYTES)).alias("segment")
+    numbered = chosen.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(max(per_text, 1)))))
+    order = ("lang", "place", "number")
+    return numbered.select(*order, segment).toArrow().sort_by([(name, "ascending") for name in order])
 
 
 def _segment_starts(offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,12 +1,16 @@
 """Language identification: gradients, held-out accuracy and odd rows."""
 
+import zlib
+from collections import Counter
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from reviewtide.llm.corpus import read_table
 from reviewtide.llm.gru import PADDING, BiGru
-from reviewtide.llm.language_id import identify_languages, keep_identified, train_language_model
+from reviewtide.llm.language_id import identify_languages, keep_identified, train_language_model, training_segments
 from reviewtide.llm.queries import document_languages
 from reviewtide.schemas import literal_table
 from tests.llm.support import SYLLABLES, cluttered, documents, prose
@@ -44,6 +48,7 @@ def test_held_out_documents_of_the_sample_are_identified(spark, sample):
     held_out = [row.lang_pred == row.lang for row in rows if row.held_out]
     assert len(rows) == 1000 and 150 < len(held_out) < 250 and np.mean(held_out) > 0.97
     assert all(0 < row.score <= 1 for row in rows)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
 
 
 def test_odd_rows_and_whole_texts(spark, model):
@@ -80,3 +85,39 @@ def test_too_few_languages_to_choose_from(spark, examples, answer):
     model = train_language_model(labelled(spark, examples))
     assert content(identify_languages(documents(spark, [(1, "word")]), model).select("lang_pred", "score")) == [answer]
     assert identify_languages(documents(spark, []), model).isEmpty()
+
+
+def test_training_segments_come_from_all_over_a_long_text(spark):
+    text = "".join(letter * 20_000 for letter in "abcdefghij")
+    segments = training_segments(labelled(spark, [(text, "aa")] * 2), size=10, wanted=1000)["segment"].to_pylist()
+    starts = Counter(segment[:1] for segment in segments)
+    assert len(segments) == 1000 and len(starts) == 10 and min(starts.values()) > 60
+
+
+def test_clean_documents_are_kept_among_thirty_similar_languages(spark):
+    random, rows = Random(0), []
+    for number in range(30):
+        syllables = [random.choice("bdfgklmnprstvz") + random.choice("aeiou") for _ in range(25)]
+        words = ["".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(500)]
+        rows += [(" ".join(random.choices(words, k=150)), f"l{number}") for _ in range(20)]
+    model = train_language_model(labelled(spark, rows))
+    assert min(model.usual_scores) < 0.4
+    assert keep_identified(labelled(spark, rows), model).count() >= 0.99 * len(rows)
+
+
+def test_the_network_equals_a_plain_pass_over_one_byte_at_a_time():
+    network, text = BiGru.untrained(3, 2, np.random.default_rng(1)), list("ab 가".encode())
+
+    def states(direction: int, symbols: list[int]) -> list[np.ndarray]:
+        found = [np.zeros(3)]
+        for symbol in symbols:
+            seen, recalled = network.embedding[:, symbol + 257 * direction], found[-1] @ network.recurrent[:, direction]
+            update, reset = (0.5 + 0.5 * x / (1 + abs(x)) for x in seen[:2] + recalled[:2])
+            x = seen[2] + reset * recalled[2]
+            found.append((1 - update) * found[-1] + update * x / (1 + abs(x)))
+        return found[1:]
+
+    both = zip(states(0, text), states(1, text[::-1])[::-1])
+    odds = np.exp([network.output[0] @ ahead + network.output[1] @ back + network.bias.ravel() for ahead, back in both])
+    actual = network.probabilities(np.array(text)[:, None])[..., 0].T
+    np.testing.assert_allclose(actual, odds / odds.sum(axis=1, keepdims=True), atol=1e-6)
