@@ -12,12 +12,14 @@ Everything runs in the JVM, and no document text is shuffled to find or verify a
 """
 
 import math
+from collections.abc import Callable
 from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewtide.functions.columns import bind
 from reviewtide.llm.bloom import BlockedBloomFilter
 from reviewtide.llm.containment import join_index, least_shared, shingle_hashes, shingles, verify, words
 from reviewtide.llm.corpus import check_fraction, keyed_rows, keyed_texts, row_key
@@ -27,6 +29,22 @@ from reviewtide.sources.scratch import materialize
 _MAX_COLLISIONS_NEEDED = 16
 # Class c holds the sizes with c binary digits, and no array has 2^31 elements.
 _SIZE_CLASSES = range(1, 32)
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]"
+
+_Cutter = Callable[[Column, int], Column]
+
+
+class _Shingling(NamedTuple):
+    """The shingle `widths` in use, falling: the full one, and the length of any item that has fewer words."""
+
+    widths: list[int]
+
+    def of_item(self, cut: _Cutter) -> Column:
+        return F.coalesce(*(F.when(F.size("words") >= width, cut(F.col("words"), width)) for width in self.widths))
+
+    def of_document(self, cut: _Cutter) -> Column:
+        return bind(_words(), lambda bound: F.concat(*(cut(bound, width) for width in self.widths)))
 
 
 class Tuning(NamedTuple):
@@ -62,9 +80,10 @@ def find_contamination(
     Returns `doc_id`, `item_id`, `shared_shingles`, `item_shingles` and their ratio `containment`, which is exact and
     at least `threshold`. A pair right at the threshold is overlooked with about `miss_probability`.
 
-    Texts that are null or have fewer than `width` words have no shingles and match nothing. Texts of any length are
-    searched whole. Rows that repeat an id and its text count once, null ids are reported as null, and other columns
-    are ignored. If either table is empty, so is the result.
+    An item of fewer than `width` words is one shingle, which must occur whole; so leave items like "Yes" out of the
+    table. In scripts without spaces, each character is a word. Null and empty texts match nothing, and texts of any
+    length are searched whole. Rows that repeat an id and its text count once, null ids are reported as null, and other
+    columns are ignored. If either table is empty, so is the result.
     """
     return _matches(docs, items, width, threshold, miss_probability).select(
         "key.doc_id",
@@ -89,27 +108,34 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float, mi
     check_fraction("threshold", threshold)
     check_fraction("miss_probability", miss_probability)
     texts = keyed_texts(docs)
-    item_words = items.select(row_key("item_id").alias("needle"), words("text").alias("words")).distinct()
-    candidates = materialize(_candidates(spread(texts), item_words, width, threshold, miss_probability))
+    item_words = items.select(row_key("item_id").alias("needle"), _words().alias("words")).distinct()
+    short = item_words.select(F.size("words").alias("length")).where(F.col("length").between(1, width - 1)).distinct()
+    shingling = _Shingling([width, *sorted((row.length for row in short.collect()), reverse=True)])
+    candidates = materialize(_candidates(spread(texts), item_words, shingling, threshold, miss_probability))
 
     suspects = BlockedBloomFilter(candidates.select("key")).possible_hits(texts)
-    found = suspects.select("key", F.explode(shingles(words("text"), width)).alias("shingle"))
-    needles = item_words.select("needle", shingles(F.col("words"), width).alias("shingles"))
+    found = suspects.select("key", F.explode(shingling.of_document(shingles)).alias("shingle"))
+    needles = item_words.select("needle", shingling.of_item(shingles).alias("shingles"))
     return verify(candidates, found, needles, threshold)
 
 
+def _words() -> Column:
+    # The first class is a quick way past the scripts that come before all the unspaced ones.
+    return words(F.regexp_replace("text", rf"[[^\x00-\u0DFF]&&{_UNSPACED}]", " $0 "))
+
+
 def _candidates(
-    texts: DataFrame, item_words: DataFrame, width: int, threshold: float, miss_probability: float
+    texts: DataFrame, item_words: DataFrame, shingling: _Shingling, threshold: float, miss_probability: float
 ) -> DataFrame:
     """The pairs (key, needle) whose signatures collide often enough."""
     tunings = [tune(2 ** (size_class - 1), threshold, miss_probability) for size_class in _SIZE_CLASSES]
     by_class = {name: F.lit(list(values)) for name, values in zip(Tuning._fields, zip(*tunings))}
-    items = _signatures(item_words, "needle", F.array_distinct(shingle_hashes(F.col("words"), width)))
+    items = _signatures(item_words, "needle", F.array_distinct(shingling.of_item(shingle_hashes)))
     tuned = items.withColumns({name: F.element_at(values, F.col("size_class")) for name, values in by_class.items()})
     index = tuned.drop("size_class").withColumnRenamed("gap", "item_gap")
 
     most_bits = F.lit(index.agg(F.max("extra_bits")).first()[0] or 0)
-    documents = _signatures(texts, "key", shingle_hashes(words("text"), width)).where(_leads_bin("gap", most_bits))
+    documents = _signatures(texts, "key", shingling.of_document(shingle_hashes)).where(_leads_bin("gap", most_bits))
     collisions = join_index(documents, index, "value").where(
         _leads_bin("gap", F.col("extra_bits")) & _leads_bin("item_gap", F.col("extra_bits"))
     )

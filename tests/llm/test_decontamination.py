@@ -21,15 +21,22 @@ DOCS = [
     (105, MEDIUM.replace(MEDIUM.split()[30], prose(5, 4000), 1)),
     (106, "too few"),
     (106, "Just five words in all!"),
+    (107, "few too many"),
     (None, MEDIUM),
     (None, MEDIUM),
 ]
 
 
+def shingle_width(text: str | None) -> int:
+    return sum(bool(plain_shingles(text, width)) for width in range(1, 6))
+
+
 def all_pairs(docs: list[tuple], items: list[tuple]) -> list[tuple]:
-    wanted = [(item_id, plain_shingles(text, 5)) for item_id, text in set(items)]
-    found = [(doc_id, plain_shingles(text, 5)) for doc_id, text in set(docs)]
-    overlaps = [(doc, item, len(have & need), len(need)) for doc, have in found for item, need in wanted if need]
+    overlaps = []
+    for width in range(1, 6):
+        wanted = [(key, plain_shingles(text, width)) for key, text in set(items) if shingle_width(text) == width]
+        found = [(doc_id, plain_shingles(text, width)) for doc_id, text in set(docs) if wanted]
+        overlaps += [(doc, item, len(have & need), len(need)) for doc, have in found for item, need in wanted]
     return in_order((*overlap, overlap[2] / overlap[3]) for overlap in overlaps if overlap[2] / overlap[3] >= 0.8)
 
 
@@ -45,6 +52,15 @@ def test_items_are_found_whole_edited_scattered_and_at_the_threshold(spark, at_s
     assert {row[0] for row in found} == {100, 101, 102, 103, 105, 106, None} and (103, 1, 8, 10, 0.8) in found
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    question = "长江流经哪些省份？请按顺序列出。"
+    asked = [(1, "Who wrote Pale Fire?"), (2, question), (3, "東京"), (4, "..."), (5, "photosynthesis")]
+    planted = [(1, f"{prose(1, 500)} who wrote\nPale fire"), (2, f"前文很长{question}后文也很长"), (3, "私は東京へ行く")]
+    near_misses = [(4, "Who wrote about pale fire ... photosynthesised"), (5, "长江流经很多地方 京東")]
+    found = content(find_contamination(documents(spark, planted + near_misses), items(spark, asked)))
+    assert found == [(1, 1, 1, 1, 1.0), (2, 2, 10, 10, 1.0), (3, 3, 1, 1, 1.0)]
+
+
 def test_the_sample_matches_a_search_of_all_pairs(spark, sample):
     docs, benchmark = (tuples(read_table(spark, sample, name)) for name in ("documents", "benchmark"))
     expected = all_pairs([row[:2] for row in docs], benchmark)
@@ -52,7 +68,7 @@ def test_the_sample_matches_a_search_of_all_pairs(spark, sample):
 
 
 def test_clean_rows_stay_as_they_are(spark):
-    clean = documents(spark, [*odd_documents(), *(row for row in DOCS if row[0] == 104 or row[1] == "too few")])
+    clean = documents(spark, [*odd_documents(), *(row for row in DOCS if row[0] in (104, 107))])
     kept = drop_contaminated(documents(spark, DOCS), items(spark))
     assert kept.columns == clean.columns and content(kept) == content(clean)
 
