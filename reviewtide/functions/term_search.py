@@ -11,7 +11,7 @@ from itertools import groupby, pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewtide.functions.columns import ColumnOrName
+from reviewtide.functions.columns import ColumnOrName, bind
 
 # Matching recurses once per node of a term's path.
 MAX_TERM_LENGTH = 100
@@ -33,8 +33,12 @@ def terms_in(text: ColumnOrName, terms: Sequence[str]) -> Column:
     if not inner:
         return longest
     lengths, is_inner = F.lit(sorted(set(map(len, inner)))), rf"\A(?:{trie_pattern(inner)})\z"
-    prefixes = F.transform(longest, lambda term: F.transform(lengths, lambda length: F.left(term, length)))
-    return F.array_union(longest, F.filter(F.flatten(prefixes), lambda prefix: prefix.rlike(is_inner)))
+
+    def with_shorter(found: Column) -> Column:
+        prefixes = F.transform(found, lambda term: F.transform(lengths, lambda length: F.left(term, length)))
+        return F.array_union(found, F.filter(F.flatten(prefixes), lambda prefix: prefix.rlike(is_inner)))
+
+    return bind(longest, with_shorter)
 
 
 def trie_pattern(terms: Sequence[str]) -> str:
