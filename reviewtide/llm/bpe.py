@@ -28,8 +28,9 @@ from reviewtide.session import settings
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 
-_TEXT_SLICE_BYTES = 4 << 20
-_OUTLINE_SLICE_BYTES = 1 << 20
+# A worker needs some 25 times the bytes of a slice, outside of the executor's heap.
+_TEXT_SLICE_BYTES = 1 << 20
+_OUTLINE_SLICE_BYTES = 1 << 19
 _MAX_FREQUENT_WORD_BYTES = 256
 # Handing a row to Python costs far more than a join does, so ids are decoded several to a row.
 _IDS_PER_ROW = 24
@@ -117,7 +118,7 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
 
     def count_words(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "text", _TEXT_SLICE_BYTES):
+        for batch in slices(batches, "text"):
             yield split_words(batch["text"])[0].value_counts().flatten()
 
     def encode_words(batches: Batches) -> Iterator[Columns]:
@@ -198,8 +199,9 @@ def _assemble(documents: DataFrame, frequent_ids: Broadcast) -> DataFrame:
 
             positions, rare_ids = batch["rare"].flatten().flatten()
             places = offsets[pc.list_parent_indices(batch["rare"]).to_numpy()] + positions.to_numpy()
-            numbers[places] = len(frequent_ids.value) + np.arange(len(places))
-            table = pa.concat_arrays([frequent_ids.value, rare_ids.cast(ID_LISTS)])
+            frequent = np.flatnonzero(numbers >= 0)
+            table = pa.concat_arrays([frequent_ids.value.take(numbers[frequent]), rare_ids.cast(ID_LISTS)])
+            numbers[np.append(frequent, places)] = np.arange(len(table))
             ids = concatenate_ids(table.take(numbers), offsets)
             yield batch["key"].field("doc_id"), ids.value_lengths(), ids, pack_ids(ids)
 
