@@ -3,6 +3,8 @@
 import re
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +34,7 @@ class IssueWatch:
 
     def any_in(self, text: ColumnOrName) -> Column:
         """Whether a text names an issue: one cheap test to run before `terms_in`."""
-        return as_column(text).rlike("(?i)" + "|".join(map(re.escape, self.terms)))
+        return reduce(or_, self.flags(text))
 
     def flags(self, text: ColumnOrName) -> list[Column]:
         """For each term, whether the text contains it. Java's (?i) folds ASCII letters only, unlike `lower`."""

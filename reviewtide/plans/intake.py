@@ -1,6 +1,7 @@
 """The one way in for landed files, shared by the batch jobs and the stream: parse once, and keep what failed."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ class Intake:
         written = materialize(entries.observe(faults, F.count("reason"), F.count("failure")))
         return cls(written, *faults.get.values())
 
-    @property
+    @cached_property
     def posts(self) -> DataFrame:
         return posts_among(self.entries)
 

@@ -10,7 +10,7 @@ from reviewtide.log import report
 from reviewtide.operators.issues import issue_spikes
 from reviewtide.operators.keywords import count_tokens
 from reviewtide.operators.reports import run_summary
-from reviewtide.operators.responses import new_reviews
+from reviewtide.operators.responses import unseen_posts
 from reviewtide.plans.collect import Collection, collect_reviews, report_collection, take_in
 from reviewtide.plans.concurrency import run_together
 from reviewtide.plans.enrich import Enrichment, enrich_pending, store_keywords, tidy_keywords
@@ -57,7 +57,7 @@ def full_refresh(
 
     def collected() -> tuple[Intake, Draft]:
         intake = take_in(store, landing_folder, rules.targets, run_day)
-        return intake, labelled(new_reviews(intake.posts, stored))
+        return intake, labelled(unseen_posts(intake.posts, stored.select("review_id")))
 
     (intake, new), old, _ = run_together(spark, collected, lambda: labelled(stored), lambda: tidy_keywords(store))
     reviews = store.reviews.read_drafts(old, new)

@@ -9,6 +9,7 @@ from reviewtide.functions import markup
 from reviewtide.operators import collection, responses
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.plans import collect
+from reviewtide.plans.concurrency import run_together
 from reviewtide.queries import SNAPSHOT_DAY
 from reviewtide.sources.landing import land_responses
 from reviewtide.sources.scratch import ScratchFolder, materialize
@@ -55,9 +56,12 @@ def category_products(spark: SparkSession, data_dir: str, run_day: date = SNAPSH
 def collect_reviews(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DAY) -> DataFrame:
     """Land the responses and store the posts not seen before; the reviews added."""
     snapshot, landing = Snapshot(spark, data_dir), ScratchFolder(spark).path
-    land_responses(snapshot.spread("search_responses"), landing)
-    store, targets = Store.working_copy(snapshot), snapshot.read("search_targets")
-    return collect.collect_reviews(store, landing, targets, run_day).inserted
+    store, _ = run_together(
+        spark,
+        lambda: Store.working_copy(snapshot, ("products", "reviews")),
+        lambda: land_responses(snapshot.spread("search_responses"), landing),
+    )
+    return collect.collect_reviews(store, landing, snapshot.read("search_targets"), run_day).inserted
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,8 @@ def spread(rows: DataFrame) -> DataFrame:
     A Parquet row group is read by one task, so small data in few files is dealt out over the cores. Larger data
     splits by itself and is not shuffled, and neither are the buckets of a store.
     """
+    if is_bucketed_by(rows, "review_id"):
+        return rows
     size = input_bytes(rows)
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // _BYTES_PER_TEXT_TASK)
-    is_lumped = size <= _SMALL_BYTES and tasks > max(1, len(rows.inputFiles()))
-    return rows.repartition(tasks) if is_lumped and not is_bucketed_by(rows, "review_id") else rows
+    return rows.repartition(tasks) if size <= _SMALL_BYTES and tasks > max(1, len(rows.inputFiles())) else rows
