@@ -46,3 +46,14 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path, tokeni
 @pytest.mark.parametrize("rows", [[], DROPPED_BY["decontamination"] + CLEAN[:1] * 2], ids=["empty", "small"])
 def test_a_whole_run(spark, tmp_path, rows):
     assert doc_ids(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows)).collect()) == doc_ids(rows[-1:])
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [("near_duplicates", [1, 4]), ("decontamination", [1, 1, 2, 3, 4]), ("bpe_encoding", [1, 1, 2, 3, 4])],
+)
+def test_later_stages_cope_with_null_and_blank_texts_by_themselves(spark, tmp_path, name, kept):
+    rows = [(1, None, None), (1, None, None), (2, "", "aa"), (3, " \n", "aa"), (4, prose(4, 20), None)]
+    folder = write_corpus(spark, tmp_path, rows)
+    result = dict(corpus_pipeline.STAGES)[name](spark, cluttered(read_table(spark, folder, "documents")), folder)
+    assert doc_ids(result.collect()) == kept
