@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify languages, drop near duplicates and benchmark leaks, then encode.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables. The first three return the
-rows that they keep, unchanged and with any extra columns. An empty table passes through every stage.
+rows that they keep, unchanged and with any extra columns. Every stage reads texts of any length whole, and lets an
+empty table pass.
 """
 
 from pyspark.sql import DataFrame, SparkSession
