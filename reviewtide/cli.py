@@ -140,6 +140,7 @@ def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite the store, in a new layout if given, with its edits folded in and one row per review and keyword."""
     store = Store.open(spark, args.store).with_layout(args.buckets, args.period)
+    store.products.compact()
     store.reviews.compact()
     report_count("keyword rows kept", enrich.compact_keywords(store))
 

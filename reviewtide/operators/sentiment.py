@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reviewtide.defaults import NEGATIVE, NEGATIVE_TERMS, NEUTRAL, POSITIVE, POSITIVE_TERMS
 from reviewtide.functions.columns import sums
 from reviewtide.functions.text import Tokenizer, hangul_tokens
-from reviewtide.operators.word_lists import MAX_INLINE_TERMS, WordList
+from reviewtide.operators.word_lists import MAX_INLINE_TERMS, WordList, find_together
 from reviewtide.schemas import LEXICON, literal_table
 
 
@@ -46,7 +46,7 @@ class Lexicon:
 
     def match(self, reviews: DataFrame, key: str = "review_id") -> DataFrame:
         """Add the arrays `pos_found` and `neg_found` of the terms in each `review_text`."""
-        return WordList.find_together(reviews, "review_text", key, pos_found=self.positive, neg_found=self.negative)
+        return find_together(reviews, "review_text", key, pos_found=self.positive, neg_found=self.negative)
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """Each review's id, its numbers of positive and negative terms, and the label that follows from them."""

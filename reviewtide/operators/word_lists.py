@@ -42,19 +42,7 @@ class WordList:
         if self._terms is None:
             found = self._occurrences(rows, text, key).groupBy(key).agg(F.collect_set("term").alias(into))
             return _attach(rows, found, key, into)
-        return self.find_together(rows, text, key, **{into: self})
-
-    @staticmethod
-    def find_together(rows: DataFrame, text: str, key: str, /, **lists: "WordList") -> DataFrame:
-        """`find_all` for several lists, each into the column named for it. Unless joined, a text is read only once."""
-        if any(words._terms is None for words in lists.values()):
-            return reduce(lambda found, into: lists[into].find_all(found, text, key, into), lists, rows)
-        listed = [words._terms for words in lists.values()]
-        is_inline = all(len(words._terms) <= words._max_inline for words in lists.values())
-        is_short = all(len(term) <= MAX_TERM_LENGTH for terms in listed for term in terms)
-        found = (_found_by_pattern if is_inline and is_short else _found_by_automaton)(F.col(text), listed)
-        columns = {into: F.col("_found")[f"list_{place}"] for place, into in enumerate(lists)}
-        return rows.withColumn("_found", found).withColumns(columns).drop("_found")
+        return find_together(rows, text, key, **{into: self})
 
     def segment(self, rows: DataFrame, text: str, key: str, into: str) -> DataFrame:
         """Add the array of entries met reading each text from the left, taking the longest and going on after it."""
@@ -75,6 +63,18 @@ class WordList:
         return lookup(substrings, self.table, "term", how="semi")
 
 
+def find_together(rows: DataFrame, text: str, key: str, /, **lists: WordList) -> DataFrame:
+    """`find_all` for several lists, each into the column named for it. Unless one is joined, a text is read once."""
+    listed = [words._terms for words in lists.values()]
+    if None in listed:
+        return reduce(lambda found, into: lists[into].find_all(found, text, key, into), lists, rows)
+    is_inline = all(len(words._terms) <= words._max_inline for words in lists.values())
+    is_short = all(len(term) <= MAX_TERM_LENGTH for terms in listed for term in terms)
+    found = (_found_by_pattern if is_inline and is_short else _found_by_automaton)(F.col(text), listed)
+    columns = {into: F.col("_found")[f"list_{place}"] for place, into in enumerate(lists)}
+    return rows.withColumn("_found", found).withColumns(columns).drop("_found")
+
+
 def _shippable_terms(listed: DataFrame, max_bytes: int) -> list[str] | None:
     """The distinct terms, if they have at most `max_bytes`. A bounded glance settles that for most lists."""
     glance = listed.selectExpr(f"if(octet_length(term) <= {_GLANCE_BYTES_PER_ROW}, term, NULL)").take(_GLANCE_ROWS)

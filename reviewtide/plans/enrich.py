@@ -47,10 +47,10 @@ def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | N
     fresh = unstored_keywords(extracted, stored if of_reviews is None else narrow(stored, of_reviews, "review_id"))
     last_id = _last_id(table)
     numbered = with_ids(table.layout.arrange(fresh), last_id)
-    draft = table.draft(numbered.observe(written, F.count("*"), F.max("id")), is_arranged=True)
-    added, highest_id = written.get.values()
-    appended = table.append(draft, last_id=highest_id if added else last_id)
-    note(f"keyword rows added: rows={added}")
+    figures = F.count("*").alias("rows"), F.coalesce(F.max("id"), F.lit(last_id)).alias("last_id")
+    draft = table.draft(numbered.observe(written, *figures), is_arranged=True)
+    appended = table.append(draft, last_id=written.get["last_id"])
+    note(f"keyword rows added: rows={written.get['rows']}")
     return appended
 
 

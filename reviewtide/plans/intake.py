@@ -29,8 +29,8 @@ class Intake:
     @classmethod
     def of(cls, entries: DataFrame) -> "Intake":
         faults = Observation()
-        written = materialize(entries.observe(faults, F.count("reason"), F.count("failure")))
-        return cls(written, *faults.get.values())
+        counted = entries.observe(faults, F.count("reason").alias("unreadable"), F.count("failure").alias("failed"))
+        return cls(materialize(counted), **faults.get)
 
     @cached_property
     def posts(self) -> DataFrame:

@@ -114,9 +114,9 @@ class Store:
         return [table.read() for table in self.tables.values()]
 
     def compact(self) -> "Store":
-        """Rewrite reviews and keywords in the store's layout, with their edits folded in. No row changes."""
-        self.reviews.compact()
-        self.keywords.compact()
+        """Rewrite each table as one load in the store's layout, with its edits folded in. No row changes."""
+        for table in self.tables.values():
+            table.compact()
         return self
 
     def load(self, snapshot: "Snapshot") -> None:

@@ -51,7 +51,6 @@ def test_a_batch_of_new_posts_reads_about_the_same_at_ten_times_the_history(spar
         return read
 
     short, long = map(read_by_second_batch, stores, HISTORIES)
-    print("BYTES ingest", short, long)
     assert long < 1.5 * short
 
 

@@ -6,8 +6,11 @@ import pytest
 
 from reviewtide.queries.index import all_queries
 from reviewtide.queries.statements import expected_results
+from reviewtide.schemas import TABLES
 from reviewtide.session import settings
 from reviewtide.sources.scratch import scratch_scope
+from reviewtide.sources.snapshot import Snapshot
+from reviewtide.sources.store import Store
 from tests.support import AT_SCALE, assert_same_rows, run_sql, tuples
 
 QUERIES = all_queries()
@@ -26,8 +29,20 @@ ROWS_WHEN_EMPTY = {
 
 
 @pytest.fixture(scope="module")
-def folders(small_sample, odd, empty) -> dict[str, str]:
-    return {"sample": small_sample, "odd": odd, "empty": empty}
+def odd_store(spark, odd, tmp_path_factory) -> str:
+    """The odd rows in a store, whose reviews have been edited to what they were, beside the other tables."""
+    folder = tmp_path_factory.mktemp("odd_store")
+    store = Store.setup(spark, str(folder))
+    store.load(Snapshot(spark, odd))
+    store.reviews.upsert(store.reviews.read().where("review_id < '8'"))
+    for name in TABLES.keys() - store.tables.keys():
+        (folder / f"{name}.parquet").symlink_to(f"{odd}/{name}.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def folders(small_sample, odd, odd_store, empty) -> dict[str, str]:
+    return {"sample": small_sample, "odd": odd, "odd_store": odd_store, "empty": empty}
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +51,7 @@ def runs(request, spark, folders):
 
     def run(name: str, snapshot: str) -> tuple[dict[str, str], list[tuple]]:
         session = spark.newSession()
-        with settings(session, ODD_SETTINGS if snapshot == "odd" else {}), scratch_scope():
+        with settings(session, ODD_SETTINGS if snapshot.startswith("odd") else {}), scratch_scope():
             result = QUERIES[name](session, folders[snapshot])
             return dict(result.dtypes), tuples(result)
 
@@ -55,6 +70,12 @@ def test_query_matches_its_sql(runs, folders, name, snapshot):
     assert_same_rows(rows, expected_rows, ordered=name in ORDERED)
 
 
+@pytest.mark.parametrize("snapshot", ["odd_store"])
+@pytest.mark.parametrize("name", [name for name, statement in STATEMENTS.items() if " keywords" in statement])
+def test_query_gives_the_same_rows_from_the_buckets_of_a_store(runs, folders, name, snapshot):
+    assert_same_rows(runs[name, snapshot].result()[1], run_sql(folders["odd"], STATEMENTS[name])[1], name in ORDERED)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_a_query_is_compared_on_some_rows(folders, name):
     assert any(run_sql(folders[snapshot], STATEMENTS[name])[1] for snapshot in ("odd", "sample"))
