@@ -32,15 +32,21 @@ def terms_in(text: ColumnOrName, terms: Sequence[str]) -> Column:
     inner = [term for term, following in pairwise(terms) if following.startswith(term)]
     if not inner:
         return longest
-    lengths, is_inner = F.lit(sorted(set(map(len, inner)))), rf"\A(?:{trie_pattern(inner)})\z"
+    lengths = F.lit(sorted(set(map(len, inner))))
 
     def with_shorter(found: Column) -> Column:
         prefixes = F.transform(found, lambda term: F.transform(lengths, lambda length: F.left(term, length)))
-        return F.array_union(found, F.filter(F.flatten(prefixes), lambda prefix: prefix.rlike(is_inner)))
+        return F.array_union(found, F.filter(F.flatten(prefixes), lambda prefix: is_among(prefix, inner)))
 
     return bind(longest, with_shorter)
 
 
+def is_among(word: Column, terms: Sequence[str]) -> Column:
+    """Whether a word is one of the sorted, distinct, non-empty terms."""
+    # Inside a lambda, `rlike` would decode the whole pattern again for every word.
+    return F.regexp_extract(word, rf"\A{trie_pattern(terms)}\z", 0) != ""
+
+
 def trie_pattern(terms: Sequence[str]) -> str:
     """A Java pattern that matches the longest of the sorted, distinct terms that starts where it is tried."""
     rests = groupby((term for term in terms if term), key=lambda term: term[0])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.columns import bind
-from reviewtide.functions.term_search import MAX_TERM_LENGTH, terms_in, trie_pattern
+from reviewtide.functions.term_search import MAX_TERM_LENGTH, is_among, terms_in
 from reviewtide.functions.text import NounExtractor, extractor_tokenizer
 from reviewtide.operators.joins import lookup
 
@@ -112,7 +112,7 @@ def _found_by_pattern(text: Column, lists: list[list[str]]) -> Column:
 
     def by_list(found: Column) -> Column:
         def among(terms: list[str]) -> Column:
-            return F.filter(found, lambda term: term.rlike(rf"\A{trie_pattern(terms)}\z"))
+            return F.filter(found, lambda term: is_among(term, terms))
 
         return F.struct(*(among(terms).alias(f"list_{place}") for place, terms in enumerate(lists)))
 
