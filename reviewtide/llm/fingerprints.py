@@ -34,6 +34,7 @@ def fingerprint(text: ColumnOrName) -> Column:
     """The 512-byte fingerprint of a whole text.
 
     A paragraph is a line that is not empty, exactly as written. Null and empty texts give `EMPTY_FINGERPRINT`.
+    Repeats of a paragraph count modulo 65,536.
     """
     return _apply(_fingerprint, "binary", text)
 
@@ -49,7 +50,10 @@ def delete_paragraphs(earlier: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """An estimate, from two fingerprints, of the Jaccard similarity of their paragraphs, good to about 0.05.
+    """An estimate, from two fingerprints, of the Tanimoto similarity of their paragraph counts.
+
+    Without repeats that is the Jaccard similarity, with a standard error of about 0.05. A paragraph that occurs n
+    times weighs n squared, so shared separator lines make texts look alike.
 
     It lies between 0 and 1, and is exactly 1 for equal fingerprints. Null counts as empty.
     """
