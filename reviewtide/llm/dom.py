@@ -21,6 +21,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output picture q rp rt ruby "
     "s samp small span strike strong sub sup time tt u var".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WITHOUT_NODE = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 _WITHOUT_PROSE = frozenset(
     "audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea "
@@ -53,6 +54,7 @@ HINTS = {
 _HINT_PATTERNS = [re.compile(pattern) for pattern in HINTS.values()]
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 _NAME_BREAK = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
+_COMMENTS_HEADING = re.compile(r"(\d+ )?(comments?|replies|responses)( \(\d+\))?", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TAG_NUMBERS = {tag: number for number, tag in enumerate(BLOCK_TAGS)}
 
@@ -75,7 +77,7 @@ class Page:
     """A parsed page: its `title`, its `nodes` in page order, and the `blocks` of text of its text nodes.
 
     Inside a block, entities are decoded and white space becomes one space. One `<br>` is white space, and two in a
-    row end the block.
+    row end the block. An unknown element is inline if it stands in a paragraph, a heading or running text.
     """
 
     def __init__(self, html: str | None):
@@ -83,6 +85,7 @@ class Page:
         # The open block elements, innermost last, each with its node, or None if it is hidden.
         self._open, self._open_counts = [(ROOT, 0)], Counter()
         self._pieces, self._linked, self._link_depth, self._after_break = [], 0, None, False
+        self._has_text = False
         # The element whose content is being passed over, and the tags that are open from it on.
         self._skipped_tag, self._skipped_counts = None, Counter()
         for token in tokenize((html or "").removeprefix("\ufeff")):
@@ -105,13 +108,18 @@ class Page:
         elif tag == "br":
             self._pieces.append(" ")
             self._after_break = True
-        elif tag in _WITHOUT_PROSE or (tag in _INLINE and _is_hidden(attrs)):
+        elif tag in _WITHOUT_PROSE or (self._is_inline(tag) and _is_hidden(attrs)):
             self._skipped_tag, self._skipped_counts = tag, Counter([tag])
         elif tag == "a":
             self._link_depth = len(self._open) if "href" in attrs else None
-        elif tag not in _INLINE:
+        elif not self._is_inline(tag):
             self._open_block(tag, attrs)
 
+    def _is_inline(self, tag: str) -> bool:
+        if tag in _INLINE or tag in _TAG_NUMBERS:
+            return tag in _INLINE
+        return self._has_text or self._open[-1][0] == "p" or self._open[-1][0] in _HEADINGS
+
     def _end_tag(self, tag: str) -> None:
         if self._skipped_tag and self._skipped_counts[tag]:
             self._skipped_counts[tag] -= 1
@@ -130,6 +138,7 @@ class Page:
             self.title += data
         elif not self._skipped_tag:
             self._pieces.append(data)
+            self._has_text = self._has_text or bool(data.strip())
             self._linked += len(data) if self._link_depth else 0
             self._after_break = self._after_break and data.isspace()
 
@@ -161,7 +170,23 @@ class Page:
             self.blocks.append(text)
             linked = min(self._linked, len(text))
             self.nodes.append(Node(parent, len(self._open), _TAG_NUMBERS[TEXT], characters=len(text), linked=linked))
-        self._pieces, self._linked, self._after_break = [], 0, False
+            if self._open[-1][0] in _HEADINGS:
+                self._read_heading(parent, text)
+        self._pieces, self._linked, self._after_break, self._has_text = [], 0, False, False
+
+    def _read_heading(self, heading: int, text: str) -> None:
+        """Correct the hints of a heading and of the element that it opens.
+
+        A heading may announce comments. Otherwise, if its own or its section's name only repeats it, that is an anchor.
+        """
+        opened = [heading - 1] if self.nodes[heading].parent == heading - 1 > 0 else []
+        anchor = _read_names("-".join(text.lower().split()))[1]
+        for number in (heading, *opened):
+            node = self.nodes[number]
+            if _COMMENTS_HEADING.fullmatch(text):
+                self.nodes[number] = node._replace(hints=node.hints | _read_names("comments")[0])
+            elif node.names == anchor and (number == heading or node.tag == _TAG_NUMBERS["section"]):
+                self.nodes[number] = node._replace(hints=0)
 
 
 @lru_cache(maxsize=4096)

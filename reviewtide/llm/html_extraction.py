@@ -50,7 +50,8 @@ def extract_main_text(pages: DataFrame, model: TreeModel, min_probability: float
 
     The text is the blocks that are content with at least `min_probability`, in page order, with a blank line between
     them. Pages of any length or depth are read whole. Null or empty html, and a page without content, give an empty
-    text. Ids and urls are passed on as they are, repeated rows stay repeated, and other columns are ignored.
+    text. Ids and urls are passed on as they are, repeated rows stay repeated, and other columns are ignored. An empty
+    table gives an empty result.
     """
 
     def extract(batches: Batches) -> Iterator[Columns]:

@@ -19,6 +19,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _RAW_TEXT_END = {
     name: re.compile(rf"</{name}[\s/>]|\Z", re.IGNORECASE) for name in ("script", "style", "textarea", "title")
 }
+# Only within these does a slash close a start tag.
+_FOREIGN = ("math", "svg")
 # Python refuses to convert numbers of thousands of digits.
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
@@ -34,18 +36,21 @@ class EndTag(NamedTuple):
 
 def tokenize(html: str) -> Iterator[StartTag | EndTag | str]:
     """The tags, with lower-case names, and the decoded text between them. Comments and declarations are left out."""
-    position = 0
+    position = foreign_depth = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             yield _decode(html[position : markup.start()])
         position, name = markup.end(), (markup["name"] or "").lower()
         if markup["end"]:
+            foreign_depth -= name in _FOREIGN and foreign_depth > 0
             yield EndTag(name)
         elif name:
             pairs = _ATTRIBUTE.findall(markup["attributes"])
             yield StartTag(name, {key.lower(): "".join(spellings) for key, *spellings in pairs})
-            if markup["attributes"].endswith("/"):
+            if markup["attributes"].endswith("/") and (foreign_depth or name in _FOREIGN):
                 yield EndTag(name)
+            elif name in _FOREIGN:
+                foreign_depth += 1
             elif name in _RAW_TEXT_END:
                 start, position = position, _RAW_TEXT_END[name].search(html, position).start()
                 yield _decode(html[start:position])

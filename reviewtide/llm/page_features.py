@@ -1,5 +1,6 @@
 """What the content model sees of each node of a page. No feature depends on the language of the text."""
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import chain
 
@@ -125,7 +126,7 @@ class PageBatch:
 
 
 def _headline(page: Page) -> int:
-    """The text node that heads the article: one that the title repeats, or else an `h1`. The root if there is none."""
+    """The text node that heads the article: one that the title repeats, an `h1`, or else its `_first_paragraph`."""
     title = " ".join(page.title.split())
     text_nodes = ((number, node) for number, node in enumerate(page.nodes) if node.tag == _TEXT)
     best, best_rank = 0, ()
@@ -137,4 +138,15 @@ def _headline(page: Page) -> int:
             rank = not node.linked, tag in (_H1, _H2, _H3), is_most_of_title, is_in_title, len(text)
             if rank > best_rank:
                 best, best_rank = number, rank
-    return best
+    return best or _first_paragraph(page)
+
+
+def _first_paragraph(page: Page) -> int:
+    """The first text in the element, not named as boilerplate, with the most prose in paragraphs; the root if none."""
+    firsts, prose = {}, Counter()
+    for number, node in enumerate(page.nodes):
+        if node.tag == _TEXT and page.nodes[node.parent].tag == _PARAGRAPH and node.characters > 2 * node.linked:
+            holder = page.nodes[node.parent].parent
+            if not (page.nodes[holder].hints | _BITS_OF_TAG[page.nodes[holder].tag]) & _BESIDE_CONTENT:
+                prose[firsts.setdefault(holder, number)] += node.characters - node.linked
+    return max(prose, key=prose.get, default=0)

@@ -53,6 +53,8 @@ def model(spark) -> TreeModel:
         ("<div>a<div>b</div></span></table>c</div><svg/>d", ["a", "b", "c", "d"]),
         ("<div>a<button><div>no</div> no</div>b", ["a", "b"]),
         ("<table><tr><td>a<td>b<tr><td>c</table>", ["a", "b", "c"]),
+        ("<p>a<script src=/js/>var no</script> b<svg><title/><path/></svg> c", ["a b c"]),
+        ("<p><x-tip>a</x-tip> is <math><mi>b</mi></math>.</p><x-box>c <x-tip>d</x-tip></x-box>", ["a is b.", "c d"]),
         (None, []),
     ],
 )
@@ -67,6 +69,19 @@ def test_a_megabyte_of_unclosed_markup_is_read_in_seconds(unit):
     assert time.monotonic() - started < 10
 
 
+@pytest.mark.parametrize(
+    ("html", "is_hinted"),
+    [
+        ("<section id=side-effects><h2>Side effects</h2><p>a", False),
+        ("<div><p>a<h2 id=discussion>Discussion</h2>", False),
+        ("<section id=sidebar><h2>Side effects</h2><p>a", True),
+        ("<section><h3>3 Comments</h3><p>a", True),
+    ],
+)
+def test_a_heading_corrects_what_names_suggest(html, is_hinted):
+    assert any(node.hints for node in Page(html).nodes) == is_hinted
+
+
 def test_optional_end_tags_do_not_deepen_the_tree():
     assert max(node.depth for node in Page("<ul>" + "<li><p><b>a" * 100).nodes) == 4
 
