@@ -13,6 +13,7 @@ from reviewtide.defaults import BLOG_BRAND, LABELS, NEUTRAL
 from reviewtide.functions.korean import compose_hangul
 from reviewtide.functions.measures import real_rating
 from reviewtide.operators.joins import lookup, with_product
+from reviewtide.sizing import fits_broadcast, fixed_partitions
 from reviewtide.sources.scratch import materialize
 
 FEATURE_BUCKETS = 1 << 14
@@ -74,9 +75,13 @@ def classify_by_join(examples: DataFrame, reviews: DataFrame) -> DataFrame:
         _fixed_point_log(anywhere / (anywhere - F.col("uses"))).alias("gain"),
         _fixed_point_log(smoothed_uses - F.col("class_uses")).alias("base"),
     )
+    model = materialize(model)
+    if fits_broadcast(model):
+        # Each review is then scored within its task. Otherwise a row per review and class would be shuffled.
+        reviews, model = reviews.repartition(fixed_partitions(reviews), "review_id"), F.broadcast(model)
     texts = reviews.select("review_id", _stems().alias("stems"))
     stems = texts.select("review_id", F.size("stems").alias("length"), F.explode_outer("stems").alias("stem"))
-    matches = lookup(stems, materialize(model), "stem").groupBy("review_id", "known")
+    matches = lookup(stems, model, "stem").groupBy("review_id", "known")
     scores = matches.agg(F.expr("sum(gain) + max(length * base) AS score"))
     return scores.groupBy("review_id").agg(F.max(F.struct("score", "known"))["known"].alias("predicted"))
 

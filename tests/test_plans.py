@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from reviewtide.operators.text_models import classify_by_join
 from reviewtide.queries.index import all_queries
 from reviewtide.session import settings
+from reviewtide.sources.snapshot import Snapshot
 from tests.support import physical_plan
 
 QUERIES = all_queries()
@@ -61,3 +63,9 @@ def test_the_audit_reads_each_table_once(spark, small_sample):
 
 def test_the_label_filter_reaches_the_files(spark, small_sample):
     assert "EqualTo(sentiment,negative)" in physical_plan(QUERIES["top_negative_keywords"](spark, small_sample))
+
+
+def test_classifying_shuffles_each_review_once_however_many_classes_there_are(spark, small_sample):
+    reviews = Snapshot(spark, small_sample).read("reviews")
+    plan = physical_plan(classify_by_join(reviews.withColumnRenamed("product_id", "known"), reviews))
+    assert re.findall(r"\bExchange .*, (\w+), \[", plan) == ["REPARTITION_BY_NUM"]
