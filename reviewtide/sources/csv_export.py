@@ -77,6 +77,8 @@ class CsvOutput:
     def _point_at(self, path: str) -> None:
         """The name is a view over a table per edition: sessions cache a table's files, but resolve a view anew."""
         sql, table = self._spark.sql, self._table_of(path)
+        if database := self.name.rpartition(".")[0]:
+            sql(f"CREATE DATABASE IF NOT EXISTS {database}")
         sql(catalog.create_table(table, self._schema_of(path), "csv", _READ_OPTIONS, literal_path(path)))
         sql(f"{'ALTER' if self._spark.catalog.tableExists(self.name) else 'CREATE'} VIEW {self.name} AS TABLE {table}")
         when_removed(path, lambda: sql(f"DROP TABLE IF EXISTS {table}"))

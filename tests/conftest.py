@@ -10,6 +10,7 @@ from tests.support import AT_SCALE, sample_folder, write_snapshot
 def spark(tmp_path_factory):
     local = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.master": "local[4]",
         "spark.driver.memory": "3g",
         # Thousands of tiny jobs never repay the JVM's optimising compiler.

@@ -19,8 +19,8 @@ from tests.support import content, frame, numbered_reviews, store_state, tuples
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    spark.sql(f"CREATE DATABASE dashboard LOCATION '{tmp_path}/database'")
+def database(spark):
+    """The name of a database that does not exist until something is published in it."""
     yield "dashboard"
     spark.sql("DROP DATABASE dashboard CASCADE")
 
