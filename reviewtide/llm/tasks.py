@@ -75,8 +75,9 @@ def map_batches(
     def run(batches: Batches) -> Batches:
         for columns in function(batches):
             yield pa.RecordBatch.from_arrays(list(columns), schema=arrow_schema)
-        # The worker may now stay idle beside busy ones.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        # The worker may now stay idle beside busy ones. A pool releases memory only while it is the default one.
+        for pool in (pa.system_memory_pool(), pa.default_memory_pool()):
+            pa.set_memory_pool(pool)
             pool.release_unused()
 
     return rows.mapInArrow(run, schema)
