@@ -21,7 +21,11 @@ def shingles(text_words: Column, width: int) -> Column:
     """Every run of `width` words as a string, in order; none if there are fewer words."""
 
     def runs(bound: Column) -> Column:
-        return F.transform(_run_starts(bound, width), lambda _, at: F.array_join(F.slice(bound, at + 1, width), " "))
+        # A slice would copy all the words for every shingle.
+        return F.transform(
+            _run_starts(bound, width),
+            lambda first, at: F.concat_ws(" ", first, *(F.get(bound, at + step) for step in range(1, width))),
+        )
 
     return bind(text_words, runs)
 
