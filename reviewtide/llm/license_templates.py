@@ -1,5 +1,12 @@
-"""The notices that the license scan looks for by default."""
+"""What the license scan looks for by default: whole license texts, standard headers, SPDX tags and usual names.
 
+The long texts lie unchanged in `license_texts`, each under its SPDX identifier. They are what is searched for, and
+say nothing about the terms of this library.
+"""
+
+from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -11,48 +18,116 @@ class Template(NamedTuple):
     text: str
 
 
-# The usual names of common licenses, and the opening sentences of their standard headers. The GNU headers differ
-# between versions by one word, so they name only the family and leave the version to the short forms.
-DEFAULT_TEMPLATES = (
-    Template("MIT", "permissive", "under the MIT License"),
-    Template("MIT", "permissive", "SPDX-License-Identifier: MIT"),
-    Template(
-        "MIT",
-        "permissive",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        'documentation files (the "Software"), to deal in the Software without restriction',
-    ),
-    Template("Apache-2.0", "permissive", "Apache License, Version 2.0"),
-    Template("Apache-2.0", "permissive", "SPDX-License-Identifier: Apache-2.0"),
-    Template("BSD", "permissive", "under the BSD License"),
-    Template(
-        "BSD",
-        "permissive",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-    ),
-    Template(
-        "ISC",
-        "permissive",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted",
-    ),
-    Template("GPL-2.0", "copyleft", "GNU General Public License, version 2"),
-    Template("GPL-3.0", "copyleft", "GNU General Public License, version 3"),
-    Template("GPL", "copyleft", "the GNU General Public License as published by"),
-    Template("LGPL", "copyleft", "GNU Lesser General Public License"),
-    Template("AGPL", "copyleft", "GNU Affero General Public License"),
-    Template("MPL-2.0", "copyleft", "Mozilla Public License, v. 2.0"),
-    Template("MPL-2.0", "copyleft", "Mozilla Public License Version 2.0"),
-    Template("CC-BY-4.0", "permissive", "CC BY 4.0"),
-    Template("CC-BY-4.0", "permissive", "Creative Commons Attribution 4.0"),
-    Template("CC-BY-SA-4.0", "copyleft", "CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "copyleft", "Creative Commons Attribution-ShareAlike 4.0"),
-    Template("CC-BY-NC-4.0", "non-commercial", "CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "non-commercial", "Creative Commons Attribution-NonCommercial 4.0"),
-    Template("CC-BY-NC-SA-4.0", "non-commercial", "CC BY-NC-SA 4.0"),
-    Template("CC-BY-NC-ND-4.0", "non-commercial", "CC BY-NC-ND 4.0"),
-    Template("CC0-1.0", "public-domain", "CC0 1.0 Universal"),
-    Template("Unlicense", "public-domain", "This is free and unencumbered software released into the public domain"),
-    Template("All-Rights-Reserved", "proprietary", "All rights reserved"),
+# SPDX identifiers, by the kind of terms that they stand for.
+_IDENTIFIERS = {
+    "permissive": "Apache-2.0 Artistic-1.0-Perl Artistic-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 ISC MIT MIT-0 Zlib",
+    "copyleft": "AGPL-3.0 EPL-1.0 EPL-2.0 GFDL-1.2 GFDL-1.3 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 MPL-1.1 MPL-2.0",
+    "public-domain": "CC0-1.0 Unlicense",
+}
+_SPDX_KINDS = {name: kind for kind, names in _IDENTIFIERS.items() for name in names.split()}
+# Notices that name no version get the name of their family.
+_FAMILY_KINDS = {"AGPL": "copyleft", "BSD": "permissive", "GPL": "copyleft", "LGPL": "copyleft"}
+_KINDS = _SPDX_KINDS | _FAMILY_KINDS | {"All-Rights-Reserved": "proprietary"}
+
+# How short notices usually name a license.
+_NAMES = (
+    ("AGPL", "GNU Affero General Public License"),
+    ("AGPL-3.0", "Affero General Public License, version 3"),
+    ("All-Rights-Reserved", "All rights reserved"),
+    ("Apache-2.0", "Apache License, Version 2.0"),
+    ("BSD", "under the BSD License"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("GPL", "the GNU General Public License as published by"),
+    ("GPL-2.0", "GNU General Public License, version 2"),
+    ("GPL-3.0", "GNU General Public License, version 3"),
+    ("LGPL", "GNU Lesser General Public License"),
+    ("LGPL-3.0", "Lesser General Public License, version 3"),
+    ("MIT", "under the MIT License"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
 )
+
+# The clauses of the short licenses.
+_MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction"""
+_MIT_TERMS = """including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense,
+and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions: The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted"""
+_BSD_GRANT = """All rights reserved. Redistribution and use in source and binary forms, with or without modification,
+are permitted provided that the following conditions are met:"""
+_BSD_CONDITIONS = """1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+_BSD_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
+endorse or promote products derived from this software without specific prior written permission."""
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+# Standard file headers. The GNU one stops before its postal or web address, which varies within a version.
+_APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License."""
+_GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the {title} as published
+by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."""
+_GNU_TITLES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+# The elements of Creative Commons licenses, the ways in which they are combined, and the versions.
+_CC_ELEMENTS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_CC_CODES = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+_CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
+
+
+@cache
+def default_templates() -> tuple[Template, ...]:
+    wordings = [
+        *_whole_texts(),
+        *_headers(),
+        *((name, f"SPDX-License-Identifier: {name}") for name in _SPDX_KINDS),
+        *_NAMES,
+    ]
+    return *(Template(name, _KINDS[name], text) for name, text in wordings), *_creative_commons()
+
+
+def _whole_texts() -> Iterator[tuple[str, str]]:
+    for file in sorted((files(__package__) / "license_texts").iterdir(), key=lambda file: file.name):
+        yield file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+    yield "MIT", f"{_MIT_GRANT}, {_MIT_TERMS}"
+    yield "BSD-2-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_DISCLAIMER}"
+    yield "BSD-3-Clause", f"{_BSD_GRANT} {_BSD_CONDITIONS} {_BSD_ENDORSEMENT} {_BSD_DISCLAIMER}"
+
+
+def _headers() -> Iterator[tuple[str, str]]:
+    yield from {"Apache-2.0": _APACHE_HEADER, "BSD": _BSD_GRANT, "ISC": _ISC_GRANT, "MIT": _MIT_GRANT}.items()
+    for name, (title, version) in _GNU_TITLES.items():
+        yield name, _GNU_HEADER.format(title=title, version=version)
+
+
+def _creative_commons() -> Iterator[Template]:
+    """Each license by its code, by its full name and by its address."""
+    for code in _CC_CODES:
+        restrictions = {"NC": "non-commercial", "ND": "no-derivatives", "SA": "copyleft", "BY": "permissive"}
+        kind = next(kind for element, kind in restrictions.items() if element in code)
+        title = "-".join(_CC_ELEMENTS[element] for element in code.split("-"))
+        for version in _CC_VERSIONS:
+            spelled = title if version == "4.0" else title.replace("NoDerivatives", "NoDerivs")
+            for start in (f"CC {code} ", f"Creative Commons {spelled} ", f"creativecommons.org/licenses/{code}/"):
+                yield Template(f"CC-{code}-{version}", kind, start + version)

@@ -1,8 +1,8 @@
-"""Finding license notices: MinHash bands of overlapping windows retrieve templates, and containment verifies them.
+"""Finding licenses: MinHash bands of overlapping windows retrieve templates, and containment in one span verifies them.
 
-A window holds 16 shingles of three words, and one starts every 8. Templates are cut into passages of at most 8
-shingles, so each passage of a notice lies whole in some window. That bounds their Jaccard similarity from below, and
-the bands are chosen for that bound. Everything runs in the JVM, in one scan of the documents.
+A window holds 16 shingles of three words, and one starts every 8. Templates, from a name to a whole license, are cut
+into passages of at most 8 shingles, so each passage of a notice lies whole in some window. That bounds their Jaccard
+similarity from below, and the bands are chosen for that bound. Everything runs in the JVM, in one scan of the texts.
 """
 
 import json
@@ -13,9 +13,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewtide.llm.containment import join_index, least_shared, shingles, verify, words
+from reviewtide.llm.containment import join_index, least_shared, shingles, words
 from reviewtide.llm.corpus import check_fraction, keyed_texts
-from reviewtide.llm.license_templates import DEFAULT_TEMPLATES, Template
+from reviewtide.llm.license_templates import Template, default_templates
+from reviewtide.llm.spans import matched_hits, unexplained
+from reviewtide.operators.joins import lookup
 from reviewtide.sizing import fixed_partitions, spread
 from reviewtide.sources.scratch import materialize
 
@@ -48,56 +50,65 @@ def banding_for(passage_size: int, threshold: float, miss_probability: float) ->
 
 def scan_licenses(
     docs: DataFrame,
-    templates: Sequence[Template] = DEFAULT_TEMPLATES,
+    templates: Sequence[Template] | None = None,
     threshold: float = 0.8,
     miss_probability: float = 1e-6,
 ) -> DataFrame:
     """The licenses that documents (doc_id, text) declare: `doc_id`, `license`, `kind` and `containment`.
 
-    Containment is the exact share of a template's shingles that the document has, for the license's best template.
-    It is at least `threshold`. A notice that stands in one piece is overlooked at most with `miss_probability`.
+    Containment is the exact share of a template's shingles that lie in one span of the document, for the license's
+    best template. It is at least `threshold`, and the span is the template's length over the threshold. A notice that
+    stands in one piece is overlooked at most with `miss_probability`. `templates` default to `default_templates()`.
 
-    A document gets a row for each of its licenses, so ties need no breaking, and none if it has no license or its
-    text is null or empty. Texts of any length are scanned whole. Rows that repeat an id and its text count once, null
-    ids are reported as null, and other columns are ignored. Templates of under three words match nothing, and without
-    documents or templates the result is empty.
+    A match is left out where better ones account for all of it. So a whole license hides the licenses that it names
+    and the versions that it resembles, but not a notice beside it. Templates that fit equally well are all reported.
+
+    A document gets no row if it has no license or its text is null or empty. Texts of any length are scanned whole.
+    Rows that repeat an id and its text count once, null ids are reported as null, and other columns are ignored.
+    Templates of under three words match nothing, and without documents or templates the result is empty.
     """
     check_fraction("threshold", threshold)
     check_fraction("miss_probability", miss_probability)
+    templates = default_templates() if templates is None else templates
     listed = F.from_json(F.lit(json.dumps([template._asdict() for template in templates])), _TEMPLATES_TYPE)
-    numbered = docs.sparkSession.range(1).select(F.posexplode(listed)).select("pos", "col.*")
-    needles = numbered.select(
-        F.struct("pos", "license", "kind").alias("needle"),
-        shingles(words("text"), SHINGLE_WORDS).alias("shingles"),
-    )
-    bandings = [banding_for(size, threshold, miss_probability) for size in range(1, STRIDE + 1)]
-
-    windows = materialize(_overlapping(_windows(spread(keyed_texts(docs))), needles))
-    candidates = _retrieve(windows, _passages(needles), bandings)
-    found = windows.select("key", F.explode("shingles").alias("shingle"))
-    matches = verify(candidates, found, needles, threshold).groupBy("key", "needle.license", "needle.kind")
-    return matches.agg(F.max("containment").alias("containment")).select("key.doc_id", "license", "kind", "containment")
+    numbered = docs.sparkSession.range(1).select(F.posexplode(listed).alias("needle", "template"))
+    wording = shingles(words("template.text"), SHINGLE_WORDS).alias("shingles")
+    needles = materialize(numbered.select("needle", "template.license", "template.kind", wording))
+    passages = materialize(_passages(needles))
 
-
-def _windows(texts: DataFrame) -> DataFrame:
-    split = texts.select("key", words("text").alias("words"))
-    starts = split.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(STRIDE))))
-    return starts.select("key", F.slice("words", F.col("start") + 1, WINDOW + SHINGLE_WORDS - 1).alias("words"))
+    known = materialize(_known_shingles(spread(keyed_texts(docs)), passages, threshold))
+    bandings = [banding_for(size, threshold, miss_probability) for size in range(1, STRIDE + 1)]
+    candidates = _retrieve(materialize(_windows(known)), passages, bandings)
+    matches = unexplained(matched_hits(_hits(known, candidates, needles), threshold))
+    named = join_index(matches, needles.drop("shingles"), "needle").groupBy("key", "license", "kind")
+    return named.agg(F.max("containment").alias("containment")).select("key.doc_id", "license", "kind", "containment")
 
 
-def _overlapping(windows: DataFrame, needles: DataFrame) -> DataFrame:
-    """The `shingles` of the windows that share any with a template.
+def _known_shingles(texts: DataFrame, passages: DataFrame, threshold: float) -> DataFrame:
+    """Each `shingle` of the texts that is in the templates' vocabulary, with its `position`.
 
-    The other windows have similarity 0 with every passage. They can neither collide in a band nor add to a
-    containment, so leaving them unsigned changes no result.
+    The others add to no containment, and a window without them is only more similar to every passage. `needed` is the
+    fewest shingles that make up a passage with this one in it.
     """
-    offsets = windows.withColumn("offset", F.explode(F.lit(list(range(WINDOW)))))
-    shingle = F.xxhash64(*(F.get("words", F.col("offset") + step) for step in range(SHINGLE_WORDS)))
-    known = needles.select(F.explode("shingles").alias("text")).select(F.split("text", " ").alias("words"))
-    known = known.select(F.xxhash64(*(F.get("words", step) for step in range(SHINGLE_WORDS))).alias("shingle"))
-    hits = join_index(offsets.withColumn("shingle", shingle), known.distinct(), "shingle", how="semi")
-    overlapping = hits.select("key", "words").distinct()
-    return overlapping.select("key", shingles(F.col("words"), SHINGLE_WORDS).alias("shingles"))
+    by_size = F.lit([least_shared(size, threshold) for size in range(1, STRIDE + 1)])
+    uses = passages.select(F.element_at(by_size, F.size("shingles")).alias("needed"), F.explode("shingles"))
+    vocabulary = uses.groupBy(_hash(F.col("col")).alias("hash")).agg(F.min("needed").alias("needed"))
+
+    split = texts.select("key", words("text").alias("words"))
+    placed = split.withColumn("position", F.explode(F.sequence(F.lit(0), F.size("words"))))
+    run = [F.get("words", F.col("position") + step) for step in range(SHINGLE_WORDS)]
+    runs = placed.select("key", "position", F.xxhash64(*run).alias("hash"), F.concat_ws(" ", *run).alias("shingle"))
+    return join_index(runs, vocabulary, "hash").distinct()
+
+
+def _windows(known: DataFrame) -> DataFrame:
+    """The shingle `hashes` of every window that has enough of them to contain a passage."""
+    latest = F.expr(f"position div {STRIDE}")
+    members = known.withColumn("window", F.explode(F.array(latest - 1, latest)))
+    windows = members.groupBy("key", "window").agg(
+        F.sort_array(F.collect_set("hash")).alias("hashes"), F.min("needed").alias("needed")
+    )
+    return windows.where("size(hashes) >= needed").select("key", "hashes", F.xxhash64("hashes").alias("wording"))
 
 
 def _passages(needles: DataFrame) -> DataFrame:
@@ -109,19 +120,38 @@ def _passages(needles: DataFrame) -> DataFrame:
 
 
 def _retrieve(windows: DataFrame, passages: DataFrame, bandings: list[Banding]) -> DataFrame:
-    """The pairs (key, needle) in which a window and a passage agree on a band. `bandings` go by passage size."""
+    """Each key's `candidates`: the needles with a passage that agrees with one of its windows on a band.
+
+    `bandings` go by passage size. Licenses are copied far and wide, so each distinct window is signed only once.
+    """
     of_size = (F.element_at(F.lit(list(values)), F.size("shingles")) for values in zip(*bandings))
-    index = _hashed(passages).select("needle", F.explode(_bands(*of_size)).alias("band"))
+    hashed = passages.repartition(fixed_partitions(passages)).withColumn("hashes", F.transform("shingles", _hash))
+    index = hashed.select("needle", F.explode(_bands(*of_size)).alias("band"))
 
     # Sorted, so that each number of rows ends up with the most bands that any passage uses.
     widest = dict(sorted(bandings))
     all_bands = F.concat(*(_bands(F.lit(rows), F.lit(bands)) for rows, bands in widest.items()))
-    signed = _hashed(windows.repartition(fixed_partitions(windows))).select("key", F.explode(all_bands).alias("band"))
-    return join_index(signed, index.distinct(), "band").select("key", "needle").distinct()
+    wordings = windows.select("wording", "hashes").distinct().repartition(fixed_partitions(windows))
+    agreeing = join_index(wordings.select("wording", F.explode(all_bands).alias("band")), index.distinct(), "band")
+    retrieved = materialize(agreeing.groupBy("wording").agg(F.collect_set("needle").alias("needles")))
+    pairs = lookup(windows.drop("hashes"), retrieved, "wording").select("key", F.explode("needles").alias("needle"))
+    return pairs.groupBy("key").agg(F.collect_set("needle").alias("candidates"))
+
+
+def _hits(known: DataFrame, candidates: DataFrame, needles: DataFrame) -> DataFrame:
+    """Where each text has a shingle of one of its candidates. Shingles are compared as strings here."""
+    sized = needles.withColumns({"length": F.size("shingles"), "size": F.size(F.array_distinct("shingles"))})
+    placed = sized.select("needle", "length", "size", F.posexplode("shingles").alias("offset", "shingle"))
+    index = placed.groupBy("needle", "length", "size", "shingle").agg(
+        F.min("offset").alias("before"), F.expr("min(length - 1 - offset) AS after")
+    )
+    hits = join_index(known.select("key", "position", "shingle").join(candidates, "key"), index, "shingle")
+    return hits.where(F.array_contains("candidates", F.col("needle"))).drop("candidates")
 
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("hashes", F.transform("shingles", lambda shingle: F.xxhash64(shingle)))
+def _hash(shingle: Column) -> Column:
+    """A hash of a shingle's words, which a text can compute without joining them."""
+    return F.xxhash64(*(F.get(F.split(shingle, " "), step) for step in range(SHINGLE_WORDS)))
 
 
 def _bands(rows: Column, bands: Column) -> Column:

@@ -1,31 +1,109 @@
-"""The license scan against a comparison of every document with every template."""
+"""The license scan against labelled notices, and against a comparison of every span with every template."""
 
 import math
+import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pytest
 
 from reviewtide.llm.corpus import read_table
-from reviewtide.llm.license_templates import DEFAULT_TEMPLATES, Template
+from reviewtide.llm.license_templates import Template, default_templates
 from reviewtide.llm.licenses import STRIDE, WINDOW, banding_for, scan_licenses
 from reviewtide.llm.queries import document_licenses
-from tests.llm.support import documents, edited, odd_documents, plain_shingles, prose
+from tests.llm.support import documents, edited, odd_documents, prose
 from tests.support import content, in_order, tuples
 
 
+def shingle_list(text: str | None) -> list[tuple[str, ...]]:
+    words = re.findall(r"[^\W_]+", (text or "").lower())
+    return list(zip(words, words[1:], words[2:]))
+
+
+def matches(have: list[tuple], need: set[tuple], span: int) -> Iterator[tuple[int, list[int]]]:
+    """For each run of overlapping spans that hold enough of a template: the most that one holds, and the run's hits."""
+    runs, held = [], Counter(shingle for shingle in have[:span] if shingle in need)
+    for start, shingle in enumerate(have):
+        if shingle in need:
+            if len(held) / len(need) >= 0.8:
+                first, _, most = runs.pop() if runs and start < runs[-1][1] else (start, 0, 0)
+                runs.append((first, start + span, max(most, len(held))))
+            held[shingle] -= 1
+            if not held[shingle]:
+                del held[shingle]
+        held.update(need.intersection(have[start + span : start + span + 1]))
+    for first, end, most in runs:
+        yield most, [place for place, shingle in enumerate(have[first:end], first) if shingle in need]
+
+
+def in_place(have: list[tuple], places: list[int], wording: list[tuple]) -> list[bool]:
+    before = {shingle: offset for offset, shingle in reversed(list(enumerate(wording)))}
+    after = {shingle: len(wording) - 1 - offset for offset, shingle in enumerate(wording)}
+    first, last = places[0] - len(wording) // 4, places[-1] + len(wording) // 4
+    return [first + before[have[place]] <= place <= last - after[have[place]] for place in places]
+
+
 def compare_all(docs: list[tuple]) -> list[tuple]:
-    best = {}
+    listed = [(name, kind, shingle_list(wording)) for name, kind, wording in default_templates()]
+    needles, best = [(name, kind, set(need), need) for name, kind, need in listed], {}
     for doc_id, text in docs:
-        have = plain_shingles(text, 3)
-        for name, kind, wording in DEFAULT_TEMPLATES:
-            need, key = plain_shingles(wording, 3), (doc_id, text, name, kind)
-            best[key] = max(best.get(key, 0), len(have & need) / len(need))
-    return in_order((doc_id, name, kind, share) for (doc_id, _, name, kind), share in best.items() if share >= 0.8)
+        have, found, top = shingle_list(text), [], {}
+        distinct = set(have)
+        for name, kind, need, wording in needles:
+            if len(need & distinct) / len(need) >= 0.8:
+                for shared, places in matches(have, need, len(wording) * 5 // 4):
+                    for place, fits in zip(places, in_place(have, places, wording)):
+                        score = fits, 2 * shared - len(need)
+                        found.append(((doc_id, text, name, kind), shared / len(need), score, place))
+                        top[place] = max(top.get(place, score), score)
+        for key, share, score, place in found:
+            if top[place] == score:
+                best[key] = max(best.get(key, 0), share)
+    return in_order((doc_id, name, kind, share) for (doc_id, _, name, kind), share in best.items())
+
+
+def whole_text(name: str) -> str:
+    return max((template.text for template in default_templates() if template.license == name), key=len)
+
+
+def test_notices_labelled_by_hand(spark):
+    header = """# This program is free software; you can redistribute it and/or
+        # modify it under the terms of the GNU {}General Public License
+        # as published by the Free Software Foundation; either version {}
+        # of the License, or (at your option) any later version."""
+    # The copyright holder is made up for the test.
+    own_bsd = "Copyright 2020 Acme. " + re.sub("(?i)the copyright holders?", "Acme Inc", whole_text("BSD-3-Clause"))
+    alone = "MPL-2.0 GPL-2.0 GPL-3.0 LGPL-2.0 LGPL-2.1 LGPL-3.0 GFDL-1.2 GFDL-1.3 BSD-2-Clause BSD-3-Clause".split()
+    cases = [
+        *((whole_text(name), {name}) for name in alone),
+        (edited(whole_text("Apache-2.0"), 1, 40), {"Apache-2.0"}),
+        (whole_text("MPL-2.0") * 3, {"MPL-2.0"}),
+        (own_bsd, {"BSD-3-Clause"}),
+        (f"{whole_text('BSD-2-Clause')} {own_bsd}", {"BSD-2-Clause", "BSD-3-Clause"}),
+        (f"{whole_text('MPL-2.0')} The icons are under the MIT License.", {"MPL-2.0", "MIT"}),
+        (f"{header.format('Affero ', 3)} {whole_text('GPL-3.0')}", {"AGPL-3.0", "GPL-3.0"}),
+        (header.format("", 2), {"GPL-2.0"}),
+        (header.format("", 3), {"GPL-3.0"}),
+        (header.format("Lesser ", 2.1), {"LGPL-2.1"}),
+        (header.format("Affero ", 3), {"AGPL-3.0"}),
+        ("// SPDX-License-Identifier: GPL-3.0-or-later", {"GPL-3.0"}),
+        ("/* SPDX-License-Identifier: BSD-3-Clause */", {"BSD-3-Clause"}),
+        ("# SPDX-License-Identifier: AGPL-3.0", {"AGPL-3.0"}),
+        ("# SPDX-License-Identifier: MIT-0", {"MIT-0"}),
+        ("Text: CC BY-SA 3.0. Photo: CC BY-ND 4.0.", {"CC-BY-SA-3.0", "CC-BY-ND-4.0"}),
+        ("https://creativecommons.org/licenses/by-nc-sa/2.5/", {"CC-BY-NC-SA-2.5"}),
+        ("a Creative Commons Attribution-NonCommercial-NoDerivs 3.0 Unported License", {"CC-BY-NC-ND-3.0"}),
+        ("They studied under the MIT professor whose car had the MIT license plate.", set()),
+        (" ".join(f"{line} {prose(1, 30)}" for line in whole_text("BSD-2-Clause").splitlines()[2:]), set()),
+    ]
+    found = content(scan_licenses(documents(spark, enumerate(text for text, _ in cases))))
+    assert [{row[1] for row in found if row[0] == place} for place in range(len(cases))] == [b for _, b in cases]
 
 
 def test_every_template_is_found_at_every_offset_in_a_window(spark):
     texts = [
         f"{prose(offset, offset)} {template.text}\n{prose(0, offset * 3)}"
-        for template in DEFAULT_TEMPLATES
+        for template in default_templates()
         for offset in range(WINDOW + 1)
     ]
     docs = list(enumerate(texts))
@@ -34,7 +112,7 @@ def test_every_template_is_found_at_every_offset_in_a_window(spark):
 
 
 def test_odd_rows_edited_notices_and_near_misses(spark, at_scale):
-    grant = max((template.text for template in DEFAULT_TEMPLATES), key=len)
+    grant = whole_text("MIT").partition(", including")[0]
     docs = [
         *odd_documents(),
         (100, f"{prose(7, 25_000)} ALL RIGHTS\n * RESERVED"),
@@ -57,6 +135,7 @@ def test_the_sample_matches_the_full_comparison(spark, sample):
 
 def test_nothing_to_scan_or_to_find(spark):
     assert scan_licenses(documents(spark, [])).isEmpty()
+    assert scan_licenses(documents(spark, [(1, "under the MIT License")]), []).isEmpty()
     assert scan_licenses(documents(spark, [(1, "MIT License")]), [Template("MIT", "short", "MIT License")]).isEmpty()
 
 
