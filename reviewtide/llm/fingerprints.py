@@ -1,11 +1,12 @@
 """Document fingerprints that can be added and subtracted: a homomorphic hash of the multiset of paragraphs.
 
-Each paragraph hashes to a wide vector of 16-bit lanes, and a fingerprint is the sum of those vectors modulo 2^16
+Each paragraph hashes to a wide vector of 32-bit lanes, and a fingerprint is the sum of those vectors modulo 2^32
 (Bellare and Micciancio, 1997). Texts with the same paragraphs are equal in any order, and a fingerprint follows an
 edit without the rest of its text being read again.
 
-Half the lanes are uniform and decide equality. In the other half a paragraph adds 1 or -1, so that the dot product of
-two fingerprints estimates how many paragraphs they share (Alon et al., 1996).
+The first lane counts the paragraphs, and some uniform lanes tell multisets apart. The others follow a Cauchy
+distribution. There, the difference of two fingerprints has the number of unshared paragraphs as its scale, whether
+those are all different or one repeated (Indyk, "Stable distributions, pseudorandom generators, embeddings", 2006).
 
 All functions work on columns, row by row. They shuffle nothing and read no other column, so repeated rows get equal
 values and an empty table stays empty.
@@ -22,19 +23,22 @@ from pyspark.sql import functions as F
 from reviewtide.functions.columns import ColumnOrName
 from reviewtide.llm.tasks import prepare_session
 
-UNIFORM_LANES = 128
-SIGN_LANES = 128
-LANES = UNIFORM_LANES + SIGN_LANES
-EMPTY_FINGERPRINT = bytes(2 * LANES)
-_DIGEST_BYTES = 2 * UNIFORM_LANES + SIGN_LANES // 8
+UNIFORM_LANES = 31
+CAUCHY_LANES = 128
+LANES = 1 + UNIFORM_LANES + CAUCHY_LANES
+EMPTY_FINGERPRINT = bytes(4 * LANES)
+_DIGEST_BYTES = 4 * UNIFORM_LANES + 2 * CAUCHY_LANES
+_CAUCHY_SCALE = 64
+# The quantile that each 16-bit value stands for.
+_CAUCHY = np.rint(_CAUCHY_SCALE * np.tan(np.pi * ((np.arange(2**16) + 0.5) / 2**16 - 0.5))).astype("<i4")
 _PARAGRAPHS_PER_SUM = 4096
 
 
 def fingerprint(text: ColumnOrName) -> Column:
-    """The 512-byte fingerprint of a whole text.
+    """The 640-byte fingerprint of a whole text.
 
     A paragraph is a line that is not empty, exactly as written. Null and empty texts give `EMPTY_FINGERPRINT`.
-    Repeats of a paragraph count modulo 65,536.
+    Repeats of a paragraph count modulo 2^32.
     """
     return _apply(_fingerprint, "binary", text)
 
@@ -50,10 +54,10 @@ def delete_paragraphs(earlier: ColumnOrName, text: ColumnOrName) -> Column:
 
 
 def likeness(first: ColumnOrName, second: ColumnOrName) -> Column:
-    """An estimate, from two fingerprints, of the Tanimoto similarity of their paragraph counts.
+    """An estimate, from two fingerprints, of the Jaccard similarity of their multisets of paragraphs.
 
-    Without repeats that is the Jaccard similarity, with a standard error of about 0.05. A paragraph that occurs n
-    times weighs n squared, so shared separator lines make texts look alike.
+    A paragraph weighs as often as it occurs. The standard error is about 0.03 at a similarity of 0.8 and at most 0.07,
+    for texts of up to a million paragraphs.
 
     It lies between 0 and 1, and is exactly 1 for equal fingerprints. Null counts as empty.
     """
@@ -78,26 +82,30 @@ def _delete(earlier: pa.Array, texts: pa.Array) -> pa.Array:
 
 
 def _likeness(first: pa.Array, second: pa.Array) -> pa.Array:
-    left, right = (_unpack(side)[:, UNIFORM_LANES:].astype(np.float64) for side in (first, second))
-    shared = np.vecdot(left, right)
-    either = np.vecdot(left, left) + np.vecdot(right, right) - shared
-    return pa.array(np.divide(np.maximum(shared, 0), either, out=np.ones_like(shared), where=either > 0))
+    left, right = _unpack(first), _unpack(second)
+    gaps = np.abs((left - right)[:, -CAUCHY_LANES:].astype(np.float64))
+    # The geometric mean of Cauchy values is their scale.
+    estimate = np.exp(np.log(np.maximum(gaps, 0.25)).mean(axis=1)) / _CAUCHY_SCALE
+    counts = [np.maximum(side[:, 0], 0).astype(np.float64) for side in (left, right)]
+    total = np.maximum(counts[0] + counts[1], 1)
+    unshared = np.clip(estimate, np.maximum(np.abs(counts[0] - counts[1]), 1), total)
+    return pa.array(np.where((left == right).all(axis=1), 1, (total - unshared) / (total + unshared)))
 
 
 def _paragraph_sums(texts: pa.Array) -> np.ndarray:
-    sums = np.zeros((len(texts), LANES), "<i2")
+    sums = np.zeros((len(texts), LANES), "<i4")
     for total, text in zip(sums, texts.cast(pa.binary())):
         paragraphs = list(filter(None, (text.as_py() or b"").split(b"\n")))
         for start in range(0, len(paragraphs), _PARAGRAPHS_PER_SUM):
-            total += _vectors(paragraphs[start : start + _PARAGRAPHS_PER_SUM]).sum(axis=0, dtype=np.int16)
+            total += _vectors(paragraphs[start : start + _PARAGRAPHS_PER_SUM]).sum(axis=0, dtype=np.int32)
     return sums
 
 
 def _vectors(paragraphs: list[bytes]) -> np.ndarray:
     digests = b"".join([shake_128(paragraph).digest(_DIGEST_BYTES) for paragraph in paragraphs])
     noise = np.frombuffer(digests, np.uint8).reshape(-1, _DIGEST_BYTES)
-    signs = 2 * np.unpackbits(noise[:, 2 * UNIFORM_LANES :], axis=1).view(np.int8) - 1
-    return np.concatenate([noise[:, : 2 * UNIFORM_LANES].view("<i2"), signs], axis=1)
+    uniform, draws = noise[:, : 4 * UNIFORM_LANES].view("<i4"), noise[:, 4 * UNIFORM_LANES :].view("<u2")
+    return np.concatenate([np.ones((len(noise), 1), "<i4"), uniform, _CAUCHY[draws]], axis=1)
 
 
 def _pack(lanes: np.ndarray) -> pa.Array:
@@ -106,4 +114,4 @@ def _pack(lanes: np.ndarray) -> pa.Array:
 
 def _unpack(fingerprints: pa.Array) -> np.ndarray:
     values = [value or EMPTY_FINGERPRINT for value in fingerprints.to_pylist()]
-    return np.frombuffer(b"".join(values), "<i2").reshape(len(values), LANES)
+    return np.frombuffer(b"".join(values), "<i4").reshape(len(values), LANES)

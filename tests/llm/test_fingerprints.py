@@ -1,5 +1,6 @@
 """Fingerprints against their definition and their algebra."""
 
+import math
 import struct
 from hashlib import shake_128
 
@@ -11,12 +12,12 @@ from tests.support import content, evaluate, in_order
 
 
 def by_definition(text: str | None) -> bytes:
-    lanes = [0] * 256
+    lanes = [0] * 160
     for paragraph in filter(None, (text or "").split("\n")):
-        digest = shake_128(paragraph.encode()).digest(272)
-        signs = [1 if bit == "1" else -1 for byte in digest[256:] for bit in f"{byte:08b}"]
-        lanes = [sum(pair) % 2**16 for pair in zip(lanes, [*struct.unpack("<128H", digest[:256]), *signs])]
-    return struct.pack("<256H", *lanes)
+        noise = struct.unpack("<31I128H", shake_128(paragraph.encode()).digest(380))
+        cauchy = [round(64 * math.tan(math.pi * ((draw + 0.5) / 2**16 - 0.5))) for draw in noise[31:]]
+        lanes = [sum(pair) % 2**32 for pair in zip(lanes, [1, *noise[:31], *cauchy])]
+    return struct.pack("<160I", *lanes)
 
 
 def paragraphs(seeds: range) -> str:
@@ -50,3 +51,17 @@ def test_likeness_estimates_the_shared_paragraphs(spark):
     cases = [*others, (None, ""), (None, "a")]
     found = evaluate(spark, lambda a, b: likeness(fingerprint(a), fingerprint(b)), "a string, b string", cases)
     assert found == [1, *(pytest.approx(share, abs=0.12) for share in (0.8, 0.5, 0)), 1, 0]
+
+
+def test_many_repeats_of_a_line_do_not_cancel_out(spark):
+    found = evaluate(spark, fingerprint, "text string", ["a\n" * count for count in (0, 1, 2**16, 2**16 + 1)])
+    assert len(set(found)) == 4
+
+
+@pytest.mark.parametrize(("separators", "own", "error"), [(30, 70, 0.08), (80, 10, 0.04)])
+def test_a_repeated_line_weighs_as_often_as_it_occurs(spark, separators, own, error):
+    texts = ["---\n" * separators + paragraphs(range(start, start + own)) for start in range(0, 20_000, 100)]
+    pairs = list(zip(texts[::2], texts[1::2]))
+    found = evaluate(spark, lambda a, b: likeness(fingerprint(a), fingerprint(b)), "a string, b string", pairs)
+    misses = [share - separators / (separators + 2 * own) for share in found]
+    assert abs(sum(misses)) / len(misses) < 0.02 and math.hypot(*misses) / math.sqrt(len(misses)) < error
