@@ -15,6 +15,12 @@ CORPUS_TABLES = {
     "embeddings": schema_of(vec_id=NUMBER, embedding=ArrayType(DoubleType())),
 }
 
+# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
+UNSPACED = (
+    r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{323AF}]"
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return scan(spark, CORPUS_TABLES[name], [f"{folder}/{name}.parquet"])

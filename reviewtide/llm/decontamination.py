@@ -22,15 +22,13 @@ from pyspark.sql import functions as F
 from reviewtide.functions.columns import bind
 from reviewtide.llm.bloom import BlockedBloomFilter
 from reviewtide.llm.containment import join_index, least_shared, shingle_hashes, shingles, verify, words
-from reviewtide.llm.corpus import check_fraction, keyed_rows, keyed_texts, row_key
+from reviewtide.llm.corpus import UNSPACED, check_fraction, keyed_rows, keyed_texts, row_key
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 
 _MAX_COLLISIONS_NEEDED = 16
 # Class c holds the sizes with c binary digits, and no array has 2^31 elements.
 _SIZE_CLASSES = range(1, 32)
-# Scripts that put no spaces between words: Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs.
-_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]"
 
 _Cutter = Callable[[Column, int], Column]
 
@@ -121,7 +119,7 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, threshold: float, mi
 
 def _words() -> Column:
     # The first class is a quick way past the scripts that come before all the unspaced ones.
-    return words(F.regexp_replace("text", rf"[[^\x00-\u0DFF]&&{_UNSPACED}]", " $0 "))
+    return words(F.regexp_replace("text", rf"[[^\x00-\u0DFF]&&{UNSPACED}]", " $0 "))
 
 
 def _candidates(

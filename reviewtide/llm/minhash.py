@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
 
-from reviewtide.llm.corpus import check_fraction
+from reviewtide.llm.corpus import UNSPACED, check_fraction
 from reviewtide.llm.tasks import list_offsets, offsets_of
 
 # MinHash values keep 16 bits, so that a band of four is one 64-bit integer.
@@ -26,7 +26,9 @@ Pairs = tuple[np.ndarray, np.ndarray]
 class Similarity:
     """Texts are linked if the Jaccard similarity of their sets of `width`-word shingles is at least `threshold`.
 
-    Words are lower-cased and separated by white space. A text with fewer than `width` words is a single shingle.
+    Words are lower-cased and separated by white space. In scripts that have none, such as Chinese or Thai, each
+    character is a word. A text with fewer than `width` words is a single shingle.
+
     `tolerance` is the probability with which banding, or one look at the MinHash values, may lose a true link.
     """
 
@@ -114,7 +116,8 @@ class Similarity:
 
     def _shingles(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The distinct words, a row of word numbers per shingle (-1 after a short text), and each text's offset."""
-        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts)))
+        spaced = pc.replace_substring_regex(pc.utf8_lower(texts), UNSPACED, r" \0 ")
+        split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(spaced))
         coded, word_offsets = split.flatten().dictionary_encode(), list_offsets(split)
         lengths = np.diff(word_offsets)
         gaps = np.repeat(word_offsets[1:], np.maximum(self.width - lengths, 0))

@@ -1,6 +1,8 @@
 """The Jaccard join against a comparison of all pairs."""
 
+import re
 from itertools import combinations
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +15,11 @@ from reviewtide.llm.queries import near_duplicate_classes
 from tests.llm.support import documents, edited, odd_documents, prose
 from tests.support import content, in_order, tuples
 
+UNSPACED_EDITS = (3, 1), (4, 1), (5, 30), (6, 900)
+
 
 def shingle_set(text: str | None) -> set[tuple[str, ...]]:
-    words = (text or "").lower().split()
+    words = re.findall(r"[一-鿿]|[^\s一-鿿]+", (text or "").lower())
     return set(zip(*(words[start:] for start in range(5)))) or {tuple(words)}
 
 
@@ -32,6 +36,10 @@ def all_pairs(docs: list[tuple]) -> list[tuple]:
     return in_order(zip((doc_id for doc_id, _ in docs), names, links))
 
 
+def ideographs(seed: int, length: int) -> str:
+    return "".join(map(chr, Random(seed).choices(range(0x4E00, 0x5200), k=length)))
+
+
 def corpus() -> list[tuple]:
     base, chain, boundary = prose(50, 200), prose(51, 400).split(), prose(52, 104).split()
     texts = [
@@ -41,6 +49,7 @@ def corpus() -> list[tuple]:
         *(f"{prose(53, 70)} {prose(seed, 30)}" for seed in range(200, 230)),
         edited(prose(1, 30_000), 1, 300),
         base.upper().replace(" ", "\n "),
+        *(ideographs(1, 1000) + ideographs(seed, length) + ideographs(2, 1000) for seed, length in UNSPACED_EDITS),
     ]
     return [*odd_documents(), *zip(range(900, 0, -1), texts), (None, base)]
 
@@ -81,6 +90,12 @@ def test_deduplicating_a_large_group_puts_each_text_in_one_tile_per_band(spark,
     assert sum(tile_rows) <= len(docs) * Similarity().bands
 
 
+def test_unspaced_texts_are_compared_by_character():
+    texts = [ideographs(1, 1000) + ideographs(seed, length) + ideographs(2, 1000) for seed, length in UNSPACED_EDITS]
+    _, partners = Similarity().linked(pa.array(texts), (np.zeros(3, int), np.arange(1, 4)))
+    assert partners.tolist() == [1, 2]
+
+
 def test_an_empty_table(spark):
     assert join.jaccard_join(documents(spark, [])).isEmpty()
 
