@@ -8,7 +8,7 @@ from reviewtide.functions.columns import sums
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
 from reviewtide.functions.measures import is_labelled
 from reviewtide.operators.issues import issue_mentions, latest_two_months, monthly_mentions
-from reviewtide.operators.joins import with_product
+from reviewtide.operators.joins import lookup, with_product
 from reviewtide.operators.probes import narrow
 from reviewtide.operators.ranking import top
 from reviewtide.operators.sentiment import Lexicon
@@ -18,6 +18,9 @@ from reviewtide.sources.scratch import materialize, scratch_scope
 from reviewtide.sources.tables import Table
 from reviewtide.streaming.job import MAX_LOADS, Changelog, StreamJob, skip
 
+# Few rows wait for long, so their table is cheap to rewrite.
+_MAX_WAITING_LOADS = 32
+
 
 class ComplaintAlerts(StreamJob):
     """One alert for each delivered review that is negative and names an issue, however often it is delivered.
@@ -92,39 +95,64 @@ class IssueSpikes(StreamJob):
 class NegativeKeywords(StreamJob):
     """The top complaint keywords, from keyword rows and reviews that arrive as two streams in any order.
 
-    Spark joins the streams in its state store, where a batch touches only its own review ids. The batch's counts are
-    appended. Counts only grow, so the new leaders are among the old ones and the keywords of the batch, which are
-    looked up in the counts' `buckets`. A bucket should hold some millions of distinct keywords at most.
+    Spark's state is one small row per review id, however many keywords it has, and a batch touches only its own ids.
+    A keyword row is counted or dropped as soon as its review is known. Until then it is `waiting` in a table. A review
+    that is delivered again changes nothing.
+
+    Each batch's counts are appended. Counts only grow, so the new leaders are among the old ones and the keywords of
+    the batch, which are looked up in the counts' `buckets`. A bucket should hold some millions of rows at most.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, limit: int = 20, buckets: int = 8):
         super().__init__(spark, folder)
         self.limit = limit
-        by_keyword = Layout("keyword", buckets)
+        by_keyword, by_review = Layout("keyword", buckets), Layout("review_id", buckets)
         self.counts = Table(spark, f"{folder}/counts", "keyword string, freq bigint", by_keyword)
+        self.waiting = Table(spark, f"{folder}/waiting", "review_id string, keyword string, freq bigint", by_review)
         self.ranking = Table(spark, f"{folder}/published", "keyword string, freq bigint, place int")
 
     def transform(self, keywords: DataFrame, reviews: DataFrame) -> DataFrame:
+        """The batch's keywords and labels, and for each of their review ids a row that sums up all batches so far."""
         words = keywords.where(F.length("keyword") >= MIN_KEYWORD_LENGTH).select("review_id", "keyword")
-        complaints = reviews.where(is_labelled(NEGATIVE)).select("review_id")
-        return words.join(complaints, "review_id").select("keyword", F.lit(1).alias("freq"))
+        labels = reviews.select("review_id", is_labelled(NEGATIVE).eqNullSafe(True).alias("label"))
+        arrivals = words.unionByName(labels, allowMissingColumns=True).where("review_id IS NOT NULL")
+        so_far = F.max("label").alias("is_negative"), F.count("keyword").alias("keyword_rows")
+        return arrivals.groupBy("review_id").agg(*so_far).unionByName(arrivals, allowMissingColumns=True)
 
     def commit(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope():
-            added = materialize(_totals(rows))
-            if not self.counts.has_batch(batch):
-                self.counts.append(added, batch)
-                self.counts.compact(_totals, beyond=MAX_LOADS)
-            contenders = added.select("keyword").union(self.ranking.read().select("keyword"))
-            totals = _totals(narrow(self.counts.read(), contenders, "keyword"))
-            leaders = top(totals, [F.desc("freq"), "keyword"], self.limit)
-            in_order = leaders.agg(F.expr("sort_array(collect_list(struct(-freq AS deficit, keyword))) AS leaders"))
-            ranked = in_order.select(F.posexplode("leaders"))
-            self.ranking.replace(ranked.selectExpr("col.keyword", "-col.deficit AS freq", "pos + 1 AS place"))
+            rows = materialize(rows)
+            ends_wait = F.expr("count(label) > 0 AND max(keyword_rows) > count(keyword) AS ends_wait")
+            reviews = materialize(rows.groupBy("review_id").agg(F.max("is_negative").alias("is_negative"), ends_wait))
+            words = rows.where("keyword IS NOT NULL").groupBy("review_id", "keyword").agg(F.count("*").alias("freq"))
+            judged, awaited = lookup(words, reviews, "review_id"), reviews.where("ends_wait")
+            released = narrow(self.waiting.read(), awaited.where("is_negative"), "review_id")
+            self._count(judged.where("is_negative").select(released.columns).union(released), batch)
+
+            # The waiting rows change last, so a batch that is repeated still finds those that it has yet to count.
+            if not self.waiting.has_batch(batch) and not reviews.where("is_negative IS NULL").isEmpty():
+                self.waiting.append(judged.where("is_negative IS NULL").select(released.columns), batch)
+            if not awaited.isEmpty():
+                self.waiting.withdraw(awaited)
+            self.waiting.compact(beyond=_MAX_WAITING_LOADS)
 
     def result(self) -> DataFrame:
         return self.ranking.read().orderBy("place")
 
+    def _count(self, complaints: DataFrame, batch: int) -> None:
+        added = materialize(_totals(complaints))
+        if not self.counts.has_batch(batch):
+            self.counts.append(added, batch)
+            self.counts.compact(_totals, beyond=MAX_LOADS)
+        contenders = added.select("keyword").union(self.ranking.read().select("keyword"))
+        totals = _totals(narrow(self.counts.read(), contenders, "keyword"))
+        leaders = top(totals, [F.desc("freq"), "keyword"], self.limit)
+        in_order = leaders.agg(F.expr("sort_array(collect_list(struct(-freq AS deficit, keyword))) AS leaders"))
+        ranked = in_order.select(F.posexplode("leaders"))
+        self.ranking.replace(ranked.selectExpr("col.keyword", "-col.deficit AS freq", "pos + 1 AS place"))
+
 
 def _totals(counts: DataFrame) -> DataFrame:
     return counts.groupBy("keyword").agg(*sums("freq"))

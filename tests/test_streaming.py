@@ -64,6 +64,7 @@ def run_wave(job, feeds, wave: int) -> None:
         ("stream_issue_spikes", "counts"),
         ("stream_negative_keywords", "counts"),
         ("stream_negative_keywords", "published"),
+        ("stream_negative_keywords", "waiting"),
         ("stream_fetch_health", "published"),
     ],
 )
@@ -89,6 +90,21 @@ def test_ingest_completes_a_batch_that_was_cut_short(spark, odd, last_write):
     assert_matches_sql(added, odd, SQL["stream_ingest"])
 
 
+def test_keyword_rows_are_kept_only_until_their_review_arrives(spark, tmp_path):
+    early = [("bad", "noise", 0)] * 500 + [("good", "noise", 0), ("pending", "leak", 0), ("never", "leak", 0)]
+    later = [("bad", "smell", 1), ("bad", "smell", 2), ("good", "smell", 2), (None, "smell", 2)]
+    labels = [("bad", "negative", 1), ("good", "positive", 1), ("pending", None, 1), ("bad", "negative", 2)]
+    feeds = [
+        Feed(literal_table(spark, f"review_id string, {column} string, due int", rows), 3, F.col("due"))
+        for column, rows in (("keyword", early + later), ("sentiment", labels))
+    ]
+    job = NegativeKeywords(spark, str(tmp_path), buckets=2)
+    assert content(replay(job, *feeds)) == [("noise", 500, 1), ("smell", 2, 2)]
+    assert content(job.waiting.read()) == [("never", "leak", 1)]
+    state = spark.read.format("statestore").load(f"{tmp_path}/progress")
+    assert content(state.select("key.review_id")) == [("bad",), ("good",), ("never",), ("pending",)]
+
+
 def test_a_late_response_joins_two_runs(spark, tmp_path):
     def fetched(hour: int, minute: int, microsecond: int = 0) -> datetime:
         return datetime(2025, 1, 27, hour, minute, 0, microsecond)
