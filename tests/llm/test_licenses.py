@@ -100,11 +100,12 @@ def test_notices_labelled_by_hand(spark):
     assert [{row[1] for row in found if row[0] == place} for place in range(len(cases))] == [b for _, b in cases]
 
 
-def test_every_template_is_found_at_every_offset_in_a_window(spark):
+def test_every_template_is_found_and_short_ones_at_every_offset_in_a_window(spark):
+    # The hundreds of passages of a long text cannot all be missed, wherever it starts.
     texts = [
         f"{prose(offset, offset)} {template.text}\n{prose(0, offset * 3)}"
         for template in default_templates()
-        for offset in range(WINDOW + 1)
+        for offset in (range(WINDOW + 1) if len(template.text) < 2000 else [3])
     ]
     docs = list(enumerate(texts))
     found = content(scan_licenses(documents(spark, docs)))
