@@ -7,18 +7,22 @@
 4. Only the texts that still have a partner are fetched, and their pairs are verified exactly.
 
 Pairs never leave their tile. It reports how many links each text has, and one link that keeps the text connected.
-Counting the links of a large group of near copies has to look at all its pairs. Finding the group alone does not.
+The pairs within a large, dense group are never formed: `cliques` proves them linked and counts them. Only the group's
+looser members are compared with all the others, and not even they if the classes alone are wanted.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.llm.bloom import BlockedBloomFilter
+from reviewtide.llm.cliques import clique_links, gather
 from reviewtide.llm.corpus import ROW_KEY_TYPE, keyed_rows, keyed_texts
 from reviewtide.llm.minhash import Pairs, Similarity, least_connected
 from reviewtide.llm.tasks import Batches, Columns, as_lists, map_batches, slices, whole_groups
@@ -32,8 +36,25 @@ BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 400_000
 _TILE = ("band", "value", "low_block", "high_block")
 
-# From the rows of some tiles to the verified links in them.
-_Search = Callable[[DataFrame], DataFrame]
+
+@dataclass(frozen=True)
+class _Search:
+    """Finds exact links (digest, root, links) among the `distinct` texts, fetching only the `texts` that it needs."""
+
+    texts: DataFrame
+    distinct: DataFrame
+    similarity: Similarity
+
+    def in_tiles(self, tiles: DataFrame) -> DataFrame:
+        survivors = materialize(_prune(tiles.join(self.distinct.drop("size"), "digest"), self.similarity))
+        return materialize(_verify(self._with_text(survivors), self.similarity))
+
+    def in_cliques(self, crowded: DataFrame) -> DataFrame:
+        gathered = materialize(gather(crowded).join(self.distinct.select("digest", "key", "copies"), "digest"))
+        return clique_links(self._with_text(gathered), self.similarity)
+
+    def _with_text(self, rows: DataFrame) -> DataFrame:
+        return rows.join(BlockedBloomFilter(rows.select("key").distinct()).possible_hits(self.texts).distinct(), "key")
 
 
 def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -78,12 +99,8 @@ def _classes(
     )
     distinct = materialize(copies)
 
-    def search(tiles: DataFrame) -> DataFrame:
-        survivors = materialize(_prune(tiles.join(distinct.drop("size"), "digest"), similarity))
-        needed = BlockedBloomFilter(survivors.select("key").distinct()).possible_hits(texts).distinct()
-        return materialize(_verify(survivors.join(needed, "key"), similarity))
-
-    verified = find_links(distinct.select("digest", "size", F.posexplode("bands").alias("band", "value")), search)
+    bucketed = distinct.select("digest", "size", F.posexplode("bands").alias("band", "value"))
+    verified = find_links(bucketed, _Search(texts, distinct, similarity))
     near = verified.groupBy("digest").agg(F.sum("links").alias("near")).join(_components(verified), "digest")
     linked = distinct.join(near, "digest", "left").selectExpr(
         "digest", "key", "coalesce(component, digest) AS component", "copies - 1 + coalesce(near, 0) AS links"
@@ -95,7 +112,18 @@ def _classes(
 
 
 def _all_links(bucketed: DataFrame, search: _Search) -> DataFrame:
-    return search(_tiles(_blocks(bucketed.withColumn("is_open", F.lit(True)))))
+    """Every link once: those within a clique by counting, and all others from tiles."""
+    blocks = materialize(_blocks(bucketed.withColumn("is_open", F.lit(True))))
+    crowded = blocks.where("blocks > 1")
+    if crowded.isEmpty():
+        return search.in_tiles(_tiles(blocks))
+
+    settled = search.in_cliques(crowded)
+    cliques = settled.selectExpr("digest", "root AS clique")
+    marked = materialize(blocks.select(*bucketed.columns).join(cliques, "digest", "left"))
+    rest = lookup(marked, _largest(marked.dropna(subset="clique"), "clique"), "band", "value", how="left")
+    rest = materialize(rest.selectExpr(*bucketed.columns, "coalesce(clique != largest, true) AS is_open"))
+    return settled.union(search.in_tiles(_tiles(_blocks(rest)).join(cliques, "digest", "left")))
 
 
 def _connecting_links(bucketed: DataFrame, search: _Search) -> DataFrame:
@@ -105,14 +133,20 @@ def _connecting_links(bucketed: DataFrame, search: _Search) -> DataFrame:
     a bucket's largest component need no further comparing with each other.
     """
     blocks = materialize(_blocks(bucketed.withColumn("is_open", F.lit(True))))
-    within = search(blocks.selectExpr("digest", "band", "value", "block", "block AS low_block", "block AS high_block"))
+    alone = blocks.selectExpr("digest", "band", "value", "block", "block AS low_block", "block AS high_block")
+    within = search.in_tiles(alone)
 
     divided = blocks.where("blocks > 1").join(_components(within), "digest", "left")
     divided = materialize(divided.selectExpr(*bucketed.columns, "coalesce(component, digest) AS component"))
-    sizes = divided.groupBy("band", "value", "component").count()
-    largest = sizes.groupBy("band", "value").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+    largest = _largest(divided, "component")
     rest = lookup(divided, largest, "band", "value").selectExpr(*bucketed.columns, "component != largest AS is_open")
-    return within.union(search(_tiles(_blocks(materialize(rest)))))
+    return within.union(search.in_tiles(_tiles(_blocks(materialize(rest)))))
+
+
+def _largest(bucketed: DataFrame, group: str) -> DataFrame:
+    """For each bucket, the group that has the most texts in it."""
+    sizes = bucketed.groupBy("band", "value", group).count()
+    return sizes.groupBy("band", "value").agg(F.max(F.struct("count", group))[group].alias("largest"))
 
 
 def _components(verified: DataFrame) -> DataFrame:
@@ -204,9 +238,18 @@ def _plausible_pairs(
     """Each tile in which pairs survive pruning, with those pairs as row numbers within the tile."""
     bands = rows["bands"].flatten().to_numpy().reshape(len(rows), -1)
     band, block, low, high = (rows[name].to_numpy() for name in ("band", "block", "low_block", "high_block"))
+    cliques = _clique_numbers(rows)
     for start, stop in pairwise(offsets.tolist()):
         tile = slice(start, stop)
         sides = np.arange(stop - start) if low[start] == high[start] else block[tile]
-        pairs = similarity.plausible(bands[tile], np.nonzero(sides[:, None] < sides), band[start])
+        unsettled = np.nonzero((sides[:, None] < sides) & (cliques[tile, None] != cliques[tile]))
+        pairs = similarity.plausible(bands[tile], unsettled, band[start])
         if len(pairs[0]):
             yield tile, pairs
+
+
+def _clique_numbers(rows: pa.RecordBatch) -> np.ndarray:
+    """A number per row, which two texts share only if they are in one `clique` and their link is counted there."""
+    if "clique" not in rows.schema.names:
+        return np.arange(len(rows))
+    return pc.coalesce(rows["clique"], rows["digest"]).dictionary_encode().indices.to_numpy()

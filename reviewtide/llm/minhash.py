@@ -99,16 +99,33 @@ class Similarity:
 
     def linked(self, texts: pa.Array, pairs: Pairs) -> Pairs:
         """The pairs that reach the threshold exactly. Shingles are compared word for word, not by hash."""
-        _, shingles, offsets = self._shingles(texts)
-        spelled = pa.Array.from_buffers(pa.binary(shingles[0].nbytes), len(shingles), [None, pa.py_buffer(shingles)])
-        numbers = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
-        cells = np.sort(numbers * len(texts) + np.repeat(np.arange(len(texts)), np.diff(offsets)))
-        numbers, owners = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+        numbers, owners = self._shingle_sets(texts)
         left, right = pairs
         sizes, shared = np.bincount(owners), _count_shared(owners, numbers, pairs)
         reaches = shared / (sizes[left] + sizes[right] - shared) >= self.threshold
         return left[reaches], right[reaches]
 
+    def near_centre(self, texts: pa.Array, votes: np.ndarray) -> np.ndarray:
+        """Which texts are so near the shingles that most voting texts have that any two such texts are linked.
+
+        If two sets lack l and m of the centre's c shingles and add a and b others, their similarity is at least
+        (c - l - m) / (c + a + b). That lies between (c - 2l) / (c + 2a) and (c - 2m) / (c + 2b), each of which depends
+        on one text alone.
+        """
+        numbers, owners = self._shingle_sets(texts)
+        is_central = 2 * np.bincount(numbers, votes[owners]) > votes.sum()
+        centre, held = is_central.sum(), np.bincount(owners, is_central[numbers])
+        lacked, added = centre - held, np.bincount(owners) - held
+        return (centre - 2 * lacked) / (centre + 2 * added) >= self.threshold
+
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's distinct shingles, as a number per wording and the row of the text that owns it."""
+        _, shingles, offsets = self._shingles(texts)
+        spelled = pa.Array.from_buffers(pa.binary(shingles[0].nbytes), len(shingles), [None, pa.py_buffer(shingles)])
+        numbers = spelled.dictionary_encode().indices.to_numpy().astype(np.int64)
+        cells = np.sort(numbers * len(texts) + np.repeat(np.arange(len(texts)), np.diff(offsets)))
+        return np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(texts))
+
     @cached_property
     def _looks(self) -> list[tuple[int, int, int]]:
         edges = [band * VALUES_PER_BAND for band in (*range(0, self.bands, _BANDS_PER_LOOK), self.bands)]

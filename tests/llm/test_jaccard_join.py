@@ -90,6 +90,33 @@ def test_deduplicating_a_large_group_puts_each_text_in_one_tile_per_band(spark,
     assert sum(tile_rows) <= len(docs) * Similarity().bands
 
 
+def test_the_links_of_a_dense_group_are_counted_without_its_pairs(spark, monkeypatch):
+    tile_rows, prune = [], join._prune
+    monkeypatch.setattr(join, "BLOCK_TEXTS", 20)
+    monkeypatch.setattr(join, "_prune", lambda tiles, *rest: tile_rows.append(tiles.count()) or prune(tiles, *rest))
+    dense = [edited(prose(60, 300), seed, 2) for seed in range(600)]
+    loose = [edited(prose(60, 300), 1000 + edits, edits) for edits in (4, 5, 6, 7, 9)]
+    docs = list(enumerate([*dense, *dense[:40], *loose, loose[0]]))
+    assert content(join.jaccard_join(documents(spark, docs))) == all_pairs(docs)
+    assert sum(tile_rows) <= 2 * len(docs) * Similarity().bands
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.95, 1.0])
+def test_any_two_texts_near_a_centre_are_linked(threshold):
+    similarity, base = Similarity(threshold=threshold), prose(61, 300)
+    cuts = (" ".join(base.split()[cut:]) for cut in range(0, 120, 3))
+    longer = (f"{base} {prose(seed, seed)}" for seed in range(1, 200, 5))
+    texts = pa.array([*(edited(base, seed, seed // 8) for seed in range(120)), *cuts, *longer, ""])
+    near = np.flatnonzero(similarity.near_centre(texts, np.arange(len(texts)) < 11))
+    pairs = tuple(near[side] for side in np.triu_indices(len(near), 1))
+    assert 1 < len(near) < len(texts) and len(similarity.linked(texts, pairs)[0]) == len(pairs[0])
+
+
+def test_voters_with_nothing_in_common_settle_no_text():
+    texts = pa.array([*(prose(seed, 50) for seed in range(5)), ""])
+    assert not Similarity().near_centre(texts, np.arange(6) < 5).any()
+
+
 def test_unspaced_texts_are_compared_by_character():
     texts = [ideographs(1, 1000) + ideographs(seed, length) + ideographs(2, 1000) for seed, length in UNSPACED_EDITS]
     _, partners = Similarity().linked(pa.array(texts), (np.zeros(3, int), np.arange(1, 4)))
