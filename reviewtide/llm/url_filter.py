@@ -63,7 +63,8 @@ def filter_urls(
 
     Every row gets a row, also a repeated one or one with a null id. A URL that is null or has no `://` has an empty
     host and path, and is allowed. Such entries of the list, and repeated ones, have no effect. Between rules of equal
-    length, the longer host wins, and then `block`. Other columns are ignored.
+    length, the longer host wins, and then `block`. URLs of any length are judged whole, and other columns are ignored.
+    No pages give an empty result, and an empty list leaves only the rules.
     """
     if any(rule.verdict not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be allow or block")

@@ -42,6 +42,7 @@ def write_warc(
     others, its own repeats too, revisit it. Null html is an empty payload. Null ids sort first, and rows with the same
     id are ordered by a hash of their content. A null or empty url is read back as null, and white space and control
     characters in one are percent-encoded. Other columns are ignored. An empty table gives an archive without files.
+    Html and urls of any length are written whole, and a record is never split between files.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
