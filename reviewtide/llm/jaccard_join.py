@@ -11,6 +11,7 @@ The pairs within a large, dense group are never formed: `cliques` proves them li
 looser members are compared with all the others, and not even they if the classes alone are wanted.
 """
 
+import heapq
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -28,12 +29,14 @@ from reviewtide.llm.minhash import Pairs, Similarity, least_connected
 from reviewtide.llm.tasks import Batches, Columns, as_lists, map_batches, slices, whole_groups
 from reviewtide.operators.graph import connected_components
 from reviewtide.operators.joins import lookup
+from reviewtide.schemas import literal_table
 from reviewtide.session import shuffle_partitions
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
 
 BLOCK_TEXTS = 512
 BLOCK_SHINGLES = 400_000
+_PLACED_TILES_PER_TASK = 4
 _TILE = ("band", "value", "low_block", "high_block")
 
 
@@ -47,7 +50,7 @@ class _Search:
 
     def in_tiles(self, tiles: DataFrame) -> DataFrame:
         survivors = materialize(_prune(tiles.join(self.distinct.drop("size"), "digest"), self.similarity))
-        return materialize(_verify(self._with_text(survivors), self.similarity))
+        return materialize(_verify(_by_load(self._with_text(survivors), survivors), self.similarity))
 
     def in_cliques(self, crowded: DataFrame) -> DataFrame:
         gathered = materialize(gather(crowded).join(self.distinct.select("digest", "key", "copies"), "digest"))
@@ -205,7 +208,7 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(_by_tile(tiles), prune, tiles.schema)
 
 
-def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+def _verify(arranged: DataFrame, similarity: Similarity) -> DataFrame:
     """For each text with links in a tile: their number, and the least text that it is connected to there."""
 
     def verify(batches: Batches) -> Iterator[Columns]:
@@ -220,13 +223,33 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             found = np.flatnonzero(links)
             yield rows["digest"].take(found), rows["digest"].take(roots[found]), links[found]
 
-    return map_batches(_by_tile(tiles), verify, "digest binary, root binary, links bigint")
+    return map_batches(arranged, verify, "digest binary, root binary, links bigint")
 
 
 def _by_tile(tiles: DataFrame) -> DataFrame:
     return tiles.repartition(shuffle_partitions(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "digest")
 
 
+def _by_load(rows: DataFrame, tiles: DataFrame) -> DataFrame:
+    """`_by_tile` for rows that are costly. `tiles` holds the same rows in a form that is cheap to count.
+
+    A hash would give some task several heavy tiles. So the heaviest, a few per task, each go to the task that has the
+    least so far, and only the light ones go by hash.
+    """
+    spark, tile = rows.sparkSession, F.xxhash64(*_TILE).alias("tile")
+    tasks = shuffle_partitions(spark)
+    heaviest = tiles.groupBy(tile).count().orderBy(F.desc("count"), "tile").take(_PLACED_TILES_PER_TASK * tasks)
+    loads, places = [(0, task) for task in range(tasks)], []
+    for name, size in heaviest:
+        load, task = heapq.heappop(loads)
+        heapq.heappush(loads, (load + size, task))
+        places.append((name, task))
+    chosen = F.broadcast(literal_table(spark, "tile bigint, task int", places))
+    placed = rows.select("*", tile).join(chosen, "tile", "left")
+    dealt = placed.repartitionById(tasks, F.coalesce("task", F.pmod("tile", F.lit(tasks)).cast("int")))
+    return dealt.select(*rows.columns).sortWithinPartitions(*_TILE, "digest")
+
+
 def _starts_tile(rows: pa.RecordBatch) -> np.ndarray:
     tiles = np.stack([rows[name].to_numpy() for name in _TILE])
     return np.append(True, (tiles[:, 1:] != tiles[:, :-1]).any(axis=0))

@@ -1,6 +1,7 @@
 """The Jaccard join against a comparison of all pairs."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -112,6 +113,15 @@ def test_any_two_texts_near_a_centre_are_linked(threshold):
     assert 1 < len(near) < len(texts) and len(similarity.linked(texts, pairs)[0]) == len(pairs[0])
 
 
+def test_heavy_tiles_are_dealt_out_evenly_and_no_tile_is_split(spark):
+    value = "if(id < 4000, id div 500, id div 2) AS value"
+    tiles = spark.range(4400).selectExpr("0 AS band", value, "0 AS low_block", "0 AS high_block", "id AS digest")
+    rows = tuples(join._by_load(tiles, tiles).selectExpr("spark_partition_id()", "value"))
+    loads = Counter(task for task, _ in rows)
+    assert len(rows) == 4400 and len(set(rows)) == 8 + 200
+    assert len(loads) == 4 and max(loads.values()) < 1200
+
+
 def test_voters_with_nothing_in_common_settle_no_text():
     texts = pa.array([*(prose(seed, 50) for seed in range(5)), ""])
     assert not Similarity().near_centre(texts, np.arange(6) < 5).any()
