@@ -7,9 +7,9 @@ the table, and return to their documents by position. Meanwhile a document trave
 numbers of its frequent words, a third the size of its text.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from copy import copy
-from itertools import count, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reviewtide.llm.corpus import ROW_KEY_TYPE, keyed_texts
-from reviewtide.llm.tasks import Batches, Columns, as_lists, map_batches, offsets_of, slices, whole_groups
+from reviewtide.llm.tasks import Batches, Columns, as_lists, list_offsets, map_batches, offsets_of, read_ahead, slices
 from reviewtide.llm.words import ID_LISTS, WordEncoder, concatenate_ids, pack_ids, row_numbers, split_words
-from reviewtide.schemas import TEXT, literal_table, schema_of
+from reviewtide.schemas import TEXT, schema_of
 from reviewtide.session import settings
 from reviewtide.sizing import spread
 from reviewtide.sources.scratch import materialize
@@ -31,9 +31,8 @@ from reviewtide.sources.scratch import materialize
 # A worker needs some 25 times the bytes of a slice, outside of the executor's heap.
 _TEXT_SLICE_BYTES = 1 << 20
 _OUTLINE_SLICE_BYTES = 1 << 19
+_ID_SLICE_BYTES = 1 << 19
 _MAX_FREQUENT_WORD_BYTES = 256
-# Handing a row to Python costs far more than a join does, so ids are decoded several to a row.
-_IDS_PER_ROW = 24
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -73,43 +72,29 @@ def encode_to_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Replace the column `ids` by the text `decoded`, as the tokenizer decodes it with special tokens kept.
 
-    The ids are joined to the broadcast vocabulary, which keeps them in order in their task, so nothing is shuffled.
+    The ids are joined to the broadcast vocabulary by row number, many texts at once. Nothing is exploded or shuffled.
     Null and unknown ids are skipped, and a null or empty list gives an empty text. Every row gets a row, and other
     columns are kept, except one that is called `decoded` already.
     """
     tokenizer = Tokenizer.from_file(tokenizer_path)
     decoder = tokenizer.decoder
-    ids_of_pieces = tokenizer.get_vocab()
-    # Without a decoder, pieces are joined by spaces. With one, they must come apart again after they are joined.
-    separator = _unused_character(ids_of_pieces) if decoder else " "
-    entries = ((separator + piece, number) for piece, number in ids_of_pieces.items())
-    # As a file, the vocabulary is not part of the plan, where the planner would compare its rows at every join.
-    vocabulary = materialize(literal_table(encoded.sparkSession, "piece string, id int", entries))
-    others = encoded.withColumn("decoded", F.lit(True)).select(F.struct("*").dropFields("ids").alias("row"), "ids")
-    last_start = F.greatest(F.array_size("ids") - 1, F.lit(0))
-    runs = others.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(_IDS_PER_ROW))))
-    for place in range(_IDS_PER_ROW):
-        is_match = F.get("ids", F.col("start") + place) == F.col("id")
-        runs = runs.join(F.broadcast(vocabulary.toDF(f"piece_{place}", "id")), is_match, "left").drop("id")
-    # Only a text's first run carries the other columns, which also marks where the text starts.
-    pieces = runs.select(
-        F.when(F.col("start") == 0, F.col("row")).alias("row"),
-        F.concat_ws("", *(f"piece_{place}" for place in range(_IDS_PER_ROW))).alias("pieces"),
+    by_id = {number: piece for piece, number in tokenizer.get_vocab().items()}
+    in_order = pa.array(map(by_id.get, range(max(by_id, default=0) + 1)), pa.string())
+    vocabulary = encoded.sparkSession.sparkContext.broadcast(in_order)
+    rows = encoded.withColumn("decoded", F.lit(True)).select(
+        F.struct("*").dropFields("ids").alias("row"),
+        F.coalesce("ids", F.array()).alias("ids"),
+        (4 * F.array_size("ids").cast("bigint")).alias("id_bytes"),
     )
 
-    def starts_text(rows: pa.RecordBatch) -> np.ndarray:
-        return rows["row"].is_valid().to_numpy(zero_copy_only=False)
-
     def join_pieces(batches: Batches) -> Iterator[Columns]:
-        for rows, offsets in whole_groups(batches, starts_text):
-            separated = pc.binary_join(as_lists(rows["pieces"], offsets), "")
-            if decoder:
-                texts = [decoder.decode(text.split(separator)[1:]) for text in separated.to_pylist()]
-            else:
-                texts = pc.binary_replace_slice(separated, 0, 1, "")
-            yield rows["row"].take(offsets[:-1]), texts
-
-    joined = map_batches(pieces, join_pieces, schema_of(row=pieces.schema["row"].dataType, decoded=TEXT))
+        for batch in slices(read_ahead(batches), "id_bytes", _ID_SLICE_BYTES):
+            pieces = _pieces(batch["ids"], vocabulary.value)
+            # Without a decoder, pieces are joined by spaces.
+            texts = list(map(decoder.decode, pieces.to_pylist())) if decoder else pc.binary_join(pieces, " ")
+            yield batch["row"], texts
+
+    joined = map_batches(rows, join_pieces, schema_of(row=rows.schema["row"].dataType, decoded=TEXT))
     return joined.select(F.col("row").withField("decoded", F.col("decoded")).alias("row")).select("row.*")
 
 
@@ -118,13 +103,13 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     encoder = docs.sparkSession.sparkContext.broadcast(WordEncoder(tokenizer_path))
 
     def count_words(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "text"):
+        for batch in slices(read_ahead(batches), "text"):
             yield split_words(batch["text"])[0].value_counts().flatten()
 
     def encode_words(batches: Batches) -> Iterator[Columns]:
         # The copy's tokenizer goes with the task, whereas the broadcast's would stay in the worker for later stages.
         own_encoder = copy(encoder.value)
-        for batch in slices(batches, "word"):
+        for batch in slices(read_ahead(batches), "word"):
             yield *batch.columns, own_encoder.encode_words(batch["word"])
 
     counts = map_batches(docs.select("text").dropna(), count_words, "word string, count bigint")
@@ -132,9 +117,12 @@ def word_table(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     return map_batches(distinct, encode_words, "word string, count bigint, ids array<int>")
 
 
-def _unused_character(pieces: Iterable[str]) -> str:
-    used = set("".join(pieces))
-    return next(character for character in map(chr, count()) if character not in used)
+def _pieces(ids: pa.ListArray, vocabulary: pa.Array) -> pa.ListArray:
+    """The pieces of each list's known ids."""
+    numbers = ids.flatten().fill_null(-1).to_numpy()
+    pieces = vocabulary.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(vocabulary))))
+    known_before = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
+    return as_lists(pieces.drop_null(), known_before[list_offsets(ids)])
 
 
 def _condense(rows: DataFrame) -> DataFrame:
@@ -155,7 +143,7 @@ def _frequent(table: DataFrame, max_bytes: int) -> Column:
 
 def _rare_words(texts: DataFrame, frequent_words: Broadcast) -> DataFrame:
     def find(batches: Batches) -> Iterator[Columns]:
-        for batch in slices(batches, "text", _TEXT_SLICE_BYTES):
+        for batch in slices(read_ahead(batches), "text", _TEXT_SLICE_BYTES):
             words, offsets = split_words(batch["text"])
             rare = np.flatnonzero(row_numbers(words, frequent_words.value) < 0)
             owners = np.searchsorted(offsets, rare, side="right") - 1
@@ -169,7 +157,7 @@ def _outlines(texts: DataFrame, frequent_words: Broadcast) -> DataFrame:
 
     def outline(batches: Batches) -> Iterator[Columns]:
         compressor = zstandard.ZstdCompressor(level=1)
-        for batch in slices(batches, "text", _TEXT_SLICE_BYTES):
+        for batch in slices(read_ahead(batches), "text", _TEXT_SLICE_BYTES):
             words, offsets = split_words(batch["text"])
             numbers = row_numbers(words, frequent_words.value) + 1
             # Bytes of equal weight compress best side by side.
@@ -191,7 +179,7 @@ def _with_rare_words(outlines: DataFrame, rare: DataFrame) -> DataFrame:
 def _assemble(documents: DataFrame, frequent_ids: Broadcast) -> DataFrame:
     def assemble(batches: Batches) -> Iterator[Columns]:
         decompress = zstandard.ZstdDecompressor().decompress
-        for batch in slices(batches, "unpacked_bytes", _OUTLINE_SLICE_BYTES):
+        for batch in slices(read_ahead(batches), "unpacked_bytes", _OUTLINE_SLICE_BYTES):
             outlines = map(decompress, batch["outline"].to_pylist())
             planes = [np.frombuffer(outline, np.uint8).reshape(4, -1) for outline in outlines]
             offsets = offsets_of(np.array([plane.shape[1] for plane in planes]))

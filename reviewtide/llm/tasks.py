@@ -5,7 +5,8 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
-from itertools import pairwise
+from itertools import chain, pairwise
+from tempfile import SpooledTemporaryFile
 from threading import Lock
 from weakref import WeakSet
 
@@ -25,6 +26,7 @@ Columns = Iterable[pa.Array | np.ndarray | list]
 
 SLICE_BYTES = 2 << 20
 _ROW_OVERHEAD_BYTES = 256
+_READ_AHEAD_MEMORY_BYTES = 16 << 20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: WeakSet[SparkContext] = WeakSet()
@@ -83,6 +85,24 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
+def read_ahead(batches: Batches) -> Batches:
+    """The same batches, of which the first comes only when the task has received them all.
+
+    A step with much output then never waits to write to Spark while Spark waits to write to it. The batches are kept
+    compressed, and beyond a few megabytes in a temporary file.
+    """
+    if (first := next(batches, None)) is None:
+        return
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with SpooledTemporaryFile(_READ_AHEAD_MEMORY_BYTES) as spool:
+        with pa.ipc.new_stream(spool, first.schema, options=options) as writer:
+            for batch in chain([first], batches):
+                writer.write_batch(batch)
+        del first, batch
+        spool.seek(0)
+        yield from pa.ipc.open_stream(spool, options=pa.ipc.IpcReadOptions(use_threads=False))
+
+
 def slices(batches: Batches, column: str, max_bytes: int = SLICE_BYTES) -> Batches:
     """The same rows in batches that hold at most `max_bytes` of a column, plus one value.
 

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer, decoders
 from reviewtide.llm import bpe
 from reviewtide.llm.corpus import read_table
 from reviewtide.llm.queries import bpe_round_trip, word_tokenizer
+from reviewtide.llm.tasks import read_ahead
 from reviewtide.llm.words import WordEncoder, row_numbers
 from reviewtide.schemas import literal_table
 from tests.llm.support import cluttered, documents, odd_documents
@@ -66,6 +67,23 @@ def test_decoding_a_written_table_takes_one_python_step(spark, tokenizer):
     assert physical_plan(decoded).partition("Initial Plan")[0].count("MapInArrow") == 1
 
 
+def test_decoding_keeps_a_text_in_one_row(spark):
+    decoded = bpe.decode(literal_table(spark, "ids array<int>", [(list(range(100)),)]), word_tokenizer())
+    plan = physical_plan(decoded)
+    assert "Generate" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("rows", [0, 10, 1 << 20])
+def test_reading_ahead_takes_all_input_before_it_gives_any(rows):
+    given = [pa.record_batch({"noise": np.random.default_rng(seed).random(rows)}) for seed in range(3)]
+    source = iter(given)
+    batches = read_ahead(source)
+    first = next(batches)
+    assert next(source, None) is None
+    assert [first, *batches] == given
+    assert not list(read_ahead(source))
+
+
 def test_the_word_table_has_each_word_once(spark, tokenizer):
     table = bpe.word_table(documents(spark, [(1, "go go."), (2, "go\nGo"), (3, None)]), word_tokenizer())
     counts = {".": 1, "Go": 1, "go": 3}
