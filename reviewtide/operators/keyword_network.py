@@ -1,19 +1,25 @@
 """What the use of keywords in the same reviews says about them: pairs, central words, themes and polarity."""
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewtide.defaults import NEGATIVE, POSITIVE
+from reviewtide.functions.columns import sums
 from reviewtide.functions.issues import at_least_times
 from reviewtide.operators.cooccurrence import frequent_pairs
 from reviewtide.operators.graph import connected_components, page_rank
-from reviewtide.operators.joins import Lookup, lookup
+from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import KEYWORD_KEY, complaint_rows
-from reviewtide.sizing import fits_broadcast
+from reviewtide.sizing import sized_partitions
 from reviewtide.sources.scratch import materialize
 
+_SIDES = ("pos", "neg")
+# The larger a block, the fewer copies of each score travel. Its task holds a row per review and keyword, not per link.
+_BLOCKS_PER_SPLIT = 8
+
 
 def complaint_keywords(keywords: DataFrame, reviews: DataFrame) -> DataFrame:
     """Each negative review's distinct keywords, written out for repeated use."""
@@ -62,6 +68,9 @@ def keyword_polarity_spread(keywords: DataFrame, lexicon_entries: DataFrame, ste
 
     In each step every review takes the mean scores of its keywords, and every keyword that is no seed then takes the
     mean of its reviews. Passing through the reviews keeps a step linear: no pair of keywords is ever formed.
+
+    The reviews stay in fixed blocks. A step shuffles one score to, and one partial sum from, each block that uses a
+    keyword, however many of its reviews do and however large the vocabulary is.
     """
     if steps < 1:
         raise ValueError("spreading takes at least one step")
@@ -73,21 +82,55 @@ def keyword_polarity_spread(keywords: DataFrame, lexicon_entries: DataFrame, ste
             F.max(F.col("polarity") == NEGATIVE).alias("neg_seed"),
         )
     )
-    links = materialize(lookup(keywords.select(*KEYWORD_KEY).dropna(), seeds, "keyword", how="left").distinct())
-    sides = ("pos", "neg")
-    seeded = [F.expr(f"count_if({side}_seed) / count(*) AS {side}_score") for side in sides]
-    means = [F.expr(f"avg({side}_score) AS {side}_score") for side in sides]
-    clamped = [F.expr(f"coalesce(double(max({side}_seed)), avg({side}_score)) AS {side}_score") for side in sides]
-    counts = [F.expr("max(pos_seed) IS NOT NULL AS is_seed"), F.expr("count(*) AS review_cnt")]
-
-    # A step shuffles nothing but scores and partial sums. Scores that outgrow a broadcast get links pinned by keyword.
-    by_review = Lookup(links, "review_id")
-    with by_review.pinned() as pinned_links, ExitStack() as more_pins:
-        by_keyword = Lookup(pinned_links.select(*KEYWORD_KEY), "keyword")
-        review_scores = pinned_links.groupBy("review_id").agg(*seeded)
-        for step in range(steps):
-            scores = materialize(by_review.join(review_scores).groupBy("keyword").agg(*counts, *clamped))
-            if step == 0 and not fits_broadcast(scores):
-                more_pins.enter_context(by_keyword.pinned())
-            review_scores = by_keyword.join(scores).groupBy("review_id").agg(*means)
+    pairs = keywords.select(*KEYWORD_KEY).dropna()
+    blocks = sized_partitions(pairs, _BLOCKS_PER_SPLIT)
+    # Sorted, a review's links lie side by side, and the cache keeps its id once.
+    distinct = pairs.repartition(sized_partitions(pairs), "review_id").distinct().sortWithinPartitions("review_id")
+    placed = materialize(distinct).withColumn("block", F.pmod(F.xxhash64("review_id"), blocks).cast("int"))
+    clamped = [f"coalesce(double({side}_seed), {side}_score) AS {side}_score" for side in _SIDES]
+
+    with ExitStack() as pins:
+        with _pinned(placed.repartitionById(blocks, "block")) as named:
+            words = pins.enter_context(_pinned(_numbered(named, "keyword", "word")))
+            numbered = _join_in_blocks(named, words, "keyword")
+            numbered = _join_in_blocks(numbered, _numbered(named, "review_id", "review"), "review_id")
+            links = pins.enter_context(_pinned(numbered.select("block", "review", "word")))
+        places = F.collect_list(F.struct("block", "word")).alias("places")
+        routes = materialize(words.repartition("keyword").groupBy("keyword").agg(places))
+        scores = seeds.selectExpr("keyword", *(f"double({side}_seed) AS {side}_score" for side in _SIDES))
+        for _ in range(steps):
+            sent = scores.join(routes, "keyword").select(F.inline("places"), "pos_score", "neg_score")
+            means = _spread_step(links, words, sent.repartitionById(blocks, "block")).join(seeds, "keyword", "left")
+            scores = materialize(means.selectExpr("keyword", "pos_seed IS NOT NULL AS is_seed", "review_cnt", *clamped))
     return scores
+
+
+def _spread_step(links: DataFrame, words: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each keyword's `review_cnt` and the mean scores of its reviews. A word without scores has zeros."""
+    names = [f"{side}_score" for side in _SIDES]
+    scored = _join_in_blocks(links, scores, "word", "left")
+    of_reviews = scored.groupBy("block", "review").agg(*(F.expr(f"avg(nvl({name}, 0)) AS {name}") for name in names))
+    returned = _join_in_blocks(links, of_reviews, "review")
+    of_words = returned.groupBy("block", "word").agg(F.count("*").alias("review_cnt"), *sums(*names))
+    totals = _join_in_blocks(words, of_words, "word").groupBy("keyword").agg(*sums("review_cnt", *names))
+    return totals.withColumns({name: F.col(name) / F.col("review_cnt") for name in names})
+
+
+def _numbered(links: DataFrame, column: str, number: str) -> DataFrame:
+    """Each block's distinct values of a column with a number, which is far cheaper to cache and join than a string."""
+    in_block = Window.partitionBy("block").orderBy(column)
+    return links.select("block", column).distinct().withColumn(number, F.row_number().over(in_block))
+
+
+def _join_in_blocks(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join two tables that lie in the same blocks, with no shuffle and no sort."""
+    return rows.join(table.hint("shuffle_hash"), ["block", key], how)
+
+
+@contextmanager
+def _pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

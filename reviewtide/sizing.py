@@ -1,7 +1,9 @@
 """Decisions that depend on how large a DataFrame is, made from the file sizes that Spark has already listed."""
 
+import math
+
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide.session import byte_setting, shuffle_partitions
 
@@ -9,6 +11,7 @@ from reviewtide.session import byte_setting, shuffle_partitions
 _SMALL_BYTES = 256 << 20
 _BYTES_PER_TEXT_TASK = 128 << 10
 _EXPLODE_ALLOWANCE = 1000
+_MAX_PARTITIONS = 100_000
 _UNKNOWN_BYTES = 2**63 - 1
 _BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -60,6 +63,25 @@ def fixed_partitions(rows: DataFrame) -> int:
     return min(configured, spark.sparkContext.defaultParallelism) if is_small(rows) else configured
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """One task per core, unless the session asks for fewer partitions."""
+    return min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
+def sized_partitions(rows: DataFrame, per_split: int = 32) -> int:
+    """A partition count that grows with the rows, so that a task's share does not: a whole number for each core.
+
+    What a scan would read in one task is dealt to `per_split` tasks. The default suits narrow rows such as keywords,
+    which take tens of times their Parquet bytes in a sort or a hash table.
+    """
+    spark, size = rows.sparkSession, input_bytes(rows)
+    if size >= _UNKNOWN_BYTES:
+        return shuffle_partitions(spark)
+    cores = parallel_tasks(spark)
+    tasks = per_split * size / byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return min(_MAX_PARTITIONS, cores * max(1, math.ceil(tasks / cores)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size check will let it broadcast the rows in a join."""
     if rows.isStreaming:

@@ -4,16 +4,20 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 from statistics import fmean
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from reviewtide.operators import keyword_network
 from reviewtide.operators.cooccurrence import frequent_pairs
 from reviewtide.operators.graph import connected_components, page_rank
 from reviewtide.queries.keywords import complaint_keyword_rank
 from reviewtide.queries.labels import keyword_polarity_spread
 from reviewtide.queries.statements import expected_results
 from reviewtide.schemas import literal_table
+from reviewtide.sources.scratch import materialize
+from reviewtide.sources.snapshot import Snapshot
 from tests.support import assert_same_rows, run_sql, tuples
 
 MEMBERSHIPS = "review_id string, keyword string"
@@ -105,3 +109,24 @@ def test_polarity_spread(spark, small_sample):
 
 def test_polarity_spread_on_odd_rows(spark, at_scale, odd):
     assert_same_rows(tuples(keyword_polarity_spread(spark, odd)), spread_by_hand(odd))
+
+
+def shuffled_columns(step):
+    """The columns that a plan shuffles. What lies behind a cache is not run again, and does not count."""
+    if step.nodeName() == "Exchange":
+        yield from step.schema().fieldNames()
+    for index in range(step.children().size()):
+        yield from shuffled_columns(step.children().apply(index))
+
+
+def test_a_spreading_step_shuffles_nothing_per_review(spark, at_scale, odd):
+    moved = []
+
+    def recorded(rows):
+        plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+        moved.append(set(shuffled_columns(plan)))
+        return materialize(rows)
+
+    with patch.object(keyword_network, "materialize", recorded):
+        keyword_network.keyword_polarity_spread(*Snapshot(spark, odd).tables("keywords", "lexicon"), steps=2)
+    assert "keyword" in moved[-1] and not moved[-1] & {"review", "review_id"}
