@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from reviewtide.operators.keywords import with_keyword_rows
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.plans.rules import Rules
+from reviewtide.sizing import sized_partitions
 from reviewtide.sources.scratch import ScratchFolder
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
@@ -56,7 +57,8 @@ def stream_issue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_negative_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top twenty complaint keywords, from keyword rows and reviews that arrive as two streams."""
     keywords, reviews = Snapshot(spark, data_dir).tables("keywords", "reviews")
-    return replay(NegativeKeywords(spark, ScratchFolder(spark).path), Feed(keywords), Feed(reviews.drop("review_text")))
+    job = NegativeKeywords(spark, ScratchFolder(spark).path, buckets=sized_partitions(keywords, per_split=8))
+    return replay(job, Feed(keywords), Feed(reviews.drop("review_text")))
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from reviewtide.functions.columns import sums
 from reviewtide.functions.issues import DEFAULT_WATCH, IssueWatch
 from reviewtide.functions.measures import is_labelled
 from reviewtide.operators.issues import issue_mentions, latest_two_months, monthly_mentions
-from reviewtide.operators.joins import lookup, with_product
+from reviewtide.operators.joins import with_product
 from reviewtide.operators.probes import narrow
 from reviewtide.operators.ranking import top
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.schemas import MOMENT, NUMBER, TEXT, schema_of
+from reviewtide.sizing import sized_partitions
 from reviewtide.sources.layouts import Layout
 from reviewtide.sources.scratch import materialize, scratch_scope
 from reviewtide.sources.tables import Table
@@ -126,8 +127,10 @@ class NegativeKeywords(StreamJob):
             rows = materialize(rows)
             ends_wait = F.expr("count(label) > 0 AND max(keyword_rows) > count(keyword) AS ends_wait")
             reviews = materialize(rows.groupBy("review_id").agg(F.max("is_negative").alias("is_negative"), ends_wait))
-            words = rows.where("keyword IS NOT NULL").groupBy("review_id", "keyword").agg(F.count("*").alias("freq"))
-            judged, awaited = lookup(words, reviews, "review_id"), reviews.where("ends_wait")
+            # Dealt out first, because a task that counted its own files would keep nearly every row of them in memory.
+            dealt = rows.where("keyword IS NOT NULL").repartition(sized_partitions(rows), "review_id")
+            words = dealt.groupBy("review_id", "keyword").agg(F.count("*").alias("freq"))
+            judged, awaited = words.join(reviews.hint("merge"), "review_id"), reviews.where("ends_wait")
             released = narrow(self.waiting.read(), awaited.where("is_negative"), "review_id")
             self._count(judged.where("is_negative").select(released.columns).union(released), batch)
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewtide.functions.calendar import time_slot
+from reviewtide.session import settings
 from reviewtide.sources import landing
 from reviewtide.sources.scratch import ScratchFolder
 from reviewtide.streaming.job import StreamJob
@@ -21,7 +22,9 @@ class Feed:
         self._folder = ScratchFolder(rows.sparkSession)
         wave = F.pmod(F.xxhash64(rows.columns[0]), waves) if wave_of is None else wave_of
         writer = rows.withColumn("wave", wave).write.format(self.file_format).options(**self.write_options)
-        writer.partitionBy("wave").save(self._folder / "staged")
+        # With a file open for each wave, a task need not sort all its rows by wave.
+        with settings(rows.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(waves + 1)}):
+            writer.partitionBy("wave").save(self._folder / "staged")
         self._folder.create("released")
 
     def release(self, wave: int) -> None:

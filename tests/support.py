@@ -3,6 +3,7 @@
 import io
 import math
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -114,6 +115,12 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles(rows: DataFrame) -> list[tuple[list[str], int]]:
+    """The key columns and the partition count of every shuffle by hash in the plan."""
+    found = re.findall(r"\bExchange hashpartitioning\((.*), (\d+)\), ", physical_plan(rows))
+    return [(re.findall(r"(\w+)#", keys), int(partitions)) for keys, partitions in found]
+
+
 def rows_on_disk(folder: str | Path) -> int:
     """The rows of all Parquet files under a local folder, current or not."""
     return sum(pq.read_metadata(file).num_rows for file in Path(str(folder).removeprefix("file:")).rglob("*.parquet"))

@@ -1,6 +1,7 @@
 """Streaming jobs under other batch boundaries, late copies and a crash in the middle of a batch."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,10 @@ from reviewtide.operators.keywords import with_keyword_rows
 from reviewtide.operators.sentiment import Lexicon
 from reviewtide.plans.rules import Rules
 from reviewtide.queries.statements import expected_results
+from reviewtide.queries.streams import stream_negative_keywords
 from reviewtide.schemas import literal_table
+from reviewtide.session import settings
+from reviewtide.sizing import input_bytes
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
 from reviewtide.streaming.aggregates import BrandSentiment, FetchHealth, ReviewVersions, WeeklyCollection
@@ -18,7 +22,7 @@ from reviewtide.streaming.ingest import Ingest
 from reviewtide.streaming.job import Changelog
 from reviewtide.streaming.replay import Feed, ResponseFeed, replay
 from tests.faults import stopped_after
-from tests.support import assert_matches_sql, content, frame
+from tests.support import assert_matches_sql, content, frame, shuffles
 
 SQL = expected_results()
 
@@ -105,6 +109,16 @@ def test_keyword_rows_are_kept_only_until_their_review_arrives(spark, tmp_path):
     assert content(state.select("key.review_id")) == [("bad",), ("good",), ("never",), ("pending",)]
 
 
+def test_keyword_rows_are_counted_and_kept_in_as_many_parts_as_their_size_needs(spark, odd):
+    two_splits = {"spark.sql.files.maxPartitionBytes": str(input_bytes(Snapshot(spark, odd).read("keywords")) - 1)}
+    counting = patch.object(NegativeKeywords, "_count", autospec=True, side_effect=NegativeKeywords._count)
+    with settings(spark, two_splits), counting as count:
+        assert_matches_sql(stream_negative_keywords(spark, odd), odd, SQL["stream_negative_keywords"])
+    job, complaints, _ = count.call_args_list[0].args
+    assert job.waiting.layout.buckets == 12
+    assert max(partitions for _, partitions in shuffles(complaints)) > 12
+
+
 def test_a_late_response_joins_two_runs(spark, tmp_path):
     def fetched(hour: int, minute: int, microsecond: int = 0) -> datetime:
         return datetime(2025, 1, 27, hour, minute, 0, microsecond)
