@@ -19,7 +19,7 @@ from reviewtide.operators.probes import narrow
 from reviewtide.operators.reports import sentiment_counts
 from reviewtide.operators.sentiment import Lexicon, is_pending
 from reviewtide.plans.concurrency import run_together
-from reviewtide.sizing import is_bucketed_by
+from reviewtide.sizing import fits_broadcast, is_bucketed_by
 from reviewtide.sources.scratch import materialize
 from reviewtide.sources.store import Store
 from reviewtide.sources.tables import Table
@@ -44,7 +44,12 @@ def store_keywords(store: Store, extracted: DataFrame, of_reviews: DataFrame | N
     """
     table, written = store.keywords, Observation()
     stored = table.read().select(*KEYWORD_KEY)
-    fresh = unstored_keywords(extracted, stored if of_reviews is None else narrow(stored, of_reviews, "review_id"))
+    is_in_buckets = is_bucketed_by(stored, "review_id")
+    if of_reviews is not None:
+        stored = narrow(stored, of_reviews, "review_id")
+    if not (is_in_buckets or fits_broadcast(stored)):
+        stored = table.layout.arrange(stored)
+    fresh = unstored_keywords(extracted, stored)
     last_id = _last_id(table)
     numbered = with_ids(table.layout.arrange(fresh), last_id)
     figures = F.count("*").alias("rows"), F.coalesce(F.max("id"), F.lit(last_id)).alias("last_id")

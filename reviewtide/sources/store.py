@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewtide import schemas
 from reviewtide.session import shuffle_partitions
-from reviewtide.sizing import fixed_partitions, is_small
+from reviewtide.sizing import sized_partitions
 from reviewtide.sources.files import Folder
 from reviewtide.sources.layouts import Layout
 from reviewtide.sources.scratch import ScratchFolder
@@ -23,6 +23,8 @@ if TYPE_CHECKING:
 
 _LAYOUT_FILE = "layout.json"
 _KEYWORD_PAGE_ROWS = 4096
+# A bucket's task sorts all the keyword rows of its reviews.
+_SCRATCH_BUCKETS_PER_SPLIT = 16
 
 
 class Store:
@@ -83,9 +85,12 @@ class Store:
 
     @classmethod
     def scratch(cls, rows: DataFrame) -> "Store":
-        """An empty store in scratch space, in a layout that suits the size of the rows that it will be filled from."""
-        spark, period = rows.sparkSession, "year" if is_small(rows) else "month"
-        return cls.setup(spark, ScratchFolder(spark).path, fixed_partitions(rows), period)
+        """An empty store in scratch space, in a layout that suits the size of the rows that it will be filled from.
+
+        A bucket gets a few megabytes of them. Partitions by month would cut that into tiny files, so they are by year.
+        """
+        spark, buckets = rows.sparkSession, sized_partitions(rows, _SCRATCH_BUCKETS_PER_SPLIT)
+        return cls.setup(spark, ScratchFolder(spark).path, buckets, "year")
 
     @classmethod
     def working_copy(cls, snapshot: "Snapshot", names: tuple[str, ...] = TABLE_NAMES) -> "Store":

@@ -24,7 +24,16 @@ from reviewtide.sources.layouts import BucketedFiles
 from reviewtide.sources.outputs import Output
 from reviewtide.sources.snapshot import Snapshot
 from reviewtide.sources.store import Store
-from tests.support import bytes_read, content, frame, numbered_reviews, physical_plan, rows_on_disk, store_state
+from tests.support import (
+    bytes_read,
+    content,
+    frame,
+    numbered_reviews,
+    physical_plan,
+    rows_on_disk,
+    shuffles,
+    store_state,
+)
 
 LARGE = 1_000_000
 
@@ -218,3 +227,22 @@ def test_overlapping_blocks_of_settings_may_end_in_any_order(spark):
     assert spark.conf.get(name) == "1"
     second.__exit__(None, None, None)
     assert spark.conf.get(name, None) is None
+
+
+@pytest.mark.parametrize(("megabytes", "buckets"), [(1, 4), (320, 40), (3200, 400)])
+def test_a_scratch_store_has_files_in_proportion_to_its_rows(spark, megabytes, buckets):
+    store = Store.scratch(spark.range((megabytes << 20) // 8))
+    assert (store.buckets, store.period) == (buckets, "year")
+
+
+def test_new_keyword_rows_stay_in_their_buckets_when_the_stored_ones_have_none(spark, at_scale, odd):
+    store, keys, write = Store.working_copy(Snapshot(spark, odd)), [], BucketedFiles.write
+
+    def recorded(files, rows, path):
+        with settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+            keys.extend(key for columns, _ in shuffles(rows.select("*")) for key in columns)
+        write(files, rows, path)
+
+    with patch.object(BucketedFiles, "write", recorded):
+        assert not enrich.append_keywords(store).isEmpty()
+    assert "review_id" in keys and "keyword" not in keys
