@@ -20,7 +20,9 @@ from reviewtide.sizing import (
     input_bytes,
     inputs_fit_broadcast,
     is_bucketed_by,
+    parallel_tasks,
     possible_bytes,
+    sized_partitions,
 )
 
 _SAMPLE_BYTES = 32 << 20
@@ -56,6 +58,20 @@ class Lookup:
             table = self._with_shard_count(table).withColumn("_shard", F.expr("explode(sequence(0, _shard - 1))"))
         return rows.join(table, self._join_keys, how).drop("_shard")
 
+    def join_for_grouping(self, table: DataFrame, *more_keys: str) -> DataFrame:
+        """An inner join that is ready to be grouped by the keys and `more_keys`, in tasks of bounded size.
+
+        Left alone, Spark sizes the tasks by compressed bytes and never makes more than the session's partitions, so a
+        grouping that merges few rows would keep millions of them in each task's memory.
+        """
+        partitions, is_broadcast = sized_partitions(self._rows), inputs_fit_broadcast(table)
+        is_sized = partitions <= parallel_tasks(self._spark) or is_bucketed_by(self._rows, *self._keys)
+        if is_broadcast or is_sized or self._is_sharded:
+            joined = self._rows.join(F.broadcast(table), self._keys) if is_broadcast else self.join(table)
+            return joined if is_sized else joined.repartition(partitions, *self._keys, *more_keys)
+        rows, table = (side.repartition(partitions, *self._keys) for side in (self._rows, table))
+        return rows.join(table.hint("merge"), self._keys)
+
     @contextmanager
     def pinned(self) -> Iterator[DataFrame]:
         """Cache the rows by key for a loop of joins, which then move and sort only the tables. Yields the rows."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewtide.defaults import MIN_KEYWORD_LENGTH, NEGATIVE
 from reviewtide.functions.measures import is_labelled
 from reviewtide.functions.text import Tokenizer, hangul_tokens
-from reviewtide.operators.joins import with_review
+from reviewtide.operators.joins import Lookup, with_review
 from reviewtide.operators.word_lists import WordList
 from reviewtide.sizing import fits_broadcast, is_bucketed_by
 
@@ -88,9 +88,15 @@ def first_keyword_rows(keywords: DataFrame) -> DataFrame:
     )
 
 
+def reviewed_rows(keywords: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
+    """The rows that have a keyword and a review, with some of the review's columns, dealt out to be grouped by both."""
+    by_review = Lookup(keywords.where("review_id IS NOT NULL AND keyword IS NOT NULL"), "review_id")
+    return by_review.join_for_grouping(reviews.select("review_id", *columns), "keyword")
+
+
 def review_keywords(keywords: DataFrame, reviews: DataFrame, *columns: str) -> DataFrame:
     """One row per review and distinct keyword of it, with some of the review's columns."""
-    return with_review(keywords.where("keyword IS NOT NULL").select(*KEYWORD_KEY), reviews, *columns).distinct()
+    return reviewed_rows(keywords.select(*KEYWORD_KEY), reviews, *columns).distinct()
 
 
 def complaint_rows(keywords: DataFrame, reviews: DataFrame, min_length: int = MIN_KEYWORD_LENGTH) -> DataFrame:

@@ -1,14 +1,18 @@
 """What the physical plans must look like for the reports to scale."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reviewtide.operators.text_models import classify_by_join
 from reviewtide.queries.index import all_queries
+from reviewtide.queries.statements import expected_results
 from reviewtide.session import settings
+from reviewtide.sizing import input_bytes
 from reviewtide.sources.snapshot import Snapshot
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan, shuffles
 
 QUERIES = all_queries()
 REPORTS = """
@@ -17,6 +21,9 @@ REPORTS = """
     brand_negative_keywords product_scorecard negative_bursts store_integrity_audit approx_keyword_variety
 """.split()
 ROW_BY_ROW = ("search_items", "clean_html", "normalize_reviews", "sentiment_labels", "keyword_frequencies")
+BY_REVIEW_AND_KEYWORD = (
+    "category_distinctive_keywords",
+)
 
 
 @pytest.fixture(autouse=True)
@@ -69,3 +76,16 @@ def test_classifying_shuffles_each_review_once_however_many_classes_there_are(sp
     reviews = Snapshot(spark, small_sample).read("reviews")
     plan = physical_plan(classify_by_join(reviews.withColumnRenamed("product_id", "known"), reviews))
     assert re.findall(r"\bExchange .*, (\w+), \[", plan) == ["REPARTITION_BY_NUM"]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+@pytest.mark.parametrize("name", BY_REVIEW_AND_KEYWORD)
+def test_keyword_rows_are_grouped_in_as_many_tasks_as_their_size_needs(spark, small_sample, name, broadcast_limit):
+    size = input_bytes(Snapshot(spark, small_sample).read("keywords"))
+    one_split = {"spark.sql.files.maxPartitionBytes": str(size)}
+    writing = patch.object(DataFrameWriter, "__init__", autospec=True, side_effect=DataFrameWriter.__init__)
+    with settings(spark, one_split | {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}), writing as writers:
+        result = QUERIES[name](spark, small_sample)
+        steps = [result, *(call.args[1] for call in writers.call_args_list)]
+        assert max(partitions for step in steps for _, partitions in shuffles(step)) == 32
+        assert_matches_sql(result, small_sample, expected_results()[name])
