@@ -23,6 +23,7 @@ REPORTS = """
 ROW_BY_ROW = ("search_items", "clean_html", "normalize_reviews", "sentiment_labels", "keyword_frequencies")
 BY_REVIEW_AND_KEYWORD = (
     "category_distinctive_keywords",
+    "emerging_keywords",
 )
 
 
