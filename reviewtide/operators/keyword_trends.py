@@ -9,8 +9,8 @@ from reviewtide.defaults import MIN_KEYWORD_LENGTH, NEGATIVE, SPIKE_RATIO
 from reviewtide.functions.calendar import month_label, month_of
 from reviewtide.functions.issues import at_least_times
 from reviewtide.functions.measures import is_labelled, label_count, wide
-from reviewtide.operators.joins import lookup, with_product, with_review
-from reviewtide.operators.keywords import review_keywords
+from reviewtide.operators.joins import lookup, with_product
+from reviewtide.operators.keywords import review_keywords, reviewed_rows
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ def keyword_monthly_trend(keywords: DataFrame, reviews: DataFrame) -> DataFrame:
     """
     dated = reviews.where("review_date IS NOT NULL").withColumn("month", month_of("review_date"))
     monthly = (
-        with_review(keywords.where("keyword IS NOT NULL"), dated, "month", "sentiment")
+        reviewed_rows(keywords, dated, "month", "sentiment")
         .groupBy("review_id", "keyword", "month", "sentiment")
         .agg(F.coalesce(F.min_by("frequency", "id"), F.lit(1)).alias("frequency"))
         .groupBy("keyword", "month")

@@ -24,6 +24,7 @@ ROW_BY_ROW = ("search_items", "clean_html", "normalize_reviews", "sentiment_labe
 BY_REVIEW_AND_KEYWORD = (
     "category_distinctive_keywords",
     "emerging_keywords",
+    "keyword_monthly_trend",
 )
 
 
