@@ -25,6 +25,7 @@ BY_REVIEW_AND_KEYWORD = (
     "category_distinctive_keywords",
     "emerging_keywords",
     "keyword_monthly_trend",
+    "lexicon_candidates",
 )
 
 
