@@ -30,7 +30,7 @@ class Intake:
     def of(cls, entries: DataFrame) -> "Intake":
         faults = Observation()
         counted = entries.observe(faults, F.count("reason").alias("unreadable"), F.count("failure").alias("failed"))
-        return cls(materialize(counted), **faults.get)
+        return cls(materialize(counted, "zstd"), **faults.get)
 
     @cached_property
     def posts(self) -> DataFrame:

@@ -57,7 +57,9 @@ def full_refresh(
 
     def collected() -> tuple[Intake, Draft]:
         intake = take_in(store, landing_folder, rules.targets, run_day)
-        return intake, labelled(unseen_posts(intake.posts, stored.select("review_id")))
+        # Known posts drop out in their bucket, where the others then stay, so a text is shuffled only once.
+        posts, known = map(store.reviews.layout.arrange, (intake.posts, stored.select("review_id")))
+        return intake, labelled(unseen_posts(posts, known))
 
     (intake, new), old, _ = run_together(spark, collected, lambda: labelled(stored), lambda: tidy_keywords(store))
     reviews = store.reviews.read_drafts(old, new)

@@ -52,7 +52,7 @@ def full_refresh(spark: SparkSession, data_dir: str, run_day: date = SNAPSHOT_DA
         spark,
         lambda: Store.working_copy(snapshot),
         lambda: Rules.from_snapshot(snapshot),
-        lambda: land_responses(snapshot.spread("search_responses"), landing),
+        lambda: land_responses(snapshot.spread("search_responses"), landing, compress=True),
     )
     run = refresh.full_refresh(spark, landing, store.folder, datetime.combine(run_day, time()), rules)
     spiking = F.array_intersect(rules.watch.all_terms(), F.collect_list("keyword"))

@@ -12,6 +12,8 @@ BROKEN, INVALID = "broken", "invalid"
 # Spark's default pattern would cut fetch times to milliseconds, and they decide which copy of a post came first.
 WRITE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
+# A compressed file cannot be split between readers, so no file may grow without limit.
+_PACKED = {"compression": "gzip", "maxRecordsPerFile": "10000"}
 _READ_OPTIONS = {"recursiveFileLookup": "true"}
 # By default a stream silently skips files that are a week older than the newest, such as a restored archive.
 _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
@@ -19,9 +21,13 @@ _STREAM_OPTIONS = _READ_OPTIONS | {"maxFileAge": "36500d"}
 _LINE_FIELDS = "fetched_at: timestamp_ntz, search_query: variant, page_start: bigint, body: string"
 
 
-def land_responses(responses: DataFrame, folder: str) -> None:
-    """Add responses to a landing folder, for instance to backfill from an archive."""
-    responses.select(*SEARCH_RESPONSES.names).write.mode("append").options(**WRITE_OPTIONS).json(folder)
+def land_responses(responses: DataFrame, folder: str, compress: bool = False) -> None:
+    """Add responses to a landing folder, for instance to backfill from an archive.
+
+    Compressed, they take a fifth of the space but longer to write. The readers take both kinds of file.
+    """
+    options = WRITE_OPTIONS | (_PACKED if compress else {})
+    responses.select(*SEARCH_RESPONSES.names).write.mode("append").options(**options).json(folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,11 +54,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once and read them back, which cuts their lineage and tells the planner their true size."""
     spark = rows.sparkSession
     path = ScratchFolder(spark).path
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return scan(spark, rows.schema, [path])
 
 

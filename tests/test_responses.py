@@ -84,3 +84,12 @@ def test_landed_responses_come_back_exactly_and_broken_lines_are_skipped(spark,
     by_hand = '{"fetched_at": "2025-01-27T09:00:00", "search_query": "q", "page_start": 1, "body": "{}"}'
     (tmp_path / "fetcher.json").write_text(f'{by_hand}\n{{"fetched_at": "2025-01\n{{"body": "{{}}"}}\n')
     assert content(read_responses(spark, str(tmp_path))) == in_order([*rows, (datetime(2025, 1, 27, 9), "q", 1, "{}")])
+
+
+def test_responses_are_landed_compressed_in_files_of_bounded_size(spark, tmp_path):
+    body = json.dumps({"items": [{"title": "건조기 후기", "link": LINK}]})
+    rows = [(MONDAY, "q", start, body) for start in range(10_001)]
+    land_responses(frame(spark, "search_responses", rows).coalesce(1), str(tmp_path), compress=True)
+    sizes = [file.stat().st_size for file in tmp_path.glob("part-*")]
+    assert len(sizes) == 2 and sum(sizes) < len(rows) * len(body) / 4
+    assert content(read_responses(spark, str(tmp_path))) == in_order(rows)
