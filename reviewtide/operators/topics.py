@@ -1,8 +1,6 @@
 """Topics of negative reviews, found without a term list."""
 
-from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from reviewtide.functions.calendar import month_label, month_of
 from reviewtide.functions.measures import is_labelled
 from reviewtide.operators.joins import lookup
 from reviewtide.operators.keywords import review_keywords
+from reviewtide.operators.lda import fit_topics, with_topic_weights
 from reviewtide.operators.ranking import top_per_group
 from reviewtide.schemas import literal_table
 from reviewtide.sizing import fixed_partitions
@@ -62,18 +61,8 @@ def _mixtures(bags: DataFrame, topics: int, features: int, passes: int, seed: in
     if bags.isEmpty():
         return literal_table(bags.sparkSession, "review_id string, words array<string>, weights array<double>", [])
     documents = HashingTF(inputCol="words", outputCol="features", numFeatures=features).transform(bags)
-    model = LDA(
-        k=topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
-        # Features that no keyword hashes to would otherwise outweigh a small corpus, in the random start and the prior.
-        learningOffset=1e-6,
-        topicConcentration=1 / features,
-        optimizeDocConcentration=False,
-        seed=seed,
-    ).fit(documents)
-    weights = vector_to_array("topicDistribution").alias("weights")
-    return materialize(model.transform(documents).select("review_id", "words", weights))
+    model = fit_topics(documents, topics, features, passes, seed)
+    return materialize(with_topic_weights(documents, model))
 
 
 def _describe(mixtures: DataFrame, topics: int, words: int) -> DataFrame:
